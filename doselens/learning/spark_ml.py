@@ -1,0 +1,74 @@
+"""Fits with Spark ML's estimators, which spread a single tree over the whole cluster."""
+
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doselens.learning.growing import BINS, PATIENCE
+from doselens.learning.settings import Boosting, Forest, Settings, depth_of
+from doselens.session import fresh_dir
+
+
+def fit_with_spark_ml(training: DataFrame, settings: Settings, seed: int) -> DataFrame:
+    """Fit one model to (true_label, vector) rows and return it as a node table."""
+    spark = training.sparkSession
+    rows = training.select(F.col("true_label").alias("label"), array_to_vector("vector").alias("features"))
+    folder = fresh_dir(spark)
+    if isinstance(settings, Forest):
+        model = _forest(settings, seed).fit(rows)
+        cover = "impurityStats[0] + coalesce(get(impurityStats, 1), 0)"
+        value = F.expr(f"coalesce(try_divide(get(impurityStats, 1), {cover}), 0)")
+    else:
+        model = _fit_booster(rows, settings, seed)
+        cover = "impurityStats[0]"
+        # Spark's margin is half the log-odds.
+        value = 2 * F.col("prediction") * F.lit(model.treeWeights)[F.col("treeID")]
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return nodes.withColumn("value", value).selectExpr(
+        "treeID AS tree",
+        "id AS node",
+        "split.featureIndex AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "leftChild AS left_node",
+        "rightChild AS right_node",
+        "value",
+        f"{cover} AS cover",
+        "if(leftChild < 0, 0, gain * cover) AS gain",
+    )
+
+
+def _forest(settings: Forest, seed: int) -> RandomForestClassifier:
+    """``min_split`` has no counterpart here; it is applied when the trees are read."""
+    return RandomForestClassifier(
+        numTrees=settings.n_trees,
+        maxDepth=depth_of(settings),
+        minInstancesPerNode=settings.min_leaf,
+        bootstrap=settings.bootstrap,
+        featureSubsetStrategy="sqrt",
+        maxBins=BINS,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+
+
+def _fit_booster(rows: DataFrame, settings: Boosting, seed: int):
+    """Spark's booster has no leaf budget or leaf penalty; a budget becomes the depth that holds as many leaves."""
+    depth = depth_of(settings)
+    if settings.max_leaves:
+        depth = min(depth, (settings.max_leaves - 1).bit_length())
+    booster = GBTClassifier(
+        maxIter=settings.max_rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=depth,
+        subsamplingRate=settings.subsample,
+        minInstancesPerNode=max(settings.min_leaf, 1),
+        maxBins=BINS,
+        seed=seed,
+    )
+    if settings.tolerance:
+        # Watching a copy of the training rows makes Spark's early stopping follow the training loss.
+        rows = rows.selectExpr("*", "explode(array(false, true)) AS watched")
+        booster.setParams(validationIndicatorCol="watched", validationTol=settings.tolerance / PATIENCE)
+    return booster.fit(rows)
