@@ -43,17 +43,17 @@ def label_quartiles(usable: DataFrame, key: str = "drug") -> DataFrame:
 def screened_samples(usable: DataFrame, sequenced: DataFrame) -> DataFrame:
     """Every drug's screened samples with their ``label`` and ``status``.
 
-    The status is 'middle', 'conflicting', 'unsequenced' or 'matched'. Quartiles are taken before
-    matching, so samples that were never sequenced shape them too.
+    The status is 'middle', 'conflicting', 'unsequenced' or 'matched'; a drug's rows without a lab_id
+    make one 'unnamed' row. Quartiles are taken before matching, so all of these shape them.
     """
-    labelled = label_quartiles(usable).where("lab_id IS NOT NULL")
-    samples = aggregate(labelled, ["drug", "lab_id"], "min(label) AS label", "max(label) AS top_label")
+    samples = aggregate(label_quartiles(usable), ["drug", "lab_id"], "min(label) AS label", "max(label) AS top_label")
     known = sequenced.select("lab_id").distinct().withColumn("sequenced", F.lit(True))
     return samples.join(known, "lab_id", "left").selectExpr(
         "drug",
         "lab_id",
         "label",
         """CASE
+            WHEN lab_id IS NULL THEN 'unnamed'
             WHEN label IS NULL THEN 'middle'
             WHEN label != top_label THEN 'conflicting'
             WHEN sequenced IS NULL THEN 'unsequenced'

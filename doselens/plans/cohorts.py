@@ -30,7 +30,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(
         _screened(spark, data_dir),
         ["drug"],
-        "count(*) AS n_screened",
+        "count(lab_id) AS n_screened",
         *(f"count_if(status = '{status}') AS n_{status}" for status in ("middle", "conflicting", "unsequenced")),
         "count_if(status = 'matched' AND label = 0) AS n_low",
         "count_if(status = 'matched' AND label = 1) AS n_high",
