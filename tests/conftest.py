@@ -11,6 +11,7 @@ from tests.made_up import write_odd_tables, write_planted_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
@@ -52,3 +53,9 @@ def tiny_tasks(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["within_task_limits", "beyond_task_limits"])
+def any_task_size(request):
+    if request.param == "beyond_task_limits":
+        request.getfixturevalue("tiny_tasks")

@@ -1,6 +1,7 @@
 """Comparisons and brute-force calculations that several test modules use."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,12 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def duck(data_dir, sql) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
