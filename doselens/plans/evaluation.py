@@ -56,6 +56,16 @@ def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.precision_recall_points(metrics.score_ladder(_holdout(spark, data_dir), RUN), RUN)
 
 
+def holdout_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of every run's hold-out predictions."""
+    return metrics.roc_points(metrics.score_ladder(_holdout(spark, data_dir), RUN), RUN)
+
+
+def cv_precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision-recall curve and prevalence of every run's pooled folds."""
+    return metrics.precision_recall_points(metrics.score_ladder(_cv(spark, data_dir), RUN), RUN)
+
+
 def roc_threshold_grid(spark: SparkSession, data_dir: str, steps: int = metrics.GRID_STEPS) -> DataFrame:
     """Each selector and classifier's pooled ROC curve on one grid of thresholds, to choose a cut-off."""
     return metrics.threshold_grid(_holdout(spark, data_dir), ["selector", "classifier"], steps)

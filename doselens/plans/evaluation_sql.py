@@ -4,6 +4,21 @@ from doselens.plans.shared_sql import CV, HOLDOUT, RUN, measures
 
 _WINDOWS = f"WINDOW whole AS (PARTITION BY {RUN}), as_high AS (PARTITION BY {RUN} ORDER BY pred_prob DESC)"
 
+_ROC_POINTS = f"""
+points AS (
+    SELECT DISTINCT {RUN}, dense_rank() OVER as_high AS point_no, pred_prob AS threshold,
+        sum(1 - true_label) OVER as_high / sum(1 - true_label) OVER whole AS fpr,
+        sum(true_label) OVER as_high / sum(true_label) OVER whole AS tpr
+    FROM predictions {_WINDOWS} QUALIFY min(true_label) OVER whole < max(true_label) OVER whole
+)
+SELECT * FROM points UNION SELECT {RUN}, 0, NULL, 0, 0 FROM points"""
+
+_PRECISION_RECALL_POINTS = f"""
+SELECT DISTINCT {RUN}, dense_rank() OVER as_high AS point_no, pred_prob AS threshold,
+    avg(true_label) OVER as_high AS prec, sum(true_label) OVER as_high / sum(true_label) OVER whole AS recall,
+    avg(true_label) OVER whole AS baseline
+FROM predictions {_WINDOWS} QUALIFY baseline > 0"""
+
 HOLDOUT_METRICS = f"WITH {HOLDOUT} SELECT * FROM {measures('holdout')}"
 
 RUN_AUCS = f"""WITH {CV}
@@ -15,20 +30,13 @@ AVERAGE_PRECISIONS = f"""WITH {CV}
 SELECT {RUN}, count(*) AS n, avg(true_label) AS baseline, avg(prec) FILTER (true_label = 1) AS average_precision
 FROM (SELECT *, avg(true_label) OVER as_high AS prec FROM cv {_WINDOWS}) GROUP BY ALL"""
 
-ROC_POINTS = f"""WITH {CV},
-points AS (
-    SELECT DISTINCT {RUN}, dense_rank() OVER as_high AS point_no, pred_prob AS threshold,
-        sum(1 - true_label) OVER as_high / sum(1 - true_label) OVER whole AS fpr,
-        sum(true_label) OVER as_high / sum(true_label) OVER whole AS tpr
-    FROM cv {_WINDOWS} QUALIFY min(true_label) OVER whole < max(true_label) OVER whole
-)
-SELECT * FROM points UNION SELECT {RUN}, 0, NULL, 0, 0 FROM points"""
+CV_ROC_POINTS = f"WITH {CV}, predictions AS (FROM cv), {_ROC_POINTS}"
 
-PRECISION_RECALL_POINTS = f"""WITH {HOLDOUT}
-SELECT DISTINCT {RUN}, dense_rank() OVER as_high AS point_no, pred_prob AS threshold,
-    avg(true_label) OVER as_high AS prec, sum(true_label) OVER as_high / sum(true_label) OVER whole AS recall,
-    avg(true_label) OVER whole AS baseline
-FROM holdout {_WINDOWS} QUALIFY baseline > 0"""
+HOLDOUT_ROC_POINTS = f"WITH {HOLDOUT}, predictions AS (FROM holdout), {_ROC_POINTS}"
+
+CV_PRECISION_RECALL_POINTS = f"WITH {CV}, predictions AS (FROM cv) {_PRECISION_RECALL_POINTS}"
+
+HOLDOUT_PRECISION_RECALL_POINTS = f"WITH {HOLDOUT}, predictions AS (FROM holdout) {_PRECISION_RECALL_POINTS}"
 
 THRESHOLD_GRID = f"""WITH {HOLDOUT},
 grid AS (

@@ -64,8 +64,12 @@ def response_summary_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Histograms of auc and ic50 for every inhibitor."""
-    values = by_measure(well_screened(_sheet(spark, data_dir)), "inhibitor")
-    return distributions.histograms(values, ["inhibitor", "measure"], "value", bins)
+    return distributions.histograms(_values(spark, data_dir, "inhibitor"), ["inhibitor", "measure"], "value", bins)
+
+
+def inhibitor_response_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of auc and ic50 for every inhibitor, whether or not it has a family."""
+    return distributions.box_plots(_values(spark, data_dir, "inhibitor"), ["inhibitor", "measure"], "value")
 
 
 def response_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
@@ -73,6 +77,16 @@ def response_density(spark: SparkSession, data_dir: str, points: int = 200) -> D
     return distributions.densities(_usable(spark, data_dir), ["inhibitor"], "auc", points)
 
 
+def sample_response_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Histograms of each sample's auc and ic50 across inhibitors."""
+    return distributions.histograms(_values(spark, data_dir, "lab_id"), ["lab_id", "measure"], "value", bins)
+
+
+def sample_response_density(spark: SparkSession, data_dir: str, points: int = 50) -> DataFrame:
+    """The smooth density curve of each sample's auc across inhibitors."""
+    return distributions.densities(_usable(spark, data_dir).where("lab_id IS NOT NULL"), ["lab_id"], "auc", points)
+
+
 def sample_response_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Box-plot numbers of auc and ic50 per sample, to find samples that resist or respond to everything.
 
@@ -142,5 +156,9 @@ def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drug_responses")
 
 
+def _values(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return by_measure(well_screened(_sheet(spark, data_dir)), key)
+
+
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_responses(_sheet(spark, data_dir))

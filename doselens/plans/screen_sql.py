@@ -23,6 +23,40 @@ distances AS (
     FROM usable WHERE lab_id IS NOT NULL
 )"""
 
+
+def _histograms(key: str, bins: int) -> str:
+    return f"""WITH {_MEASURED.format(key)},
+    ranges AS (SELECT name, kind, min(value) AS lo, max(value) AS hi FROM measured GROUP BY ALL),
+    counted AS (
+        SELECT name, kind, if(lo = hi, 0, least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1})) AS bin,
+            count(*) AS n
+        FROM measured JOIN ranges USING (name, kind) GROUP BY ALL
+    )
+    SELECT name AS {key}, kind AS measure, bin::INT AS bin_no, lo + bin * (hi - lo) / {bins} AS bin_start,
+        lo + (bin + 1) * (hi - lo) / {bins} AS bin_end, coalesce(n, 0) AS n
+    FROM (SELECT *, unnest(range(if(lo = hi, 1, {bins}))) AS bin FROM ranges)
+    LEFT JOIN counted USING (name, kind, bin)"""
+
+
+def _densities(key: str, points: int) -> str:
+    return f"""WITH {USABLE},
+    shapes AS (
+        SELECT {key}, min(auc) AS lo, max(auc) AS hi, stddev_samp(auc) * pow(count(*), -0.2) AS width
+        FROM usable GROUP BY ALL HAVING lo < hi
+    ),
+    grid AS (SELECT *, unnest(range({points}))::INT AS point_no FROM shapes),
+    curves AS (
+        SELECT {key}, point_no, x, avg(exp(-(((x - auc) / width) ** 2) / 2) / (width * sqrt(2 * pi()))) AS height
+        FROM (SELECT *, lo + point_no * (hi - lo) / {points - 1} AS x FROM grid) JOIN usable USING ({key}) GROUP BY ALL
+    )
+    SELECT {key}, point_no, x AS auc, if(height < 1e-12, 0, height) AS density FROM curves"""
+
+
+def _boxes(key: str) -> str:
+    return f"""WITH {_MEASURED.format(key)}, {BOXES}
+    SELECT name AS {key}, kind AS measure, * EXCLUDE (name, kind) FROM boxes"""
+
+
 RESPONSE_LABELS = f"""WITH {LABELLED}
 SELECT row_id, drug, lab_id, auc, q1, q3, label FROM labelled WHERE label IS NOT NULL"""
 
@@ -37,31 +71,17 @@ INHIBITOR_SUMMARIES = f"WITH {USABLE} SELECT inhibitor, {_SUMMARY} FROM usable G
 
 SAMPLE_SUMMARIES = f"WITH {USABLE} SELECT lab_id, {_SUMMARY} FROM usable WHERE lab_id IS NOT NULL GROUP BY ALL"
 
-HISTOGRAMS = f"""WITH {_MEASURED.format("inhibitor")},
-ranges AS (SELECT name, kind, min(value) AS lo, max(value) AS hi FROM measured GROUP BY ALL),
-counted AS (
-    SELECT name, kind, if(lo = hi, 0, least(floor((value - lo) * 20 / (hi - lo)), 19)) AS bin, count(*) AS n
-    FROM measured JOIN ranges USING (name, kind) GROUP BY ALL
-)
-SELECT name AS inhibitor, kind AS measure, bin::INT AS bin_no, lo + bin * (hi - lo) / 20 AS bin_start,
-    lo + (bin + 1) * (hi - lo) / 20 AS bin_end, coalesce(n, 0) AS n
-FROM (SELECT *, unnest(range(if(lo = hi, 1, 20))) AS bin FROM ranges) LEFT JOIN counted USING (name, kind, bin)"""
-
-DENSITY_CURVES = f"""WITH {USABLE},
-shapes AS (
-    SELECT inhibitor, min(auc) AS lo, max(auc) AS hi, stddev_samp(auc) * pow(count(*), -0.2) AS width
-    FROM usable GROUP BY ALL HAVING lo < hi
-),
-curves AS (
-    SELECT inhibitor, point_no::INT AS point_no, x,
-        avg(exp(-(((x - auc) / width) ** 2) / 2) / (width * sqrt(2 * pi()))) AS height
-    FROM (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point_no FROM shapes))
-    JOIN usable USING (inhibitor) GROUP BY ALL
-)
-SELECT inhibitor, point_no, x AS auc, if(height < 1e-12, 0, height) AS density FROM curves"""
+INHIBITOR_HISTOGRAMS = _histograms("inhibitor", 20)
+
+SAMPLE_HISTOGRAMS = _histograms("lab_id", 10)
+
+INHIBITOR_DENSITIES = _densities("inhibitor", 200)
+
+SAMPLE_DENSITIES = _densities("lab_id", 50)
+
+INHIBITOR_BOXES = _boxes("inhibitor")
 
-SAMPLE_BOXES = f"""WITH {_MEASURED.format("lab_id")}, {BOXES}
-SELECT name AS lab_id, kind AS measure, * EXCLUDE (name, kind) FROM boxes"""
+SAMPLE_BOXES = _boxes("lab_id")
 
 RESPONSE_DISTANCES = f"""WITH {_DISTANCES}
 SELECT * REPLACE (
