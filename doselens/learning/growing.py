@@ -14,6 +14,7 @@ PATIENCE = 10
 
 _MIN_GAIN = 1e-9
 _CELLS_PER_BATCH = 200_000
+_CELLS_IN_CACHE = 20_000
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
@@ -23,6 +24,7 @@ class _Rule(NamedTuple):
     min_child_rows: int = 0
     min_parent_weight: float = 0
     l2: float = 0
+    min_gain: float = 0
 
 
 class _Entries(NamedTuple):
@@ -42,15 +44,21 @@ class _Entries(NamedTuple):
         return _Entries(self.sample[kept], node[kept], self.target[kept], self.weight[kept])
 
     def sums_up_to_bin(self, bins: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Target and weight sums by node, feature and bin, each including the lower bins."""
-        width = bins.shape[1]
-        cell = bins + np.arange(width) * BINS
-        cell += (self.node * (width * BINS))[:, None]
-        sums = [
-            np.bincount(cell.ravel(), np.repeat(part, width), n_nodes * width * BINS)
-            for part in (self.target, self.weight)
-        ]
-        return np.reshape(sums, (2, n_nodes, width, BINS)).cumsum(axis=3)
+        """Target and weight sums by node, feature and bin, each including the lower bins.
+
+        ``bins`` is features by entries. A few features are summed at a time, to stay in the CPU's cache.
+        """
+        step = min(len(bins), max(1, _CELLS_IN_CACHE // max(len(self.node), 1)))
+        first_cell = (np.arange(step)[:, None] * n_nodes + self.node) * BINS
+        amounts = np.tile([self.target, self.weight], step)
+        sums = np.empty((2, n_nodes, len(bins), BINS))
+        for start in range(0, len(bins), step):
+            few = bins[start : start + step]
+            cell = (first_cell[: len(few)] + few).ravel()
+            for amount, into in zip(amounts, sums[:, :, start : start + step], strict=True):
+                in_bins = np.bincount(cell, amount[: len(cell)], into.size).reshape(len(few), n_nodes, BINS)
+                in_bins.cumsum(axis=2, out=into.swapaxes(0, 1))
+        return sums
 
 
 def bootstrap_counts(seed: int, trees: np.ndarray, sample_keys: np.ndarray) -> np.ndarray:
@@ -68,7 +76,9 @@ def grow_forest(
     batches = math.ceil(len(numbers) * len(values) * math.isqrt(values.shape[1]) / _CELLS_PER_BATCH)
     grown = []
     for batch in np.array_split(numbers, min(batches, len(numbers))):
-        counts = bootstrap_counts(seed, batch, sample_keys) if settings.bootstrap else np.ones((len(batch), len(bins)))
+        counts = np.ones((len(batch), len(values)))
+        if settings.bootstrap:
+            counts = bootstrap_counts(seed, batch, sample_keys)
         tree, sample = np.nonzero(counts)
         weight = counts[tree, sample].astype(float)
         entries = _Entries(sample, tree, weight * labels[sample], weight)
@@ -79,14 +89,14 @@ def grow_forest(
 def grow_boosted(values: np.ndarray, labels: np.ndarray, settings: Boosting, seed: int) -> Trees:
     """Boost from a margin of 0, each tree taking a Newton step on the logistic loss."""
     bins, edges = _binned(values)
-    rule = _Rule(depth_of(settings), settings.min_weight, settings.min_leaf, l2=settings.l2)
+    rule = _Rule(depth_of(settings), settings.min_weight, settings.min_leaf, l2=settings.l2, min_gain=settings.min_gain)
     random = np.random.default_rng(seed)
     margin, grown, losses = np.zeros(len(values)), [], []
     for number in range(settings.max_rounds):
         sample = np.flatnonzero(random.random(len(values)) < settings.subsample)
         chance = 0.5 + 0.5 * np.tanh(margin[sample] / 2)
         entries = _Entries(sample, np.zeros_like(sample), labels[sample] - chance, chance * (1 - chance))
-        tree = _grow(bins, edges, entries, np.array([number]), rule, _AllFeatures(bins))
+        tree = _grow(bins, edges, entries, np.array([number]), rule, _SharedFeatures(bins, settings, random))
         if settings.max_leaves:
             tree = _best_first(tree, settings.max_leaves)
         grown.append(tree._replace(value=tree.value * settings.learning_rate))
@@ -102,38 +112,45 @@ class _RandomFeatures:
 
     def __init__(self, bins: np.ndarray, root_keys: np.ndarray):
         self._bins, self._keys = bins, root_keys
-        self._strides = np.flatnonzero(np.gcd(np.arange(bins.shape[1]), bins.shape[1]) == 1)
+        self._strides = np.flatnonzero(np.gcd(np.arange(len(bins)), len(bins)) == 1)
 
     def candidates(self, entries: _Entries, wanted: np.ndarray, totals: np.ndarray):
         nodes = np.flatnonzero(wanted & (totals[0] > 0) & (totals[0] < totals[1]))
-        width, key = self._bins.shape[1], (self._keys[nodes] >> np.uint64(1)).astype(np.int64)
+        (width, n_samples), key = self._bins.shape, (self._keys[nodes] >> np.uint64(1)).astype(np.int64)
         stride = self._strides[(key >> 32) % len(self._strides)]
         features = ((key % width)[:, None] + stride[:, None] * np.arange(math.isqrt(width))) % width
         inside = entries.at(nodes, len(wanted))
-        bins = self._bins.take(features.take(inside.node, axis=0) + (inside.sample * width)[:, None])
+        bins = self._bins.take((features.T * n_samples).take(inside.node, axis=1) + inside.sample)
         return nodes, features, inside.sums_up_to_bin(bins, len(nodes))
 
     def descend(self, parents: np.ndarray) -> None:
         self._keys = _mix(self._keys[parents, None] + np.array([1, 2], np.uint64)).ravel()
 
 
-class _AllFeatures:
-    """A booster's candidates. Only the smaller of two siblings is summed; the other is their parent minus it."""
+class _SharedFeatures:
+    """A booster's candidates, which all nodes of a level share.
 
-    def __init__(self, bins: np.ndarray):
-        self._bins, self._sums = bins, None
+    Only the smaller of two siblings is summed; the other is their parent minus it.
+    """
+
+    def __init__(self, bins: np.ndarray, settings: Boosting, random: np.random.Generator):
+        self._features = _some_of(len(bins), settings.tree_features, random)
+        self._bins, self._sums = bins[self._features], None
+        self._level_share, self._random = settings.level_features, random
 
     def candidates(self, entries: _Entries, wanted: np.ndarray, totals: np.ndarray):
         if self._sums is None:
-            self._sums = entries.sums_up_to_bin(self._bins[entries.sample], 1)
+            self._sums = entries.sums_up_to_bin(self._bins.take(entries.sample, axis=1), 1)
         else:
             smaller = np.arange(0, len(wanted), 2) + (totals[2, 1::2] < totals[2, ::2])
             inside = entries.at(smaller, len(wanted))
-            summed = inside.sums_up_to_bin(self._bins[inside.sample], len(smaller))
+            summed = inside.sums_up_to_bin(self._bins.take(inside.sample, axis=1), len(smaller))
             parents, self._sums = self._sums, np.empty((2, len(wanted), *summed.shape[2:]))
             self._sums[:, smaller], self._sums[:, smaller ^ 1] = summed, parents - summed
-        nodes, width = np.flatnonzero(wanted), self._bins.shape[1]
-        return nodes, np.broadcast_to(np.arange(width), (len(nodes), width)), self._sums.take(nodes, axis=1)
+        nodes, tried = np.flatnonzero(wanted), _some_of(len(self._bins), self._level_share, self._random)
+        features = np.broadcast_to(self._features[tried], (len(nodes), len(tried)))
+        sums = self._sums.take(nodes, axis=1)
+        return nodes, features, sums if len(tried) == len(self._bins) else sums.take(tried, axis=2)
 
     def descend(self, parents: np.ndarray) -> None:
         self._sums = self._sums.take(parents, axis=1)
@@ -145,7 +162,7 @@ def _grow(
     entries: _Entries,
     tree: np.ndarray,
     rule: _Rule,
-    source: _RandomFeatures | _AllFeatures,
+    source: _RandomFeatures | _SharedFeatures,
 ) -> Trees:
     """Split all nodes of a level at once. For 0/1 targets the gain is the drop in Gini impurity."""
     levels, n_nodes = [], 0
@@ -157,7 +174,7 @@ def _grow(
         feature, cut, gain = np.full(size, -1), np.zeros(size, int), np.zeros(size)
         if len(levels) < rule.max_depth and wanted.any():
             nodes, features, sums = source.candidates(entries, wanted, totals)
-            column, cut[nodes], gain[nodes] = _best_cuts(sums, min_child[nodes], rule.l2)
+            column, cut[nodes], gain[nodes] = _best_cuts(sums, min_child[nodes], rule)
             feature[nodes] = np.where(gain[nodes] > 0, features[np.arange(len(nodes)), column], -1)
             source.descend(np.flatnonzero(feature >= 0))
 
@@ -168,22 +185,32 @@ def _grow(
 
         parents = np.flatnonzero(feature >= 0)
         entries = entries.at(parents, size)
-        goes_right = bins[entries.sample, feature[parents][entries.node]] > cut[parents][entries.node]
+        goes_right = bins[feature[parents][entries.node], entries.sample] > cut[parents][entries.node]
         entries, tree = entries._replace(node=2 * entries.node + goes_right), np.repeat(tree[parents], 2)
     return Trees(*map(np.concatenate, zip(*levels, strict=True)))
 
 
-def _best_cuts(sums: np.ndarray, min_child: np.ndarray, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best candidate, the last bin that goes left, and the gain, 0 if no cut helps."""
-    left, left_weight = sums.reshape(2, len(min_child), sums.shape[2] * BINS)
-    right, right_weight = left[:, -1:] - left, left_weight[:, -1:] - left_weight
-    damping = max(l2, 1e-12)
-    fit = left * left / (left_weight + damping) + right * right / (right_weight + damping)
-    unsplit = fit[:, -1].copy()
-    fit *= np.minimum(left_weight, right_weight) >= np.maximum(min_child, _MIN_GAIN)[:, None]
-    best = fit.argmax(axis=1)
-    gain = fit[np.arange(len(best)), best] - unsplit
-    return best // BINS, best % BINS, np.where(gain > _MIN_GAIN, gain, 0)
+def _best_cuts(sums: np.ndarray, min_child: np.ndarray, rule: _Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best candidate, the last bin that goes left, and the gain, 0 if no cut helps enough."""
+    cuts = sums.reshape(2, len(min_child), sums.shape[2] * BINS)
+    best, gain = np.zeros(len(min_child), int), np.zeros(len(min_child))
+    step, damping = max(1, _CELLS_IN_CACHE // cuts.shape[2]), max(rule.l2, 1e-12)
+    for start in range(0, len(best), step):
+        few = slice(start, start + step)
+        left, left_weight = cuts[:, few]
+        right, right_weight = left[:, -1:] - left, left_weight[:, -1:] - left_weight
+        fit = left * left / (left_weight + damping) + right * right / (right_weight + damping)
+        unsplit = fit[:, -1].copy()
+        fit *= np.minimum(left_weight, right_weight) >= np.maximum(min_child[few, None], _MIN_GAIN)
+        best[few] = fit.argmax(axis=1)
+        gain[few] = fit[np.arange(len(fit)), best[few]] - unsplit
+    return best // BINS, best % BINS, np.where(gain > max(rule.min_gain, _MIN_GAIN), gain, 0)
+
+
+def _some_of(count: int, share: float, random: np.random.Generator) -> np.ndarray:
+    if share >= 1:
+        return np.arange(count)
+    return np.sort(random.choice(count, max(1, int(count * share)), replace=False))
 
 
 def _best_first(tree: Trees, max_leaves: int) -> Trees:
@@ -205,14 +232,14 @@ def _best_first(tree: Trees, max_leaves: int) -> Trees:
 
 
 def _binned(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's quantile bin, and the upper edges by bin and feature."""
+    """The quantile bins by feature and sample, and their upper edges by bin and feature."""
     ordered = np.sort(values, axis=0)
     above = np.arange(1, BINS) * len(values) // BINS
     edges = (ordered[np.maximum(above - 1, 0)].astype(float) + ordered[above]) / 2
     bins = np.zeros(values.shape, np.uint8)
     for edge in edges:
         bins += values > edge
-    return bins, edges
+    return np.ascontiguousarray(bins.T), edges
 
 
 def _tree_keys(seed: int, trees: np.ndarray) -> np.ndarray:

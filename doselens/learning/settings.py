@@ -35,18 +35,28 @@ class Forest:
 class Boosting:
     """Boosted trees on the logistic loss.
 
-    With ``max_leaves`` a tree keeps its most gainful splits rather than whole levels. A leaf needs
-    ``min_weight`` of the loss's curvature and about ``min_leaf`` samples. With a ``tolerance``,
-    boosting stops once ten rounds lower the mean training loss by less than it.
+    Attributes:
+        subsample: The share of the samples that each round draws.
+        tree_features: The share of the features that each tree draws.
+        level_features: The share of a tree's features that each of its levels draws.
+        max_leaves: If set, a tree keeps its most gainful splits rather than whole levels.
+        min_leaf: A leaf needs about this many samples.
+        min_weight: A leaf needs this much of the loss's curvature.
+        min_gain: A split has to gain more than this.
+        l2: The penalty on the square of a leaf's step.
+        tolerance: If set, boosting stops once ten rounds lower the mean training loss by less.
     """
 
     max_rounds: int = 100
     learning_rate: float = 0.3
     max_depth: int | None = 6
     subsample: float = 1.0
+    tree_features: float = 1.0
+    level_features: float = 1.0
     max_leaves: int | None = None
     min_leaf: int = 0
     min_weight: float = 1.0
+    min_gain: float = 0.0
     l2: float = 1.0
     tolerance: float = 0.0
 
@@ -83,6 +93,19 @@ BOOSTING_SPACE = {
     "max_rounds": (500, 1000, 2000),
 }
 
+# A much larger space for boosters, which is meant for random draws only.
+WIDE_BOOSTING_SPACE = {
+    "max_depth": FOREST_SPACE["max_depth"],
+    "learning_rate": (0.001, 0.01, 0.1, 0.2, 0.3),
+    "subsample": (0.5, 0.6, 0.7, 0.8, 0.9, 1.0),
+    "tree_features": (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0),
+    "level_features": (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0),
+    "min_weight": (0.5, 1.0, 3.0, 5.0, 7.0, 10.0),
+    "min_gain": (0.0, 0.25, 0.5, 1.0),
+    "l2": (0.1, 1.0, 5.0, 10.0, 50.0, 100.0),
+    "max_rounds": FOREST_SPACE["n_trees"],
+}
+
 
 def depth_of(settings: Settings) -> int:
     """The depth at which the trees really stop."""

@@ -54,7 +54,7 @@ def _forest(settings: Forest, seed: int) -> RandomForestClassifier:
 
 
 def _fit_booster(rows: DataFrame, settings: Boosting, seed: int):
-    """Spark's booster has no leaf budget or leaf penalty; a budget becomes the depth that holds as many leaves."""
+    """Spark's booster knows no l2, min_weight or min_gain. A leaf budget becomes the depth that holds as many."""
     depth = depth_of(settings)
     if settings.max_leaves:
         depth = min(depth, (settings.max_leaves - 1).bit_length())
@@ -63,6 +63,7 @@ def _fit_booster(rows: DataFrame, settings: Boosting, seed: int):
         stepSize=settings.learning_rate,
         maxDepth=depth,
         subsamplingRate=settings.subsample,
+        featureSubsetStrategy=str(float(settings.tree_features * settings.level_features)),
         minInstancesPerNode=max(settings.min_leaf, 1),
         maxBins=BINS,
         seed=seed,

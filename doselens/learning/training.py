@@ -32,7 +32,7 @@ from doselens.learning.settings import Boosting, Forest, Settings
 from doselens.learning.spark_ml import fit_with_spark_ml
 from doselens.learning.trees import NODE_FIELDS, Trees
 from doselens.operators.blocks import apply_kernel, rows_per_block
-from doselens.operators.frames import aggregate, collect_catalogue, local_frame, stage, union_all
+from doselens.operators.frames import aggregate, collect_catalogue, concurrently, local_frame, stage, union_all
 from doselens.session import parallelism
 
 TRAINER = "spark.doselens.trainer"
@@ -47,7 +47,8 @@ Candidates = Sequence[Settings] | Callable[[Row], Sequence[Settings]]
 
 def as_examples(samples: DataFrame) -> DataFrame:
     """Give labelled samples their true_label and single-precision vectors; without is_test, all of them train."""
-    examples = samples.withColumns({"true_label": training_label("label"), "vector": F.col("vector").cast("array<float>")})
+    single = F.col("vector").cast("array<float>")
+    examples = samples.withColumns({"true_label": training_label("label"), "vector": single})
     return examples if "is_test" in samples.columns else examples.withColumn("is_test", F.lit(False))
 
 
@@ -114,8 +115,8 @@ class Training:
         """Grow all ensembles and stage their nodes, each with the keys, ``fit`` and ``bundle``."""
         training, fits = self._examples.where("NOT is_test"), self._fits
         in_tasks = self._run_bundles(training, lambda rows: _grow_bundle(fits, rows).columns(), NODE_FIELDS)
-        on_cluster = (self._fit_on_cluster(training, number) for number, fit in enumerate(fits) if fit.on_spark_ml)
-        return stage(union_all([in_tasks, *on_cluster]))
+        large = (partial(self._fit_on_cluster, training, number) for number, fit in enumerate(fits) if fit.on_spark_ml)
+        return stage(union_all([in_tasks, *concurrently(training.sparkSession, *large)]))
 
     def predictions(self) -> DataFrame:
         """Score the test rows: keys, candidate, lab_id, true_label, pred_prob and pred.
@@ -167,8 +168,8 @@ class Training:
             )
         )
         tasks = min(sum(fit.bundles for fit in self._fits), _TASKS_PER_CORE * parallelism(rows.sparkSession))
-        dealt = units.repartitionById(max(tasks, 1), "unit")
-        return apply_kernel(dealt, ["unit", *self._keys, "fit", "bundle"], kernel, fields, partitioned=True).drop("unit")
+        dealt, keys = units.repartitionById(max(tasks, 1), "unit"), ["unit", *self._keys, "fit", "bundle"]
+        return apply_kernel(dealt, keys, kernel, fields, partitioned=True).drop("unit")
 
     def _fit_on_cluster(self, training: DataFrame, number: int) -> DataFrame:
         fit = self._fits[number]

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from doselens.session import parallelism, task_cells, task_rows
 
 Kernel = Callable[..., Mapping[str, object] | None]
 
+# Below this size a block's fixed costs outweigh what another core would save.
+_MIN_BLOCK_ROWS = 1500
+
 
 def apply_kernel(
     rows: DataFrame,
@@ -58,26 +62,37 @@ def rows_per_block(rows: DataFrame, width: int) -> int:
 
 
 class SampleBlocks:
-    """The samples of each group, dealt by a hash of ``lab_id`` into as many blocks as they need.
+    """The samples of each group, dealt by a hash of ``lab_id`` into blocks.
 
-    Groups are catalogue entries such as drugs or splits. ``samples`` should be staged, as every
-    pass reads it again.
+    There are enough blocks for each to fit in a task and for all cores to have one. Groups are
+    catalogue entries such as drugs or splits. ``samples`` should be staged, as every pass reads it again.
     """
 
     def __init__(self, samples: DataFrame, keys: Sequence[str], vector: str):
+        spark = samples.sparkSession
         self.keys = list(keys)
-        sizes = aggregate(samples, keys, "count(*) AS n", f"max(size({vector})) AS width")
-        self.groups = collect_catalogue(sizes, "groups of samples")
-        self.width = max((group.width for group in self.groups), default=0)
+        sizes = aggregate(samples, keys, "count(*) AS _n", f"max(size({vector})) AS _width")
+        self.groups = sorted(collect_catalogue(sizes, "groups of samples"), key=lambda group: -group["_n"])
+        self.width = max((group["_width"] for group in self.groups), default=0)
         self.capacity = rows_per_block(samples, self.width)
-        self.most_blocks = max((math.ceil(group.n / self.capacity) for group in self.groups), default=1)
-        self.sizes = local_frame(samples.sparkSession, self.groups, sizes.schema)
+
+        per_core = math.ceil(sum(group["_n"] for group in self.groups) / parallelism(spark))
+        block_size = min(self.capacity, max(per_core, _MIN_BLOCK_ROWS))
+        blocks = [math.ceil(group["_n"] / block_size) for group in self.groups]
+        self.most_blocks = max(blocks, default=1)
+        firsts = accumulate(blocks, initial=0)
+        layout = ((*group, count, first) for group, count, first in zip(self.groups, blocks, firsts, strict=False))
+        fields = StructType([*sizes.schema, *StructType.fromDDL("_blocks int, _first_block int")])
+        self._layout = F.broadcast(local_frame(spark, layout, fields))
         self._samples = samples
-        self._counts = F.broadcast(self.sizes.selectExpr(*keys, "n AS _n", f"ceil(n / {self.capacity}) AS _blocks"))
+
+    def sizes(self) -> DataFrame:
+        """Each group's number of samples, ``n``."""
+        return self._layout.selectExpr(*self.keys, "_n AS n")
 
     def draw(self, size: str, seed: int) -> DataFrame:
         """About ``size`` samples of each group, or all of a smaller one; the SQL may use the group's size ``_n``."""
-        drawn = self._samples.join(self._counts, self.keys).where(f"pmod(xxhash64({seed}L, lab_id), _n) < {size}")
+        drawn = self._samples.join(self._layout, self.keys).where(f"pmod(xxhash64({seed}L, lab_id), _n) < {size}")
         return drawn.select(*self._samples.columns, "_n")
 
     def map(
@@ -85,19 +100,23 @@ class SampleBlocks:
     ) -> DataFrame:
         """Run a kernel on every block, together with its group's rows of ``side``.
 
-        A side that may be too large for a task names the columns that cut it into ``side_parts``;
+        A side that may be too large for a task names the numbers that cut it into ``side_parts``;
         the kernel then runs once per block and part.
         """
-        rows = self._samples.join(self._counts, self.keys).selectExpr(
-            *self._samples.columns, "pmod(xxhash64(lab_id), _blocks) AS block"
-        )
+
+        def placed(rows: DataFrame, block: str) -> DataFrame:
+            task = " + ".join(["_first_block", "block", *side_parts])
+            numbered = rows.join(self._layout, self.keys).withColumn("block", F.expr(block))
+            dealt = numbered.selectExpr(*rows.columns, "block", f"{task} AS _task")
+            return dealt.repartitionById(parallelism(rows.sparkSession), "_task")
+
+        rows = self._samples
         if side_parts:
             rows = rows.join(broadcast_if_small(stage(side.select(*self.keys, *side_parts).distinct())), self.keys)
-        if side is not None:
-            side = side.join(self._counts, self.keys).selectExpr(
-                *side.columns, "explode(sequence(0, _blocks - 1)) AS block"
-            )
-        return apply_kernel(rows, [*self.keys, *side_parts, "block"], kernel, fields, side)
+        rows = placed(rows, "int(pmod(xxhash64(lab_id), _blocks))")
+        side = None if side is None else placed(side, "explode(sequence(0, _blocks - 1))")
+        keys = ["_task", *self.keys, *side_parts, "block"]
+        return apply_kernel(rows, keys, kernel, fields, side, partitioned=True).drop("_task")
 
     def merge(self, partials: DataFrame, kernel: Kernel, fields: str, cells: int) -> DataFrame:
         """Merge per-block results of ``cells`` numbers each, level by level, until a group's fit in a task."""

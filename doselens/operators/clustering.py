@@ -6,7 +6,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doselens.functions.arrays import distance_slices, to_lists, to_matrix
 from doselens.functions.linkage import average_linkage, k_means, leaf_order

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from doselens.operators.frames import aggregate, join_summary
-from doselens.operators.quantiles import QUARTILES, exact_quantiles
+from doselens.operators.quantiles import QUARTILES, exact_quantiles, with_quantiles
 from doselens.session import parallelism
 
 _WHISKER_REACH = 1.5
@@ -27,10 +27,9 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def box_plots(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers that reach the last value within 1.5 box lengths, and the outliers beyond."""
-    quartiles = exact_quantiles(rows, keys, value, QUARTILES)
     reach = f"{_WHISKER_REACH}D * (q3 - q1)"
     return aggregate(
-        join_summary(rows.select(*keys, value), quartiles, keys),
+        with_quantiles(rows.select(*keys, value), keys, value, QUARTILES),
         [*keys, "n", *QUARTILES],
         f"least(q1, min({value}) FILTER (WHERE {value} >= q1 - {reach})) AS whisker_low",
         f"greatest(q3, max({value}) FILTER (WHERE {value} <= q3 + {reach})) AS whisker_high",

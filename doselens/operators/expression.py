@@ -1,6 +1,7 @@
-"""The sample-by-gene matrix in its two layouts: sparse cells and one dense vector per sample.
+"""From readings (lab_id, gene, value) to the sample-by-gene matrix, with one dense vector per sample.
 
-A cell that is absent is 0. In the clinical cohorts, variants or probes take the place of genes.
+A cell is the mean of its usable readings, or 0 without one. In the clinical cohorts, variants or
+probes take the place of genes.
 """
 
 from dataclasses import dataclass
@@ -14,10 +15,10 @@ from doselens.operators.frames import (
     broadcast_if_small,
     collect_catalogue,
     fits_one_task,
-    join_summary,
     local_frame,
     stage,
 )
+from doselens.operators.pivoting import mean_vectors
 
 
 @dataclass(frozen=True)
@@ -41,57 +42,45 @@ class Panel:
         return rows.join(F.broadcast(self.table), on, how)
 
 
-def count_readings(gene_counts: DataFrame) -> DataFrame:
-    """Delivered counts as readings: lab_id, gene and ``value``, null where it is unusable."""
-    return gene_counts.select("lab_id", "gene", usable_count("cpm").alias("value"))
-
-
-def mean_cells(readings: DataFrame, samples: DataFrame | None = None) -> DataFrame:
-    """One ``value`` per sample and gene: the mean of its usable readings, null if it has none.
-
-    Few ``samples`` filter the scan. Many are matched after the mean, when a sample that was
-    sequenced in every batch has shrunk to one row per gene.
-    """
-    ids = None if samples is None else samples.select("lab_id")
-    if ids is not None and fits_one_task(ids):
-        readings, ids = readings.join(F.broadcast(ids), "lab_id", "left_semi"), None
-    cells = aggregate(readings, ["lab_id", "gene"], "avg(value) AS value")
-    return cells if ids is None else cells.join(ids.distinct(), "lab_id")
+@dataclass(frozen=True)
+class Matrix:
+    """Staged ``vectors`` (lab_id, vector, n_filled) over the genes of a ``panel``."""
 
+    vectors: DataFrame
+    panel: Panel
 
-def spread_sql(entries: str, length: str, filler: str) -> str:
-    """SQL that lays ascending (position, value) entries out as an array, filling the gaps, in linear time."""
-    gap = f"entry.position - coalesce(get({entries}, i - 1).position, -1) - 1"
-    rest = f"{length} - coalesce(try_element_at({entries}, -1).position, -1) - 1"
-    pieces = f"transform({entries}, (entry, i) -> concat(array_repeat({filler}, {gap}), array(entry.value)))"
-    return f"if(size({entries}) = {length}, {entries}.value, concat(flatten({pieces}), array_repeat({filler}, {rest})))"
+    @classmethod
+    def of(cls, readings: DataFrame, samples: DataFrame | None = None, panel: Panel | None = None) -> "Matrix":
+        """The matrix of some staged samples, or of all. The readings' panel is found unless it is given."""
+        panel = Panel.of(readings) if panel is None else panel
+        if samples is None:
+            return cls(stage(dense_vectors(readings, panel)), panel)
+        # Few samples filter the scan. Many are matched afterwards, when a hot sample has shrunk to one row.
+        ids = samples.select("lab_id")
+        if fits_one_task(ids):
+            return cls(stage(dense_vectors(readings.join(F.broadcast(ids), "lab_id", "left_semi"), panel)), panel)
+        return cls(stage(dense_vectors(readings, panel).join(ids, "lab_id", "left_semi")), panel)
+
+    def rows_of(self, members: DataFrame) -> DataFrame:
+        """Give every row of staged ``members`` its sample's vector."""
+        return self.vectors.join(broadcast_if_small(members), "lab_id").select(*members.columns, "vector")
 
 
-def dense_vectors(cells: DataFrame, panel: Panel) -> DataFrame:
-    """Per sample of the cells: its ``vector`` in panel order, and ``n_filled``, the genes that got 0."""
-    gathered = aggregate(
-        panel.join(cells, "gene", "left"),
-        ["lab_id"],
-        """sort_array(
-            collect_list(struct(position, value)) FILTER (WHERE position IS NOT NULL AND value IS NOT NULL)
-        ) AS entries""",
-    )
-    return gathered.selectExpr(
-        "lab_id",
-        f"{spread_sql('entries', str(len(panel)), '0D')} AS vector",
-        f"bigint({len(panel)} - size(entries)) AS n_filled",
-    )
+def count_readings(gene_counts: DataFrame) -> DataFrame:
+    """Delivered counts as readings: lab_id, gene and ``value``, null where it is unusable."""
+    return gene_counts.select("lab_id", "gene", usable_count("cpm").alias("value"))
 
 
-def vector_cells(vectors: DataFrame, panel: Panel) -> DataFrame:
-    """Dense vectors as cells again."""
-    cells = vectors.selectExpr("lab_id", "posexplode(vector) AS (position, value)")
-    return panel.join(cells, "position").select("lab_id", "gene", "value")
+def dense_vectors(readings: DataFrame, panel: Panel) -> DataFrame:
+    """Per sample: its ``vector`` over a panel that holds all its genes, and ``n_filled``, the genes that got 0."""
+    placed = readings.withColumnRenamed("gene", "position")
+    return mean_vectors(placed, ["lab_id"], str(len(panel)), filler=0.0, labels=panel.genes)
 
 
-def with_vectors(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Give every row of ``members`` its sample's vector."""
-    return vectors.join(broadcast_if_small(members), "lab_id").select(*members.columns, "vector")
+def with_listed_genes(samples: DataFrame, readings: DataFrame, panel: Panel) -> DataFrame:
+    """Give every row of ``samples`` a vector over a short panel, also where none of its genes was read."""
+    joined = samples.join(dense_vectors(panel.join(readings, "gene", "left_semi"), panel), "lab_id", "left")
+    return joined.selectExpr(*samples.columns, f"coalesce(vector, array_repeat(0D, {len(panel)})) AS vector")
 
 
 def keep_genes(samples: DataFrame, genes: DataFrame, keys: list[str], panel: Panel) -> DataFrame:
@@ -103,18 +92,3 @@ def keep_genes(samples: DataFrame, genes: DataFrame, keys: list[str], panel: Pan
     shared = [key for key in keys if key in samples.columns]
     joined = samples.join(F.broadcast(lists) if fits_one_task(genes) else lists, shared)
     return joined.withColumn("vector", F.expr("transform(_positions, p -> vector[p])")).drop("_positions")
-
-
-def scale_genes(cohorts: DataFrame, genes: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each drug's listed genes across its cohort, ``scaled`` from 0 to 1; null for a constant gene."""
-    listed = broadcast_if_small(genes)
-    cells = mean_cells(readings.join(listed.select("gene"), "gene", "left_semi"))
-    grid = stage(
-        cohorts.join(listed, "drug")
-        .join(cells, ["lab_id", "gene"], "left")
-        .selectExpr("drug", "lab_id", "gene", "label", "coalesce(value, 0) AS value")
-    )
-    ranges = aggregate(grid, ["drug", "gene"], "count(*) AS n", "min(value) AS lo", "max(value) AS hi")
-    return join_summary(grid, ranges, ["drug", "gene"]).selectExpr(
-        "drug", "lab_id", "gene", "label", "try_divide(value - lo, hi - lo) AS scaled"
-    )

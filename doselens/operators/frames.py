@@ -1,10 +1,12 @@
 """Staging, size checks and the joins that rest on them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +16,8 @@ from doselens.session import shared_dir, task_rows
 # Catalogues (genes, drugs, configured splits) do not grow with the samples; this is their checked limit.
 CATALOGUE_ROWS = 2_000_000
 
+CONCURRENT_JOBS = 6
+
 _HOT_KEYS = 10_000
 
 
@@ -41,6 +45,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on one another as simultaneous Spark jobs, and return their results."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def exceeds(rows: DataFrame, limit: int) -> bool:
     """Whether there are more than ``limit`` rows. On a scan or a staged frame this stops reading early."""
     return not rows.select().offset(limit).isEmpty()
@@ -64,12 +75,16 @@ def collect_catalogue(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
-def with_each(rows: DataFrame, catalogue: DataFrame, what: str) -> DataFrame:
-    """Repeat every row for each entry of a catalogue, whose columns are added. Nothing is shuffled."""
+def catalogue_array(catalogue: DataFrame, what: str) -> Column:
+    """A whole catalogue as one sorted array of structs, refusing one beyond the limit."""
     if exceeds(catalogue, CATALOGUE_ROWS):
         raise ValueError(f"more than {CATALOGUE_ROWS} {what}")
-    entries = catalogue.agg(F.collect_list(F.struct(*catalogue.columns))).scalar()
-    return rows.withColumn("_entries", entries).selectExpr(*rows.columns, "inline(sort_array(_entries))")
+    return catalogue.agg(F.sort_array(F.collect_list(F.struct(*catalogue.columns)))).scalar()
+
+
+def with_each(rows: DataFrame, catalogue: DataFrame, what: str) -> DataFrame:
+    """Repeat every row for each entry of a catalogue, whose columns are added. Nothing is shuffled."""
+    return rows.withColumn("_entries", catalogue_array(catalogue, what)).selectExpr(*rows.columns, "inline(_entries)")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str = "n") -> DataFrame:

@@ -1,11 +1,13 @@
 """Counting and comparing lists of selected genes. A list is a set, so it is bounded by the gene panel."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doselens.operators.frames import aggregate, broadcast_if_small
+from doselens.operators.frames import aggregate, broadcast_if_small, catalogue_array
+from doselens.operators.groups import Groups
 
 
 def known_genes(selections: DataFrame, genes: DataFrame) -> DataFrame:
@@ -24,6 +26,29 @@ def count_selections(selections: DataFrame, keys: Sequence[str], occasions: Sequ
     return aggregate(selections, [*keys, "gene"], f"count(DISTINCT {', '.join(occasions)}) AS frequency")
 
 
+def count_by_group(selections: Groups, occasions: Sequence[str]) -> DataFrame:
+    """``count_selections``, with all of a group's counts in one partition."""
+    count = partial(count_selections, keys=selections.keys, occasions=occasions)
+    return selections.combine(count, lambda hot: count(hot).repartition(*selections.keys))
+
+
+def rank_all_genes(counts: DataFrame, keys: Sequence[str], genes: DataFrame) -> DataFrame:
+    """Every gene of the gene list in each group, with symbol, frequency and ``gene_rank``; unknown genes are ignored.
+
+    Only the chosen genes need ranking: the others follow them in the order of their names.
+    """
+    known = broadcast_if_small(genes.withColumn("is_known", F.lit(True)))
+    chosen = "sort_array(collect_list(struct(-frequency, gene, frequency)) FILTER (WHERE is_known)) AS chosen"
+    lists = aggregate(counts.join(known, "gene", "left"), keys, chosen)
+    in_order = "concat(chosen.gene, sort_array(array_except(listed.gene, chosen.gene)))"
+    ranked = (
+        lists.withColumn("listed", catalogue_array(genes.select("gene"), "genes"))
+        .selectExpr(*keys, "chosen", f"posexplode({in_order}) AS (position, gene)")
+        .selectExpr(*keys, "gene", "zeroifnull(get(chosen, position).frequency) AS frequency", "position")
+    )
+    return ranked.join(known, "gene").selectExpr(*keys, "gene", "symbol", "frequency", "position + 1 AS gene_rank")
+
+
 def paired_lists(selections: DataFrame, keys: Sequence[str], first: str, second: str) -> DataFrame:
     """``genes_a`` and ``genes_b``, the lists of two selectors, for the groups that have both."""
     selector = F.col("selector")

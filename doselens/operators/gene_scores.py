@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from doselens.functions.arrays import to_lists, to_matrix
 from doselens.operators.blocks import SampleBlocks
 from doselens.operators.expression import Panel
-from doselens.operators.frames import aggregate, broadcast_if_small, with_each
+from doselens.operators.frames import aggregate
 from doselens.operators.ordering import top_per_group
-from doselens.operators.responses import class_sizes
 
 DGE_GENES = 30
 CHI2_GENES = 100
@@ -25,43 +24,32 @@ TIE_DECIMALS = 6
 
 ABUNDANT = "n_expressed >= least(n_low, n_high)"
 
-_TOTALS = (
-    f"count_if(value > {EXPRESSED_ABOVE}) AS n_expressed",
-    "sum(if(label = 0, value, 0)) AS sum_low",
-    "sum(if(label = 1, value, 0)) AS sum_high",
-)
+_TOTALS = {
+    "n_low": "count_if(label = 0)",
+    "n_high": "count_if(label = 1)",
+    "n_expressed": f"count_if(value > {EXPRESSED_ABOVE})",
+    "sum_low": "sum(if(label = 0, value, 0))",
+    "sum_high": "sum(if(label = 1, value, 0))",
+}
 
 
-def class_totals(cells: DataFrame, members: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Per two-class group and gene: n_expressed, sum_low, sum_high, n_low, n_high and further aggregates.
+def class_totals(samples: DataFrame, keys: Sequence[str], panel: Panel, *measures: str) -> DataFrame:
+    """Per two-class group and gene: n_low, n_high, n_expressed, sum_low, sum_high and further aggregates.
 
-    Absent cells add nothing to a sum, so the matrix is never made dense. A gene without any
-    cell in a group has no row; see ``with_silent_genes``.
+    ``samples`` hold the keys, label and vector; ``measures`` are SQL over label and value.
     """
-    return _with_sizes(_sums(cells, members, keys, measures), class_sizes(members, keys), keys)
+    return _with_both_classes(_sums(samples, keys, measures), panel)
 
 
-def training_totals(cells: DataFrame, folded: DataFrame, folds: int) -> DataFrame:
+def training_totals(folded: DataFrame, panel: Panel) -> DataFrame:
     """``class_totals`` of the training set of each drug and fold that has a sample.
 
-    Cells are summed once, per fold, and each training set adds up the other folds' sums.
+    The matrix is summed once, per fold, and each training set adds up the other folds' sums.
     """
-    keys = ["drug", "fold"]
-
-    def other_folds(per_fold: DataFrame, groups: list[str], *columns: str) -> DataFrame:
-        trains = per_fold.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
-        return aggregate(trains, groups, *(f"sum({column}) AS {column}" for column in columns))
-
-    own_sizes = class_sizes(folded, keys)
-    sizes = other_folds(own_sizes, keys, "n_low", "n_high").join(own_sizes, keys, "left_semi")
-    sums = other_folds(_sums(cells, folded, keys, ()), [*keys, "gene"], "n_expressed", "sum_low", "sum_high")
-    return _with_sizes(sums, sizes, keys)
-
-
-def with_silent_genes(totals: DataFrame, members: DataFrame, keys: Sequence[str], panel: Panel) -> DataFrame:
-    """Complete the totals with zeros, so that every two-class group has every gene of the panel."""
-    grid = with_each(_two_classes(class_sizes(members, keys)), panel.table.select("gene"), "genes")
-    return grid.join(totals.drop("n_low", "n_high"), [*keys, "gene"], "left").fillna(0)
+    folds = Window.partitionBy("drug", "position").orderBy("fold")
+    before, after = folds.rowsBetween(Window.unboundedPreceding, -1), folds.rowsBetween(1, Window.unboundedFollowing)
+    others = {name: F.zeroifnull(F.sum(name).over(before)) + F.zeroifnull(F.sum(name).over(after)) for name in _TOTALS}
+    return _with_both_classes(_sums(folded, ["drug", "fold"], ()).withColumns(others), panel)
 
 
 def mean_differences(totals: DataFrame) -> DataFrame:
@@ -101,21 +89,17 @@ def leave_one_out_chi2_counts(samples: DataFrame, panel: Panel, count: int = CHI
         lambda block, parts: _count_picks(block, parts, count), "position int, frequency bigint", totals.drop("block")
     )
     counts = aggregate(picks, ["drug", "position"], "sum(frequency) AS frequency")
-    named = panel.join(counts, "position").join(blocks.sizes, "drug")
+    named = panel.join(counts, "position").join(blocks.sizes(), "drug")
     return named.selectExpr("drug", "gene", "frequency", "n AS n_splits")
 
 
-def _sums(cells: DataFrame, members: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    labels = broadcast_if_small(members.select(*keys, "lab_id", "label"))
-    return aggregate(cells.where("value IS NOT NULL").join(labels, "lab_id"), [*keys, "gene"], *_TOTALS, *measures)
-
-
-def _two_classes(sizes: DataFrame) -> DataFrame:
-    return sizes.where("n_low > 0 AND n_high > 0")
+def _sums(samples: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    cells = samples.selectExpr(*keys, "label", "posexplode(vector) AS (position, value)")
+    return aggregate(cells, [*keys, "position"], *(f"{total} AS {name}" for name, total in _TOTALS.items()), *measures)
 
 
-def _with_sizes(sums: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sums.join(_two_classes(sizes), list(keys))
+def _with_both_classes(sums: DataFrame, panel: Panel) -> DataFrame:
+    return panel.join(sums.where("n_low > 0 AND n_high > 0"), "position")
 
 
 def _strongest(scored: DataFrame, keys: Sequence[str], score: str, count: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselens.operators.frames import aggregate
+from doselens.operators.groups import Groups
 from doselens.operators.ordering import running_totals
 
 GRID_STEPS = 10_000
@@ -40,14 +41,14 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "try_divide(tp, tp + fn) AS sensitivity", "try_divide(tn, tn + fp) AS specificity")
 
 
-def score_ladder(predictions: DataFrame, keys: Sequence[str], *counters: str) -> DataFrame:
+def score_ladder(predictions: Groups, *counters: str) -> DataFrame:
     """One row per group and distinct score, with the classes at or above it; the input of all curves.
 
     ``counters`` are further per-score aggregates to carry along.
     """
-    steps = aggregate(predictions, [*keys, "pred_prob"], *_CONFUSION_COUNTS, *counters)
-    weights = {"positives": "tp + fn", "negatives": "fp + tn", "steps": "1"}
-    return running_totals(steps, keys, [F.desc("pred_prob")], weights)
+    step = [*predictions.keys, "pred_prob"]
+    steps = predictions.map(lambda rows: aggregate(rows, step, *_CONFUSION_COUNTS, *counters))
+    return running_totals(steps, [F.desc("pred_prob")], {"positives": "tp + fn", "negatives": "fp + tn", "steps": "1"})
 
 
 def ladder_measures(ladder: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
@@ -69,9 +70,9 @@ def ladder_measures(ladder: DataFrame, keys: Sequence[str], *totals: str) -> Dat
     )
 
 
-def measures(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def measures(predictions: Groups) -> DataFrame:
     """All of ``ladder_measures`` straight from predictions."""
-    return ladder_measures(score_ladder(predictions, keys), keys)
+    return ladder_measures(score_ladder(predictions), predictions.keys)
 
 
 def roc_points(ladder: DataFrame, keys: Sequence[str]) -> DataFrame:

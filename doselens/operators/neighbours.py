@@ -30,7 +30,9 @@ _PROBES = 400
 _TILE = 20_000
 
 
-def nearest_neighbours(samples: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL, seed: int = SEED) -> DataFrame:
+def nearest_neighbours(
+    samples: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL, seed: int = SEED
+) -> DataFrame:
     """For staged (drug, lab_id, label, vector) rows: neighbour_rank, neighbour_id, true distance and same_label."""
     blocks = SampleBlocks(samples, ["drug"], "vector")
     drawn = blocks.draw(f"least({_DRAWS_PER_CELL} * sqrt(_n), {blocks.capacity})", seed)

@@ -5,43 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doselens.operators.frames import aggregate, fits_one_task, stage
+from doselens.operators.frames import aggregate, broadcast_if_small, stage
+from doselens.operators.groups import Groups
+from doselens.session import parallelism
 
 Order = Sequence[str | Column]
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, str]) -> DataFrame:
+def running_totals(groups: Groups, order: Order, weights: Mapping[str, str]) -> DataFrame:
     """Add ``cum_NAME``, up to and including the row, and the group's ``total_NAME`` for each weight.
 
-    ``order`` must be unique within a group. A large input is cut into ordered slices of even size,
-    which splits any hot group. Each slice is summed alone and then offset by the slices before it.
+    ``order`` must be unique within a group.
     """
-    rows = stage(rows)
-    if fits_one_task(rows):
-        return _window_totals(rows, keys, order, weights)
-
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    in_slice = [*keys, "_slice"]
-    sums = aggregate(sliced, in_slice, *(f"sum({weight}) AS _sum_{name}" for name, weight in weights.items()))
-    offsets = _window_totals(sums, keys, ["_slice"], {name: f"_sum_{name}" for name in weights}).selectExpr(
-        *in_slice,
-        *(f"cum_{name} - _sum_{name} AS _before_{name}" for name in weights),
-        *(f"total_{name}" for name in weights),
-    )
-    so_far = _so_far(in_slice, order)
-    return sliced.join(offsets, in_slice).select(
-        *rows.columns,
-        *(
-            (F.expr(f"sum({weight})").over(so_far) + F.col(f"_before_{name}")).alias(f"cum_{name}")
-            for name, weight in weights.items()
-        ),
-        *(f"total_{name}" for name in weights),
+    return groups.combine(
+        lambda rows: _window_totals(rows, groups.keys, order, weights),
+        lambda rows: _sliced_totals(rows, groups.keys, order, weights),
     )
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``."""
-    totals = running_totals(rows, keys, order, {"rows": "1"})
+    totals = running_totals(Groups.of(rows, keys), order, {"rows": "1"})
     return totals.selectExpr(*rows.columns, "cum_rows - 1 AS position", "total_rows AS group_size")
 
 
@@ -65,3 +49,28 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights:
             for name, weight in weights.items()
         }
     )
+
+
+def _sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, str]) -> DataFrame:
+    """Cut hot groups into ordered slices of even size. Each is summed alone and offset by the slices before it.
+
+    The slices are staged because their limits come from a sample, which a retry would draw anew.
+    """
+    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    in_slice = [*keys, "_slice"]
+    sums = aggregate(sliced, in_slice, *(f"sum({weight}) AS _sum_{name}" for name, weight in weights.items()))
+    offsets = _window_totals(sums, keys, ["_slice"], {name: f"_sum_{name}" for name in weights}).selectExpr(
+        *in_slice,
+        *(f"cum_{name} - _sum_{name} AS _before_{name}" for name in weights),
+        *(f"total_{name}" for name in weights),
+    )
+    so_far = _so_far(in_slice, order)
+    one_slice_per_task = sliced.repartitionById(parallelism(rows.sparkSession), "_slice")
+    return one_slice_per_task.join(broadcast_if_small(stage(offsets)), in_slice).select(
+        *rows.columns,
+        *(
+            (F.expr(f"sum({weight})").over(so_far) + F.col(f"_before_{name}")).alias(f"cum_{name}")
+            for name, weight in weights.items()
+        ),
+        *(f"total_{name}" for name in weights),
+    )

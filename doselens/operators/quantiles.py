@@ -1,11 +1,15 @@
-"""Exact quantiles of groups of any size. Values must be finite and keys must not be null."""
+"""Exact quantiles of groups of any size. Values must be finite and keys must not be null.
 
-from collections.abc import Mapping, Sequence
+Spark's own ``percentile`` gathers a group's values in one buffer, so it serves only ordinary groups.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doselens.operators.frames import aggregate, fits_one_task, join_summary
+from doselens.operators.frames import aggregate, join_summary, stage
+from doselens.operators.groups import Groups
 from doselens.operators.ordering import running_totals
 
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -17,16 +21,26 @@ _SKETCH_ACCURACY = 2000
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *measures: str
 ) -> DataFrame:
-    """Per group: ``n``, each named quantile, interpolated at ``p * (n - 1)``, and any further aggregates.
+    """Per group: ``n``, each named quantile, interpolated at ``p * (n - 1)``, and any further aggregates."""
+    found = f"percentile({value}, {_array(levels.values())}) AS _found"
+    return Groups.of(rows, keys).combine(
+        lambda ordinary: _named(aggregate(ordinary, keys, "count(*) AS n", *measures, found), levels),
+        lambda hot: _bracketed_quantiles(hot, keys, value, levels, measures),
+    )
 
-    Spark's own ``percentile`` gathers a group's values in one buffer, so it serves only small inputs.
-    """
-    if not fits_one_task(rows):
-        return _bracketed_quantiles(rows, keys, value, levels, measures)
-    found = aggregate(
-        rows, keys, "count(*) AS n", *measures, f"percentile({value}, {_array(levels.values())}) AS _found"
+
+def with_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """Add its group's ``n`` and named quantiles to every row."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    found = f"percentile({value}, {_array(levels.values())}) {group} AS _found"
+    return Groups.of(rows, keys).combine(
+        lambda ordinary: _named(ordinary.selectExpr("*", f"count(*) {group} AS n", found), levels),
+        lambda hot: join_summary(hot, _bracketed_quantiles(hot, keys, value, levels, ()), keys),
     )
-    return found.selectExpr("* EXCEPT (_found)", *(f"_found[{i}] AS {name}" for i, name in enumerate(levels)))
+
+
+def _named(rows: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (_found)", *(f"_found[{i}] AS {name}" for i, name in enumerate(levels)))
 
 
 def _bracketed_quantiles(
@@ -49,8 +63,8 @@ def _bracketed_quantiles(
     narrowed = join_summary(rows.select(*keys, value), brackets, keys).withColumn(
         "_value", F.expr(f"if(n < {_SKETCH_ACCURACY}, {value}, least({raised}, _top))")
     )
-    counts = aggregate(narrowed, [*keys, "_value"], "count(*) AS _rows")
-    ranked = running_totals(counts, keys, ["_value"], {"rows": "_rows"})
+    counts = stage(aggregate(narrowed, [*keys, "_value"], "count(*) AS _rows"))
+    ranked = running_totals(Groups.of(counts, keys), ["_value"], {"rows": "_rows"})
     found = aggregate(
         ranked, keys, "max(total_rows) AS n", *(f"{_interpolated(level)} AS {name}" for name, level in levels.items())
     )
@@ -66,5 +80,5 @@ def _interpolated(level: float) -> str:
     return f"if({below} = {above}, {below}, (1 - {share}) * {below} + {share} * {above})"
 
 
-def _array(numbers) -> str:
+def _array(numbers: Iterable[float]) -> str:
     return f"array({', '.join(f'{number}D' for number in numbers)})"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from doselens.functions.labels import quartile_label
 from doselens.functions.text import is_finite, short_name
-from doselens.operators.frames import aggregate, broadcast_if_small, join_summary, stage
-from doselens.operators.quantiles import OUTER_QUARTILES, exact_quantiles
+from doselens.operators.frames import aggregate, collect_catalogue, join_summary, stage
+from doselens.operators.quantiles import OUTER_QUARTILES, with_quantiles
 
 # An inhibitor is well screened if the lab declared more samples than this.
 MIN_DECLARED_SAMPLES = 300
@@ -36,8 +36,7 @@ def by_measure(responses: DataFrame, key: str) -> DataFrame:
 
 def label_quartiles(usable: DataFrame, key: str = "drug") -> DataFrame:
     """Add the group's ``q1`` and ``q3`` and each row's ``label``, null in the middle half."""
-    quartiles = exact_quantiles(usable, [key], "auc", OUTER_QUARTILES)
-    return join_summary(usable, quartiles, [key]).withColumn("label", quartile_label("auc", "q1", "q3"))
+    return with_quantiles(usable, [key], "auc", OUTER_QUARTILES).withColumn("label", quartile_label("auc", "q1", "q3"))
 
 
 def screened_samples(usable: DataFrame, sequenced: DataFrame) -> DataFrame:
@@ -86,9 +85,9 @@ def class_sizes(members: DataFrame, keys: Sequence[str] = ("drug",)) -> DataFram
 
 
 def with_classes_of(cohorts: DataFrame, size: int) -> DataFrame:
-    """The cohorts in which both classes have at least ``size`` samples."""
-    drugs = class_sizes(cohorts).where(f"least(n_low, n_high) >= {size}").select("drug")
-    return cohorts.join(broadcast_if_small(stage(drugs)), "drug", "left_semi")
+    """The staged cohorts in which both classes have at least ``size`` samples."""
+    too_small = collect_catalogue(class_sizes(cohorts).where(f"least(n_low, n_high) < {size}"), "drugs")
+    return cohorts.where(~F.col("drug").isin([row.drug for row in too_small]))
 
 
 def distances_from_means(usable: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doselens.operators.expression import Panel
 from doselens.operators.frames import stage, with_each
+from doselens.operators.groups import Groups
 from doselens.operators.ordering import numbered, running_totals, top_per_group
 
 SEED = 42
@@ -31,7 +32,7 @@ def class_positions(members: DataFrame, keys: Sequence[str] = ("drug",), ticket:
     Adds ``position`` and ``class_position``, both from 0, ``class_size``, ``n_low`` and ``n_high``.
     """
     order = ["lab_id"] if ticket is None else [ticket, "lab_id"]
-    return running_totals(members, keys, order, {"low": "1 - label", "high": "label"}).selectExpr(
+    return running_totals(Groups.of(members, keys), order, {"low": "1 - label", "high": "label"}).selectExpr(
         *members.columns,
         "cum_low + cum_high - 1 AS position",
         "if(label = 0, cum_low, cum_high) - 1 AS class_position",
@@ -71,7 +72,7 @@ def holdout_then_folds(
     cohorts: DataFrame, share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add ``split_name``: 'hold_out' for a random share, and a stratified fold's number for the rest."""
-    dealt = shuffled_folds(draw_test_set(cohorts, ["drug"], share, seed), ["drug", "is_test"], folds, seed)
+    dealt = shuffled_folds(stage(draw_test_set(cohorts, ["drug"], share, seed)), ["drug", "is_test"], folds, seed)
     return dealt.selectExpr(*cohorts.columns, f"if(is_test, '{HOLD_OUT}', string(fold)) AS split_name")
 
 

@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doselens.operators import sampling
-from doselens.operators.expression import Panel, dense_vectors, mean_cells
+from doselens.operators.expression import Matrix, Panel, dense_vectors
 from doselens.operators.frames import aggregate, broadcast_if_small, stage
 from doselens.operators.responses import matched, screened_samples, usable_responses
 from doselens.operators.sampling import FOLDS, SEED, TEST_SHARE
-from doselens.plans.inputs import screen_cohorts, screen_readings
+from doselens.plans.inputs import screen_cohorts, screen_readings, whole_screen
 from doselens.sources.output import job_output
 from doselens.sources.tables import read_table
 
 
 def matched_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each drug's samples that have both a response class and gene counts, with their number of usable genes."""
-    screened = stage(_screened(spark, data_dir))
+    matrix = Matrix.of(screen_readings(spark, data_dir))
+    screened = stage(screened_samples(_usable(spark, data_dir), matrix.vectors))
     cohorts = matched(screened)
     with job_output(spark, output, "matched_cohort") as out:
         out.parquet("labels", cohorts, by=["drug"], order=["lab_id"])
         out.parquet("left_out", screened.where("status IN ('unsequenced', 'conflicting')").drop("label"))
-        cells = mean_cells(screen_readings(spark, data_dir), cohorts)
-        counts = out.stored("counts", cells.withColumnRenamed("value", "cpm"))
-    usable_genes = aggregate(counts, ["lab_id"], "count(cpm) AS n_genes")
-    return cohorts.join(usable_genes, "lab_id").select(*cohorts.columns, "n_genes")
+        members = broadcast_if_small(cohorts)
+        counts = matrix.vectors.join(members, "lab_id", "left_semi")
+        out.parquet("counts", counts.selectExpr("lab_id", "vector AS cpms"))
+        out.parquet("gene_order", matrix.panel.table)
+    usable_genes = matrix.vectors.selectExpr("lab_id", f"{len(matrix.panel)} - n_filled AS n_genes")
+    return usable_genes.join(members, "lab_id").select(*cohorts.columns, "n_genes")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's class sizes, and how many screened samples were lost on the way and why."""
     return aggregate(
-        _screened(spark, data_dir),
+        screened_samples(_usable(spark, data_dir), read_table(spark, data_dir, "gene_counts")),
         ["drug"],
         "count(lab_id) AS n_screened",
         *(f"count_if(status = '{status}') AS n_{status}" for status in ("middle", "conflicting", "unsequenced")),
@@ -42,8 +45,8 @@ def sample_vectors(spark: SparkSession, data_dir: str, output: str | None = None
     readings = screen_readings(spark, data_dir)
     panel = Panel.of(readings)
     with job_output(spark, output, "sample_vectors") as out:
-        out.parquet("gene_order", panel.table, order=["position"])
-        return out.stored("vectors", dense_vectors(mean_cells(readings), panel).withColumnRenamed("vector", "cpms"))
+        out.parquet("gene_order", panel.table)
+        return out.stored("vectors", dense_vectors(readings, panel).withColumnRenamed("vector", "cpms"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -88,15 +91,15 @@ def oversample_cohort(
     spark: SparkSession, data_dir: str, output: str | None = None, target_size: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Enlarge each cohort, by half or to a target size, with copies of its samples, and store the copies' counts."""
-    samples = stage(sampling.oversample(screen_cohorts(spark, data_dir), target_size, seed))
+    cohorts, matrix = whole_screen(spark, data_dir)
+    samples = stage(sampling.oversample(cohorts, target_size, seed))
     copies = samples.where("is_copy").selectExpr("drug", "sample_id", "source_lab_id AS lab_id")
-    counts = mean_cells(screen_readings(spark, data_dir), copies).join(broadcast_if_small(copies), "lab_id")
     with job_output(spark, output, "oversample_cohort") as out:
         out.parquet("samples", samples)
-        out.parquet("copy_counts", counts.selectExpr("drug", "sample_id", "gene", "coalesce(value, 0) AS cpm"))
+        out.parquet("copy_counts", matrix.rows_of(copies).selectExpr("drug", "sample_id", "vector AS cpms"))
+        out.parquet("gene_order", matrix.panel.table)
     return samples.drop("is_copy")
 
 
-def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = usable_responses(read_table(spark, data_dir, "drug_responses"))
-    return screened_samples(usable, read_table(spark, data_dir, "gene_counts"))
+def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_responses(read_table(spark, data_dir, "drug_responses"))

@@ -3,7 +3,8 @@
 from doselens.plans.shared_sql import COHORT, FOLDS, LABELLED, MATRIX
 
 MATCHED_SAMPLES = f"""WITH {COHORT}, {MATRIX}
-SELECT drug, lab_id, label, count(*) FILTER (NOT filled) AS n_genes FROM cohort JOIN matrix USING (lab_id) GROUP BY ALL"""
+SELECT drug, lab_id, label, count(*) FILTER (NOT filled) AS n_genes
+FROM cohort JOIN matrix USING (lab_id) GROUP BY ALL"""
 
 ATTRITION = f"""WITH {LABELLED},
 samples AS (

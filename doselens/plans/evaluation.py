@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doselens.operators import metrics
-from doselens.operators.frames import aggregate, stage
+from doselens.operators.frames import aggregate, concurrently, stage
+from doselens.operators.groups import Groups
 from doselens.sources.output import job_output
-from doselens.sources.results import (
-    cv_predictions,
-    failed_folds,
-    fold_predictions,
-    holdout_predictions,
-    parse_folds,
-    predictions_by_stage,
-)
+from doselens.sources.results import cv_runs, failed_folds, holdout_predictions, holdout_runs
 from doselens.sources.tables import RUN, read_table
 
 _METHOD = ["drug", "selector", "classifier"]
@@ -21,16 +15,16 @@ _METHOD = ["drug", "selector", "classifier"]
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, sensitivity, specificity, accuracy and ROC AUC of every run's hold-out predictions."""
-    measured = metrics.measures(_holdout(spark, data_dir), RUN)
+    measured = metrics.measures(_holdout_runs(spark, data_dir))
     return measured.select(*RUN, *metrics.CONFUSION, "sensitivity", "specificity", "accuracy", "roc_auc")
 
 
 def collect_run_aucs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cross-validated AUC of every run, with its folds pooled before scoring."""
-    folds = stage(parse_folds(read_table(spark, data_dir, "cv_results")))
+    folds = read_table(spark, data_dir, "cv_results")
     with job_output(spark, output, "collect_run_aucs") as out:
         out.parquet("quarantine", failed_folds(folds))
-        ladder = metrics.score_ladder(fold_predictions(folds), RUN, "count_if(item_no = 1) AS n_folds")
+        ladder = metrics.score_ladder(cv_runs(folds), "count_if(item_no = 1) AS n_folds")
         measured = metrics.ladder_measures(ladder, RUN, "n_folds")
         runs = stage(measured.select(*RUN, "n_folds", "n", "sensitivity", "specificity", "roc_auc"))
         order = ["study_id", "selector", "classifier", "iteration"]
@@ -40,12 +34,12 @@ def collect_run_aucs(spark: SparkSession, data_dir: str, output: str | None = No
 
 def cv_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision of every run's pooled folds beside its prevalence, for unbalanced cohorts."""
-    return metrics.measures(_cv(spark, data_dir), RUN).select(*RUN, "n", "baseline", "average_precision")
+    return metrics.measures(_cv_runs(spark, data_dir)).select(*RUN, "n", "baseline", "average_precision")
 
 
 def roc_curves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ROC curve of every run's pooled folds."""
-    points = stage(metrics.roc_points(metrics.score_ladder(_cv(spark, data_dir), RUN), RUN))
+    points = stage(metrics.roc_points(metrics.score_ladder(_cv_runs(spark, data_dir)), RUN))
     with job_output(spark, output, "roc_curves") as out:
         out.parquet("points", points, by=_METHOD, order=["study_id", "iteration", "point_no"])
     return points
@@ -53,17 +47,17 @@ def roc_curves(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision-recall curve and prevalence of every run's hold-out predictions."""
-    return metrics.precision_recall_points(metrics.score_ladder(_holdout(spark, data_dir), RUN), RUN)
+    return metrics.precision_recall_points(metrics.score_ladder(_holdout_runs(spark, data_dir)), RUN)
 
 
 def holdout_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of every run's hold-out predictions."""
-    return metrics.roc_points(metrics.score_ladder(_holdout(spark, data_dir), RUN), RUN)
+    return metrics.roc_points(metrics.score_ladder(_holdout_runs(spark, data_dir)), RUN)
 
 
 def cv_precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision-recall curve and prevalence of every run's pooled folds."""
-    return metrics.precision_recall_points(metrics.score_ladder(_cv(spark, data_dir), RUN), RUN)
+    return metrics.precision_recall_points(metrics.score_ladder(_cv_runs(spark, data_dir)), RUN)
 
 
 def roc_threshold_grid(spark: SparkSession, data_dir: str, steps: int = metrics.GRID_STEPS) -> DataFrame:
@@ -88,20 +82,18 @@ def sample_vote_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def best_fold_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best cross-validation fold, whose settings its hold-out model takes."""
-    best = metrics.pick_best(metrics.measures(_cv(spark, data_dir), [*RUN, "fold"]), RUN, "roc_auc", "fold")
+    best = metrics.pick_best(metrics.measures(_cv_runs(spark, data_dir).divided_by("fold")), RUN, "roc_auc", "fold")
     return best.selectExpr(*RUN, "n_scored", "fold AS best_fold", "roc_auc AS best_auc")
 
 
 def best_iteration_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's top iteration by cross-validation, or by the hold-out for random genes, which skip it."""
-    predictions = predictions_by_stage(*(read_table(spark, data_dir, name) for name in ("cv_results", "holdout_results")))
-    runs = aggregate(
-        metrics.measures(predictions, [*RUN, "stage"]),
-        RUN,
-        "max(roc_auc) FILTER (WHERE stage = 'cv') AS cv_auc",
-        "max(roc_auc) FILTER (WHERE stage = 'hold_out') AS holdout_auc",
+    folds, held_out = concurrently(
+        spark,
+        lambda: metrics.measures(_cv_runs(spark, data_dir)).selectExpr(*RUN, "roc_auc AS cv_auc"),
+        lambda: metrics.measures(_holdout_runs(spark, data_dir)).selectExpr(*RUN, "roc_auc AS holdout_auc"),
     )
-    deciding = "if(selector = 'random', holdout_auc, cv_auc)"
+    runs, deciding = folds.join(held_out, list(RUN), "full"), "if(selector = 'random', holdout_auc, cv_auc)"
     return metrics.pick_best(runs, ["study_id", *_METHOD], deciding, "iteration").drop("n_scored")
 
 
@@ -111,7 +103,7 @@ def selectors_against_random(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = F.expr("max(if(selector = 'random', roc_auc, NULL))").over(same_holdout)
     lead = f"round(roc_auc, {metrics.AUC_DECIMALS}) - round(random_auc, {metrics.AUC_DECIMALS})"
     pairs = (
-        metrics.measures(_holdout(spark, data_dir), RUN)
+        metrics.measures(_holdout_runs(spark, data_dir))
         .withColumn("random_auc", baseline)
         .withColumn("lead", F.expr(lead))
         .where("selector != 'random' AND lead IS NOT NULL")
@@ -128,8 +120,12 @@ def selectors_against_random(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cv_predictions(read_table(spark, data_dir, "cv_results"))
+def _cv_runs(spark: SparkSession, data_dir: str) -> Groups:
+    return cv_runs(read_table(spark, data_dir, "cv_results"))
+
+
+def _holdout_runs(spark: SparkSession, data_dir: str) -> Groups:
+    return holdout_runs(read_table(spark, data_dir, "holdout_results"))
 
 
 def _holdout(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Jobs that count and compare the gene lists of past runs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselens.operators.families import Exclusions, per_family
-from doselens.operators.frames import aggregate, stage, with_each
-from doselens.operators.gene_lists import count_selections, known_genes, overlap, paired_lists, unknown_genes
+from doselens.operators.frames import aggregate, stage
+from doselens.operators.gene_lists import (
+    count_by_group,
+    count_selections,
+    known_genes,
+    overlap,
+    paired_lists,
+    rank_all_genes,
+    unknown_genes,
+)
+from doselens.operators.groups import Groups
 from doselens.operators.sampling import HOLD_OUT
-from doselens.session import parallelism
 from doselens.sources.output import job_output
 from doselens.sources.tables import RUN, read_table
 
@@ -21,8 +29,9 @@ def fold_gene_counter(spark: SparkSession, data_dir: str, output: str | None = N
     in_folds = selections.where(F.col("split_name") != HOLD_OUT)
     with job_output(spark, output, "fold_gene_counter") as out:
         out.parquet("quarantine", unknown_genes(in_folds, genes))
-        counter = stage(count_selections(known_genes(in_folds, genes), RUN, ["split_name"]))
-        out.tsv("counter", counter, order=[*RUN, F.desc("frequency"), "gene"])
+        runs = Groups.of(in_folds, RUN).map(lambda rows: known_genes(rows, genes))
+        counter = stage(count_by_group(runs, ["split_name"]))
+        out.tsv("counter", counter.sortWithinPartitions(*RUN, F.desc("frequency"), "gene"))
     return counter
 
 
@@ -43,13 +52,9 @@ def family_gene_counter(
 
 def gene_counter_with_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all known genes of each study, iteration and drug by how often any selector and split chose them."""
-    selections, genes = _selections(spark, data_dir), read_table(spark, data_dir, "genes")
-    keys = ["study_id", "iteration", "drug"]
-    groups = selections.select(*keys).distinct().repartition(parallelism(spark), *keys)
-    counts = count_selections(selections, keys, ["selector", "split_name"])
-    counter = with_each(groups, genes, "genes").join(counts, [*keys, "gene"], "left").fillna(0, ["frequency"])
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("frequency"), "gene"))
-    return counter.withColumn("gene_rank", rank)
+    groups = Groups.of(_selections(spark, data_dir), ["study_id", "iteration", "drug"])
+    counts = count_by_group(groups, ["selector", "split_name"])
+    return rank_all_genes(counts, groups.keys, read_table(spark, data_dir, "genes"))
 
 
 def selector_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

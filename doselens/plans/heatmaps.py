@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doselens.operators import clustering, neighbours
-from doselens.operators.expression import Panel, scale_genes
-from doselens.operators.frames import aggregate, stage
+from doselens.operators.expression import Panel
+from doselens.operators.frames import concurrently
 from doselens.operators.sampling import SEED
+from doselens.operators.scaling import ScaledGenes
 from doselens.plans.inputs import screen_cohorts, screen_readings
 from doselens.sources.output import job_output
 from doselens.sources.tables import read_table
@@ -13,12 +14,12 @@ from doselens.sources.tables import read_table
 
 def heatmap_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each drug's curated genes across its cohort, every gene scaled from 0 to 1."""
-    curated = _curated(spark, data_dir)
+    scaled, panel = _scaled(spark, data_dir)
     with job_output(spark, output, "heatmap_matrix") as out:
-        out.tsv("missing_genes", curated.where("NOT measured").select("drug", "gene"))
-        matrix = _scaled(spark, data_dir, curated)
-        out.parquet("matrix", matrix, by=["drug"], order=["lab_id", "gene"])
-    return matrix
+        missing = panel.join(_curated(spark, data_dir), "gene", "left_anti")
+        out.tsv("missing_genes", missing.select("drug", "gene").distinct())
+        out.parquet("matrix", scaled.cells(), by=["drug"], order=["lab_id", "gene"])
+    return scaled.cells()
 
 
 def gene_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +56,20 @@ def sample_neighbours(
 
 
 def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    listed = read_table(spark, data_dir, "curated_genes").dropna().distinct()
-    located = Panel.of(screen_readings(spark, data_dir)).join(listed, "gene", "left")
-    return stage(located.selectExpr("drug", "gene", "position IS NOT NULL AS measured"))
+    return read_table(spark, data_dir, "curated_genes").dropna()
 
 
-def _scaled(spark: SparkSession, data_dir: str, curated: DataFrame) -> DataFrame:
-    genes = curated.where("measured").select("drug", "gene")
-    return scale_genes(screen_cohorts(spark, data_dir), genes, screen_readings(spark, data_dir))
+def _scaled(spark: SparkSession, data_dir: str) -> tuple[ScaledGenes, Panel]:
+    """The scaled cohorts, and the panel of the curated genes that were measured."""
+    curated, readings = _curated(spark, data_dir), screen_readings(spark, data_dir)
+    cohorts, panel = concurrently(
+        spark,
+        lambda: screen_cohorts(spark, data_dir),
+        lambda: Panel.of(Panel.of(curated).join(readings, "gene", "left_semi")),
+    )
+    return ScaledGenes.of(cohorts, curated, readings, panel), panel
 
 
 def _scaled_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The staged samples as vectors of their varying genes, and each drug's genes in the same order."""
-    cells = _scaled(spark, data_dir, _curated(spark, data_dir)).where("scaled IS NOT NULL")
-    vector = "sort_array(collect_list(struct(gene, scaled))).scaled AS vector"
-    samples = stage(aggregate(cells, ["drug", "lab_id", "label"], vector))
-    return samples, aggregate(cells, ["drug"], "sort_array(collect_set(gene)) AS genes")
+    scaled, _ = _scaled(spark, data_dir)
+    return scaled.vectors(), scaled.genes()

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doselens.functions.text import short_name
-from doselens.operators.expression import Panel, count_readings, dense_vectors, mean_cells
-from doselens.operators.frames import stage
+from doselens.operators.expression import Matrix, Panel, count_readings
+from doselens.operators.frames import concurrently
 from doselens.operators.responses import MIN_CLASS_SIZE, build_cohorts, with_classes_of
 from doselens.sources.tables import read_table
 
@@ -26,19 +26,26 @@ def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_readings(read_table(spark, data_dir, "gene_counts"))
 
 
-def require_drug(spark: SparkSession, data_dir: str, drug: str) -> None:
-    """Stop unless the sheet names exactly this drug."""
-    if read_table(spark, data_dir, "drug_responses").where(short_name("inhibitor") == drug).isEmpty():
-        raise ValueError(f"unknown drug {drug!r}")
+def whole_screen(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Matrix]:
+    """All drugs' staged cohorts and the matrix of all samples, nearly each of which is in some cohort."""
+    readings = screen_readings(spark, data_dir)
+    cohorts, matrix = concurrently(spark, lambda: screen_cohorts(spark, data_dir), lambda: Matrix.of(readings))
+    return cohorts, matrix
 
 
-def trainable_cohort(spark: SparkSession, data_dir: str, drug: str) -> DataFrame:
-    """One known drug's staged cohort; it is empty if a class is too small to train on."""
+def one_drug(spark: SparkSession, data_dir: str, drug: str) -> tuple[DataFrame, Matrix]:
+    """A known drug's staged cohort and its matrix; they have no samples if a class is too small to train on."""
     require_drug(spark, data_dir, drug)
-    return stage(with_classes_of(screen_cohorts(spark, data_dir, [drug]), MIN_CLASS_SIZE))
+    readings = screen_readings(spark, data_dir)
+    cohort, panel = concurrently(
+        spark,
+        lambda: with_classes_of(screen_cohorts(spark, data_dir, [drug]), MIN_CLASS_SIZE),
+        lambda: Panel.of(readings),
+    )
+    return cohort, Matrix.of(readings, cohort, panel)
 
 
-def cohort_vectors(readings: DataFrame, cohorts: DataFrame) -> tuple[DataFrame, Panel]:
-    """The staged dense vectors of the cohorts' samples over all genes of the readings, and their panel."""
-    panel = Panel.of(readings)
-    return stage(dense_vectors(mean_cells(readings, cohorts), panel).drop("n_filled")), panel
+def require_drug(spark: SparkSession, data_dir: str, drug: str) -> None:
+    """Stop unless the sheet names exactly this drug."""
+    if read_table(spark, data_dir, "drug_responses").where(short_name("inhibitor") == drug).isEmpty():
+        raise ValueError(f"unknown drug {drug!r}")

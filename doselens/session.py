@@ -10,35 +10,58 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.doselens.taskRows"
 TASK_CELLS = "spark.doselens.taskCells"
 
-# Count tables compress to about two bytes a row, so Spark's byte-based defaults leave cores idle.
 _RUNTIME_DEFAULTS = {
+    # Count tables compress to about two bytes a row, so Spark's byte-based defaults would leave cores idle.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Size checks stop at a limit; this lets most of them finish in one job.
     "spark.sql.limit.initialNumPartitions": "32",
+    # Whatever goes to Python is bounded already, and weighing a batch after every row doubles its cost.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+
+# Streams remember every row that they have counted, which outgrows an executor's heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _STATIC_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the tasks run inside the session's own JVM, which is then tuned for throughput.
+_LOCAL_DEFAULTS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; leave ``master`` out under spark-submit."""
-    builder = SparkSession.builder.appName("doselens").config(map={**_STATIC_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("doselens").config(map=_STATIC_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if master.startswith("local") else {})
+    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the library's tuning defaults, except where the session has its own value."""
-    for key, value in _RUNTIME_DEFAULTS.items():
+    defaults = _RUNTIME_DEFAULTS if _is_local(spark) else _RUNTIME_DEFAULTS | _CLUSTER_DEFAULTS
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -50,7 +73,7 @@ def shared_dir(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or active
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="doselens-")
     if not active:
@@ -76,3 +99,7 @@ def task_cells(spark: SparkSession) -> int:
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for stages whose cost lies in computing rather than in bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -7,13 +7,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from doselens.operators.frames import fits_one_task
+from doselens.operators.frames import CONCURRENT_JOBS, fits_one_task
 from doselens.operators.ordering import Order
 from doselens.session import fresh_dir, parallelism
 from doselens.sources.versions import VersionedFolder
 
-_CONCURRENT_WRITES = 6
-
 # Text is written and read exactly as it is: Spark's CSV writer trims fields unless told not to.
 TSV_OPTIONS = {
     "sep": "\t",
@@ -78,7 +76,7 @@ def job_output(spark: SparkSession, output: str | None, job: str) -> Iterator[Jo
     """Open the job's next output version; it is committed once every write has succeeded."""
     with (
         VersionedFolder(spark, job_root(spark, output, job)).new_version() as folder,
-        ThreadPoolExecutor(_CONCURRENT_WRITES) as pool,
+        ThreadPoolExecutor(CONCURRENT_JOBS) as pool,
     ):
         writer = JobOutput(spark, folder, pool)
         yield writer

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doselens.functions.text import finite, printed_names, printed_numbers
+from doselens.operators.groups import Groups
 from doselens.sources.tables import RUN
 
 PREDICTION = ("true_label", "pred", "pred_prob")
 ROC_PATH_PARTS = ("run_name", "iteration", "drug", "run_date", "validation", "selector", "classifier", "hold_out")
 
+_FOLD = (*RUN, "fold", *PREDICTION)
 _FOLD_FAULT = """
     CASE
         WHEN labels IS NULL OR classes IS NULL OR scores IS NULL THEN 'not_a_list_of_numbers'
@@ -17,39 +19,27 @@ _FOLD_FAULT = """
     END"""
 
 
-def parse_folds(cv_results: DataFrame, with_samples: bool = False) -> DataFrame:
-    """Each distinct fold with its lists parsed, and the ``reason`` why it is unusable, if it is."""
-    folds = cv_results.select(*RUN, "fold", *PREDICTION, *(["samples"] if with_samples else [])).distinct()
-    lists = {"labels": "true_label", "classes": "pred", "scores": "pred_prob"}
-    parsed = folds.withColumns({name: printed_numbers(cell) for name, cell in lists.items()})
-    return parsed.withColumn("reason", F.expr(_FOLD_FAULT))
-
-
-def failed_folds(folds: DataFrame) -> DataFrame:
-    """The unusable folds as they were written, with their reason."""
-    return folds.where("reason IS NOT NULL").drop("labels", "classes", "scores")
-
-
-def fold_predictions(folds: DataFrame) -> DataFrame:
-    """One row per item of the usable folds; with ``lab_id`` if the folds carry their samples."""
-    named = "samples" in folds.columns
-    if named:
+def cv_predictions(cv_results: DataFrame, with_samples: bool = False) -> DataFrame:
+    """One row per item of the distinct usable folds; ``with_samples`` adds its lab_id."""
+    folds = _parsed(cv_results.select(*_FOLD, *(["samples"] if with_samples else [])).distinct())
+    if with_samples:
         folds = folds.withColumn("names", printed_names("samples"))
-    items = folds.selectExpr("*", "posexplode(if(reason IS NULL, scores, NULL)) AS (position, score)")
+    items = folds.selectExpr("*", "posexplode(if(fault IS NULL, scores, NULL)) AS (position, score)")
     return items.selectExpr(
         *RUN,
         "fold",
         "position + 1 AS item_no",
-        *(["get(names, position) AS lab_id"] if named else []),
+        *(["get(names, position) AS lab_id"] if with_samples else []),
         "int(labels[position]) AS true_label",
         "int(classes[position]) AS pred",
         "score AS pred_prob",
     )
 
 
-def cv_predictions(cv_results: DataFrame) -> DataFrame:
-    """The predictions of all usable folds."""
-    return fold_predictions(parse_folds(cv_results))
+def failed_folds(cv_results: DataFrame) -> DataFrame:
+    """The distinct unusable folds as they were written, with their ``reason``."""
+    reason = "explode(if(fault IS NULL, NULL, array(fault))) AS reason"
+    return _parsed(cv_results).selectExpr(*_FOLD, reason).distinct()
 
 
 def holdout_predictions(holdout_results: DataFrame, *extra: str) -> DataFrame:
@@ -58,6 +48,16 @@ def holdout_predictions(holdout_results: DataFrame, *extra: str) -> DataFrame:
     return usable.select(*RUN, "line_no", *extra, *PREDICTION).distinct()
 
 
+def cv_runs(cv_results: DataFrame) -> Groups:
+    """``cv_predictions`` by run. The printed lists are shuffled, which are far fewer rows than their items."""
+    return Groups.of(cv_results, RUN, weight="1 + zeroifnull(octet_length(true_label)) div 2").map(cv_predictions)
+
+
+def holdout_runs(holdout_results: DataFrame) -> Groups:
+    """``holdout_predictions`` by run."""
+    return Groups.of(holdout_results, RUN).map(holdout_predictions)
+
+
 def predictions_by_stage(cv_results: DataFrame, holdout_results: DataFrame) -> DataFrame:
     """All usable predictions with their ``stage``, 'cv' or 'hold_out'."""
     folds = cv_predictions(cv_results).selectExpr("'cv' AS stage", *RUN, *PREDICTION)
@@ -96,3 +96,13 @@ def with_path_parts(files: DataFrame) -> DataFrame:
         """get(pieces, 0) <=> 'results' AND iteration IS NOT NULL AND run_date IS NOT NULL
             AND array_join(slice(pieces, 9, 3), '/') IN ('roc_data.tsv', 'hold_out/roc_data.tsv') AS valid_path""",
     )
+
+
+def _parsed(folds: DataFrame) -> DataFrame:
+    """Add the three lists and any ``fault``.
+
+    Callers drop rows with ``explode``: a filter would be pushed down, parsing every list once more per mention.
+    """
+    lists = {"labels": "true_label", "classes": "pred", "scores": "pred_prob"}
+    parsed = folds.withColumns({name: printed_numbers(cell) for name, cell in lists.items()})
+    return parsed.withColumn("fault", F.expr(_FOLD_FAULT))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from doselens.operators.frames import local_frame
+from doselens.operators.frames import broadcast_if_small, local_frame
 
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v\d{8}")
@@ -89,15 +89,18 @@ class UpsertTable:
                 self._write(self.current(), version, "snapshot")
 
     def current(self) -> DataFrame:
-        """The table as it is stored now."""
+        """The table as it is stored now. Its oldest version, the bulk, is only filtered by the later ones' keys."""
         live = self._live()
         if not live:
             return local_frame(self._spark, [], self._schema)
-        rows = self._read([rows for rows, _ in live])
-        if len(live) > 1:
-            claims = self._read([keys for _, keys in live])
-            newest = claims.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
-            rows = rows.join(newest, [*self._keys, "_version"], "left_semi")
+        *changes, (oldest, _) = live
+        rows = self._read([oldest])
+        if changes:
+            changed, claims = (self._read(paths) for paths in zip(*changes, strict=True))
+            if len(changes) > 1:
+                newest = claims.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
+                changed = changed.join(newest, [*self._keys, "_version"], "left_semi")
+            rows = rows.join(broadcast_if_small(claims), self._keys, "left_anti").unionByName(changed)
         return rows.select(*self._schema.names)
 
     def _live(self) -> list[tuple[str, str]]:
@@ -110,7 +113,7 @@ class UpsertTable:
             live.append((rows, keys if self._folder.exists(keys) else rows))
         return live
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema.fields, StructField("_version", IntegerType())])
         return self._spark.read.schema(schema).parquet(*paths)
 

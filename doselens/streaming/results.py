@@ -21,7 +21,9 @@ def stream_holdout_confusion(
     return table.current()
 
 
-def stream_gene_counter(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_gene_counter(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Count how often each gene is selected for each drug, across all studies, as gene lists arrive."""
     job = StreamJob(spark, data_dir, output, "stream_gene_counter", pace)
     genes = read_table(spark, data_dir, "genes")
@@ -52,6 +54,7 @@ def stream_study_progress(
     table = job.upsert("studies", progress, ["study_id"])
 
     unseen = studies.join(table.current(), "study_id", "left_anti")
-    table.upsert(unseen.selectExpr("study_id", "n_ordered", "0L AS n_arrived", "0L AS n_unordered", "false AS complete"))
+    nothing_yet = ("0L AS n_arrived", "0L AS n_unordered", "false AS complete")
+    table.upsert(unseen.selectExpr("study_id", "n_ordered", *nothing_yet))
     job.run()
     return table.current()

@@ -44,7 +44,8 @@ def write_tables(folder, **tables) -> str:
 def matrix_file(file_id, layout, lines, delivered_at=MONDAY, first_line=0):
     """Rows of matrix_lines; '|' stands for a tab."""
     return [
-        (file_id, layout, number, line.replace("|", "\t"), delivered_at) for number, line in enumerate(lines, first_line)
+        (file_id, layout, number, line.replace("|", "\t"), delivered_at)
+        for number, line in enumerate(lines, first_line)
     ]
 
 
@@ -63,7 +64,8 @@ def write_planted_tables(folder, samples=240, genes=24, shuffled=False) -> str:
         folder,
         gene_counts=[(f"S{i:03d}", f"G{g:02d}", values[i, g], i // 10, MONDAY) for i, g in np.ndindex(values.shape)],
         drug_responses=[
-            (2 * i + d, (PLANTED_DRUG, OTHER_DRUG)[d], f"S{i:03d}", 1.0, aucs[i, d], 400) for i, d in np.ndindex(aucs.shape)
+            (2 * i + d, (PLANTED_DRUG, OTHER_DRUG)[d], f"S{i:03d}", 1.0, aucs[i, d], 400)
+            for i, d in np.ndindex(aucs.shape)
         ],
         curated_genes=[(PLANTED_DRUG, f"G{g:02d}") for g in (0, 1, 2, 3, 4, 9, genes - 1)],
     )
@@ -130,7 +132,10 @@ def _odd_responses():
     random = np.random.default_rng(5)
     samples = [f"2{i % 3}-{i:02d}" for i in range(32)]
     rows = [
-        *[(f"Alphanib (A-{1 + i % 2})", lab, 10.0, round(random.uniform(20, 280), 1), 400) for i, lab in enumerate(samples)],
+        *[
+            (f"Alphanib (A-{1 + i % 2})", lab, 10.0, round(random.uniform(20, 280), 1), 400)
+            for i, lab in enumerate(samples)
+        ],
         *[("ZR80213", lab, i / 7, (0.1, 0.1, 50.0, 120.3, 120.3)[i % 5], 301) for i, lab in enumerate(samples[:15])],
         *[("Flat", lab, nan, 0.0, 350) for lab in samples[:4]],
         *[("Alphanib (A-1)", "20-00", None, auc, 400) for auc in (1.0, 2900.0, nan, inf, None)],
@@ -145,7 +150,13 @@ def _odd_responses():
         (None, "only-here", 1.0, 5.0, 400),
     ]
     times = itertools.cycle((MONDAY, MONDAY - timedelta(microseconds=1), None, LATER, LATER))
-    sides = [("Alphanib (A-1)", 400, "20-00"), ("ZR80213", 500, "side"), ("β-Mab", 301, None), ("Rare", 300), (None, 900)]
+    sides = [
+        ("Alphanib (A-1)", 400, "20-00"),
+        ("ZR80213", 500, "side"),
+        ("β-Mab", 301, None),
+        ("Rare", 300),
+        (None, 900),
+    ]
     padded = itertools.chain(sides, itertools.repeat(()))
     return [(row_id, *row, next(times), *next(padded)) for row_id, row in enumerate([*rows, *rows[:3]])]
 
@@ -211,7 +222,14 @@ def _odd_folds():
 
 
 def _odd_holdouts():
-    good = [("a", 1, 1, 0.9), ("b", 0, 0, 0.5), ("a", 1, 0, 0.5), (None, 0, 1, 1.0), ("c", 1, 0, 0.0), ("d", 0, 0, 0.0003)]
+    good = [
+        ("a", 1, 1, 0.9),
+        ("b", 0, 0, 0.5),
+        ("a", 1, 0, 0.5),
+        (None, 0, 1, 1.0),
+        ("c", 1, 0, 0.0),
+        ("d", 0, 0, 0.0003),
+    ]
     bad = [("e", -1, 1, 0.9), ("e", 1, None, 0.9), ("e", 1, 1, nan), ("e", 1, 1, 1.5), ("e", None, 1, None)]
     runs = {
         (1, 1, "Alphanib", "dge", "rf"): [*good, *bad],
@@ -246,7 +264,13 @@ def _odd_selections():
 
 
 def _odd_curves():
-    curve = [(1, 0.0, 0.0, inf), (2, 0.25, 0.5, 0.7), (9000, nan, 0.6, 0.5), (20000, 0.5, 0.75, None), (20001, 1.0, 1.0, 0.1)]
+    curve = [
+        (1, 0.0, 0.0, inf),
+        (2, 0.25, 0.5, 0.7),
+        (9000, nan, 0.6, 0.5),
+        (20000, 0.5, 0.75, None),
+        (20001, 1.0, 1.0, 0.1),
+    ]
     files = {
         "results/run/1/Alphanib/02-29-2024/cv/dge/rf/roc_data.tsv": [*curve, *curve[:2]],
         "/results/run//007/β-Mab/03-01-2023/cv_and_test/shap/gdb/hold_out/roc_data.tsv/": curve[:1],

@@ -138,4 +138,5 @@ def test_neighbours_among_many_cells_with_a_third_of_the_samples_identical(spark
         found = nearest_neighbours(samples).toPandas()
     assert_good_neighbours(found, points)
     assert list(found.query("lab_id == 's00300'").neighbour_id.sort_values()) == list(points.index[:15:3])
-    assert (found.same_label == ((found.lab_id.str[-1].astype(int) - found.neighbour_id.str[-1].astype(int)) % 2 == 0)).all()
+    own_label, other_label = (ids.str[-1].astype(int) % 2 for ids in (found.lab_id, found.neighbour_id))
+    assert (found.same_label == (own_label == other_label)).all()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from doselens.operators import frames
 from doselens.operators.frames import aggregate, broadcast_if_small, exceeds, join_summary, with_each
+from doselens.operators.groups import Groups
 from doselens.operators.ordering import numbered, running_totals
-from doselens.operators.quantiles import exact_quantiles
+from doselens.operators.quantiles import exact_quantiles, with_quantiles
+from doselens.session import TASK_ROWS
 from tests.helpers import physical_plan, session_settings
 
 LEVELS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "near_median": 0.501, "p90": 0.9, "highest": 1.0}
@@ -33,13 +35,38 @@ def test_quantiles_equal_numpy(spark, skewed):
     found = exact_quantiles(rows, ["key"], "value", LEVELS, "sum(id) AS ids").toPandas().set_index("key")
     for key, group in skewed.groupby("key"):
         assert found.loc[key, ["n", "ids"]].tolist() == [len(group), group.id.sum()]
-        np.testing.assert_allclose(found.loc[key, list(LEVELS)], group.value.quantile(list(LEVELS.values())), rtol=1e-11)
+        expected = group.value.quantile(list(LEVELS.values()))
+        np.testing.assert_allclose(found.loc[key, list(LEVELS)], expected, rtol=1e-11)
     assert found.loc["flat", "q1"] == 0.1
 
 
+@pytest.mark.usefixtures("any_task_size")
+def test_every_row_gets_its_groups_quantiles(spark, skewed):
+    found = with_quantiles(spark.createDataFrame(skewed), ["key"], "value", {"q3": 0.75}).toPandas()
+    assert sorted(found.id) == list(range(len(skewed)))
+    np.testing.assert_allclose(found.q3, found.groupby("key").value.transform("quantile", 0.75), rtol=1e-11)
+
+
+@pytest.mark.parametrize(
+    ("limit", "weight", "expected"),
+    [
+        (40_000, "1", set()),
+        (9_000, "1", {"hot"}),
+        (9_000, "2", {"hot", "tied"}),
+        (1, "1", {"hot", "tied", "one", "two", "flat"}),
+    ],
+    ids=["none", "one", "weighted", "too_many_to_list"],
+)
+def test_only_oversized_groups_count_as_hot(spark, skewed, limit, weight, expected):
+    with session_settings(spark, {TASK_ROWS: str(limit)}):
+        groups = Groups.of(spark.createDataFrame(skewed), ["key"], weight)
+    assert (set() if groups.hot is None else set(groups.hot.toPandas().key)) == expected
+    assert sorted(groups.rows().toPandas().id) == list(range(len(skewed)))
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_running_totals_equal_a_sorted_cumulative_sum(spark, skewed):
-    totals = running_totals(spark.createDataFrame(skewed), ["key"], [F.desc("value"), "id"], {"ids": "id"})
+    totals = running_totals(Groups.of(spark.createDataFrame(skewed), ["key"]), [F.desc("value"), "id"], {"ids": "id"})
     found = totals.toPandas().sort_values(["key", "value", "id"], ascending=[True, False, True])
     assert len(found) == len(skewed)
     assert (found.cum_ids == found.groupby("key").id.cumsum()).all()

@@ -86,8 +86,10 @@ def test_split_jobs_cover_every_cohort(spark, small_dir, job):
 
 def test_copies_are_stored_with_the_counts_of_their_source(spark, planted_dir, tmp_path):
     grown = cohorts.oversample_cohort(spark, planted_dir, str(tmp_path)).toPandas().query("sample_id != source_lab_id")
-    stored = pd.read_parquet(f"{latest_output(spark, tmp_path, 'oversample_cohort')}/copy_counts")
-    wide = stored.pivot(index=["drug", "sample_id"], columns="gene", values="cpm")
+    folder = latest_output(spark, tmp_path, "oversample_cohort")
+    stored = pd.read_parquet(f"{folder}/copy_counts").set_index(["drug", "sample_id"]).sort_index()
+    gene_order = pd.read_parquet(f"{folder}/gene_order").sort_values("position").gene
+    wide = pd.DataFrame(list(stored.cpms), stored.index, gene_order)
     sources = grown.set_index(["drug", "sample_id"]).source_lab_id.sort_index()
     assert (wide.to_numpy() == cohorts_and_matrix(planted_dir)[1].loc[sources].to_numpy()).all()
 

@@ -62,7 +62,7 @@ def test_deliveries_may_be_merged_in_any_order_and_twice(spark, tmp_path):
         "early": matrix_file(1, "counts", [header, "g1|A|1", "g2|B|2", "g3|C|-1"], MONDAY),
         "late": matrix_file(2, "counts", [header, "g1|A|0.5", "g2|B|NA", "g4|D|4"], LATER),
     }
-    folders = {name: write_tables(tmp_path / name, gene_counts=stored, matrix_lines=rows) for name, rows in files.items()}
+    folders = {name: write_tables(tmp_path / name, gene_counts=stored, matrix_lines=files[name]) for name in files}
     expected = [("g1", 0.5, "delivered"), ("g2", 2, "delivered"), ("g3", 5, "stored"), ("g4", 4, "delivered")]
     for order in (("early", "late"), ("late", "early", "late")):
         for name in order:
@@ -73,7 +73,13 @@ def test_deliveries_may_be_merged_in_any_order_and_twice(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "folder", "table", "column", "expected"),
     [
-        (ingest.load_count_matrix, "/reports", "quarantine", "reason", {"field_count": 3, "empty_key": 1, "no_header": 1}),
+        (
+            ingest.load_count_matrix,
+            "/reports",
+            "quarantine",
+            "reason",
+            {"field_count": 3, "empty_key": 1, "no_header": 1},
+        ),
         (ingest.load_rpkm_matrix, "/reports", "unmatched_columns", "name", {"junk": 1, "COHORT-20-K-03A-01R": 1}),
         (ingest.load_clinical_labels, "", "quarantine", "reason", {"unknown": 2, "conflicting": 1}),
         (

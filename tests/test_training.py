@@ -94,7 +94,7 @@ def test_labels_of_test_rows_change_no_score(examples):
 @pytest.mark.parametrize("task_rows", ["1000", "200"])
 def test_a_samples_own_label_never_changes_its_out_of_bag_score(spark, examples, task_rows):
     def scores(label):
-        rows = examples.withColumn("true_label", F.expr(label)).withColumn("is_test", F.expr("explode(array(true, false))"))
+        rows = examples.withColumns({"true_label": F.expr(label), "is_test": F.explode(F.lit([True, False]))})
         found = Training(rows, KEYS, [Forest(60)], seed=1, out_of_bag=True).predictions()
         return found.toPandas().set_index("lab_id").pred_prob.sort_index()
 
@@ -112,7 +112,8 @@ def test_node_tables_score_like_the_spark_ml_models_they_come_from(examples, boo
     else:
         settings, estimator = Forest(6, max_depth=4), RandomForestClassifier(numTrees=6, maxDepth=4, seed=5)
     labelled = rows.select(F.col("true_label").alias("label"), array_to_vector("vector").alias("features"), "vector")
-    expected = estimator.fit(labelled).transform(labelled).select("vector", vector_to_array("probability")[1]).toPandas()
+    scored = estimator.fit(labelled).transform(labelled)
+    expected = scored.select("vector", vector_to_array("probability")[1]).toPandas()
 
     trees = Trees.from_table(fit_with_spark_ml(rows, settings, 5).toArrow())
     votes = trees.predict(trees.roots(), np.stack(expected.vector))

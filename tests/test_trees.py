@@ -26,7 +26,8 @@ def samples_by_node(trees, root, values):
         reached[node] = inside, depth
         if trees.feature[node] >= 0:
             left = values[inside, trees.feature[node]] <= trees.threshold[node]
-            waiting += [(trees.left_node[node], inside[left], depth + 1), (trees.right_node[node], inside[~left], depth + 1)]
+            waiting.append((trees.left_node[node], inside[left], depth + 1))
+            waiting.append((trees.right_node[node], inside[~left], depth + 1))
     return reached
 
 
@@ -110,3 +111,20 @@ def test_one_class_and_one_constant_feature_give_stumps(size):
     boosted = grow_boosted(values, labels, Boosting(max_rounds=20, subsample=0.5), seed=1)
     assert len(forest.tree) == len(boosted.tree) == 20
     assert boosted.value.sum() > 0
+
+
+def test_a_split_has_to_gain_more_than_the_minimum(data):
+    values, labels, _ = data
+    free, strict = (grow_boosted(values, labels, Boosting(max_rounds=5, min_gain=gain), seed=1) for gain in (0, 3))
+    assert free.gain[free.feature >= 0].min() < 3 < strict.gain[strict.feature >= 0].min()
+
+
+def test_trees_and_levels_draw_their_share_of_the_features(data):
+    values, labels, _ = data
+    trees = grow_boosted(values, labels, Boosting(max_rounds=30, tree_features=0.6, level_features=0.4), seed=1)
+    for root in trees.roots():
+        reached = samples_by_node(trees, root, values)
+        used = {(depth, trees.feature[node]) for node, (_, depth) in reached.items() if trees.feature[node] >= 0}
+        assert len({feature for _, feature in used}) <= 3
+        assert len({depth for depth, _ in used}) == len(used)
+    assert set(trees.feature) == {-1, 0, 1, 2, 3}
