@@ -25,6 +25,7 @@ class _Rule(NamedTuple):
     min_parent_weight: float = 0
     l2: float = 0
     min_gain: float = 0
+    max_leaves: int | None = None
 
 
 class _Entries(NamedTuple):
@@ -89,7 +90,14 @@ def grow_forest(
 def grow_boosted(values: np.ndarray, labels: np.ndarray, settings: Boosting, seed: int) -> Trees:
     """Boost from a margin of 0, each tree taking a Newton step on the logistic loss."""
     bins, edges = _binned(values)
-    rule = _Rule(depth_of(settings), settings.min_weight, settings.min_leaf, l2=settings.l2, min_gain=settings.min_gain)
+    rule = _Rule(
+        max_depth=depth_of(settings),
+        min_child_weight=settings.min_weight,
+        min_child_rows=settings.min_leaf,
+        l2=settings.l2,
+        min_gain=settings.min_gain,
+        max_leaves=settings.max_leaves,
+    )
     random = np.random.default_rng(seed)
     margin, grown, losses = np.zeros(len(values)), [], []
     for number in range(settings.max_rounds):
@@ -156,6 +164,24 @@ class _SharedFeatures:
         self._sums = self._sums.take(parents, axis=1)
 
 
+class _LeafBudget:
+    """Rules out, level by level, the splits that ``_best_first`` is sure to drop.
+
+    A split is reached no sooner than the least gainful one on its path, so it has no chance once
+    enough other splits have a better such bottleneck.
+    """
+
+    def __init__(self, max_leaves: int):
+        self._best, self._above = np.zeros(max_leaves), np.inf
+
+    def may_afford(self, gain: np.ndarray) -> np.ndarray:
+        bottleneck = np.minimum(self._above, gain)
+        self._best = np.sort(np.append(self._best, bottleneck))[len(gain) :]
+        kept = (bottleneck > 0) & (bottleneck >= self._best[0])
+        self._above = np.repeat(bottleneck[kept], 2)
+        return kept
+
+
 def _grow(
     bins: np.ndarray,
     edges: np.ndarray,
@@ -165,7 +191,7 @@ def _grow(
     source: _RandomFeatures | _SharedFeatures,
 ) -> Trees:
     """Split all nodes of a level at once. For 0/1 targets the gain is the drop in Gini impurity."""
-    levels, n_nodes = [], 0
+    levels, n_nodes, budget = [], 0, _LeafBudget(rule.max_leaves) if rule.max_leaves else None
     while size := len(tree):
         totals = np.array([np.bincount(entries.node, part, size) for part in (entries.target, entries.weight, None)])
         target, weight, count = totals
@@ -175,6 +201,8 @@ def _grow(
         if len(levels) < rule.max_depth and wanted.any():
             nodes, features, sums = source.candidates(entries, wanted, totals)
             column, cut[nodes], gain[nodes] = _best_cuts(sums, min_child[nodes], rule)
+            if budget:
+                gain *= budget.may_afford(gain)
             feature[nodes] = np.where(gain[nodes] > 0, features[np.arange(len(nodes)), column], -1)
             source.descend(np.flatnonzero(feature >= 0))
 

@@ -1,4 +1,4 @@
-"""Score samples with trees. Each bundle of trees meets each block of samples, and Spark adds up their votes."""
+"""Score samples with trees. Each part of an ensemble meets each block of samples, and Spark adds up their votes."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from doselens.functions.arrays import to_matrix
 from doselens.functions.labels import predicted_class
 from doselens.learning.growing import bootstrap_counts
-from doselens.learning.settings import Boosting, Settings, depth_of
+from doselens.learning.settings import Boosting, Forest, Settings, depth_of
 from doselens.learning.trees import Trees
 from doselens.operators.blocks import SampleBlocks
-from doselens.operators.frames import aggregate
+from doselens.operators.frames import aggregate, broadcast_catalogue
+from doselens.session import task_cells
 
 VOTE_FIELDS = "candidate int, boosted boolean, lab_id string, true_label int, total bigint, voters bigint"
 
 # Votes are added as fixed-point integers, so their sum does not depend on the order of tasks.
 _UNIT = 2**36
 _VOTES_AT_ONCE = 1_000_000
+_CELLS_PER_NODE = 16
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,15 @@ class Reading:
         """The number of trees in use. A forest has at least one per shard, so that no sample goes unused."""
         return settings.max_rounds if isinstance(settings, Boosting) else max(settings.n_trees, self.shards)
 
+    @property
+    def committees(self) -> int:
+        """How many forests of the wanted size the trees make up; more than one only with more shards than trees.
+
+        A sample is scored by the committee that its values hash to, so its cost does not grow with the training set.
+        """
+        sizes = [each.n_trees for each in self.candidates.values() if isinstance(each, Forest)]
+        return max(1, self.shards // max(sizes, default=self.shards))
+
 
 def with_sample_key(samples: DataFrame) -> DataFrame:
     """Add the hash that decides a sample's shard and bootstrap draws."""
@@ -48,8 +59,19 @@ def score(trees: DataFrame, samples: DataFrame, keys: Sequence[str], readings: S
     def vote(block: pa.Table, nodes: pa.Table) -> dict:
         return tree_votes(Trees.from_table(nodes), block, readings[nodes["fit"][0].as_py()])
 
-    blocks = SampleBlocks(with_sample_key(samples.select(*keys, "lab_id", "true_label", "vector")), keys, "vector")
-    return add_up_votes(blocks.map(vote, VOTE_FIELDS, trees, side_parts=["fit", "bundle"]), keys)
+    nodes_per_part = max(1, task_cells(trees.sparkSession) // _CELLS_PER_NODE)
+    committees = F.lit([reading.committees for reading in readings]).cast("array<int>")[F.col("fit")]
+    sizes = aggregate(trees, [*keys, "fit"], "count(*) AS n_nodes").withColumn("committees", committees)
+    fits = broadcast_catalogue(sizes.selectExpr("*", f"ceil(n_nodes / committees / {nodes_per_part}) AS parts"), "fits")
+    voters = trees.join(fits, [*keys, "fit"]).selectExpr(
+        *trees.columns, "tree % committees AS committee", "tree div committees % parts AS part"
+    )
+    tested = with_sample_key(samples.select(*keys, "lab_id", "true_label", "vector"))
+    ballots = tested.join(fits, list(keys)).selectExpr(
+        *tested.columns, "fit", "pmod(hash(vector), committees) AS committee", "explode(sequence(0, parts - 1)) AS part"
+    )
+    blocks = SampleBlocks(ballots, [*keys, "fit", "committee", "part"])
+    return add_up_votes(blocks.map(vote, VOTE_FIELDS, voters), keys)
 
 
 def add_up_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,7 +83,7 @@ def add_up_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def tree_votes(trees: Trees, samples: pa.Table, reading: Reading) -> dict:
-    """One bundle's part of every candidate's score for some samples."""
+    """Some trees' share of every candidate's score for some samples."""
     values, sample_keys = to_matrix(samples["vector"]), samples["sample_key"].to_numpy()
     roots = trees.roots()
     totals, voters = np.zeros((2, len(reading.candidates), len(values)), np.int64)

@@ -13,7 +13,7 @@ task, beside all other problems and settings, and a larger one goes to Spark ML.
 import hashlib
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -37,10 +37,12 @@ from doselens.session import parallelism
 
 TRAINER = "spark.doselens.trainer"
 
-# A bundle is the trees that one task grows from one copy of a shard.
-_TREE_ROWS_PER_BUNDLE = 150_000
-_MIN_TREES_PER_BUNDLE = 8
-_TASKS_PER_CORE = 2
+# A bundle is the trees that one task grows from one copy of a shard. Its work, in trees times rows,
+# has to be worth a task, and its nodes have to fit in memory.
+_MIN_BUNDLE_WORK = 150_000
+_MAX_BUNDLE_WORK = 4_000_000
+_BUNDLES_PER_CORE = 8
+_TASKS_PER_CORE = 4
 
 Candidates = Sequence[Settings] | Callable[[Row], Sequence[Settings]]
 
@@ -57,15 +59,30 @@ class _Fit:
     """One ensemble to grow, from which one or more candidates of a problem are read."""
 
     problem: tuple
+    n_train: int
+    width: int
     grown: Settings
     reading: Reading
-    bundles_per_shard: int
     on_spark_ml: bool
+    bundles_per_shard: int = 1
 
     @property
     def bundles(self) -> int:
         return self.reading.shards * self.bundles_per_shard
 
+    @property
+    def divisible_work(self) -> float:
+        """A booster has none, as each of its trees builds on the last."""
+        return self.grown.n_trees * self.n_train / self.reading.shards if isinstance(self.grown, Forest) else 0
+
+    def bundled(self, work: float) -> "_Fit":
+        """Divide a forest into bundles of about this work. A wide shard costs more to copy, so it gets more trees."""
+        if not self.divisible_work:
+            return self
+        rows = self.n_train / self.reading.shards
+        trees = min(max(work / rows, 3 * math.isqrt(self.width)), _MAX_BUNDLE_WORK / rows)
+        return replace(self, bundles_per_shard=math.ceil(self.grown.n_trees / self.reading.shards / max(trees, 2)))
+
 
 class Training:
     """The fits that some candidate settings need on every problem of staged examples.
@@ -95,24 +112,16 @@ class Training:
         problems = sorted(collect_catalogue(sizes.where("n_train > 0 AND width > 0"), "training sets"))
         self._capacity = rows_per_block(examples, max((problem.width for problem in problems), default=1))
         self._small_tests = all(problem.n_test <= self._capacity for problem in problems)
-        self._fits = [
+        fits = [
             fit
             for problem in problems
             for fit in self._plan(problem, candidates(problem) if callable(candidates) else candidates)
         ]
-        first_units = accumulate((fit.bundles for fit in self._fits), initial=0)
-        fields = "fit int, shards int, bundles_per_shard int, on_spark_ml boolean, first_unit int"
-        self._table = local_frame(
-            examples.sparkSession,
-            (
-                (*fit.problem, number, fit.reading.shards, fit.bundles_per_shard, fit.on_spark_ml, first)
-                for number, (fit, first) in enumerate(zip(self._fits, first_units, strict=False))
-            ),
-            StructType([*(sizes.schema[key] for key in keys), *StructType.fromDDL(fields)]),
-        )
+        even_work = sum(fit.divisible_work for fit in fits) / (_BUNDLES_PER_CORE * parallelism(examples.sparkSession))
+        self._fits = [fit.bundled(max(even_work, _MIN_BUNDLE_WORK)) for fit in fits]
 
     def trees(self) -> DataFrame:
-        """Grow all ensembles and stage their nodes, each with the keys, ``fit`` and ``bundle``."""
+        """Grow all ensembles and stage their nodes, each with the keys and the number of its ``fit``."""
         training, fits = self._examples.where("NOT is_test"), self._fits
         in_tasks = self._run_bundles(training, lambda rows: _grow_bundle(fits, rows).columns(), NODE_FIELDS)
         large = (partial(self._fit_on_cluster, training, number) for number, fit in enumerate(fits) if fit.on_spark_ml)
@@ -123,7 +132,7 @@ class Training:
 
         Test sets that fit in a task travel with the training shards, so that the trees are never stored.
         """
-        if self._small_tests and not any(fit.on_spark_ml for fit in self._fits):
+        if self._small_tests and not any(fit.on_spark_ml or fit.reading.committees > 1 for fit in self._fits):
             votes = self._run_bundles(self._examples, partial(_grow_and_vote, self._fits), VOTE_FIELDS)
             return add_up_votes(votes, self._keys)
         return self.score(self.trees())
@@ -144,22 +153,27 @@ class Training:
             grown = family.covering(list(members.values()))
             shards = math.ceil(problem.n_train / self._capacity)
             on_spark_ml = self._prefer_spark_ml or (isinstance(grown, Boosting) and shards > 1)
-            shards, bundles = (1 if on_spark_ml else shards), 1
-            if isinstance(grown, Forest):
-                per_bundle = max(_MIN_TREES_PER_BUNDLE, _TREE_ROWS_PER_BUNDLE * shards // problem.n_train)
-                bundles = math.ceil(grown.n_trees / shards / per_bundle)
-            fits.append(_Fit(name, grown, Reading(members, shards, seed, self._out_of_bag), bundles, on_spark_ml))
+            reading = Reading(members, 1 if on_spark_ml else shards, seed, self._out_of_bag)
+            fits.append(_Fit(name, problem.n_train, problem.width, grown, reading, on_spark_ml))
         return fits
 
+    def _fits_in_tasks(self) -> DataFrame:
+        """One row per fit that is grown in tasks. Their bundles are numbered through as units."""
+        first_units = accumulate((fit.bundles for fit in self._fits), initial=0)
+        rows = (
+            (*fit.problem, number, fit.reading.shards, fit.bundles, first_unit)
+            for number, (fit, first_unit) in enumerate(zip(self._fits, first_units, strict=False))
+            if not fit.on_spark_ml
+        )
+        fields = StructType.fromDDL("fit int, shards int, bundles int, first_unit int")
+        schema = StructType([*(self._examples.schema[key] for key in self._keys), *fields])
+        return local_frame(self._examples.sparkSession, rows, schema)
+
     def _run_bundles(self, rows: DataFrame, kernel: Callable, fields: str) -> DataFrame:
         """Send each training row to its shard's bundles and each test row to all, dealing bundles evenly over tasks."""
-        bundles = """if(
-            is_test,
-            sequence(0, shards * bundles_per_shard - 1),
-            sequence(int(pmod(sample_key, shards)), shards * bundles_per_shard - 1, shards)
-        )"""
+        bundles = "if(is_test, sequence(0, bundles - 1), sequence(int(pmod(sample_key, shards)), bundles - 1, shards))"
         units = (
-            rows.join(F.broadcast(self._table.where("NOT on_spark_ml")), self._keys)
+            rows.join(F.broadcast(self._fits_in_tasks()), self._keys)
             .withColumn("bundle", F.expr(f"explode({bundles})"))
             .selectExpr(
                 "first_unit + bundle AS unit",
@@ -169,7 +183,7 @@ class Training:
         )
         tasks = min(sum(fit.bundles for fit in self._fits), _TASKS_PER_CORE * parallelism(rows.sparkSession))
         dealt, keys = units.repartitionById(max(tasks, 1), "unit"), ["unit", *self._keys, "fit", "bundle"]
-        return apply_kernel(dealt, keys, kernel, fields, partitioned=True).drop("unit")
+        return apply_kernel(dealt, keys, kernel, fields, partitioned=True).drop("unit", "bundle")
 
     def _fit_on_cluster(self, training: DataFrame, number: int) -> DataFrame:
         fit = self._fits[number]
@@ -177,8 +191,7 @@ class Training:
         for key, name in names.items():
             training = training.where(F.col(key) == name)
         nodes = fit_with_spark_ml(training, fit.grown, fit.reading.seed)
-        labels = {key: F.lit(name) for key, name in {**names, "fit": number}.items()}
-        return nodes.withColumns({**labels, "bundle": F.col("tree") % fit.bundles})
+        return nodes.withColumns({key: F.lit(name) for key, name in {**names, "fit": number}.items()})
 
 
 def _grow_bundle(fits: Sequence[_Fit], shard: pa.Table) -> Trees:

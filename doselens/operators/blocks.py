@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doselens.operators.frames import aggregate, broadcast_if_small, collect_catalogue, local_frame, stage
+from doselens.operators.frames import aggregate, collect_catalogue, local_frame
 from doselens.session import parallelism, task_cells, task_rows
 
 Kernel = Callable[..., Mapping[str, object] | None]
@@ -68,10 +68,10 @@ class SampleBlocks:
     catalogue entries such as drugs or splits. ``samples`` should be staged, as every pass reads it again.
     """
 
-    def __init__(self, samples: DataFrame, keys: Sequence[str], vector: str):
+    def __init__(self, samples: DataFrame, keys: Sequence[str]):
         spark = samples.sparkSession
         self.keys = list(keys)
-        sizes = aggregate(samples, keys, "count(*) AS _n", f"max(size({vector})) AS _width")
+        sizes = aggregate(samples, keys, "count(*) AS _n", "max(size(vector)) AS _width")
         self.groups = sorted(collect_catalogue(sizes, "groups of samples"), key=lambda group: -group["_n"])
         self.width = max((group["_width"] for group in self.groups), default=0)
         self.capacity = rows_per_block(samples, self.width)
@@ -95,28 +95,11 @@ class SampleBlocks:
         drawn = self._samples.join(self._layout, self.keys).where(f"pmod(xxhash64({seed}L, lab_id), _n) < {size}")
         return drawn.select(*self._samples.columns, "_n")
 
-    def map(
-        self, kernel: Kernel, fields: str, side: DataFrame | None = None, side_parts: Sequence[str] = ()
-    ) -> DataFrame:
-        """Run a kernel on every block, together with its group's rows of ``side``.
-
-        A side that may be too large for a task names the numbers that cut it into ``side_parts``;
-        the kernel then runs once per block and part.
-        """
-
-        def placed(rows: DataFrame, block: str) -> DataFrame:
-            task = " + ".join(["_first_block", "block", *side_parts])
-            numbered = rows.join(self._layout, self.keys).withColumn("block", F.expr(block))
-            dealt = numbered.selectExpr(*rows.columns, "block", f"{task} AS _task")
-            return dealt.repartitionById(parallelism(rows.sparkSession), "_task")
-
-        rows = self._samples
-        if side_parts:
-            rows = rows.join(broadcast_if_small(stage(side.select(*self.keys, *side_parts).distinct())), self.keys)
-        rows = placed(rows, "int(pmod(xxhash64(lab_id), _blocks))")
-        side = None if side is None else placed(side, "explode(sequence(0, _blocks - 1))")
-        keys = ["_task", *self.keys, *side_parts, "block"]
-        return apply_kernel(rows, keys, kernel, fields, side, partitioned=True).drop("_task")
+    def map(self, kernel: Kernel, fields: str, side: DataFrame | None = None) -> DataFrame:
+        """Run a kernel on every block, together with its group's rows of ``side``, which must fit in a task too."""
+        rows = self._dealt(self._samples, "int(pmod(xxhash64(lab_id), _blocks))")
+        side = None if side is None else self._dealt(side, "explode(sequence(0, _blocks - 1))")
+        return apply_kernel(rows, ["_task", *self.keys, "block"], kernel, fields, side, partitioned=True).drop("_task")
 
     def merge(self, partials: DataFrame, kernel: Kernel, fields: str, cells: int) -> DataFrame:
         """Merge per-block results of ``cells`` numbers each, level by level, until a group's fit in a task."""
@@ -127,3 +110,9 @@ class SampleBlocks:
             partials = apply_kernel(neighbours, [*self.keys, "block"], kernel, fields)
             remaining = math.ceil(remaining / fan_in)
         return partials
+
+    def _dealt(self, rows: DataFrame, block: str) -> DataFrame:
+        """Deal blocks to tasks in turn; hashing so few would leave some tasks idle and overload others."""
+        placed = rows.join(self._layout, self.keys).withColumn("block", F.expr(block))
+        numbered = placed.selectExpr(*rows.columns, "block", "_first_block + block AS _task")
+        return numbered.repartitionById(parallelism(rows.sparkSession), "_task")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from doselens.functions.arrays import distance_slices, to_lists, to_matrix
 from doselens.functions.linkage import average_linkage, k_means, leaf_order
 from doselens.operators.blocks import SampleBlocks, apply_kernel
-from doselens.operators.frames import aggregate, broadcast_if_small, join_summary, stage, union_all
+from doselens.operators.frames import aggregate, broadcast_if_small, join_summary, stage, stage_as_table, union_all
 from doselens.operators.ordering import numbered
 from doselens.operators.sampling import SEED
 from doselens.session import task_cells
@@ -30,7 +30,7 @@ def gene_trees(samples: DataFrame, genes: DataFrame) -> DataFrame:
     ``genes`` holds each drug's array of ``genes`` in vector order. Squared distances are summed
     block by block, so only the list of genes has to be short.
     """
-    blocks = SampleBlocks(samples.select("drug", "lab_id", "vector"), ["drug"], "vector")
+    blocks = SampleBlocks(samples.select("drug", "lab_id", "vector"), ["drug"])
     if blocks.width**2 > task_cells(samples.sparkSession):
         raise ValueError(f"a list of {blocks.width} genes is too long to cluster")
     fields = "squares array<double>"
@@ -50,13 +50,14 @@ def order_samples(samples: DataFrame, exact_limit: int = EXACT_LINKAGE_SAMPLES,
     for depth in itertools.count():
         sized = join_summary(waiting, aggregate(waiting, keys, "count(*) AS n"), keys)
         placed.append(apply_kernel(sized.where(f"n <= {exact_limit}"), keys, _link_samples, "lab_id string, leaf int"))
-        blocks = SampleBlocks(sized.where(f"n > {exact_limit}").drop("n"), keys, "vector")
+        blocks = SampleBlocks(sized.where(f"n > {exact_limit}").drop("n"), keys)
         if not blocks.groups:
             break
         drawn = blocks.draw(str(min(_PIVOTS, exact_limit)), seed + depth)
         pivots = apply_kernel(drawn, keys, _link_samples, "leaf int, vector array<double>")
         joined = blocks.map(partial(_join_pivots, seed), "lab_id string, vector array<double>, leaf int", pivots)
-        waiting = stage(joined.selectExpr("drug", "concat(branch, lpad(leaf, 4, '0')) AS branch", "lab_id", "vector"))
+        deeper = "concat(branch, lpad(leaf, 4, '0')) AS branch"
+        waiting = stage_as_table(joined.selectExpr("drug", deeper, "lab_id", "vector"))
     return numbered(union_all(placed), ["drug"], ["branch", "leaf"]).select("drug", "lab_id", "position")
 
 
@@ -66,7 +67,7 @@ def two_means(samples: DataFrame, tolerance: float = 0.005, seed: int = SEED) ->
     Centres start from a bounded draw. They then move to the means over all samples until at most
     ``tolerance`` of a drug's samples lie nearer to the other mean. Each drug needs two different vectors.
     """
-    blocks = SampleBlocks(samples, ["drug"], "vector")
+    blocks = SampleBlocks(samples, ["drug"])
     drawn = blocks.draw(str(min(_STARTING_SAMPLES, blocks.capacity)), seed).select("drug", "vector")
     extremes = aggregate(samples, ["drug"], "explode(array(min(vector), max(vector))) AS vector")
     fields = "centres array<array<double>>"
@@ -89,7 +90,8 @@ def two_means(samples: DataFrame, tolerance: float = 0.005, seed: int = SEED) ->
             return measured.join(broadcast_if_small(verdicts), "drug").selectExpr(
                 *samples.columns, "int(side != first_side) AS cluster_no", "to[side] AS distance"
             )
-        centres = stage(means.join(moving, "drug", "left_semi").unionByName(centres.join(moving, "drug", "left_anti")))
+        moved, kept = means.join(moving, "drug", "left_semi"), centres.join(moving, "drug", "left_anti")
+        centres = stage_as_table(moved.unionByName(kept))
     raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} passes")
 
 

@@ -20,6 +20,8 @@ from doselens.operators.frames import (
 )
 from doselens.operators.pivoting import mean_vectors
 
+_GENES_IN_A_FILTER = 1000
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -41,6 +43,12 @@ class Panel:
         """Look up genes by position or positions by gene. The panel's size was checked when it was made."""
         return rows.join(F.broadcast(self.table), on, how)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose gene is in the panel. A short panel becomes a filter that reaches the scan."""
+        if len(self) <= _GENES_IN_A_FILTER:
+            return rows.where(F.col("gene").isin(list(self.genes)))
+        return self.join(rows, "gene", "left_semi")
+
 
 @dataclass(frozen=True)
 class Matrix:
@@ -79,7 +87,7 @@ def dense_vectors(readings: DataFrame, panel: Panel) -> DataFrame:
 
 def with_listed_genes(samples: DataFrame, readings: DataFrame, panel: Panel) -> DataFrame:
     """Give every row of ``samples`` a vector over a short panel, also where none of its genes was read."""
-    joined = samples.join(dense_vectors(panel.join(readings, "gene", "left_semi"), panel), "lab_id", "left")
+    joined = samples.join(dense_vectors(panel.restrict(readings), panel), "lab_id", "left")
     return joined.selectExpr(*samples.columns, f"coalesce(vector, array_repeat(0D, {len(panel)})) AS vector")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doselens.session import shared_dir, task_rows
+from doselens.session import fresh_dir, shared_dir, task_rows
 
 # Catalogues (genes, drugs, configured splits) do not grow with the samples; this is their checked limit.
 CATALOGUE_ROWS = 2_000_000
@@ -45,6 +45,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """``stage`` for loops.
+
+    A checkpoint inherits its plan's size estimate, which every pass's joins multiply until planning
+    stalls on the huge number. A written table starts afresh.
+    """
+    folder = fresh_dir(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that do not depend on one another as simultaneous Spark jobs, and return their results."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -75,6 +86,11 @@ def collect_catalogue(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
+def broadcast_catalogue(rows: DataFrame, what: str) -> DataFrame:
+    """Compute a catalogue once and mark it for broadcast joins, refusing one beyond the limit."""
+    return F.broadcast(local_frame(rows.sparkSession, collect_catalogue(rows, what), rows.schema))
+
+
 def catalogue_array(catalogue: DataFrame, what: str) -> Column:
     """A whole catalogue as one sorted array of structs, refusing one beyond the limit."""
     if exceeds(catalogue, CATALOGUE_ROWS):

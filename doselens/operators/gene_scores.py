@@ -82,7 +82,7 @@ def leave_one_out_chi2_counts(samples: DataFrame, panel: Panel, count: int = CHI
     A split's class totals are the cohort's minus one sample, so all splits cost two passes together.
     ``samples`` are staged cohort rows with vectors; each class needs at least two.
     """
-    blocks = SampleBlocks(samples.withColumn("n", F.lit(1).cast("bigint")), ["drug"], "vector")
+    blocks = SampleBlocks(samples.withColumn("n", F.lit(1).cast("bigint")), ["drug"])
     fields = "label int, n bigint, vector array<double>"
     totals = blocks.merge(blocks.map(_add_up_classes, fields), _add_up_classes, fields, 2 * len(panel))
     picks = blocks.map(

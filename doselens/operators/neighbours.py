@@ -34,7 +34,7 @@ def nearest_neighbours(
     samples: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL, seed: int = SEED
 ) -> DataFrame:
     """For staged (drug, lab_id, label, vector) rows: neighbour_rank, neighbour_id, true distance and same_label."""
-    blocks = SampleBlocks(samples, ["drug"], "vector")
+    blocks = SampleBlocks(samples, ["drug"])
     drawn = blocks.draw(f"least({_DRAWS_PER_CELL} * sqrt(_n), {blocks.capacity})", seed)
     centres = stage(apply_kernel(drawn, ["drug"], _place_centres, "cell int, vector array<double>, known int"))
     reach = _measure_reach(blocks, centres, count, recall, seed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doselens.operators.expression import Panel, with_listed_genes
-from doselens.operators.frames import aggregate, broadcast_if_small, collect_catalogue, local_frame, stage
+from doselens.operators.frames import aggregate, broadcast_catalogue, broadcast_if_small, stage
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,11 @@ class ScaledGenes:
         samples = stage(with_listed_genes(cohorts.join(genes, "drug", "left_semi"), readings, panel))
         extremes = ("min(vector[position]) AS lo", "max(vector[position]) AS hi")
         ranges = aggregate(samples.join(genes, "drug"), ["drug", "gene", "position"], *extremes)
-        return cls(samples, local_frame(cohorts.sparkSession, collect_catalogue(ranges, "listed genes"), ranges.schema))
+        return cls(samples, broadcast_catalogue(ranges, "listed genes"))
 
     def cells(self) -> DataFrame:
         """One row per drug, sample and gene; ``scaled`` is null for a constant gene."""
-        return self.samples.join(F.broadcast(self.ranges), "drug").selectExpr(
+        return self.samples.join(self.ranges, "drug").selectExpr(
             "drug", "lab_id", "gene", "label", "try_divide(vector[position] - lo, hi - lo) AS scaled"
         )
 

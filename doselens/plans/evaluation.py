@@ -7,10 +7,11 @@ from doselens.operators import metrics
 from doselens.operators.frames import aggregate, concurrently, stage
 from doselens.operators.groups import Groups
 from doselens.sources.output import job_output
-from doselens.sources.results import cv_runs, failed_folds, holdout_predictions, holdout_runs
+from doselens.sources.results import cv_predictions, cv_runs, failed_folds, holdout_predictions, holdout_runs
 from doselens.sources.tables import RUN, read_table
 
 _METHOD = ["drug", "selector", "classifier"]
+_VOTED = ["study_id", *_METHOD, "lab_id"]
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +73,19 @@ def approx_pooled_auc(spark: SparkSession, data_dir: str, max_error: float = 0.0
 
 def sample_vote_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How each sample was classed across a study's iterations, to find those that models keep getting wrong."""
-    keys = ["study_id", *_METHOD, "lab_id"]
-    report = stage(metrics.sample_votes(_holdout(spark, data_dir, "lab_id").where("lab_id IS NOT NULL"), keys))
+    report = stage(metrics.sample_votes(_holdout(spark, data_dir, "lab_id").where("lab_id IS NOT NULL"), _VOTED))
     with job_output(spark, output, "sample_vote_report") as out:
-        out.tsv("probabilities", report.select(*keys, "true_label", "n_tests", "mean_prob"))
+        out.tsv("probabilities", report.select(*_VOTED, "true_label", "n_tests", "mean_prob"))
         out.tsv("votes", report.drop("mean_prob"))
     return report
 
 
+def cv_sample_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sample was classed across a study's folds and iterations, also in studies without a hold-out set."""
+    predictions = cv_predictions(read_table(spark, data_dir, "cv_results"), with_samples=True)
+    return metrics.sample_votes(predictions.where("lab_id IS NOT NULL"), _VOTED)
+
+
 def best_fold_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best cross-validation fold, whose settings its hold-out model takes."""
     best = metrics.pick_best(metrics.measures(_cv_runs(spark, data_dir).divided_by("fold")), RUN, "roc_auc", "fold")

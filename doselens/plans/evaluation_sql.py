@@ -55,11 +55,15 @@ EXACT_POOLED_AUCS = f"""WITH {HOLDOUT}
 SELECT drug, selector, classifier, tp + fn AS n_positive, fp + tn AS n_negative, roc_auc
 FROM {measures("holdout", "drug, selector, classifier")}"""
 
-SAMPLE_VOTES = f"""WITH {HOLDOUT}
+_VOTES = """
 SELECT study_id, drug, selector, classifier, lab_id, true_label, count(*) AS n_tests, avg(pred_prob) AS mean_prob,
     count(*) FILTER (pred = 1) AS votes, (avg(pred) > 0.5)::INT AS majority,
     avg((pred = true_label)::INT) AS share_correct
-FROM holdout WHERE lab_id IS NOT NULL GROUP BY ALL"""
+FROM predictions WHERE lab_id IS NOT NULL GROUP BY ALL"""
+
+SAMPLE_VOTES = f"WITH {HOLDOUT}, predictions AS (FROM holdout) {_VOTES}"
+
+CV_SAMPLE_VOTES = f"WITH {CV}, predictions AS (FROM cv) {_VOTES}"
 
 BEST_FOLDS = f"""WITH {CV}
 SELECT {RUN}, count(*) OVER (PARTITION BY {RUN}) AS n_scored, fold AS best_fold, roc_auc AS best_auc

@@ -25,16 +25,20 @@ FAMILY_EXCLUSIONS: Exclusions = {"KINASE_CLASS_C": ("Jorvexatib (JV-77)", "ZR802
 
 def fold_gene_counter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count how many cross-validation folds of each run selected each gene."""
-    selections, genes = _selections(spark, data_dir), read_table(spark, data_dir, "genes")
-    in_folds = selections.where(F.col("split_name") != HOLD_OUT)
+    in_folds, genes = _fold_selections(spark, data_dir), read_table(spark, data_dir, "genes")
     with job_output(spark, output, "fold_gene_counter") as out:
         out.parquet("quarantine", unknown_genes(in_folds, genes))
-        runs = Groups.of(in_folds, RUN).map(lambda rows: known_genes(rows, genes))
-        counter = stage(count_by_group(runs, ["split_name"]))
+        counter = stage(_fold_counts(in_folds, genes))
         out.tsv("counter", counter.sortWithinPartitions(*RUN, F.desc("frequency"), "gene"))
     return counter
 
 
+def family_fold_gene_counter(spark: SparkSession, data_dir: str, excluded: Exclusions = FAMILY_EXCLUSIONS) -> DataFrame:
+    """The fold counters of each family's drugs in one table, to find genes that recur across related drugs."""
+    counts = _fold_counts(_fold_selections(spark, data_dir), read_table(spark, data_dir, "genes"))
+    return per_family(counts, read_table(spark, data_dir, "drug_families"), excluded)
+
+
 def family_gene_counter(
     spark: SparkSession, data_dir: str, output: str | None = None, excluded: Exclusions = FAMILY_EXCLUSIONS
 ) -> DataFrame:
@@ -94,3 +98,11 @@ def drug_gene_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "selected_genes")
+
+
+def _fold_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _selections(spark, data_dir).where(F.col("split_name") != HOLD_OUT)
+
+
+def _fold_counts(in_folds: DataFrame, genes: DataFrame) -> DataFrame:
+    return count_by_group(Groups.of(in_folds, RUN).map(lambda rows: known_genes(rows, genes)), ["split_name"])

@@ -20,6 +20,13 @@ WHERE split_name = 'hold_out' AND drug_family IS NOT NULL
     AND NOT (drug_family = 'KINASE_CLASS_C' AND inhibitor IN ('Jorvexatib (JV-77)', 'ZR80213'))
 GROUP BY ALL"""
 
+FAMILY_FOLD_GENE_COUNTS = f"""
+SELECT drug_family, {RUN}, gene, count(DISTINCT split_name) AS frequency
+FROM selected_genes JOIN genes USING (gene) JOIN drug_families ON drug = string_split(inhibitor, ' ')[1]
+WHERE split_name != 'hold_out' AND drug_family IS NOT NULL
+    AND NOT (drug_family = 'KINASE_CLASS_C' AND inhibitor IN ('Jorvexatib (JV-77)', 'ZR80213'))
+GROUP BY ALL"""
+
 RANKED_GENE_COUNTS = """
 SELECT study_id, iteration, drug, gene, symbol, coalesce(n, 0) AS frequency,
     row_number() OVER (PARTITION BY study_id, iteration, drug ORDER BY frequency DESC, gene)::INT AS gene_rank

@@ -63,9 +63,7 @@ def _scaled(spark: SparkSession, data_dir: str) -> tuple[ScaledGenes, Panel]:
     """The scaled cohorts, and the panel of the curated genes that were measured."""
     curated, readings = _curated(spark, data_dir), screen_readings(spark, data_dir)
     cohorts, panel = concurrently(
-        spark,
-        lambda: screen_cohorts(spark, data_dir),
-        lambda: Panel.of(Panel.of(curated).join(readings, "gene", "left_semi")),
+        spark, lambda: screen_cohorts(spark, data_dir), lambda: Panel.of(Panel.of(readings).join(curated, "gene"))
     )
     return ScaledGenes.of(cohorts, curated, readings, panel), panel
 

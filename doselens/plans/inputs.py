@@ -1,5 +1,6 @@
 """The screen's cohorts and counts, as most jobs start from them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from doselens.sources.tables import read_table
 DEFAULT_DRUG = "Quorvanib"
 DEFAULT_SWAP_DRUG = "Halmuxinib"
 
+_log = logging.getLogger(__name__)
+
 
 def screen_cohorts(spark: SparkSession, data_dir: str, drugs: Sequence[str] | None = None) -> DataFrame:
     """The staged cohorts (drug, lab_id, label) of the named drugs, or of all."""
@@ -34,14 +37,15 @@ def whole_screen(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Matrix]
 
 
 def one_drug(spark: SparkSession, data_dir: str, drug: str) -> tuple[DataFrame, Matrix]:
-    """A known drug's staged cohort and its matrix; they have no samples if a class is too small to train on."""
-    require_drug(spark, data_dir, drug)
+    """A drug's staged cohort and its matrix; they have no samples if a class is too small to train on."""
     readings = screen_readings(spark, data_dir)
     cohort, panel = concurrently(
         spark,
         lambda: with_classes_of(screen_cohorts(spark, data_dir, [drug]), MIN_CLASS_SIZE),
         lambda: Panel.of(readings),
     )
+    if cohort.isEmpty():
+        _log.warning("%r is unknown or has fewer than %d samples in a class", drug, MIN_CLASS_SIZE)
     return cohort, Matrix.of(readings, cohort, panel)
 
 

@@ -12,7 +12,6 @@ TASK_CELLS = "spark.doselens.taskCells"
 
 _RUNTIME_DEFAULTS = {
     # Count tables compress to about two bytes a row, so Spark's byte-based defaults would leave cores idle.
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

@@ -110,3 +110,11 @@ def test_an_overlong_catalogue_is_refused_rather_than_cut(spark, monkeypatch):
         with_each(spark.range(1), spark.range(6).toDF("gene"), "genes")
     with pytest.raises(ValueError, match="more than 5 drugs"):
         frames.collect_catalogue(spark.range(6), "drugs")
+
+
+def test_a_loop_of_joins_keeps_a_true_size_estimate(spark):
+    rows = spark.range(5)
+    for _ in range(6):
+        rows = frames.stage_as_table(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
+    assert rows.count() == 5
+    assert "BroadcastHashJoin" in physical_plan(spark.range(10**9).join(rows, "id"))

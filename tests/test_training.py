@@ -13,7 +13,7 @@ from doselens.learning.settings import CLASSIFIERS, Boosting, Forest
 from doselens.learning.spark_ml import fit_with_spark_ml
 from doselens.learning.training import TRAINER, Training
 from doselens.learning.trees import Trees
-from doselens.session import TASK_ROWS
+from doselens.session import TASK_CELLS, TASK_ROWS
 from tests.helpers import assert_same_rows, pairwise_auc, session_settings
 
 KEYS = ["problem"]
@@ -71,6 +71,25 @@ def test_a_sharded_forest_uses_every_sample_even_with_too_few_trees(spark, examp
     assert covers.max() < 100
 
 
+def test_with_more_shards_than_trees_each_sample_is_scored_by_one_committee(spark, examples):
+    rows = examples.where("problem = 'rising'")
+    with session_settings(spark, {TASK_ROWS: "50", TASK_CELLS: "400"}):
+        training = Training(rows, KEYS, [Forest(3, min_leaf=5)], seed=1)
+        trees = Trees.from_table(training.trees().toArrow())
+        found = training.predictions().join(rows.select("lab_id", "vector"), "lab_id").toPandas()
+    by_committee = trees.predict(trees.roots(), np.stack(found.vector)).reshape(3, 3, -1).mean(axis=0)
+    agrees = np.isclose(by_committee, found.pred_prob)
+    assert len(found) == 150
+    assert agrees.any(axis=0).all()
+    assert (agrees.sum(axis=1) > 30).all()
+
+
+def test_an_ensemble_too_large_for_a_task_is_scored_in_parts(spark, examples):
+    training = Training(examples, KEYS, [Forest(10), SMALL_BOOSTER], seed=1)
+    with session_settings(spark, {TASK_CELLS: "800"}):
+        assert_same_rows(training.score(training.trees()), training.predictions(), tolerance=0)
+
+
 def test_stored_trees_and_any_layout_give_the_very_same_scores(examples):
     candidates = [Forest(30, min_leaf=3), Boosting(max_rounds=10, subsample=0.7)]
     stored = Training(examples.repartition(7), KEYS, candidates, seed=1)

@@ -1,5 +1,7 @@
 """What a training task grows, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -66,6 +68,20 @@ def test_a_leaf_budget_keeps_the_most_gainful_splits(data):
     assert len(samples_by_node(small, 0, values)) == len(small.tree)
 
 
+@pytest.mark.parametrize("max_leaves", [2, 5, 12, 30])
+def test_a_leaf_budget_gives_the_tree_of_best_first_growth(data, max_leaves):
+    values, labels, _ = data
+    unlimited = Boosting(max_rounds=1, max_depth=None, l2=0.0, min_weight=0.1)
+    full = grow_boosted(values, labels, unlimited, seed=1)
+    leaves, gained = {0}, 0
+    for _ in range(max_leaves - 1):
+        node = max(leaves, key=lambda leaf: full.gain[leaf])
+        leaves = leaves - {node} | {full.left_node[node], full.right_node[node]}
+        gained += full.gain[node]
+    limited = grow_boosted(values, labels, replace(unlimited, max_leaves=max_leaves), seed=1)
+    assert limited.gain.sum() == pytest.approx(gained)
+
+
 def test_boosting_stops_when_the_loss_levels_off(data):
     values, labels, _ = data
     assert 10 < len(grow_boosted(values, labels, Boosting(max_rounds=2000, tolerance=0.005), seed=1).roots()) < 500
