@@ -4,8 +4,8 @@ A problem is one training set, named by key columns such as drug, split and sele
 the keys, lab_id, true_label, vector and is_test.
 
 No task receives more than a bounded shard of a problem. A forest deals its samples into as many
-shards as they need and its trees over the shards, so every sample is used and the driver never
-holds a tree. Boosting cannot be divided that way: a problem that fits one shard is boosted in a
+shards as they need and its trees over the shards, so every sample is used and the model stays a
+table. Boosting cannot be divided that way: a problem that fits one shard is boosted in a
 task, beside all other problems and settings, and a larger one goes to Spark ML. Set
 ``spark.doselens.trainer`` to ``spark-ml`` to send every fit there.
 """
@@ -43,6 +43,7 @@ _MIN_BUNDLE_WORK = 150_000
 _MAX_BUNDLE_WORK = 4_000_000
 _BUNDLES_PER_CORE = 8
 _TASKS_PER_CORE = 4
+_SPARK_ML_TASKS_PER_SHARD = 4
 
 Candidates = Sequence[Settings] | Callable[[Row], Sequence[Settings]]
 
@@ -190,7 +191,10 @@ class Training:
         names = dict(zip(self._keys, fit.problem, strict=True))
         for key, name in names.items():
             training = training.where(F.col(key) == name)
-        nodes = fit_with_spark_ml(training, fit.grown, fit.reading.seed)
+        # Spark ML draws by partition and position, so the layout is made to depend on the samples alone.
+        partitions = _SPARK_ML_TASKS_PER_SHARD * math.ceil(fit.n_train / self._capacity)
+        laid_out = training.repartition(partitions, "lab_id").sortWithinPartitions("lab_id")
+        nodes = fit_with_spark_ml(laid_out, fit.grown, fit.reading.seed)
         return nodes.withColumns({key: F.lit(name) for key, name in {**names, "fit": number}.items()})
 
 

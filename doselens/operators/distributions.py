@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doselens.operators.frames import aggregate, join_summary
 from doselens.operators.quantiles import QUARTILES, exact_quantiles, with_quantiles
@@ -11,6 +12,7 @@ from doselens.session import parallelism
 
 _WHISKER_REACH = 1.5
 _DENSITY_FLOOR = 1e-12
+_VALUES_PER_SALT = 1000
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -68,9 +70,10 @@ def densities(rows: DataFrame, keys: Sequence[str], value: str, points: int) ->
         f"stddev_samp({value}) * pow(count(*), -0.2D) AS bandwidth",
     ).where("lo < hi")
     centres = aggregate(rows.withColumnRenamed(value, "centre"), [*keys, "centre"], "count(*) AS weight")
+    salt = F.expr(f"pmod(hash(centre), ceil(n / {_VALUES_PER_SALT}))")
     grid = (
         join_summary(centres, shapes, keys)
-        .repartition(parallelism(rows.sparkSession), "centre")
+        .repartition(parallelism(rows.sparkSession), *keys, salt)
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .selectExpr("*", f"if(point_no = {points - 1}, hi, lo + point_no * (hi - lo) / {points - 1}) AS point")
     )

@@ -48,6 +48,7 @@ def mean_vectors(
 
 
 def _pack(keys: list[str], labels: Sequence[str] | None, limit: int, batches: Batches) -> Batches:
+    """Sum up to ``limit`` readings at a time by cell, and list the cells by key."""
     for readings in _gathered(batches, limit):
         if labels is not None:
             numbers = pc.index_in(readings["position"], pa.array(labels, pa.string()))
@@ -63,22 +64,27 @@ def _pack(keys: list[str], labels: Sequence[str] | None, limit: int, batches: Ba
 
 def _unpack(keys: list[str], filler: float | None, limit: int, batches: Batches) -> Batches:
     """Add up pieces that arrive in key order. The last key seen stays open, as more of it may follow."""
-    still_open = None
+    open_name = open_totals = None
     for pieces in _sliced(batches, limit):
         names = pieces.select([*keys, "_width"])
-        if still_open:
-            names = pa.concat_batches([still_open[0], names])
+        if open_name is not None:
+            names = pa.concat_batches([open_name, names])
         is_first = _changes(names)
-        names, owner = names.filter(is_first), is_first.cumsum()[-len(pieces) :] - 1
+        names = names.filter(is_first)
+
+        # The keys' vectors lie end to end in one array of sums and one of counts.
         starts = _starts(names)
-        cell = starts[owner][pieces["positions"].value_parent_indices()] + pieces["positions"].flatten().to_numpy()
-        totals = np.array([np.bincount(cell, pieces[part].flatten(), starts[-1]) for part in ("sums", "counts")])
-        if still_open:
-            totals[:, : starts[1]] += still_open[1]
+        piece_starts = starts[is_first.cumsum()[-len(pieces) :] - 1]
+        positions = pieces["positions"]
+        cells = piece_starts[positions.value_parent_indices()] + positions.flatten().to_numpy()
+        totals = np.array([np.bincount(cells, pieces[part].flatten(), starts[-1]) for part in ("sums", "counts")])
+        if open_totals is not None:
+            totals[:, : starts[1]] += open_totals
+
         yield _means(names[:-1], totals[:, : starts[-2]], filler)
-        still_open = names[-1:], totals[:, starts[-2] :]
-    if still_open:
-        yield _means(*still_open, filler)
+        open_name, open_totals = names[-1:], totals[:, starts[-2] :]
+    if open_name is not None:
+        yield _means(open_name, open_totals, filler)
 
 
 def _means(names: pa.RecordBatch, totals: np.ndarray, filler: float | None) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ _RUNTIME_DEFAULTS = {
 }
 
 # Streams remember every row that they have counted, which outgrows an executor's heap.
-_CLUSTER_DEFAULTS = {
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -59,7 +59,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the library's tuning defaults, except where the session has its own value."""
-    defaults = _RUNTIME_DEFAULTS if _is_local(spark) else _RUNTIME_DEFAULTS | _CLUSTER_DEFAULTS
+    defaults = _RUNTIME_DEFAULTS if _is_local(spark) else _RUNTIME_DEFAULTS | CLUSTER_DEFAULTS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -72,7 +72,7 @@ def write_planted_tables(folder, samples=240, genes=24, shuffled=False) -> str:
 
 
 def write_odd_tables(folder) -> str:
-    """Every table, small, and with each kind of fault that the data's promises leave open."""
+    """Every table, small, and with each kind of fault that deliveries can hold."""
     return write_tables(
         folder,
         gene_counts=_odd_counts(),

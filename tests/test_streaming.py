@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doselens.session import CLUSTER_DEFAULTS
 from doselens.sources.versions import UpsertTable
 from doselens.streaming import final_sql, responses, results
 from doselens.streaming.tables import Pace
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, session_settings
 
 STREAMS = [
     (responses.stream_weekly_responses, "drug_responses", final_sql.WEEKLY_RESPONSES),
@@ -53,3 +54,8 @@ def test_shuffled_arrivals_and_a_crash_lose_and_double_nothing(spark, odd_dir, t
     if job is responses.stream_latest_responses:
         rejected = spark.read.parquet(str(output / job.__name__ / "quarantine")).toPandas()
         assert dict(rejected.reason.value_counts()) == {"no_auc": 3, "no_sample": 2, "no_inhibitor": 1}
+
+
+def test_state_can_live_in_rocksdb_as_it_does_on_a_cluster(spark, odd_dir):
+    with session_settings(spark, CLUSTER_DEFAULTS):
+        assert_same_rows(results.stream_holdout_confusion(spark, odd_dir), duck(odd_dir, final_sql.STUDY_CONFUSION))

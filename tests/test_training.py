@@ -63,6 +63,12 @@ def test_spark_ml_can_be_asked_for(spark, examples):
         assert_learned(Training(examples, KEYS, candidates, seed=1).predictions(), models=2)
 
 
+def test_spark_ml_gives_the_same_scores_for_any_layout(spark, examples):
+    with session_settings(spark, {TRAINER: "spark-ml"}):
+        layouts = (examples, examples.repartition(7))
+        assert_same_rows(*(Training(rows, KEYS, [Forest(5, max_depth=3)], seed=1).predictions() for rows in layouts))
+
+
 def test_a_sharded_forest_uses_every_sample_even_with_too_few_trees(spark, examples):
     with session_settings(spark, {TASK_ROWS: "50"}):
         nodes = Training(examples, KEYS, [Forest(2, bootstrap=False)], seed=1).trees().toPandas()
