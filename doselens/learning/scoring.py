@@ -26,7 +26,7 @@ _CELLS_PER_NODE = 16
 
 
 @dataclass(frozen=True)
-class Reading:
+class Readout:
     """How to read numbered candidates off one grown ensemble."""
 
     candidates: Mapping[int, Settings]
@@ -53,14 +53,14 @@ def with_sample_key(samples: DataFrame) -> DataFrame:
     return samples.withColumn("sample_key", F.xxhash64("lab_id"))
 
 
-def score(trees: DataFrame, samples: DataFrame, keys: Sequence[str], readings: Sequence[Reading]) -> DataFrame:
-    """Score each problem's samples with its stored trees; ``readings`` is indexed by the trees' ``fit``."""
+def score(trees: DataFrame, samples: DataFrame, keys: Sequence[str], readouts: Sequence[Readout]) -> DataFrame:
+    """Score each problem's samples with its stored trees; ``readouts`` is indexed by the trees' ``fit``."""
 
     def vote(block: pa.Table, nodes: pa.Table) -> dict:
-        return tree_votes(Trees.from_table(nodes), block, readings[nodes["fit"][0].as_py()])
+        return tree_votes(Trees.from_table(nodes), block, readouts[nodes["fit"][0].as_py()])
 
     nodes_per_part = max(1, task_cells(trees.sparkSession) // _CELLS_PER_NODE)
-    committees = F.lit([reading.committees for reading in readings]).cast("array<int>")[F.col("fit")]
+    committees = F.lit([readout.committees for readout in readouts]).cast("array<int>")[F.col("fit")]
     sizes = aggregate(trees, [*keys, "fit"], "count(*) AS n_nodes").withColumn("committees", committees)
     fits = broadcast_catalogue(sizes.selectExpr("*", f"ceil(n_nodes / committees / {nodes_per_part}) AS parts"), "fits")
     voters = trees.join(fits, [*keys, "fit"]).selectExpr(
@@ -82,28 +82,28 @@ def add_up_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.selectExpr(*sample, chance).withColumn("pred", predicted_class("pred_prob"))
 
 
-def tree_votes(trees: Trees, samples: pa.Table, reading: Reading) -> dict:
+def tree_votes(trees: Trees, samples: pa.Table, readout: Readout) -> dict:
     """Some trees' share of every candidate's score for some samples."""
     values, sample_keys = to_matrix(samples["vector"]), samples["sample_key"].to_numpy()
     roots = trees.roots()
-    totals, voters = np.zeros((2, len(reading.candidates), len(values)), np.int64)
+    totals, voters = np.zeros((2, len(readout.candidates), len(values)), np.int64)
     step = max(1, _VOTES_AT_ONCE // len(roots))
-    for row, settings in enumerate(reading.candidates.values()):
-        used = roots[trees.tree[roots] < reading.size_of(settings)]
+    for row, settings in enumerate(readout.candidates.values()):
+        used = roots[trees.tree[roots] < readout.size_of(settings)]
         min_cover = 0 if isinstance(settings, Boosting) else settings.min_split
         for start in range(0, len(values), step):
             part = slice(start, start + step)
             votes = trees.predict(used, values[part], depth_of(settings), min_cover)
             counted = np.broadcast_to(trees.cover[used, None] > 0, votes.shape)
-            if reading.out_of_bag:
-                counted = counted & (bootstrap_counts(reading.seed, trees.tree[used], sample_keys[part]) == 0)
+            if readout.out_of_bag:
+                counted = counted & (bootstrap_counts(readout.seed, trees.tree[used], sample_keys[part]) == 0)
             totals[row, part] = np.rint(votes * _UNIT).astype(np.int64).sum(axis=0, where=counted)
             voters[row, part] = counted.sum(axis=0)
 
     repeated = samples.select(["lab_id", "true_label"]).take(np.tile(np.arange(len(values)), len(totals)))
     return {
-        "candidate": np.repeat(list(reading.candidates), len(values)),
-        "boosted": np.repeat([isinstance(each, Boosting) for each in reading.candidates.values()], len(values)),
+        "candidate": np.repeat(list(readout.candidates), len(values)),
+        "boosted": np.repeat([isinstance(each, Boosting) for each in readout.candidates.values()], len(values)),
         "lab_id": repeated["lab_id"],
         "true_label": repeated["true_label"],
         "total": totals.ravel(),

@@ -10,25 +10,24 @@ task, beside all other problems and settings, and a larger one goes to Spark ML.
 ``spark.doselens.trainer`` to ``spark-ml`` to send every fit there.
 """
 
-import hashlib
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doselens.functions.arrays import to_matrix
 from doselens.functions.labels import training_label
+from doselens.learning.fits import Fit, Problem, divide_forests, fits_of
 from doselens.learning.growing import grow_boosted, grow_forest
-from doselens.learning.scoring import VOTE_FIELDS, Reading, add_up_votes, score, tree_votes, with_sample_key
-from doselens.learning.settings import Boosting, Forest, Settings
+from doselens.learning.scoring import VOTE_FIELDS, add_up_votes, score, tree_votes, with_sample_key
+from doselens.learning.settings import Boosting, Settings
 from doselens.learning.spark_ml import fit_with_spark_ml
 from doselens.learning.trees import NODE_FIELDS, Trees
 from doselens.operators.blocks import apply_kernel, rows_per_block
@@ -37,11 +36,6 @@ from doselens.session import parallelism
 
 TRAINER = "spark.doselens.trainer"
 
-# A bundle is the trees that one task grows from one copy of a shard. Its work, in trees times rows,
-# has to be worth a task, and its nodes have to fit in memory.
-_MIN_BUNDLE_WORK = 150_000
-_MAX_BUNDLE_WORK = 4_000_000
-_BUNDLES_PER_CORE = 8
 _TASKS_PER_CORE = 4
 _SPARK_ML_TASKS_PER_SHARD = 4
 
@@ -55,36 +49,6 @@ def as_examples(samples: DataFrame) -> DataFrame:
     return examples if "is_test" in samples.columns else examples.withColumn("is_test", F.lit(False))
 
 
-@dataclass(frozen=True)
-class _Fit:
-    """One ensemble to grow, from which one or more candidates of a problem are read."""
-
-    problem: tuple
-    n_train: int
-    width: int
-    grown: Settings
-    reading: Reading
-    on_spark_ml: bool
-    bundles_per_shard: int = 1
-
-    @property
-    def bundles(self) -> int:
-        return self.reading.shards * self.bundles_per_shard
-
-    @property
-    def divisible_work(self) -> float:
-        """A booster has none, as each of its trees builds on the last."""
-        return self.grown.n_trees * self.n_train / self.reading.shards if isinstance(self.grown, Forest) else 0
-
-    def bundled(self, work: float) -> "_Fit":
-        """Divide a forest into bundles of about this work. A wide shard costs more to copy, so it gets more trees."""
-        if not self.divisible_work:
-            return self
-        rows = self.n_train / self.reading.shards
-        trees = min(max(work / rows, 3 * math.isqrt(self.width)), _MAX_BUNDLE_WORK / rows)
-        return replace(self, bundles_per_shard=math.ceil(self.grown.n_trees / self.reading.shards / max(trees, 2)))
-
-
 class Training:
     """The fits that some candidate settings need on every problem of staged examples.
 
@@ -96,30 +60,22 @@ class Training:
     def __init__(
         self, examples: DataFrame, keys: Sequence[str], candidates: Candidates, seed: int, out_of_bag: bool = False
     ):
+        spark = examples.sparkSession
         self._examples, self._keys = with_sample_key(examples), list(keys)
-        self._seed, self._out_of_bag = seed, out_of_bag
-        trainer = examples.sparkSession.conf.get(TRAINER, "auto")
-        if trainer not in ("auto", "spark-ml"):
-            raise ValueError(f"{TRAINER} must be 'auto' or 'spark-ml', not {trainer!r}")
-        self._prefer_spark_ml = trainer == "spark-ml" and not out_of_bag
-
-        sizes = aggregate(
-            examples,
-            keys,
-            "count_if(NOT is_test) AS n_train",
-            "count_if(is_test) AS n_test",
-            "max(size(vector)) AS width",
-        )
-        problems = sorted(collect_catalogue(sizes.where("n_train > 0 AND width > 0"), "training sets"))
-        self._capacity = rows_per_block(examples, max((problem.width for problem in problems), default=1))
-        self._small_tests = all(problem.n_test <= self._capacity for problem in problems)
-        fits = [
-            fit
-            for problem in problems
-            for fit in self._plan(problem, candidates(problem) if callable(candidates) else candidates)
-        ]
-        even_work = sum(fit.divisible_work for fit in fits) / (_BUNDLES_PER_CORE * parallelism(examples.sparkSession))
-        self._fits = [fit.bundled(max(even_work, _MIN_BUNDLE_WORK)) for fit in fits]
+        spark_ml = _spark_ml_is_wanted(spark) and not out_of_bag
+
+        measures = ("count_if(NOT is_test) AS n_train", "count_if(is_test) AS n_test", "max(size(vector)) AS width")
+        trainable = aggregate(examples, keys, *measures).where("n_train > 0 AND width > 0")
+        sizes = sorted(collect_catalogue(trainable, "training sets"))
+        capacity = {width: rows_per_block(examples, width) for width in {size.width for size in sizes}}
+        self._small_tests = all(size.n_test <= capacity[size.width] for size in sizes)
+
+        fits = []
+        for size in sizes:
+            name, shards = tuple(size[key] for key in keys), math.ceil(size.n_train / capacity[size.width])
+            wanted = candidates(size) if callable(candidates) else candidates
+            fits += fits_of(Problem(name, size.n_train, size.width, shards), wanted, seed, out_of_bag, spark_ml)
+        self._fits = divide_forests(fits, parallelism(spark))
 
     def trees(self) -> DataFrame:
         """Grow all ensembles and stage their nodes, each with the keys and the number of its ``fit``."""
@@ -133,36 +89,20 @@ class Training:
 
         Test sets that fit in a task travel with the training shards, so that the trees are never stored.
         """
-        if self._small_tests and not any(fit.on_spark_ml or fit.reading.committees > 1 for fit in self._fits):
+        if self._small_tests and not any(fit.on_spark_ml or fit.readout.committees > 1 for fit in self._fits):
             votes = self._run_bundles(self._examples, partial(_grow_and_vote, self._fits), VOTE_FIELDS)
             return add_up_votes(votes, self._keys)
         return self.score(self.trees())
 
     def score(self, trees: DataFrame) -> DataFrame:
         """The same as ``predictions``, from the result of ``trees``."""
-        return score(trees, self._examples.where("is_test"), self._keys, [fit.reading for fit in self._fits])
-
-    def _plan(self, problem: Row, candidates: Sequence[Settings]) -> list[_Fit]:
-        name = tuple(problem[key] for key in self._keys)
-        seed = int.from_bytes(hashlib.blake2b(repr((self._seed, name)).encode(), digest_size=7).digest())
-        families: dict[Settings, dict[int, Settings]] = {}
-        for number, candidate in enumerate(candidates):
-            families.setdefault(candidate.family(), {})[number] = candidate
-
-        fits = []
-        for family, members in families.items():
-            grown = family.covering(list(members.values()))
-            shards = math.ceil(problem.n_train / self._capacity)
-            on_spark_ml = self._prefer_spark_ml or (isinstance(grown, Boosting) and shards > 1)
-            reading = Reading(members, 1 if on_spark_ml else shards, seed, self._out_of_bag)
-            fits.append(_Fit(name, problem.n_train, problem.width, grown, reading, on_spark_ml))
-        return fits
+        return score(trees, self._examples.where("is_test"), self._keys, [fit.readout for fit in self._fits])
 
     def _fits_in_tasks(self) -> DataFrame:
         """One row per fit that is grown in tasks. Their bundles are numbered through as units."""
         first_units = accumulate((fit.bundles for fit in self._fits), initial=0)
         rows = (
-            (*fit.problem, number, fit.reading.shards, fit.bundles, first_unit)
+            (*fit.problem.name, number, fit.readout.shards, fit.bundles, first_unit)
             for number, (fit, first_unit) in enumerate(zip(self._fits, first_units, strict=False))
             if not fit.on_spark_ml
         )
@@ -188,28 +128,35 @@ class Training:
 
     def _fit_on_cluster(self, training: DataFrame, number: int) -> DataFrame:
         fit = self._fits[number]
-        names = dict(zip(self._keys, fit.problem, strict=True))
+        names = dict(zip(self._keys, fit.problem.name, strict=True))
         for key, name in names.items():
             training = training.where(F.col(key) == name)
         # Spark ML draws by partition and position, so the layout is made to depend on the samples alone.
-        partitions = _SPARK_ML_TASKS_PER_SHARD * math.ceil(fit.n_train / self._capacity)
+        partitions = _SPARK_ML_TASKS_PER_SHARD * fit.problem.shards
         laid_out = training.repartition(partitions, "lab_id").sortWithinPartitions("lab_id")
-        nodes = fit_with_spark_ml(laid_out, fit.grown, fit.reading.seed)
+        nodes = fit_with_spark_ml(laid_out, fit.grown, fit.readout.seed)
         return nodes.withColumns({key: F.lit(name) for key, name in {**names, "fit": number}.items()})
 
 
-def _grow_bundle(fits: Sequence[_Fit], shard: pa.Table) -> Trees:
+def _spark_ml_is_wanted(spark: SparkSession) -> bool:
+    trainer = spark.conf.get(TRAINER, "auto")
+    if trainer not in ("auto", "spark-ml"):
+        raise ValueError(f"{TRAINER} must be 'auto' or 'spark-ml', not {trainer!r}")
+    return trainer == "spark-ml"
+
+
+def _grow_bundle(fits: Sequence[Fit], shard: pa.Table) -> Trees:
     fit, bundle = fits[shard["fit"][0].as_py()], shard["bundle"][0].as_py()
     shard = shard.sort_by("lab_id")
     values, labels = to_matrix(shard["vector"]), shard["true_label"].to_numpy()
     if isinstance(fit.grown, Boosting):
-        return grow_boosted(values, labels, fit.grown, fit.reading.seed)
-    numbers = np.arange(bundle, fit.reading.size_of(fit.grown), fit.bundles)
-    return grow_forest(values, labels, shard["sample_key"].to_numpy(), fit.grown, numbers, fit.reading.seed)
+        return grow_boosted(values, labels, fit.grown, fit.readout.seed)
+    numbers = np.arange(bundle, fit.readout.size_of(fit.grown), fit.bundles)
+    return grow_forest(values, labels, shard["sample_key"].to_numpy(), fit.grown, numbers, fit.readout.seed)
 
 
-def _grow_and_vote(fits: Sequence[_Fit], rows: pa.Table) -> dict | None:
+def _grow_and_vote(fits: Sequence[Fit], rows: pa.Table) -> dict | None:
     shard, tested = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
     if not shard.num_rows or not tested.num_rows:
         return None
-    return tree_votes(_grow_bundle(fits, shard), tested, fits[rows["fit"][0].as_py()].reading)
+    return tree_votes(_grow_bundle(fits, shard), tested, fits[rows["fit"][0].as_py()].readout)

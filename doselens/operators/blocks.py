@@ -17,6 +17,7 @@ Kernel = Callable[..., Mapping[str, object] | None]
 
 # Below this size a block's fixed costs outweigh what another core would save.
 _MIN_BLOCK_ROWS = 1500
+_TASKS_PER_CORE = 2
 
 
 def apply_kernel(
@@ -84,7 +85,7 @@ class SampleBlocks:
         layout = ((*group, count, first) for group, count, first in zip(self.groups, blocks, firsts, strict=False))
         fields = StructType([*sizes.schema, *StructType.fromDDL("_blocks int, _first_block int")])
         self._layout = F.broadcast(local_frame(spark, layout, fields))
-        self._samples = samples
+        self._samples, self._tasks = samples, max(1, min(sum(blocks), _TASKS_PER_CORE * parallelism(spark)))
 
     def sizes(self) -> DataFrame:
         """Each group's number of samples, ``n``."""
@@ -115,4 +116,4 @@ class SampleBlocks:
         """Deal blocks to tasks in turn; hashing so few would leave some tasks idle and overload others."""
         placed = rows.join(self._layout, self.keys).withColumn("block", F.expr(block))
         numbered = placed.selectExpr(*rows.columns, "block", "_first_block + block AS _task")
-        return numbered.repartitionById(parallelism(rows.sparkSession), "_task")
+        return numbered.repartitionById(self._tasks, "_task")

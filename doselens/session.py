@@ -14,7 +14,8 @@ _RUNTIME_DEFAULTS = {
     # Count tables compress to about two bytes a row, so Spark's byte-based defaults would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Keeps the sketches of a small gene panel in a hash table, where Spark would sort all readings.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Size checks stop at a limit; this lets most of them finish in one job.
     "spark.sql.limit.initialNumPartitions": "32",
     # Whatever goes to Python is bounded already, and weighing a batch after every row doubles its cost.

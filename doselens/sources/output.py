@@ -97,6 +97,8 @@ def _laid_out(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Give each folder of a small table to one task; cut a large table into ranges, so a hot folder gets many."""
     if not by:
         return rows.orderBy(*order) if order else rows
-    tasks = parallelism(rows.sparkSession)
-    spread = rows.repartition(tasks, *by) if fits_one_task(rows) else rows.repartitionByRange(tasks, *by, *order)
+    if fits_one_task(rows):
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    else:
+        spread = rows.repartitionByRange(parallelism(rows.sparkSession), *by, *order)
     return spread.sortWithinPartitions(*by, *order)
