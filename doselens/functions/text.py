@@ -35,7 +35,8 @@ def printed_numbers(cell: str) -> Column:
     """The numbers of a printed list such as ``[0. 1, 2e-3]``; null if it is empty or holds anything else."""
     bare = rf"replace(replace(replace(replace({cell}, '['), ']'), ','), '\n')"
     only_numbers = rf"\A *+(?:{DECIMAL}(?: ++|\z))++\z"
-    return F.expr(f"CASE WHEN {bare} RLIKE r'{only_numbers}' THEN cast(split(trim({bare}), ' +') AS array<double>) END")
+    numbers = f"cast(array_remove(split({bare}, ' '), '') AS array<double>)"
+    return F.expr(f"CASE WHEN {bare} RLIKE r'{only_numbers}' THEN {numbers} END")
 
 
 def printed_names(cell: str) -> Column:
