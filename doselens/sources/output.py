@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from doselens.operators.frames import CONCURRENT_JOBS, fits_one_task
 from doselens.operators.ordering import Order
@@ -29,10 +30,11 @@ class JobOutput:
     folder is written as several part files, whose names follow that order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pool: ThreadPoolExecutor):
+    def __init__(self, spark: SparkSession, folder: str, pool: ThreadPoolExecutor, ascii_only: bool):
         self.folder = folder
         self._spark = spark
         self._pool = pool
+        self._ascii_only = ascii_only
         self._pending: list[Future] = []
 
     def path(self, name: str) -> str:
@@ -41,15 +43,15 @@ class JobOutput:
 
     def parquet(self, name: str, rows: DataFrame, by: Sequence[str] = (), order: Order = ()) -> None:
         """Write a Parquet table."""
-        self.submit(lambda: _laid_out(rows, by, order).write.partitionBy(*by).parquet(self.path(name)))
+        self.submit(lambda: self._writer(rows, by, order).parquet(self.path(name)))
 
     def tsv(self, name: str, rows: DataFrame, by: Sequence[str] = (), order: Order = ()) -> None:
         """Write tab-separated text with a header."""
-        self.submit(lambda: _laid_out(rows, by, order).write.partitionBy(*by).csv(self.path(name), **TSV_OPTIONS))
+        self.submit(lambda: self._writer(rows, by, order).csv(self.path(name), **TSV_OPTIONS))
 
     def text(self, name: str, rows: DataFrame, column: str, by: Sequence[str] = (), order: Order = ()) -> None:
         """Write one column as plain lines."""
-        self.submit(lambda: _laid_out(rows, by, order).select(*by, column).write.partitionBy(*by).text(self.path(name)))
+        self.submit(lambda: self._writer(rows, by, order, only=column).text(self.path(name)))
 
     def stored(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table now and go on from the stored copy."""
@@ -65,6 +67,14 @@ class JobOutput:
         while self._pending:
             self._pending.pop(0).result()
 
+    def _writer(self, rows: DataFrame, by: Sequence[str], order: Order, only: str | None = None) -> DataFrameWriter:
+        """A column whose values cannot name a folder here stays in the files, and ``NAME_encoded`` stands in for it."""
+        kept = [name for name in by if self._ascii_only and not rows.where(F.col(name).rlike(r"\P{ASCII}")).isEmpty()]
+        folders = [f"{name}_encoded" if name in kept else name for name in by]
+        fields = [only] if only else [*(name for name in rows.columns if name not in by), *kept]
+        encoded = rows.withColumns({f"{name}_encoded": F.url_encode(name) for name in kept})
+        return _laid_out(encoded, folders, order).select(*fields, *folders).write.partitionBy(*folders)
+
 
 def job_root(spark: SparkSession, output: str | None, job: str) -> str:
     """A job's folder under ``output``, or under a fresh shared folder if no output is named."""
@@ -74,11 +84,9 @@ def job_root(spark: SparkSession, output: str | None, job: str) -> str:
 @contextmanager
 def job_output(spark: SparkSession, output: str | None, job: str) -> Iterator[JobOutput]:
     """Open the job's next output version; it is committed once every write has succeeded."""
-    with (
-        VersionedFolder(spark, job_root(spark, output, job)).new_version() as folder,
-        ThreadPoolExecutor(CONCURRENT_JOBS) as pool,
-    ):
-        writer = JobOutput(spark, folder, pool)
+    versions = VersionedFolder(spark, job_root(spark, output, job))
+    with versions.new_version() as folder, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        writer = JobOutput(spark, folder, pool, versions.is_ascii_only())
         yield writer
         writer.wait()
 
@@ -90,7 +98,8 @@ def latest_output(spark: SparkSession, output: str, job: str) -> str:
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a table that ``JobOutput.tsv`` wrote; the schema includes the folder columns."""
-    return spark.read.csv(path, schema=schema, multiLine=True, **TSV_OPTIONS)
+    rows = spark.read.csv(path, schema=schema, multiLine=True, **TSV_OPTIONS)
+    return rows.drop(*(f"{name}_encoded" for name in rows.columns))
 
 
 def _laid_out(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

@@ -24,13 +24,18 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is present."""
         return self._files.exists(self._path(path))
 
+    def is_ascii_only(self) -> bool:
+        """Whether other names cannot be created, as on a mounted disk under a locale without UTF-8."""
+        return self._files.getScheme() == "file" and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
     def committed(self) -> Iterator[str]:
         """The finished versions, newest first."""
         for name in reversed(self._names()):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from doselens.plans import cohorts, gene_lists, genes, heatmaps, ingest, reports, screen
 from doselens.session import CHECKPOINT_DIR, shared_dir
 from doselens.sources.output import job_output, latest_output, read_tsv
-from doselens.sources.versions import UpsertTable
+from doselens.sources.versions import UpsertTable, VersionedFolder
 from tests.helpers import assert_same_rows, text_lines, tsv_table
 from tests.made_up import LATER, MONDAY, matrix_file, write_tables
 
@@ -116,6 +116,15 @@ def test_design_tables_read_back_with_their_names_unchanged(spark, odd_dir, tmp_
     assert text_lines(f"{folder}/inhibitor=β-Mab ")[0] == "Sample\tlow\thigh"
 
 
+def test_names_survive_a_disk_that_takes_only_ascii(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedFolder, "is_ascii_only", lambda _: True)
+    design = screen.design_tables(spark, odd_dir, tmp_path)
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
+    folder = f"{latest_output(spark, tmp_path, 'design_tables')}/designs"
+    stored = read_tsv(spark, folder, "sample_name string, low int, high int, inhibitor string")
+    assert_same_rows(stored, design.select(*stored.columns))
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_gene_lists_are_written_in_rank_order_without_a_header(spark, planted_dir, tmp_path):
     selected = genes.dge_gene_selection(spark, planted_dir, tmp_path).toPandas().sort_values("gene_rank")
