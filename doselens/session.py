@@ -44,7 +44,7 @@ _STATIC_DEFAULTS = {
 # On one machine the tasks run inside the session's own JVM, which is then tuned for throughput.
 _LOCAL_DEFAULTS = {
     "spark.driver.defaultJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseTransparentHugePages -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.buffer.pageSize": "4m",
 }
