@@ -31,6 +31,7 @@ from doselens.learning.settings import Boosting, Settings
 from doselens.learning.spark_ml import fit_with_spark_ml
 from doselens.learning.trees import NODE_FIELDS, Trees
 from doselens.operators.blocks import apply_kernel, rows_per_block
+from doselens.operators.expression import vector_width
 from doselens.operators.frames import aggregate, collect_catalogue, concurrently, local_frame, stage, union_all
 from doselens.session import parallelism
 
@@ -44,8 +45,8 @@ Candidates = Sequence[Settings] | Callable[[Row], Sequence[Settings]]
 
 def as_examples(samples: DataFrame) -> DataFrame:
     """Give labelled samples their true_label and single-precision vectors; without is_test, all of them train."""
-    single = F.col("vector").cast("array<float>")
-    examples = samples.withColumns({"true_label": training_label("label"), "vector": single})
+    single = F.col("vector").cast("array<float>").alias("vector", metadata=samples.schema["vector"].metadata)
+    examples = samples.select(F.expr("* EXCEPT (vector)"), single, training_label("label").alias("true_label"))
     return examples if "is_test" in samples.columns else examples.withColumn("is_test", F.lit(False))
 
 
@@ -64,7 +65,8 @@ class Training:
         self._examples, self._keys = with_sample_key(examples), list(keys)
         spark_ml = _spark_ml_is_wanted(spark) and not out_of_bag
 
-        measures = ("count_if(NOT is_test) AS n_train", "count_if(is_test) AS n_test", "max(size(vector)) AS width")
+        width = vector_width(examples)
+        measures = ("count_if(NOT is_test) AS n_train", "count_if(is_test) AS n_test", f"max({width}) AS width")
         trainable = aggregate(examples, keys, *measures).where("n_train > 0 AND width > 0")
         sizes = sorted(collect_catalogue(trainable, "training sets"))
         capacity = {width: rows_per_block(examples, width) for width in {size.width for size in sizes}}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from doselens.operators.expression import vector_width
 from doselens.operators.frames import aggregate, collect_catalogue, local_frame
 from doselens.session import parallelism, task_cells, task_rows
 
@@ -72,7 +73,7 @@ class SampleBlocks:
     def __init__(self, samples: DataFrame, keys: Sequence[str]):
         spark = samples.sparkSession
         self.keys = list(keys)
-        sizes = aggregate(samples, keys, "count(*) AS _n", "max(size(vector)) AS _width")
+        sizes = aggregate(samples, keys, "count(*) AS _n", f"max({vector_width(samples)}) AS _width")
         self.groups = sorted(collect_catalogue(sizes, "groups of samples"), key=lambda group: -group["_n"])
         self.width = max((group["_width"] for group in self.groups), default=0)
         self.capacity = rows_per_block(samples, self.width)

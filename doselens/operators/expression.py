@@ -71,7 +71,13 @@ class Matrix:
 
     def rows_of(self, members: DataFrame) -> DataFrame:
         """Give every row of staged ``members`` its sample's vector."""
-        return self.vectors.join(broadcast_if_small(members), "lab_id").select(*members.columns, "vector")
+        vector = F.col("vector").alias("vector", metadata={"width": len(self.panel)})
+        return self.vectors.join(broadcast_if_small(members), "lab_id").select(*members.columns, vector)
+
+
+def vector_width(rows: DataFrame) -> str:
+    """SQL for the length of ``vector``. Where the column's metadata knows it, the vectors need not be moved."""
+    return str(rows.schema["vector"].metadata.get("width", "size(vector)"))
 
 
 def count_readings(gene_counts: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doselens.operators.expression import Matrix, Panel, with_listed_genes
+from doselens.learning.training import as_examples
+from doselens.operators.expression import Matrix, Panel, keep_genes, vector_width, with_listed_genes
 from doselens.operators.pivoting import mean_vectors
 from doselens.session import TASK_CELLS
 from tests.helpers import session_settings
@@ -58,6 +59,15 @@ def test_a_sample_without_any_listed_gene_gets_zeros(spark):
     assert sorted(found.collect()) == [("a", [0]), ("b", [2])]
 
 
+def test_the_known_width_survives_a_cast_but_not_a_selection(spark):
+    rows = spark.createDataFrame([("a", "g1", 1.0), ("a", "g2", 2.0)], READINGS)
+    matrix = Matrix.of(rows)
+    samples = matrix.rows_of(spark.createDataFrame([("d", "a", 1)], "drug string, lab_id string, label int"))
+    chosen = spark.createDataFrame([("d", "g2")], "drug string, gene string")
+    assert vector_width(samples) == vector_width(as_examples(samples)) == "2"
+    assert vector_width(as_examples(keep_genes(samples, chosen, ["drug"], matrix.panel))) == "size(vector)"
+
+
 def test_no_readings_give_an_empty_matrix(spark):
     matrix = Matrix.of(spark.createDataFrame([], READINGS))
     assert (matrix.vectors.count(), len(matrix.panel)) == (0, 0)
