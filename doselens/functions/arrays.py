@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and numpy matrices."""
+"""Array helpers for task code: conversions between Arrow lists and numpy, ranges and hashing."""
 
 from collections.abc import Iterator
 
@@ -29,3 +29,27 @@ def distance_slices(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarr
     for start in range(0, len(points), step):
         part = points[start : start + step]
         yield np.maximum((part**2).sum(axis=1)[:, None] + lengths - 2 * (part @ others.T), 0).round(11)
+
+
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - ends, lengths)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers: the SplitMix64 finaliser."""
+    keys = keys.astype(np.uint64)
+    keys ^= keys >> np.uint64(30)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> np.uint64(27)
+    keys *= np.uint64(0x94D049BB133111EB)
+    keys ^= keys >> np.uint64(31)
+    return keys

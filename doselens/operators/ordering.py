@@ -19,7 +19,7 @@ def running_totals(groups: Groups, order: Order, weights: Mapping[str, str]) ->
     """
     return groups.combine(
         lambda rows: _window_totals(rows, groups.keys, order, weights),
-        lambda rows: _sliced_totals(rows, groups.keys, order, weights),
+        lambda rows: sliced_totals(rows, groups.keys, order, weights),
     )
 
 
@@ -51,10 +51,11 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights:
     )
 
 
-def _sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, str]) -> DataFrame:
-    """Cut hot groups into ordered slices of even size. Each is summed alone and offset by the slices before it.
+def sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, str]) -> DataFrame:
+    """``running_totals`` for groups that may all be hot, or for the whole table if there are no keys.
 
-    The slices are staged because their limits come from a sample, which a retry would draw anew.
+    The rows are cut into ordered slices of even size. Each is summed alone and offset by the slices
+    before it. The slices are staged because their limits come from a sample, which a retry would draw anew.
     """
     sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     in_slice = [*keys, "_slice"]
