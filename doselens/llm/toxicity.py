@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doselens.llm.batches import map_texts
 from doselens.llm.chain_crf import ChainCrf, forward_backward
 from doselens.llm.fitting import minimise, sample_texts
-from doselens.llm.word_tags import Span, TaggableWords, blamed_words
+from doselens.llm.word_tags import Span, TaggableWords, blamed_words, without_copies
 from doselens.operators.frames import stage, union_all
 
 SAMPLE_DOCUMENTS = 2000
@@ -47,10 +47,10 @@ class ToxicityModel:
         by_hash = (present.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")) for label in (0, 1))
         drawn = union_all(ids.limit(max_documents) for ids in by_hash)
         sample = stage(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-        clean, toxic = (sample_texts(sample.where(f"toxic = {n}"), "text", max_documents, max_bytes) for n in (0, 1))
+        classes = (sample_texts(sample.where(f"toxic = {n}"), "text", max_documents, max_bytes) for n in (0, 1))
+        clean, toxic = map(without_copies, classes)
         words, flagged = TaggableWords(clean + toxic), np.repeat([False, True], [len(clean), len(toxic)])
-        tags = blamed_words(words, flagged) if clean and toxic else np.zeros(len(words.kinds), bool)
-        return cls._from_tags(words, tags, flagged)
+        return cls._from_tags(words, blamed_words(words, flagged), flagged)
 
     @classmethod
     def fit_spans(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "ToxicityModel":
@@ -61,7 +61,7 @@ class ToxicityModel:
     @classmethod
     def _from_tags(cls, words: TaggableWords, tags: np.ndarray, flagged: np.ndarray) -> "ToxicityModel":
         """Only features of tagged words get weights. Other words all look alike, so just those nearby are fitted."""
-        keys = np.unique(words.features[words.kinds[tags]])
+        keys = np.trim_zeros(np.unique(words.features[words.kinds[tags]]))
         model = cls(keys, ChainCrf(np.zeros(len(keys) + 1), -np.inf, 0.0), np.array([-np.inf, 0, 0]))
         if not tags.any():
             return model

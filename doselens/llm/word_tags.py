@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -9,16 +10,15 @@ import pandas as pd
 from doselens.functions.arrays import scrambled
 from doselens.llm.words import ALPHANUMERIC, Words
 
-# A word is known by itself and by its beginnings of so many bytes, which cover its inflections.
-_PREFIX_BYTES = (4, 5, 6)
+# A word is known by itself and by its proper beginnings of so many bytes, which cover inflections and compounds.
+_PREFIX_BYTES = range(4, 11)
 
 # Latin-1 and general punctuation in UTF-8, such as curly quotes and dashes.
 _WIDE_PUNCTUATION = ((re.compile(rb"\xc2[\xa0-\xbf]"), b"  "), (re.compile(rb"\xe2\x80[\x80-\xbf]"), b"   "))
 
-_MIN_DOCUMENTS = 2
-_MIN_LIFT = 15
-_BLAME_PASSES = 4
-_MIN_BLAME = 0.5
+# An offending word is taken to be this many times as frequent in flagged texts as in others.
+_LIFT = 50
+_COPY_SHINGLE_WORDS = 3
 
 Span = tuple[int, int]
 
@@ -28,22 +28,24 @@ class TaggableWords:
 
     Attributes:
         kinds: For every word, the number of its spelling.
-        features: 64-bit feature keys by spelling and slot.
+        features: 64-bit feature keys by spelling and slot; 0 stands for none.
         owners: For every word, the number of its text.
         joined: Whether a word follows another one of its text.
     """
 
     def __init__(self, texts: Sequence[bytes]):
         self._texts = texts
-        for pattern, spaces in _WIDE_PUNCTUATION:
-            texts = [pattern.sub(spaces, text) for text in texts]
-        self._words = words = Words(texts, ALPHANUMERIC)
+        self._words = words = Words(list(map(_folded, texts)), ALPHANUMERIC)
         self.kinds, spellings = pd.factorize(words.hashes())
         example = np.empty(len(spellings), np.int64)
         example[self.kinds] = np.arange(len(self.kinds))
         starts, lengths = words.starts[example], words.lengths[example]
-        prefixes = (words.packed(starts, np.minimum(lengths, size)) | np.uint64(size << 56) for size in _PREFIX_BYTES)
-        self.features = np.column_stack([spellings, *map(scrambled, prefixes)])
+        self.features = np.zeros((len(spellings), 1 + len(_PREFIX_BYTES)), np.uint64)
+        self.features[:, 0] = spellings
+        for slot, size in enumerate(_PREFIX_BYTES, 1):
+            longer = np.flatnonzero(lengths > size)
+            head, tail = (words.packed(starts[longer] + skipped, size) for skipped in (0, max(size - 8, 0)))
+            self.features[longer, slot] = scrambled(head + np.uint64(size << 56)) + tail
         self.owners = words.owners()
         self.joined = np.diff(self.owners, prepend=-1) == 0
 
@@ -71,25 +73,43 @@ class TaggableWords:
         return spans
 
 
+def without_copies(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts that are not mostly made of earlier ones, as copies would pass for independent evidence."""
+    owners, shingles = Words(texts, ALPHANUMERIC).shingles(_COPY_SHINGLE_WORDS)
+    _, firsts, kinds = np.unique(shingles, return_index=True, return_inverse=True)
+    borrowed = np.bincount(owners, owners[firsts][kinds] < owners, len(texts))
+    return list(compress(texts, 2 * borrowed <= np.bincount(owners, minlength=len(texts))))
+
+
 def blamed_words(words: TaggableWords, flagged: np.ndarray) -> np.ndarray:
-    """Tag the words that best explain why their texts were ``flagged``; both kinds of text must be present.
+    """Tag the words of ``flagged`` texts that have a feature which gathers in such texts beyond chance.
 
-    Suspects are the features that flagged texts hold far more often than others. Every flagged text
-    shares out one unit of blame among its suspects, in proportion to the blame that they have drawn
-    so far. A few such passes explain away the words that merely stand beside the offending ones.
+    Every spelling counts once per text. A feature's likelihood ratio has to exceed the number of
+    features that are at least as frequent, since any of those might have come out so by luck.
     """
-    numbers, keys = pd.factorize(words.features.ravel())
-    numbers, found = numbers.reshape(words.features.shape), []
-    for slot in numbers.T:
-        pairs, counts = np.unique(slot[words.kinds] * len(flagged) + words.owners, return_counts=True)
-        feature, text = np.divmod(pairs, len(flagged))
-        in_flagged, in_others = (np.bincount(feature, side[text], len(keys)) for side in (flagged, ~flagged))
-        lifted = in_flagged / flagged.sum() >= _MIN_LIFT * in_others / (~flagged).sum()
-        suspect = (lifted & (in_flagged >= _MIN_DOCUMENTS))[feature] & flagged[text]
-        found.append((feature[suspect], text[suspect], counts[suspect]))
-
-    (feature, text, counts), blame = map(np.concatenate, zip(*found, strict=True)), np.ones(len(keys))
-    for _ in range(_BLAME_PASSES):
-        claims = blame[feature] * counts
-        blame = np.bincount(feature, claims / np.bincount(text, claims)[text], len(keys))
-    return (blame[numbers].sum(axis=1) >= _MIN_BLAME)[words.kinds] & flagged[words.owners]
+    spelling, text = np.divmod(pd.unique(words.kinds * len(flagged) + words.owners), max(len(flagged), 1))
+    if flagged[text].all() or not flagged[text].any():
+        return np.zeros(len(words.kinds), bool)
+    per_sighting = np.log(1 + (_LIFT - 1) * flagged[text].mean())
+    is_blamed = np.zeros(len(words.features), bool)
+    for keys in words.features.T:
+        features = pd.factorize(keys)[0]
+        sighted = features[spelling]
+        sightings, in_flagged = np.bincount(sighted), np.bincount(sighted, flagged[text])
+        some_text = np.zeros(len(sightings), int)
+        some_text[sighted] = text
+        in_several = np.bincount(sighted, text != some_text[sighted]) > 0
+        rivals = len(sightings) - np.searchsorted(np.sort(sightings), sightings)
+        stands_out = in_flagged * np.log(_LIFT) - sightings * per_sighting > np.log(rivals)
+        is_blamed |= (stands_out & in_several)[features] & (keys != 0)
+    return is_blamed[words.kinds] & flagged[words.owners]
+
+
+def _folded(text: bytes) -> bytes:
+    """Lower letters beyond ASCII and blank out their punctuation, keeping every byte's place."""
+    if text.isascii():
+        return text
+    for pattern, spaces in _WIDE_PUNCTUATION:
+        text = pattern.sub(spaces, text)
+    lowered = text.decode(errors="replace").lower().encode()
+    return lowered if len(lowered) == len(text) else text

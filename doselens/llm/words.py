@@ -44,7 +44,7 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def packed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """The first eight bytes of some stretches, each as one integer."""
         at_every_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
         return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
