@@ -20,6 +20,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The stretches of an array between consecutive bounds, each as one binary value."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
+    """The items of several binary values, as one array."""
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
+
+
 def distance_slices(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
     """Squared Euclidean distances, points by others, a bounded slice of the points at a time.
 

@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A low curve area means that the drug works, so models predict label 0 unless told otherwise.
+POSITIVE_LABEL = 0
+THRESHOLD = 0.5
+
 
 def quartile_label(value: str, q1: str, q3: str) -> Column:
     """1 at or above the upper quartile, else 0 at or below the lower, else null."""
@@ -39,11 +43,11 @@ def group_name(label: str) -> Column:
     return F.expr(f"CASE {label} WHEN 0 THEN 'Group 1' WHEN 1 THEN 'Group 2' ELSE 'Unknown' END")
 
 
-def training_label(label: str) -> Column:
-    """The class that models predict. A low curve area means that the drug works, so label 0 is positive."""
-    return F.expr(f"CASE {label} WHEN 0 THEN 1 WHEN 1 THEN 0 ELSE -1 END")
+def training_label(label: str, positive: int = POSITIVE_LABEL) -> Column:
+    """The class that models predict: 1 for the ``positive`` label, 0 for the other."""
+    return F.expr(f"CASE {label} WHEN {positive} THEN 1 WHEN {1 - positive} THEN 0 ELSE -1 END")
 
 
-def predicted_class(probability: str, threshold: float = 0.5) -> Column:
+def predicted_class(probability: str, threshold: float = THRESHOLD) -> Column:
     """1 strictly above the threshold, else 0."""
     return F.expr(f"cast({probability} > {threshold}D AS int)")

@@ -1,7 +1,6 @@
-"""Which ensembles a problem's candidate settings need, and how each is divided over tasks.
+"""Which ensembles a problem's candidate settings need, and how those of small problems are divided over tasks.
 
-A shard is as many of a problem's samples as fit in a task. A bundle is the trees that one task
-grows from one copy of a shard.
+A bundle is the trees that one task grows from one copy of a small problem's rows.
 """
 
 import hashlib
@@ -10,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from doselens.learning.scoring import Readout
-from doselens.learning.settings import Boosting, Forest, Settings
+from doselens.learning.settings import Forest, Settings
 
 # A bundle's work, in trees times rows, has to be worth a task, and its nodes have to fit in memory.
 _MIN_BUNDLE_WORK = 150_000
@@ -20,12 +19,12 @@ _BUNDLES_PER_CORE = 8
 
 @dataclass(frozen=True)
 class Problem:
-    """One training set: the values of its key columns, and its size."""
+    """One training set: the values of its key columns, its size, and whether it makes a single block."""
 
     name: tuple
     n_train: int
     width: int
-    shards: int
+    is_small: bool
 
 
 @dataclass(frozen=True)
@@ -35,39 +34,34 @@ class Fit:
     problem: Problem
     grown: Settings
     readout: Readout
-    on_spark_ml: bool
-    bundles: int
+    bundles: int = 1
 
 
-def fits_of(problem: Problem, candidates: Sequence[Settings], seed: int, out_of_bag: bool, spark_ml: bool) -> list[Fit]:
+def fits_of(problem: Problem, candidates: Sequence[Settings], seed: int, out_of_bag: bool) -> list[Fit]:
     """One fit per family of candidates. Its seed depends on no other problem."""
     own_seed = int.from_bytes(hashlib.blake2b(repr((seed, problem.name)).encode(), digest_size=7).digest())
     families: dict[Settings, dict[int, Settings]] = {}
     for number, candidate in enumerate(candidates):
         families.setdefault(candidate.family(), {})[number] = candidate
-
-    fits = []
-    for family, members in families.items():
-        grown = family.covering(list(members.values()))
-        on_spark_ml = spark_ml or (isinstance(grown, Boosting) and problem.shards > 1)
-        shards = 1 if on_spark_ml else problem.shards
-        fits.append(Fit(problem, grown, Readout(members, shards, own_seed, out_of_bag), on_spark_ml, bundles=shards))
-    return fits
+    return [
+        Fit(problem, family.covering(list(members.values())), Readout(members, own_seed, out_of_bag))
+        for family, members in families.items()
+    ]
 
 
 def divide_forests(fits: Sequence[Fit], cores: int) -> list[Fit]:
-    """Cut the forests into bundles of even work. A booster stays whole, as each of its trees builds on the last."""
-    total = sum(fit.grown.n_trees * _shard_rows(fit) for fit in fits if isinstance(fit.grown, Forest))
+    """Cut small problems' forests into bundles of even work. Each tree of a booster builds on the last."""
+    total = sum(fit.grown.n_trees * fit.problem.n_train for fit in fits if _is_divisible(fit))
     work = max(total / (_BUNDLES_PER_CORE * cores), _MIN_BUNDLE_WORK)
-    return [_divided(fit, work) if isinstance(fit.grown, Forest) else fit for fit in fits]
+    return [_divided(fit, work) if _is_divisible(fit) else fit for fit in fits]
 
 
-def _divided(fit: Fit, work: float) -> Fit:
-    """A wide shard costs more to copy, so its bundles get more trees."""
-    rows, shards = _shard_rows(fit), fit.readout.shards
-    trees = min(max(work / rows, 3 * math.isqrt(fit.problem.width)), _MAX_BUNDLE_WORK / rows)
-    return replace(fit, bundles=shards * math.ceil(fit.grown.n_trees / shards / max(trees, 2)))
+def _is_divisible(fit: Fit) -> bool:
+    return fit.problem.is_small and isinstance(fit.grown, Forest)
 
 
-def _shard_rows(fit: Fit) -> float:
-    return fit.problem.n_train / fit.problem.shards
+def _divided(fit: Fit, work: float) -> Fit:
+    """Wide rows cost more to copy, so their bundles get more trees."""
+    rows = fit.problem.n_train
+    trees = min(max(work / rows, 3 * math.isqrt(fit.problem.width)), _MAX_BUNDLE_WORK / rows)
+    return replace(fit, bundles=math.ceil(fit.grown.n_trees / max(trees, 2)))

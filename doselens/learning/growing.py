@@ -1,4 +1,7 @@
-"""What one training task does with its bounded shard: grow trees, level by level, from histograms."""
+"""How forests and boosters grow, level by level. A growth sees only summed histograms and never a row.
+
+Every random draw is a hash of the seed and of the tree, node or sample that it concerns.
+"""
 
 import heapq
 import math
@@ -6,217 +9,155 @@ from typing import NamedTuple
 
 import numpy as np
 
-from doselens.learning.settings import Boosting, Forest, depth_of
+from doselens.functions.arrays import scrambled
+from doselens.learning.histograms import Cuts, Entries, Rule, on_grid
+from doselens.learning.settings import Boosting, Forest, Settings, depth_of
 from doselens.learning.trees import Trees
 
-BINS = 32
 PATIENCE = 10
 
-_MIN_GAIN = 1e-9
-_CELLS_PER_BATCH = 200_000
-_CELLS_IN_CACHE = 20_000
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
-class _Rule(NamedTuple):
-    max_depth: int
-    min_child_weight: float
-    min_child_rows: int = 0
-    min_parent_weight: float = 0
-    l2: float = 0
-    min_gain: float = 0
-
-
-class _Entries(NamedTuple):
-    """Which sample is at which node of the current level, and what it adds to that node's sums."""
+class Level(NamedTuple):
+    """The nodes at one distance from the roots. Node 1 is a tree's root, and node k has the children 2k and 2k + 1."""
 
-    sample: np.ndarray
+    tree: np.ndarray
     node: np.ndarray
     target: np.ndarray
     weight: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, tree: np.ndarray, node: np.ndarray, sums: np.ndarray) -> "Level":
+        return cls(tree, node, *sums, np.full(len(tree), -1), np.zeros(len(tree), int), np.zeros(len(tree)))
+
+
+class Growth:
+    """Trees or subtrees in the making. ``open`` lists the nodes of the last level whose histograms are wanted."""
+
+    def __init__(self, settings: Settings, rule: Rule, seed: int, width: int, trees: np.ndarray, nodes: np.ndarray):
+        self.settings, self.rule, self._seed, self._width = settings, rule, seed, width
+        self.levels = [Level.of_leaves(trees, nodes, np.zeros((2, len(trees))))]
+        self.open = np.arange(len(trees))
+
+    def candidates(self) -> np.ndarray:
+        """The features that the open nodes may cut: a row for each node, or one list for all."""
+        raise NotImplementedError
+
+    def split(self, cuts: Cuts, candidates: np.ndarray) -> None:
+        """Apply the open nodes' best cuts among their candidates, and open the children that may be cut in turn."""
+        level = self.levels[-1]
+        level.target[self.open], level.weight[self.open] = cuts.target, cuts.weight
+        made = np.flatnonzero((cuts.gain > 0) & self._may_split(level)[self.open])
+        parents, columns = self.open[made], cuts.column[made]
+        level.feature[parents] = candidates[made, columns] if candidates.ndim == 2 else candidates[columns]
+        level.cut[parents], level.gain[parents] = cuts.cut[made], cuts.gain[made]
+        sums = np.empty((2, 2 * len(made)))
+        sums[:, ::2] = cuts.left_target[made], cuts.left_weight[made]
+        sums[:, 1::2] = (cuts.target[made], cuts.weight[made]) - sums[:, ::2]
+        children = (2 * level.node[parents, None] + np.arange(2)).ravel()
+        self.levels.append(Level.of_leaves(np.repeat(level.tree[parents], 2), children, sums))
+        self.open = np.flatnonzero(self._may_split(self.levels[-1]))
+
+    def trees(self) -> Trees:
+        """The nodes so far. Their thresholds are still bin numbers."""
+        tree, node, target, weight, feature, cut, gain = map(np.concatenate, zip(*self.levels, strict=True))
+        left = len(self.levels[0].tree) + 2 * np.cumsum(feature >= 0) - 2
+        value = target / np.maximum(weight + self.rule.l2, 1e-9)
+        return Trees(tree, node, feature, cut, left, left + 1, value, weight, gain)
+
+    def _may_split(self, level: Level) -> np.ndarray:
+        return (level.node < 1 << depth_of(self.settings)) & (level.weight >= 2 * self.rule.min_child_weight - 2e-9)
+
+
+class ForestGrowth(Growth):
+    """Numbered trees of a forest, from their roots or from the given ``nodes`` on. None depends on another."""
+
+    def __init__(self, settings: Forest, seed: int, width: int, trees: np.ndarray, nodes: np.ndarray | None = None):
+        nodes = np.ones(len(trees), int) if nodes is None else nodes
+        super().__init__(settings, Rule(settings.min_leaf), seed, width, trees, nodes)
+        steps = np.arange(min(width, 1024))
+        self._strides = steps[np.gcd(steps, width) == 1]
+
+    def entries(self, labels: np.ndarray, sample_keys: np.ndarray) -> Entries:
+        """Some samples at the roots, weighted by how often each tree draws them."""
+        counts = np.ones((len(self.levels[0].tree), len(labels)))
+        if self.settings.bootstrap:
+            counts = bootstrap_counts(self._seed, self.levels[0].tree, sample_keys)
+        tree, sample = np.nonzero(counts)
+        weight = counts[tree, sample].astype(float)
+        return Entries(sample, tree, weight * labels[sample], weight)
+
+    def candidates(self) -> np.ndarray:
+        level = self.levels[-1]
+        keys = scrambled(_tree_keys(self._seed, level.tree[self.open]) + level.node[self.open].astype(np.uint64))
+        key = (keys >> np.uint64(1)).astype(np.int64)
+        stride = self._strides[(key >> 32) % len(self._strides)]
+        return ((key % self._width)[:, None] + stride[:, None] * np.arange(math.isqrt(self._width))) % self._width
+
+    def _may_split(self, level: Level) -> np.ndarray:
+        is_mixed = (level.target > 0) & (level.target < level.weight)
+        return super()._may_split(level) & is_mixed & (level.weight >= self.settings.min_split)
+
 
-    def at(self, nodes: np.ndarray, level_size: int) -> "_Entries":
-        """The entries of some nodes, which are renumbered from 0."""
-        renumbered = np.full(level_size, -1)
-        renumbered[nodes] = np.arange(len(nodes))
-        node = renumbered[self.node]
-        kept = np.flatnonzero(node >= 0)
-        return _Entries(self.sample[kept], node[kept], self.target[kept], self.weight[kept])
-
-    def sums_up_to_bin(self, bins: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Target and weight sums by node, feature and bin, each including the lower bins.
-
-        ``bins`` is features by entries. A few features are summed at a time, to stay in the CPU's cache.
-        """
-        step = min(len(bins), max(1, _CELLS_IN_CACHE // max(len(self.node), 1)))
-        first_cell = (np.arange(step)[:, None] * n_nodes + self.node) * BINS
-        amounts = np.tile([self.target, self.weight], step)
-        sums = np.empty((2, n_nodes, len(bins), BINS))
-        for start in range(0, len(bins), step):
-            few = bins[start : start + step]
-            cell = (first_cell[: len(few)] + few).ravel()
-            for amount, into in zip(amounts, sums[:, :, start : start + step], strict=True):
-                in_bins = np.bincount(cell, amount[: len(cell)], into.size).reshape(len(few), n_nodes, BINS)
-                in_bins.cumsum(axis=2, out=into.swapaxes(0, 1))
-        return sums
+class BoostedGrowth(Growth):
+    """One numbered tree of a booster: a Newton step on the logistic loss, over the features that it drew."""
+
+    def __init__(self, settings: Boosting, seed: int, width: int, number: int):
+        rule = Rule(settings.min_weight, settings.min_leaf, settings.l2, settings.min_gain)
+        super().__init__(settings, rule, seed, width, np.array([number]), np.ones(1, int))
+        self._number, self._ceilings, self._reached = number, np.array([np.inf]), []
+        self.features = self._some_of(np.arange(width), settings.tree_features, 0)
+
+    def entries(self, labels: np.ndarray, sample_keys: np.ndarray, margin: np.ndarray) -> Entries:
+        """Those of some samples that this tree draws, with the loss's slope and curvature at their margin."""
+        sample = np.flatnonzero(_uniforms(self._seed, self.levels[0].tree, sample_keys)[0] < self.settings.subsample)
+        chance = 0.5 + 0.5 * np.tanh(margin[sample] / 2)
+        return Entries(sample, np.zeros_like(sample), on_grid(labels[sample] - chance), on_grid(chance * (1 - chance)))
+
+    def candidates(self) -> np.ndarray:
+        return self._some_of(self.features, self.settings.level_features, len(self.levels))
+
+    def split(self, cuts: Cuts, candidates: np.ndarray) -> None:
+        """Best-first growth reaches cuts in the order of the least gain on their path, which closes hopeless nodes."""
+        super().split(cuts, candidates)
+        if self.settings.max_leaves:
+            above = self.levels[-2]
+            least_gains = np.minimum(self._ceilings, above.gain)[above.feature >= 0]
+            self._reached = heapq.nlargest(self.settings.max_leaves, [*self._reached, *least_gains])
+            self._ceilings = np.repeat(least_gains, 2)
+            self.open = self.open[self._ceilings[self.open] >= min(self._reached, default=0)]
+
+    def trees(self) -> Trees:
+        tree = super().trees()
+        if self.settings.max_leaves:
+            tree = _best_first(tree, self.settings.max_leaves)
+        return tree._replace(value=tree.value * self.settings.learning_rate)
+
+    def _some_of(self, features: np.ndarray, share: float, draw: int) -> np.ndarray:
+        if share >= 1:
+            return features
+        random = np.random.default_rng([self._seed, self._number, draw])
+        return np.sort(random.choice(features, max(1, int(len(features) * share)), replace=False))
 
 
 def bootstrap_counts(seed: int, trees: np.ndarray, sample_keys: np.ndarray) -> np.ndarray:
     """How often each tree draws each sample: Poisson counts that depend on nothing but these two."""
-    uniform = (_mix(_tree_keys(seed, trees)[:, None] ^ sample_keys.view(np.uint64)) >> np.uint64(11)) / 2.0**53
-    return np.searchsorted(_POISSON_CDF, uniform)
-
-
-def grow_forest(
-    values: np.ndarray, labels: np.ndarray, sample_keys: np.ndarray, settings: Forest, numbers: np.ndarray, seed: int
-) -> Trees:
-    """Grow the numbered trees of a forest. No tree's chances depend on which others grow with it."""
-    bins, edges = _binned(values)
-    rule = _Rule(depth_of(settings), settings.min_leaf, min_parent_weight=settings.min_split)
-    batches = math.ceil(len(numbers) * len(values) * math.isqrt(values.shape[1]) / _CELLS_PER_BATCH)
-    grown = []
-    for batch in np.array_split(numbers, min(batches, len(numbers))):
-        counts = np.ones((len(batch), len(values)))
-        if settings.bootstrap:
-            counts = bootstrap_counts(seed, batch, sample_keys)
-        tree, sample = np.nonzero(counts)
-        weight = counts[tree, sample].astype(float)
-        entries = _Entries(sample, tree, weight * labels[sample], weight)
-        grown.append(_grow(bins, edges, entries, batch, rule, _RandomFeatures(bins, _tree_keys(seed, batch))))
-    return Trees.concatenate(grown)
-
-
-def grow_boosted(values: np.ndarray, labels: np.ndarray, settings: Boosting, seed: int) -> Trees:
-    """Boost from a margin of 0, each tree taking a Newton step on the logistic loss."""
-    bins, edges = _binned(values)
-    rule = _Rule(
-        max_depth=depth_of(settings),
-        min_child_weight=settings.min_weight,
-        min_child_rows=settings.min_leaf,
-        l2=settings.l2,
-        min_gain=settings.min_gain,
-    )
-    random = np.random.default_rng(seed)
-    margin, grown, losses = np.zeros(len(values)), [], []
-    for number in range(settings.max_rounds):
-        sample = np.flatnonzero(random.random(len(values)) < settings.subsample)
-        chance = 0.5 + 0.5 * np.tanh(margin[sample] / 2)
-        entries = _Entries(sample, np.zeros_like(sample), labels[sample] - chance, chance * (1 - chance))
-        tree = _grow(bins, edges, entries, np.array([number]), rule, _SharedFeatures(bins, settings, random))
-        if settings.max_leaves:
-            tree = _best_first(tree, settings.max_leaves)
-        grown.append(tree._replace(value=tree.value * settings.learning_rate))
-        margin += grown[-1].predict(np.zeros(1, int), values)[0]
-        losses.append((np.logaddexp(0, margin) - labels * margin).mean())
-        if settings.tolerance and number >= PATIENCE and losses[-PATIENCE - 1] - losses[-1] < settings.tolerance:
-            break
-    return Trees.concatenate(grown)
-
-
-class _RandomFeatures:
-    """A forest's candidates: a few different features per impure node, drawn from the node's own key."""
-
-    def __init__(self, bins: np.ndarray, root_keys: np.ndarray):
-        self._bins, self._keys = bins, root_keys
-        self._strides = np.flatnonzero(np.gcd(np.arange(len(bins)), len(bins)) == 1)
-
-    def candidates(self, entries: _Entries, wanted: np.ndarray, totals: np.ndarray):
-        nodes = np.flatnonzero(wanted & (totals[0] > 0) & (totals[0] < totals[1]))
-        (width, n_samples), key = self._bins.shape, (self._keys[nodes] >> np.uint64(1)).astype(np.int64)
-        stride = self._strides[(key >> 32) % len(self._strides)]
-        features = ((key % width)[:, None] + stride[:, None] * np.arange(math.isqrt(width))) % width
-        inside = entries.at(nodes, len(wanted))
-        bins = self._bins.take((features.T * n_samples).take(inside.node, axis=1) + inside.sample)
-        return nodes, features, inside.sums_up_to_bin(bins, len(nodes))
-
-    def descend(self, parents: np.ndarray) -> None:
-        self._keys = _mix(self._keys[parents, None] + np.array([1, 2], np.uint64)).ravel()
-
-
-class _SharedFeatures:
-    """A booster's candidates, which all nodes of a level share.
-
-    Only the smaller of two siblings is summed; the other is their parent minus it.
-    """
-
-    def __init__(self, bins: np.ndarray, settings: Boosting, random: np.random.Generator):
-        self._features = _some_of(len(bins), settings.tree_features, random)
-        self._bins, self._sums = bins[self._features], None
-        self._level_share, self._random = settings.level_features, random
-
-    def candidates(self, entries: _Entries, wanted: np.ndarray, totals: np.ndarray):
-        if self._sums is None:
-            self._sums = entries.sums_up_to_bin(self._bins.take(entries.sample, axis=1), 1)
-        else:
-            smaller = np.arange(0, len(wanted), 2) + (totals[2, 1::2] < totals[2, ::2])
-            inside = entries.at(smaller, len(wanted))
-            summed = inside.sums_up_to_bin(self._bins.take(inside.sample, axis=1), len(smaller))
-            parents, self._sums = self._sums, np.empty((2, len(wanted), *summed.shape[2:]))
-            self._sums[:, smaller], self._sums[:, smaller ^ 1] = summed, parents - summed
-        nodes, tried = np.flatnonzero(wanted), _some_of(len(self._bins), self._level_share, self._random)
-        features = np.broadcast_to(self._features[tried], (len(nodes), len(tried)))
-        sums = self._sums.take(nodes, axis=1)
-        return nodes, features, sums if len(tried) == len(self._bins) else sums.take(tried, axis=2)
-
-    def descend(self, parents: np.ndarray) -> None:
-        self._sums = self._sums.take(parents, axis=1)
-
-
-def _grow(
-    bins: np.ndarray,
-    edges: np.ndarray,
-    entries: _Entries,
-    tree: np.ndarray,
-    rule: _Rule,
-    source: _RandomFeatures | _SharedFeatures,
-) -> Trees:
-    """Split all nodes of a level at once. For 0/1 targets the gain is the drop in Gini impurity."""
-    levels, n_nodes = [], 0
-    while size := len(tree):
-        totals = np.array([np.bincount(entries.node, part, size) for part in (entries.target, entries.weight, None)])
-        target, weight, count = totals
-        min_child = np.maximum(rule.min_child_weight, rule.min_child_rows * weight / np.maximum(count, 1)) - 1e-9
-        wanted = weight >= np.maximum(2 * min_child, rule.min_parent_weight)
-        feature, cut, gain = np.full(size, -1), np.zeros(size, int), np.zeros(size)
-        if len(levels) < rule.max_depth and wanted.any():
-            nodes, features, sums = source.candidates(entries, wanted, totals)
-            column, cut[nodes], gain[nodes] = _best_cuts(sums, min_child[nodes], rule)
-            feature[nodes] = np.where(gain[nodes] > 0, features[np.arange(len(nodes)), column], -1)
-            source.descend(np.flatnonzero(feature >= 0))
-
-        n_nodes += size
-        left = n_nodes + 2 * np.cumsum(feature >= 0) - 2
-        value = target / np.maximum(weight + rule.l2, _MIN_GAIN)
-        levels.append((tree, feature, edges[cut, feature], left, left + 1, value, weight, gain))
-
-        parents = np.flatnonzero(feature >= 0)
-        entries = entries.at(parents, size)
-        goes_right = bins[feature[parents][entries.node], entries.sample] > cut[parents][entries.node]
-        entries, tree = entries._replace(node=2 * entries.node + goes_right), np.repeat(tree[parents], 2)
-    return Trees(*map(np.concatenate, zip(*levels, strict=True)))
-
-
-def _best_cuts(sums: np.ndarray, min_child: np.ndarray, rule: _Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best candidate, the last bin that goes left, and the gain, 0 if no cut helps enough."""
-    cuts = sums.reshape(2, len(min_child), sums.shape[2] * BINS)
-    best, gain = np.zeros(len(min_child), int), np.zeros(len(min_child))
-    step, damping = max(1, _CELLS_IN_CACHE // cuts.shape[2]), max(rule.l2, 1e-12)
-    for start in range(0, len(best), step):
-        few = slice(start, start + step)
-        left, left_weight = cuts[:, few]
-        right, right_weight = left[:, -1:] - left, left_weight[:, -1:] - left_weight
-        fit = left * left / (left_weight + damping) + right * right / (right_weight + damping)
-        unsplit = fit[:, -1].copy()
-        fit *= np.minimum(left_weight, right_weight) >= np.maximum(min_child[few, None], _MIN_GAIN)
-        best[few] = fit.argmax(axis=1)
-        gain[few] = fit[np.arange(len(fit)), best[few]] - unsplit
-    return best // BINS, best % BINS, np.where(gain > max(rule.min_gain, _MIN_GAIN), gain, 0)
-
-
-def _some_of(count: int, share: float, random: np.random.Generator) -> np.ndarray:
-    if share >= 1:
-        return np.arange(count)
-    return np.sort(random.choice(count, max(1, int(count * share)), replace=False))
+    return np.searchsorted(_POISSON_CDF, _uniforms(seed, trees, sample_keys))
+
+
+def total_loss(labels: np.ndarray, margin: np.ndarray) -> float:
+    """The logistic loss of some samples, which adds up exactly over blocks."""
+    return on_grid(np.logaddexp(0, margin) - labels * margin).sum()
+
+
+def has_levelled_off(mean_losses: list[float], settings: Boosting) -> bool:
+    """Whether boosting may stop, given the mean training loss before each tree."""
+    recent = mean_losses[-PATIENCE - 1 :]
+    return bool(settings.tolerance) and len(recent) > PATIENCE and recent[0] - recent[-1] < settings.tolerance
 
 
 def _best_first(tree: Trees, max_leaves: int) -> Trees:
@@ -237,23 +178,9 @@ def _best_first(tree: Trees, max_leaves: int) -> Trees:
     return Trees(*(column[kept] for column in pruned))
 
 
-def _binned(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The quantile bins by feature and sample, and their upper edges by bin and feature."""
-    ordered = np.sort(values, axis=0)
-    above = np.arange(1, BINS) * len(values) // BINS
-    edges = (ordered[np.maximum(above - 1, 0)].astype(float) + ordered[above]) / 2
-    bins = np.zeros(values.shape, np.uint8)
-    for edge in edges:
-        bins += values > edge
-    return np.ascontiguousarray(bins.T), edges
+def _uniforms(seed: int, trees: np.ndarray, sample_keys: np.ndarray) -> np.ndarray:
+    return (scrambled(_tree_keys(seed, trees)[:, None] ^ sample_keys.view(np.uint64)) >> np.uint64(11)) / 2.0**53
 
 
 def _tree_keys(seed: int, trees: np.ndarray) -> np.ndarray:
-    return _mix(_mix(trees.astype(np.uint64) + np.uint64(1)) ^ np.uint64(seed))
-
-
-def _mix(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))
+    return scrambled(scrambled(trees + 1) ^ np.uint64(seed))

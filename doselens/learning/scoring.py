@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselens.functions.arrays import to_matrix
 from doselens.functions.labels import predicted_class
 from doselens.learning.growing import bootstrap_counts
-from doselens.learning.settings import Boosting, Forest, Settings, depth_of
+from doselens.learning.settings import Boosting, Settings, depth_of
 from doselens.learning.trees import Trees
 from doselens.operators.blocks import SampleBlocks
 from doselens.operators.frames import aggregate, broadcast_catalogue
@@ -30,48 +30,37 @@ class Readout:
     """How to read numbered candidates off one grown ensemble."""
 
     candidates: Mapping[int, Settings]
-    shards: int = 1
     seed: int = 0
     out_of_bag: bool = False
 
-    def size_of(self, settings: Settings) -> int:
-        """The number of trees in use. A forest has at least one per shard, so that no sample goes unused."""
-        return settings.max_rounds if isinstance(settings, Boosting) else max(settings.n_trees, self.shards)
-
-    @property
-    def committees(self) -> int:
-        """How many forests of the wanted size the trees make up; more than one only with more shards than trees.
-
-        A sample is scored by the committee that its values hash to, so its cost does not grow with the training set.
-        """
-        sizes = [each.n_trees for each in self.candidates.values() if isinstance(each, Forest)]
-        return max(1, self.shards // max(sizes, default=self.shards))
-
 
 def with_sample_key(samples: DataFrame) -> DataFrame:
-    """Add the hash that decides a sample's shard and bootstrap draws."""
+    """Add the hash that decides which trees draw a sample."""
     return samples.withColumn("sample_key", F.xxhash64("lab_id"))
 
 
+def nodes_per_task(spark: SparkSession) -> int:
+    """The most tree nodes that one task may hold."""
+    return max(1, task_cells(spark) // _CELLS_PER_NODE)
+
+
 def score(trees: DataFrame, samples: DataFrame, keys: Sequence[str], readouts: Sequence[Readout]) -> DataFrame:
     """Score each problem's samples with its stored trees; ``readouts`` is indexed by the trees' ``fit``."""
+    sizes = aggregate(trees, [*keys, "fit"], f"ceil(count(*) / {nodes_per_task(trees.sparkSession)}) AS parts")
+    fits = broadcast_catalogue(sizes, "fits")
+    tested = samples.select(*keys, "lab_id", "true_label", "vector")
+    return score_in_parts(trees.join(fits, [*keys, "fit"]), tested.join(fits, list(keys)), keys, readouts)
+
+
+def score_in_parts(trees: DataFrame, samples: DataFrame, keys: Sequence[str], readouts: Sequence[Readout]) -> DataFrame:
+    """``score`` for trees and samples that both carry their ``fit`` and its number of ``parts``."""
 
     def vote(block: pa.Table, nodes: pa.Table) -> dict:
         return tree_votes(Trees.from_table(nodes), block, readouts[nodes["fit"][0].as_py()])
 
-    nodes_per_part = max(1, task_cells(trees.sparkSession) // _CELLS_PER_NODE)
-    committees = F.lit([readout.committees for readout in readouts]).cast("array<int>")[F.col("fit")]
-    sizes = aggregate(trees, [*keys, "fit"], "count(*) AS n_nodes").withColumn("committees", committees)
-    fits = broadcast_catalogue(sizes.selectExpr("*", f"ceil(n_nodes / committees / {nodes_per_part}) AS parts"), "fits")
-    voters = trees.join(fits, [*keys, "fit"]).selectExpr(
-        *trees.columns, "tree % committees AS committee", "tree div committees % parts AS part"
-    )
-    tested = with_sample_key(samples.select(*keys, "lab_id", "true_label", "vector"))
-    ballots = tested.join(fits, list(keys)).selectExpr(
-        *tested.columns, "fit", "pmod(hash(vector), committees) AS committee", "explode(sequence(0, parts - 1)) AS part"
-    )
-    blocks = SampleBlocks(ballots, [*keys, "fit", "committee", "part"])
-    return add_up_votes(blocks.map(vote, VOTE_FIELDS, voters), keys)
+    ballots = with_sample_key(samples).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    blocks = SampleBlocks(ballots, [*keys, "fit", "part"])
+    return add_up_votes(blocks.map(vote, VOTE_FIELDS, trees.withColumn("part", F.expr("tree % parts"))), keys)
 
 
 def add_up_votes(votes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,8 +78,9 @@ def tree_votes(trees: Trees, samples: pa.Table, readout: Readout) -> dict:
     totals, voters = np.zeros((2, len(readout.candidates), len(values)), np.int64)
     step = max(1, _VOTES_AT_ONCE // len(roots))
     for row, settings in enumerate(readout.candidates.values()):
-        used = roots[trees.tree[roots] < readout.size_of(settings)]
-        min_cover = 0 if isinstance(settings, Boosting) else settings.min_split
+        boosted = isinstance(settings, Boosting)
+        n_trees, min_cover = (settings.max_rounds, 0) if boosted else (settings.n_trees, settings.min_split)
+        used = roots[trees.tree[roots] < n_trees]
         for start in range(0, len(values), step):
             part = slice(start, start + step)
             votes = trees.predict(used, values[part], depth_of(settings), min_cover)

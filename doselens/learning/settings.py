@@ -6,6 +6,15 @@ from dataclasses import dataclass, replace
 # No tree grows deeper than this, whatever its settings allow.
 DEPTH_LIMIT = 30
 
+# Trees cut a feature only between its quantile bins, of which there are so many unless ``bins`` says otherwise.
+BINS = 32
+MAX_BINS = 256
+
+
+def _require_bins(bins: int) -> None:
+    if not 2 <= bins <= MAX_BINS:
+        raise ValueError(f"bins must lie between 2 and {MAX_BINS}")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -16,6 +25,10 @@ class Forest:
     min_leaf: int = 1
     min_split: int = 2
     bootstrap: bool = True
+    bins: int = BINS
+
+    def __post_init__(self):
+        _require_bins(self.bins)
 
     def family(self) -> "Forest":
         """Equal for forests that are one grown forest, read with fewer trees or stopping higher up."""
@@ -45,6 +58,7 @@ class Boosting:
         min_gain: A split has to gain more than this.
         l2: The penalty on the square of a leaf's step.
         tolerance: If set, boosting stops once ten rounds lower the mean training loss by less.
+        bins: The number of quantile bins of each feature.
     """
 
     max_rounds: int = 100
@@ -59,6 +73,10 @@ class Boosting:
     min_gain: float = 0.0
     l2: float = 1.0
     tolerance: float = 0.0
+    bins: int = BINS
+
+    def __post_init__(self):
+        _require_bins(self.bins)
 
     def family(self) -> "Boosting":
         """Equal for models that are the first rounds of one longer model."""

@@ -1,16 +1,13 @@
-"""Train and score the models of many problems in one Spark job.
+"""Train and score the models of many problems together.
 
 A problem is one training set, named by key columns such as drug, split and selector. Examples hold
 the keys, lab_id, true_label, vector and is_test.
 
-No task receives more than a bounded shard of a problem. A forest deals its samples into as many
-shards as they need and its trees over the shards, so every sample is used and the model stays a
-table. Boosting cannot be divided that way: a problem that fits one shard is boosted in a
-task, beside all other problems and settings, and a larger one goes to Spark ML. Set
-``spark.doselens.trainer`` to ``spark-ml`` to send every fit there.
+No task receives more than a bounded block of a problem, and a model does not depend on how its rows
+are divided. Problems of several blocks are grown from histograms that Spark adds up. Those of one
+block, such as the hundreds of fits of a search, skip the adding up and grow the same trees side by side.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
@@ -18,35 +15,33 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doselens.functions.arrays import to_matrix
-from doselens.functions.labels import training_label
+from doselens.functions.labels import POSITIVE_LABEL, training_label
 from doselens.learning.fits import Fit, Problem, divide_forests, fits_of
-from doselens.learning.growing import grow_boosted, grow_forest
+from doselens.learning.many_blocks import grow_across_blocks
 from doselens.learning.scoring import VOTE_FIELDS, add_up_votes, score, tree_votes, with_sample_key
 from doselens.learning.settings import Boosting, Settings
-from doselens.learning.spark_ml import fit_with_spark_ml
+from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import NODE_FIELDS, Trees
 from doselens.operators.blocks import apply_kernel, rows_per_block
 from doselens.operators.expression import vector_width
-from doselens.operators.frames import aggregate, collect_catalogue, concurrently, local_frame, stage, union_all
+from doselens.operators.frames import aggregate, collect_catalogue, local_frame, stage, union_all
 from doselens.session import parallelism
 
-TRAINER = "spark.doselens.trainer"
-
 _TASKS_PER_CORE = 4
-_SPARK_ML_TASKS_PER_SHARD = 4
 
 Candidates = Sequence[Settings] | Callable[[Row], Sequence[Settings]]
 
 
-def as_examples(samples: DataFrame) -> DataFrame:
+def as_examples(samples: DataFrame, positive: int = POSITIVE_LABEL) -> DataFrame:
     """Give labelled samples their true_label and single-precision vectors; without is_test, all of them train."""
     single = F.col("vector").cast("array<float>").alias("vector", metadata=samples.schema["vector"].metadata)
-    examples = samples.select(F.expr("* EXCEPT (vector)"), single, training_label("label").alias("true_label"))
+    true_label = training_label("label", positive).alias("true_label")
+    examples = samples.select(F.expr("* EXCEPT (vector)"), single, true_label)
     return examples if "is_test" in samples.columns else examples.withColumn("is_test", F.lit(False))
 
 
@@ -63,7 +58,6 @@ class Training:
     ):
         spark = examples.sparkSession
         self._examples, self._keys = with_sample_key(examples), list(keys)
-        spark_ml = _spark_ml_is_wanted(spark) and not out_of_bag
 
         width = vector_width(examples)
         measures = ("count_if(NOT is_test) AS n_train", "count_if(is_test) AS n_test", f"max({width}) AS width")
@@ -74,24 +68,27 @@ class Training:
 
         fits = []
         for size in sizes:
-            name, shards = tuple(size[key] for key in keys), math.ceil(size.n_train / capacity[size.width])
+            name, is_small = tuple(size[key] for key in keys), size.n_train <= capacity[size.width]
             wanted = candidates(size) if callable(candidates) else candidates
-            fits += fits_of(Problem(name, size.n_train, size.width, shards), wanted, seed, out_of_bag, spark_ml)
+            fits += fits_of(Problem(name, size.n_train, size.width, is_small), wanted, seed, out_of_bag)
         self._fits = divide_forests(fits, parallelism(spark))
 
     def trees(self) -> DataFrame:
         """Grow all ensembles and stage their nodes, each with the keys and the number of its ``fit``."""
         training, fits = self._examples.where("NOT is_test"), self._fits
-        in_tasks = self._run_bundles(training, lambda rows: _grow_bundle(fits, rows).columns(), NODE_FIELDS)
-        large = (partial(self._fit_on_cluster, training, number) for number, fit in enumerate(fits) if fit.on_spark_ml)
-        return stage(union_all([in_tasks, *concurrently(training.sparkSession, *large)]))
+        grown = [self._run_bundles(training, lambda rows: _grow_bundle(fits, rows).columns(), NODE_FIELDS)]
+        large = {number: fit for number, fit in enumerate(fits) if not fit.problem.is_small}
+        for n_bins in {fit.grown.bins for fit in large.values()}:
+            alike = {number: fit for number, fit in large.items() if fit.grown.bins == n_bins}
+            grown.append(grow_across_blocks(training, self._keys, alike, n_bins))
+        return stage(union_all(grown))
 
     def predictions(self) -> DataFrame:
         """Score the test rows: keys, candidate, lab_id, true_label, pred_prob and pred.
 
-        Test sets that fit in a task travel with the training shards, so that the trees are never stored.
+        Where all training and test sets are small they travel together, so that the trees are never stored.
         """
-        if self._small_tests and not any(fit.on_spark_ml or fit.readout.committees > 1 for fit in self._fits):
+        if self._small_tests and all(fit.problem.is_small for fit in self._fits):
             votes = self._run_bundles(self._examples, partial(_grow_and_vote, self._fits), VOTE_FIELDS)
             return add_up_votes(votes, self._keys)
         return self.score(self.trees())
@@ -100,24 +97,23 @@ class Training:
         """The same as ``predictions``, from the result of ``trees``."""
         return score(trees, self._examples.where("is_test"), self._keys, [fit.readout for fit in self._fits])
 
-    def _fits_in_tasks(self) -> DataFrame:
-        """One row per fit that is grown in tasks. Their bundles are numbered through as units."""
+    def _small_fits(self) -> DataFrame:
+        """One row per fit of a small problem. Their bundles are numbered through as units."""
         first_units = accumulate((fit.bundles for fit in self._fits), initial=0)
         rows = (
-            (*fit.problem.name, number, fit.readout.shards, fit.bundles, first_unit)
+            (*fit.problem.name, number, fit.bundles, first_unit)
             for number, (fit, first_unit) in enumerate(zip(self._fits, first_units, strict=False))
-            if not fit.on_spark_ml
+            if fit.problem.is_small
         )
-        fields = StructType.fromDDL("fit int, shards int, bundles int, first_unit int")
+        fields = StructType.fromDDL("fit int, bundles int, first_unit int")
         schema = StructType([*(self._examples.schema[key] for key in self._keys), *fields])
         return local_frame(self._examples.sparkSession, rows, schema)
 
     def _run_bundles(self, rows: DataFrame, kernel: Callable, fields: str) -> DataFrame:
-        """Send each training row to its shard's bundles and each test row to all, dealing bundles evenly over tasks."""
-        bundles = "if(is_test, sequence(0, bundles - 1), sequence(int(pmod(sample_key, shards)), bundles - 1, shards))"
+        """Send each row of a small problem to all its bundles, which are dealt evenly over tasks."""
         units = (
-            rows.join(F.broadcast(self._fits_in_tasks()), self._keys)
-            .withColumn("bundle", F.expr(f"explode({bundles})"))
+            rows.join(F.broadcast(self._small_fits()), self._keys)
+            .withColumn("bundle", F.expr("explode(sequence(0, bundles - 1))"))
             .selectExpr(
                 "first_unit + bundle AS unit",
                 *self._keys,
@@ -128,37 +124,17 @@ class Training:
         dealt, keys = units.repartitionById(max(tasks, 1), "unit"), ["unit", *self._keys, "fit", "bundle"]
         return apply_kernel(dealt, keys, kernel, fields, partitioned=True).drop("unit", "bundle")
 
-    def _fit_on_cluster(self, training: DataFrame, number: int) -> DataFrame:
-        fit = self._fits[number]
-        names = dict(zip(self._keys, fit.problem.name, strict=True))
-        for key, name in names.items():
-            training = training.where(F.col(key) == name)
-        # Spark ML draws by partition and position, so the layout is made to depend on the samples alone.
-        partitions = _SPARK_ML_TASKS_PER_SHARD * fit.problem.shards
-        laid_out = training.repartition(partitions, "lab_id").sortWithinPartitions("lab_id")
-        nodes = fit_with_spark_ml(laid_out, fit.grown, fit.readout.seed)
-        return nodes.withColumns({key: F.lit(name) for key, name in {**names, "fit": number}.items()})
-
-
-def _spark_ml_is_wanted(spark: SparkSession) -> bool:
-    trainer = spark.conf.get(TRAINER, "auto")
-    if trainer not in ("auto", "spark-ml"):
-        raise ValueError(f"{TRAINER} must be 'auto' or 'spark-ml', not {trainer!r}")
-    return trainer == "spark-ml"
-
-
-def _grow_bundle(fits: Sequence[Fit], shard: pa.Table) -> Trees:
-    fit, bundle = fits[shard["fit"][0].as_py()], shard["bundle"][0].as_py()
-    shard = shard.sort_by("lab_id")
-    values, labels = to_matrix(shard["vector"]), shard["true_label"].to_numpy()
+
+def _grow_bundle(fits: Sequence[Fit], rows: pa.Table) -> Trees:
+    fit, bundle = fits[rows["fit"][0].as_py()], rows["bundle"][0].as_py()
+    samples = to_matrix(rows["vector"]), rows["true_label"].to_numpy(), rows["sample_key"].to_numpy()
     if isinstance(fit.grown, Boosting):
-        return grow_boosted(values, labels, fit.grown, fit.readout.seed)
-    numbers = np.arange(bundle, fit.readout.size_of(fit.grown), fit.bundles)
-    return grow_forest(values, labels, shard["sample_key"].to_numpy(), fit.grown, numbers, fit.readout.seed)
+        return grow_boosted(*samples, fit.grown, fit.readout.seed)
+    return grow_forest(*samples, fit.grown, np.arange(bundle, fit.grown.n_trees, fit.bundles), fit.readout.seed)
 
 
 def _grow_and_vote(fits: Sequence[Fit], rows: pa.Table) -> dict | None:
-    shard, tested = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
-    if not shard.num_rows or not tested.num_rows:
+    training, tested = rows.filter(pc.invert(rows["is_test"])), rows.filter(rows["is_test"])
+    if not tested.num_rows:
         return None
-    return tree_votes(_grow_bundle(fits, shard), tested, fits[rows["fit"][0].as_py()].readout)
+    return tree_votes(_grow_bundle(fits, training), tested, fits[rows["fit"][0].as_py()].readout)

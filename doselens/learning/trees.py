@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from doselens.learning.settings import DEPTH_LIMIT
 
-# A sample goes left if its feature is at most the threshold. A leaf has feature -1. The value is a
-# forest's share of positives or a booster's step in log-odds, and the cover the training weight.
+# A sample goes left, from node k to node 2k, if its feature is at most the threshold. A leaf has feature -1.
+# The value is a forest's share of positives or a booster's step in log-odds, and the cover the training weight.
 NODE_FIELDS = (
     "tree int, node int, feature int, threshold double, left_node int, right_node int, "
     "value double, cover double, gain double"
@@ -20,6 +20,7 @@ class Trees(NamedTuple):
     """Some trees' nodes; children are positions in these arrays, and each tree's root comes before its other nodes."""
 
     tree: np.ndarray
+    node: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left_node: np.ndarray
@@ -35,7 +36,7 @@ class Trees(NamedTuple):
         columns = {name: nodes[name].to_numpy() for name in cls._fields}
         base = columns["tree"].astype(np.int64) << 32
         for child in ("left_node", "right_node"):
-            columns[child] = np.searchsorted(base + nodes["node"].to_numpy(), base + columns[child])
+            columns[child] = np.searchsorted(base + columns["node"], base + columns[child])
         return cls(**columns)
 
     @classmethod
@@ -50,8 +51,8 @@ class Trees(NamedTuple):
 
     def columns(self) -> dict[str, np.ndarray]:
         """The columns of the node table."""
-        children = {name: np.where(self.feature < 0, -1, getattr(self, name)) for name in ("left_node", "right_node")}
-        return {**self._asdict(), **children, "node": np.arange(len(self.tree))}
+        left, splits = 2 * self.node.astype(np.int64), self.feature >= 0
+        return {**self._asdict(), "left_node": np.where(splits, left, -1), "right_node": np.where(splits, left + 1, -1)}
 
     def roots(self) -> np.ndarray:
         """The root of each tree, by tree number."""

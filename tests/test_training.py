@@ -4,14 +4,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from doselens.learning.attribution import shapley_values
+from doselens.learning.binning import edge_table, edges_of
 from doselens.learning.settings import CLASSIFIERS, Boosting, Forest
-from doselens.learning.spark_ml import fit_with_spark_ml
-from doselens.learning.training import TRAINER, Training
+from doselens.learning.training import Training
 from doselens.learning.trees import Trees
 from doselens.session import TASK_CELLS, TASK_ROWS
 from tests.helpers import assert_same_rows, pairwise_auc, session_settings
@@ -52,42 +50,47 @@ def test_every_classifier_learns_each_problem(examples):
     assert_learned(Training(examples, KEYS, list(CLASSIFIERS.values()), seed=1).predictions(), models=3)
 
 
-def test_large_problems_are_sharded_or_sent_to_spark_ml(spark, examples):
+def test_problems_of_many_blocks_grow_the_very_same_trees(spark, examples):
+    candidates = [
+        Forest(12),
+        Forest(5, max_depth=3, min_leaf=4, min_split=30, bootstrap=False),
+        Boosting(max_rounds=18, max_depth=2, subsample=0.7, tree_features=0.75, level_features=0.7),
+        Boosting(max_rounds=5, max_depth=None, max_leaves=6, min_leaf=20, min_weight=1e-3, l2=0.0),
+        Boosting(max_rounds=500, max_depth=1, tolerance=0.25),
+    ]
+    at_once = Training(examples, KEYS, candidates, seed=1).trees()
     with session_settings(spark, {TASK_ROWS: "100"}):
-        assert_learned(Training(examples, KEYS, [Forest(40), SMALL_BOOSTER], seed=1).predictions(), models=2)
+        assert_same_rows(Training(examples.repartition(7), KEYS, candidates, seed=1).trees(), at_once, tolerance=0)
 
 
-def test_spark_ml_can_be_asked_for(spark, examples):
-    candidates = [Forest(20, max_depth=5), Boosting(max_rounds=4, max_leaves=8, tolerance=1e-9)]
-    with session_settings(spark, {TRAINER: "spark-ml"}):
-        assert_learned(Training(examples, KEYS, candidates, seed=1).predictions(), models=2)
+def test_small_and_large_problems_together_give_the_very_same_scores(spark, examples):
+    candidates = [Forest(20, bins=7), Boosting(max_rounds=2, max_depth=2, bins=200)]
+    at_once = Training(examples, KEYS, candidates, seed=1).predictions().toArrow()
+    with session_settings(spark, {TASK_ROWS: "449"}):
+        assert_same_rows(Training(examples, KEYS, candidates, seed=1).predictions(), at_once, tolerance=0)
 
 
-def test_spark_ml_gives_the_same_scores_for_any_layout(spark, examples):
-    with session_settings(spark, {TRAINER: "spark-ml"}):
-        layouts = (examples, examples.repartition(7))
-        assert_same_rows(*(Training(rows, KEYS, [Forest(5, max_depth=3)], seed=1).predictions() for rows in layouts))
-
-
-def test_a_sharded_forest_uses_every_sample_even_with_too_few_trees(spark, examples):
+def test_every_tree_of_a_large_problem_sees_every_sample(spark, examples):
     with session_settings(spark, {TASK_ROWS: "50"}):
         nodes = Training(examples, KEYS, [Forest(2, bootstrap=False)], seed=1).trees().toPandas()
-    covers = nodes.groupby([*KEYS, "tree"]).cover.max()
-    assert dict(covers.groupby("problem").sum()) == {"rising": 450, "falling": 225}
-    assert covers.max() < 100
+    covers = nodes.query("feature < 0").groupby([*KEYS, "tree"]).cover.sum()
+    assert dict(covers) == {("rising", 0): 450, ("rising", 1): 450, ("falling", 0): 225, ("falling", 1): 225}
+
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_bin_edges_from_sorted_slices_equal_those_from_one_sort(spark):
+    random = np.random.default_rng(4)
+    problems = {size: random.normal(size=(size, 2)).round(size % 3).astype(np.float32) for size in (1, 2, 8, 9, 64, 301)}
+    rows = [(size, vector.tolist()) for size, values in problems.items() for vector in values]
+    edges = edge_table(spark.createDataFrame(rows, "size int, vector array<float>"), ["size"], 8).toPandas()
+    for size, values in problems.items():
+        found = edges[edges["size"] == size].pivot(index="cut", columns="feature", values="edge")
+        np.testing.assert_array_equal(found, edges_of(values, 8))
 
-def test_with_more_shards_than_trees_each_sample_is_scored_by_one_committee(spark, examples):
-    rows = examples.where("problem = 'rising'")
-    with session_settings(spark, {TASK_ROWS: "50", TASK_CELLS: "400"}):
-        training = Training(rows, KEYS, [Forest(3, min_leaf=5)], seed=1)
-        trees = Trees.from_table(training.trees().toArrow())
-        found = training.predictions().join(rows.select("lab_id", "vector"), "lab_id").toPandas()
-    by_committee = trees.predict(trees.roots(), np.stack(found.vector)).reshape(3, 3, -1).mean(axis=0)
-    agrees = np.isclose(by_committee, found.pred_prob)
-    assert len(found) == 150
-    assert agrees.any(axis=0).all()
-    assert (agrees.sum(axis=1) > 30).all()
+
+def test_the_number_of_bins_has_to_fit_a_byte():
+    with pytest.raises(ValueError, match="bins"):
+        Boosting(bins=257)
 
 
 def test_an_ensemble_too_large_for_a_task_is_scored_in_parts(spark, examples):
@@ -129,23 +132,6 @@ def test_a_samples_own_label_never_changes_its_out_of_bag_score(spark, examples,
     assert (before != after).any()
 
 
-@pytest.mark.parametrize("boosted", [False, True])
-def test_node_tables_score_like_the_spark_ml_models_they_come_from(examples, boosted):
-    rows = examples.where("problem = 'rising'")
-    if boosted:
-        settings, estimator = SMALL_BOOSTER, GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.3, seed=5)
-    else:
-        settings, estimator = Forest(6, max_depth=4), RandomForestClassifier(numTrees=6, maxDepth=4, seed=5)
-    labelled = rows.select(F.col("true_label").alias("label"), array_to_vector("vector").alias("features"), "vector")
-    scored = estimator.fit(labelled).transform(labelled)
-    expected = scored.select("vector", vector_to_array("probability")[1]).toPandas()
-
-    trees = Trees.from_table(fit_with_spark_ml(rows, settings, 5).toArrow())
-    votes = trees.predict(trees.roots(), np.stack(expected.vector))
-    chances = 1 / (1 + np.exp(-votes.sum(axis=0))) if boosted else votes.mean(axis=0)
-    np.testing.assert_allclose(chances, expected.iloc[:, 1], atol=1e-12)
-
-
 def test_attributions_are_the_shapley_values_over_all_feature_subsets(spark, examples):
     rows = examples.where("problem = 'falling'")
     nodes = Training(rows, KEYS, [Boosting(max_rounds=3)], seed=1).trees()

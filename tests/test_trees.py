@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from doselens.learning.growing import bootstrap_counts, grow_boosted, grow_forest
+from doselens.learning.growing import bootstrap_counts
+from doselens.learning.histograms import on_grid
 from doselens.learning.settings import Boosting, Forest
+from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import Trees
 
 
@@ -43,12 +45,12 @@ def best_gain(values, gradient, curvature):
 
 
 def test_every_boosted_node_takes_the_best_cut_and_the_newton_step(data):
-    values, labels, _ = data
-    trees = grow_boosted(values, labels, Boosting(max_rounds=3, max_depth=4), seed=1)
+    values, labels, keys = data
+    trees = grow_boosted(values, labels, keys, Boosting(max_rounds=3, max_depth=4), seed=1)
     margin = np.zeros(len(labels))
     for root in trees.roots():
         chance = 1 / (1 + np.exp(-margin))
-        gradient, curvature = labels - chance, chance * (1 - chance)
+        gradient, curvature = on_grid(labels - chance), on_grid(chance * (1 - chance))
         for node, (inside, depth) in samples_by_node(trees, root, values).items():
             gain = best_gain(values[inside], gradient[inside], curvature[inside]) if depth < 4 else 0
             assert trees.gain[node] == pytest.approx(max(gain, 0), abs=1e-8)
@@ -60,9 +62,9 @@ def test_every_boosted_node_takes_the_best_cut_and_the_newton_step(data):
 
 
 def test_a_leaf_budget_keeps_the_most_gainful_splits(data):
-    values, labels, _ = data
-    full = grow_boosted(values, labels, Boosting(max_rounds=1), seed=1)
-    small = grow_boosted(values, labels, Boosting(max_rounds=1, max_leaves=3), seed=1)
+    values, labels, keys = data
+    full = grow_boosted(values, labels, keys, Boosting(max_rounds=1), seed=1)
+    small = grow_boosted(values, labels, keys, Boosting(max_rounds=1, max_leaves=3), seed=1)
     assert (small.feature < 0).sum() == 3
     assert small.gain.sum() == pytest.approx(full.gain[0] + full.gain[1:3].max())
     assert len(samples_by_node(small, 0, values)) == len(small.tree)
@@ -70,21 +72,20 @@ def test_a_leaf_budget_keeps_the_most_gainful_splits(data):
 
 @pytest.mark.parametrize("max_leaves", [2, 5, 12, 30])
 def test_a_leaf_budget_gives_the_tree_of_best_first_growth(data, max_leaves):
-    values, labels, _ = data
+    values, labels, keys = data
     unlimited = Boosting(max_rounds=1, max_depth=None, l2=0.0, min_weight=0.1)
-    full = grow_boosted(values, labels, unlimited, seed=1)
+    full = grow_boosted(values, labels, keys, unlimited, seed=1)
     leaves, gained = {0}, 0
     for _ in range(max_leaves - 1):
         node = max(leaves, key=lambda leaf: full.gain[leaf])
         leaves = leaves - {node} | {full.left_node[node], full.right_node[node]}
         gained += full.gain[node]
-    limited = grow_boosted(values, labels, replace(unlimited, max_leaves=max_leaves), seed=1)
+    limited = grow_boosted(values, labels, keys, replace(unlimited, max_leaves=max_leaves), seed=1)
     assert limited.gain.sum() == pytest.approx(gained)
 
 
 def test_boosting_stops_when_the_loss_levels_off(data):
-    values, labels, _ = data
-    assert 10 < len(grow_boosted(values, labels, Boosting(max_rounds=2000, tolerance=0.005), seed=1).roots()) < 500
+    assert 10 < len(grow_boosted(*data, Boosting(max_rounds=2000, tolerance=0.005), seed=1).roots()) < 500
 
 
 def test_forest_nodes_hold_their_bootstrap_share_and_respect_the_limits(data):
@@ -124,20 +125,19 @@ def test_trees_survive_a_shuffled_node_table(data):
 def test_one_class_and_one_constant_feature_give_stumps(size):
     values, labels = np.ones((size, 1), np.float32), np.ones(size, int)
     forest = grow_forest(values, labels, np.arange(size), Forest(), np.arange(20), seed=1)
-    boosted = grow_boosted(values, labels, Boosting(max_rounds=20, subsample=0.5), seed=1)
+    boosted = grow_boosted(values, labels, np.arange(size), Boosting(max_rounds=20, subsample=0.5), seed=1)
     assert len(forest.tree) == len(boosted.tree) == 20
     assert boosted.value.sum() > 0
 
 
 def test_a_split_has_to_gain_more_than_the_minimum(data):
-    values, labels, _ = data
-    free, strict = (grow_boosted(values, labels, Boosting(max_rounds=5, min_gain=gain), seed=1) for gain in (0, 3))
+    free, strict = (grow_boosted(*data, Boosting(max_rounds=5, min_gain=gain), seed=1) for gain in (0, 3))
     assert free.gain[free.feature >= 0].min() < 3 < strict.gain[strict.feature >= 0].min()
 
 
 def test_trees_and_levels_draw_their_share_of_the_features(data):
-    values, labels, _ = data
-    trees = grow_boosted(values, labels, Boosting(max_rounds=30, tree_features=0.6, level_features=0.4), seed=1)
+    values, labels, keys = data
+    trees = grow_boosted(values, labels, keys, Boosting(max_rounds=30, tree_features=0.6, level_features=0.4), seed=1)
     for root in trees.roots():
         reached = samples_by_node(trees, root, values)
         used = {(depth, trees.feature[node]) for node, (_, depth) in reached.items() if trees.feature[node] >= 0}
