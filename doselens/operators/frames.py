@@ -1,15 +1,17 @@
 """Staging, size checks and the joins that rest on them."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from doselens.session import fresh_dir, shared_dir, task_rows
 
@@ -45,15 +47,25 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_as_table(rows: DataFrame) -> DataFrame:
-    """``stage`` for loops.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stage`` for loops, whose tables are removed when the block ends; so stage the loop's result inside it.
 
     A checkpoint inherits its plan's size estimate, which every pass's joins multiply until planning
     stalls on the huge number. A written table starts afresh.
     """
-    folder = fresh_dir(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder, numbers = fresh_dir(spark), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stored
+    finally:
+        own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -74,8 +86,14 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for a broadcast join if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_one_task(rows) else rows
+    """Mark rows of names and numbers for a broadcast join if they are few; every item of an array counts as a row."""
+    weights = ["1L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType):
+            items = f"flatten({field.name})" if isinstance(field.dataType.elementType, ArrayType) else field.name
+            weights.append(f"zeroifnull(array_size({items}))")
+    units = rows.selectExpr(f"explode(sequence(1, {' + '.join(weights)}))") if weights[1:] else rows
+    return F.broadcast(rows) if fits_one_task(units) else rows
 
 
 def collect_catalogue(rows: DataFrame, what: str) -> list[Row]:
@@ -99,7 +117,7 @@ def catalogue_array(catalogue: DataFrame, what: str) -> Column:
 
 
 def with_each(rows: DataFrame, catalogue: DataFrame, what: str) -> DataFrame:
-    """Repeat every row for each entry of a catalogue, whose columns are added. Nothing is shuffled."""
+    """Repeat every row for each entry of a short catalogue, such as drugs or splits. Nothing is shuffled."""
     return rows.withColumn("_entries", catalogue_array(catalogue, what)).selectExpr(*rows.columns, "inline(_entries)")
 
 

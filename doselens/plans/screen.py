@@ -44,9 +44,8 @@ def approx_response_quartiles(spark: SparkSession, data_dir: str, rank_error: fl
 def design_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each inhibitor's one-hot table of low and high responders, for outside statistics tools."""
     labelled = label_quartiles(_usable(spark, data_dir), "inhibitor").where("label IS NOT NULL AND lab_id IS NOT NULL")
-    design = labelled.withColumn("sample_name", design_name("lab_id")).selectExpr(
-        "inhibitor", "sample_name", "1 - label AS low", "label AS high"
-    )
+    named = labelled.withColumn("sample_name", design_name("lab_id"))
+    design = stage(named.selectExpr("inhibitor", "sample_name", "1 - label AS low", "label AS high"))
     with job_output(spark, output, "design_tables") as out:
         out.tsv("designs", design.withColumnRenamed("sample_name", "Sample"), by=["inhibitor"], order=["Sample"])
     return design

@@ -18,8 +18,6 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Size checks stop at a limit; this lets most of them finish in one job.
     "spark.sql.limit.initialNumPartitions": "32",
-    # Whatever goes to Python is bounded already, and weighing a batch after every row doubles its cost.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 # Streams remember every row that they have counted, which outgrows an executor's heap.

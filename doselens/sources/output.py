@@ -27,7 +27,8 @@ class JobOutput:
     """Writes named tables into one folder. Writes run side by side while the job goes on.
 
     ``by`` names the columns that become folders and ``order`` the row order inside them. A large
-    folder is written as several part files, whose names follow that order.
+    folder is written as several part files, whose names follow that order. Rows that are ordered
+    are measured and sampled first, so they should be a scan or staged.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pool: ThreadPoolExecutor, ascii_only: bool):
@@ -106,6 +107,8 @@ def _laid_out(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Give each folder of a small table to one task; cut a large table into ranges, so a hot folder gets many."""
     if not by:
         return rows.orderBy(*order) if order else rows
+    if not order:
+        return rows.hint("rebalance", *by)
     if fits_one_task(rows):
         spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
     else:

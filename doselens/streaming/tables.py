@@ -13,10 +13,10 @@ from doselens.sources.versions import UpsertTable
 
 @dataclass(frozen=True)
 class Pace:
-    """Without an ``interval`` such as '5 minutes', a job takes in what has arrived and then returns."""
+    """Without an ``interval`` such as '5 minutes', a job takes in what has arrived, batch by batch, and returns."""
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1000
 
 
 class StreamJob:
