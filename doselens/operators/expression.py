@@ -10,15 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doselens.functions.text import usable_count
-from doselens.operators.frames import (
-    aggregate,
-    broadcast_if_small,
-    collect_catalogue,
-    fits_one_task,
-    local_frame,
-    stage,
-)
+from doselens.operators.frames import aggregate, broadcast_if_small, fits_one_task, local_frame, stage
+from doselens.operators.ordering import sliced_totals
 from doselens.operators.pivoting import mean_vectors
+from doselens.session import task_rows
 
 _GENES_IN_A_FILTER = 1000
 
@@ -27,26 +22,32 @@ _GENES_IN_A_FILTER = 1000
 class Panel:
     """The matrix's genes in ascending order. ``table`` holds each ``gene`` with its ``position``."""
 
-    genes: tuple[str, ...]
+    size: int
     table: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Panel":
-        """The panel of the distinct genes among the rows."""
-        genes = tuple(sorted(row.gene for row in collect_catalogue(rows.select("gene").distinct(), "genes")))
-        return cls(genes, local_frame(rows.sparkSession, enumerate(genes), "position int, gene string"))
+        """The panel of the distinct genes among the rows. A long one, as of variants, stays distributed."""
+        spark, genes = rows.sparkSession, rows.select("gene").distinct()
+        few = sorted(row.gene for row in genes.take(task_rows(spark) + 1))
+        if len(few) <= task_rows(spark):
+            return cls(len(few), local_frame(spark, enumerate(few), "position int, gene string"))
+        counted = sliced_totals(genes, [], ["gene"], {"genes": "1"})
+        table = stage(counted.selectExpr("int(cum_genes - 1) AS position", "gene"))
+        return cls(table.count(), table)
 
     def __len__(self) -> int:
-        return len(self.genes)
+        return self.size
 
     def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        """Look up genes by position or positions by gene. The panel's size was checked when it was made."""
-        return rows.join(F.broadcast(self.table), on, how)
+        """Look up genes by position or positions by gene."""
+        is_short = self.size <= task_rows(rows.sparkSession)
+        return rows.join(F.broadcast(self.table) if is_short else self.table, on, how)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose gene is in the panel. A short panel becomes a filter that reaches the scan."""
-        if len(self) <= _GENES_IN_A_FILTER:
-            return rows.where(F.col("gene").isin(list(self.genes)))
+        if self.size <= _GENES_IN_A_FILTER:
+            return rows.where(F.col("gene").isin([row.gene for row in self.table.collect()]))
         return self.join(rows, "gene", "left_semi")
 
 
@@ -85,10 +86,14 @@ def count_readings(gene_counts: DataFrame) -> DataFrame:
     return gene_counts.select("lab_id", "gene", usable_count("cpm").alias("value"))
 
 
+def on_log_scale(readings: DataFrame) -> DataFrame:
+    """The readings with log2(1 + value), which tames the largest counts."""
+    return readings.withColumn("value", F.log2(1 + F.col("value")))
+
+
 def dense_vectors(readings: DataFrame, panel: Panel) -> DataFrame:
     """Per sample: its ``vector`` over a panel that holds all its genes, and ``n_filled``, the genes that got 0."""
-    placed = readings.withColumnRenamed("gene", "position")
-    return mean_vectors(placed, ["lab_id"], str(len(panel)), filler=0.0, labels=panel.genes)
+    return mean_vectors(panel.join(readings, "gene"), ["lab_id"], str(len(panel)), filler=0.0)
 
 
 def with_listed_genes(samples: DataFrame, readings: DataFrame, panel: Panel) -> DataFrame:

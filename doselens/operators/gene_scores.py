@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from doselens.functions.arrays import to_lists, to_matrix
 from doselens.operators.blocks import SampleBlocks
 from doselens.operators.expression import Panel
-from doselens.operators.frames import aggregate
+from doselens.operators.frames import aggregate, broadcast_if_small, stage, with_each
 from doselens.operators.ordering import top_per_group
+from doselens.operators.responses import class_sizes
 
 DGE_GENES = 30
 CHI2_GENES = 100
@@ -24,32 +25,45 @@ TIE_DECIMALS = 6
 
 ABUNDANT = "n_expressed >= least(n_low, n_high)"
 
-_TOTALS = {
-    "n_low": "count_if(label = 0)",
-    "n_high": "count_if(label = 1)",
+_SIZES = {"n_low": "count_if(label = 0)", "n_high": "count_if(label = 1)"}
+_SUMS = {
     "n_expressed": f"count_if(value > {EXPRESSED_ABOVE})",
     "sum_low": "sum(if(label = 0, value, 0))",
     "sum_high": "sum(if(label = 1, value, 0))",
 }
+_SPREADS = {"var_low": "var_pop(if(label = 0, value, NULL))", "var_high": "var_pop(if(label = 1, value, NULL))"}
+_BOTH_CLASSES = "n_low > 0 AND n_high > 0"
 
 
-def class_totals(samples: DataFrame, keys: Sequence[str], panel: Panel, *measures: str) -> DataFrame:
-    """Per two-class group and gene: n_low, n_high, n_expressed, sum_low, sum_high and further aggregates.
+def class_totals(samples: DataFrame, keys: Sequence[str], panel: Panel) -> DataFrame:
+    """Per two-class group and gene: n_low, n_high, n_expressed, sum_low and sum_high, from labelled vectors."""
+    cells = samples.selectExpr(*keys, "label", "posexplode(vector) AS (position, value)")
+    return panel.join(_totalled(cells, [*keys, "position"], _SIZES | _SUMS).where(_BOTH_CLASSES), "position")
+
+
+def cohort_totals(cohorts: DataFrame, readings: DataFrame, with_squares: bool = False) -> DataFrame:
+    """``class_totals`` of staged cohorts straight from the readings, without building a matrix.
 
-    ``samples`` hold the keys, label and vector; ``measures`` are SQL over label and value.
+    ``with_squares`` adds ``squares``, the squared deviations from the class means.
     """
-    return _with_both_classes(_sums(samples, keys, measures), panel)
+    totals = _reading_totals(cohorts, readings, ["drug"], _SPREADS if with_squares else {}).where(_BOTH_CLASSES)
+    # The cells that were read deviate from their own mean, and that mean from the absent cells' zeros.
+    squares = " + ".join(
+        f"read_{side} * var_{side} + pow(sum_{side}, 2) * (n_{side} - read_{side}) / n_{side} / greatest(read_{side}, 1)"
+        for side in ("low", "high")
+    )
+    return totals.withColumn("squares", F.expr(squares)) if with_squares else totals
 
 
-def training_totals(folded: DataFrame, panel: Panel) -> DataFrame:
-    """``class_totals`` of the training set of each drug and fold that has a sample.
+def training_totals(folded: DataFrame, readings: DataFrame) -> DataFrame:
+    """``cohort_totals`` of the training set of each drug and fold that has a sample.
 
-    The matrix is summed once, per fold, and each training set adds up the other folds' sums.
+    The readings are summed once, per fold, and each training set adds up the other folds' sums.
     """
-    folds = Window.partitionBy("drug", "position").orderBy("fold")
-    before, after = folds.rowsBetween(Window.unboundedPreceding, -1), folds.rowsBetween(1, Window.unboundedFollowing)
-    others = {name: F.zeroifnull(F.sum(name).over(before)) + F.zeroifnull(F.sum(name).over(after)) for name in _TOTALS}
-    return _with_both_classes(_sums(folded, ["drug", "fold"], ()).withColumns(others), panel)
+    folds = Window.partitionBy("drug", "gene").orderBy("fold")
+    frames = folds.rowsBetween(Window.unboundedPreceding, -1), folds.rowsBetween(1, Window.unboundedFollowing)
+    others = {name: sum(F.zeroifnull(F.sum(name).over(frame)) for frame in frames) for name in _SIZES | _SUMS}
+    return _reading_totals(folded, readings, ["drug", "fold"], {}).withColumns(others).where(_BOTH_CLASSES)
 
 
 def mean_differences(totals: DataFrame) -> DataFrame:
@@ -93,13 +107,18 @@ def leave_one_out_chi2_counts(samples: DataFrame, panel: Panel, count: int = CHI
     return named.selectExpr("drug", "gene", "frequency", "n AS n_splits")
 
 
-def _sums(samples: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    cells = samples.selectExpr(*keys, "label", "posexplode(vector) AS (position, value)")
-    return aggregate(cells, [*keys, "position"], *(f"{total} AS {name}" for name, total in _TOTALS.items()), *measures)
+def _reading_totals(members: DataFrame, readings: DataFrame, keys: list[str], further: dict[str, str]) -> DataFrame:
+    """Totals for every group and every gene that any sample has. Absent cells are zeros, which only count."""
+    cells = aggregate(readings, ["lab_id", "gene"], "zeroifnull(avg(value)) AS value")
+    labelled = cells.join(broadcast_if_small(members), "lab_id", "left")
+    read = {name.replace("n_", "read_"): size for name, size in _SIZES.items() if further}
+    sums = stage(_totalled(labelled, [*keys, "gene"], _SUMS | read | further))
+    grid = with_each(sums.select("gene").distinct(), stage(class_sizes(members, keys)), "groups of samples")
+    return grid.join(sums, [*keys, "gene"], "left").fillna(0)
 
 
-def _with_both_classes(sums: DataFrame, panel: Panel) -> DataFrame:
-    return panel.join(sums.where("n_low > 0 AND n_high > 0"), "position")
+def _totalled(cells: DataFrame, keys: list[str], totals: dict[str, str]) -> DataFrame:
+    return aggregate(cells, keys, *(f"{total} AS {name}" for name, total in totals.items()))
 
 
 def _strongest(scored: DataFrame, keys: Sequence[str], score: str, count: int) -> DataFrame:

@@ -25,9 +25,7 @@ _PIECE_WIDTH = 512
 Batches = Iterable[pa.RecordBatch]
 
 
-def mean_vectors(
-    readings: DataFrame, keys: Sequence[str], width: str, filler: float | None, labels: Sequence[str] | None = None
-) -> DataFrame:
+def mean_vectors(readings: DataFrame, keys: Sequence[str], width: str, filler: float | None) -> DataFrame:
     """Per key of (keys, position, value) readings, the ``vector`` of mean values by position.
 
     Args:
@@ -35,24 +33,20 @@ def mean_vectors(
         keys: The columns that name a vector.
         width: SQL over the keys for the vector's length.
         filler: What a position without any value gets; ``n_filled`` counts those positions.
-        labels: If given, positions are spelled as these labels instead of numbers, which saves a join.
     """
     keys, limit = list(keys), max(1, task_cells(readings.sparkSession) // _CELLS_PER_READING)
     readings = readings.select(*keys, "position", "value")
     key_fields = readings.schema[: len(keys)].toNullable().toDDL()
     fields = f"{key_fields}, positions array<int>, sums array<double>, counts array<int>"
-    pieces = readings.mapInArrow(partial(_pack, keys, labels, limit), fields)
+    pieces = readings.mapInArrow(partial(_pack, keys, limit), fields)
     in_order = pieces.repartition(*keys).sortWithinPartitions(*keys).withColumn("_width", F.expr(width))
     fields = f"{key_fields}, vector array<double>, n_filled bigint"
     return in_order.mapInArrow(partial(_unpack, keys, filler, limit), fields)
 
 
-def _pack(keys: list[str], labels: Sequence[str] | None, limit: int, batches: Batches) -> Batches:
+def _pack(keys: list[str], limit: int, batches: Batches) -> Batches:
     """Sum up to ``limit`` readings at a time by cell, and list the cells by key."""
     for readings in _gathered(batches, limit):
-        if labels is not None:
-            numbers = pc.index_in(readings["position"], pa.array(labels, pa.string()))
-            readings = readings.set_column(len(keys), "position", numbers)
         by_cell = readings.group_by([*keys, "position"], use_threads=False)
         cells = by_cell.aggregate([("value", "sum", pc.ScalarAggregateOptions(min_count=0)), ("value", "count")])
         cells = cells.append_column("count", cells["value_count"].cast(pa.int32()))

@@ -69,10 +69,10 @@ def draw_test_set(members: DataFrame, keys: Sequence[str], share: float, seed: i
 
 
 def holdout_then_folds(
-    cohorts: DataFrame, share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
+    cohorts: DataFrame, share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED, keys: Sequence[str] = ("drug",)
 ) -> DataFrame:
     """Add ``split_name``: 'hold_out' for a random share, and a stratified fold's number for the rest."""
-    dealt = shuffled_folds(stage(draw_test_set(cohorts, ["drug"], share, seed)), ["drug", "is_test"], folds, seed)
+    dealt = shuffled_folds(stage(draw_test_set(cohorts, keys, share, seed)), [*keys, "is_test"], folds, seed)
     return dealt.selectExpr(*cohorts.columns, f"if(is_test, '{HOLD_OUT}', string(fold)) AS split_name")
 
 
@@ -134,5 +134,5 @@ def oversample(cohorts: DataFrame, target_size: int | None = None, seed: int = S
 def random_genes(groups: DataFrame, panel: Panel, count: int, seed: int = SEED) -> DataFrame:
     """For each row of ``groups``, different genes drawn uniformly, with their ``gene_rank``."""
     keys = groups.columns
-    candidates = with_each(groups, panel.table.select("gene"), "genes")
+    candidates = with_each(panel.table.select("gene"), stage(groups), "gene lists")
     return top_per_group(candidates, keys, [lottery(seed, "gene", *keys, "gene"), "gene"], count, "gene_rank")

@@ -5,7 +5,7 @@ import pytest
 from doselens.learning.training import as_examples
 from doselens.operators.expression import Matrix, Panel, keep_genes, vector_width, with_listed_genes
 from doselens.operators.pivoting import mean_vectors
-from doselens.session import TASK_CELLS
+from doselens.session import TASK_CELLS, TASK_ROWS
 from tests.helpers import session_settings
 
 READINGS = "lab_id string, gene string, value double"
@@ -27,13 +27,14 @@ def readings():
 
 @pytest.mark.parametrize(("task_cells", "batch_rows"), [("16000000", "10000"), ("25000", "7")])
 def test_vectors_equal_a_pandas_pivot(spark, readings, task_cells, batch_rows):
-    settings = {TASK_CELLS: task_cells, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    settings = {TASK_CELLS: task_cells, TASK_ROWS: batch_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
     rows = spark.createDataFrame(readings, READINGS).repartition(3)
     with session_settings(spark, settings):
         matrix = Matrix.of(rows)
     found = matrix.vectors.toPandas().sort_values("lab_id")
     expected = readings.groupby(["lab_id", "gene"]).value.mean().unstack().sort_index(axis=1)
-    assert (list(found.lab_id), list(matrix.panel.genes)) == (list(expected.index), list(expected.columns))
+    assert list(found.lab_id) == list(expected.index)
+    assert sorted(matrix.panel.table.collect()) == list(enumerate(expected.columns))
     np.testing.assert_allclose(np.stack(found.vector), expected.fillna(0).to_numpy(float), rtol=1e-12)
     assert list(found.n_filled) == list(expected.isna().sum(axis=1))
 

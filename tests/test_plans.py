@@ -1,13 +1,17 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from doselens.operators import gene_scores
 from doselens.operators.expression import Panel, dense_vectors
+from doselens.operators.frames import broadcast_if_small, stage
 from doselens.plans import evaluation, families, gene_lists, genes, screen
 from doselens.plans.inputs import screen_readings
-from tests.helpers import physical_plan
+from doselens.session import TASK_ROWS
+from tests.helpers import physical_plan, session_settings
 
 
 def shuffles(rows) -> int:
@@ -36,6 +40,21 @@ def test_vectors_take_one_shuffle_of_three_columns(spark, small_dir):
     assert "ReadSchema: struct<lab_id:string,gene:string,cpm:double>" in physical_plan(vectors)
 
 
+def test_gene_totals_come_from_one_scan_without_python(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(gene_scores, "stage", staging := Mock(side_effect=stage))
+    steps = [genes.abundant_genes(spark, small_dir), *(call.args[0] for call in staging.call_args_list)]
+    plans = "".join(physical_plan(rows.select("*")) for rows in steps)
+    assert plans.count("ReadSchema") == 1
+    assert not re.search("Python|Pandas|Arrow", plans)
+
+
+def test_the_items_of_arrays_count_against_a_broadcast(spark):
+    with session_settings(spark, {TASK_ROWS: "10"}):
+        short, long = (spark.range(2).selectExpr(f"array(sequence(1, {size})) AS items") for size in (4, 5))
+        assert broadcast_if_small(short) is not short
+        assert broadcast_if_small(long) is long
+
+
 def test_the_sheets_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = physical_plan(screen.response_summary_by_inhibitor(spark, small_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(counts,300\).*LessThan\(auc,Infinity\)", plan)
