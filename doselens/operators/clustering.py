@@ -1,6 +1,5 @@
 """Clusters among each drug's genes and samples. Samples are staged rows of drug, lab_id and vector."""
 
-import itertools
 from functools import partial
 
 import numpy as np
@@ -10,15 +9,14 @@ from pyspark.sql import DataFrame
 from doselens.functions.arrays import distance_slices, to_lists, to_matrix
 from doselens.functions.linkage import average_linkage, k_means, leaf_order
 from doselens.operators.blocks import SampleBlocks, apply_kernel
-from doselens.operators.frames import aggregate, broadcast_if_small, join_summary, stage, stage_as_table, union_all
-from doselens.operators.ordering import numbered
-from doselens.operators.sampling import SEED
+from doselens.operators.frames import aggregate, broadcast_if_small, scratch_tables, stage, union_all
+from doselens.operators.ordering import numbered, top_per_group
+from doselens.operators.sampling import SEED, lottery
 from doselens.session import task_cells
 
-# Up to this many samples are linked exactly; that takes a square matrix of their distances.
-EXACT_LINKAGE_SAMPLES = 2048
+# How many samples of a set are linked with one another; the others hang from the nearest of them.
+PIVOTS = 256
 
-_PIVOTS = 256
 _STARTING_SAMPLES = 20_000
 _RESTARTS = 4
 _MAX_STEPS = 200
@@ -39,26 +37,28 @@ def gene_trees(samples: DataFrame, genes: DataFrame) -> DataFrame:
     return apply_kernel(parts, ["drug"], _link_genes, f"merges {merges}, leaves array<string>", genes)
 
 
-def order_samples(samples: DataFrame, exact_limit: int = EXACT_LINKAGE_SAMPLES, seed: int = SEED) -> DataFrame:
-    """Each sample's ``position`` along its drug's average-linkage tree.
+def order_samples(samples: DataFrame, pivots: int = PIVOTS, seed: int = SEED) -> DataFrame:
+    """Each sample's ``position`` along its drug's tree, by one rule for cohorts of any size.
 
-    A set too large to link exactly is divided first: drawn pivots are linked, every sample joins
-    its nearest pivot, and each pivot's branch is ordered in the same way.
+    So many ``pivots`` are drawn from a set and ordered by average linkage. Every other sample follows
+    its nearest pivot, and each pivot's followers are a set that is ordered in the same way.
     """
-    keys = ["drug", "branch"]
+    if pivots < 2:
+        raise ValueError("a set can only be divided by two or more pivots")
+    keys, sample = ["drug", "branch"], ["lab_id", "ticket", "vector"]
+    fields = "lab_id string, ticket bigint, vector array<double>, leaf int"
+    deeper = f"concat(branch, lpad(leaf, {len(str(pivots))}, '0')) AS branch"
     waiting, placed = samples.selectExpr("drug", "'' AS branch", "lab_id", "vector"), []
-    for depth in itertools.count():
-        sized = join_summary(waiting, aggregate(waiting, keys, "count(*) AS n"), keys)
-        placed.append(apply_kernel(sized.where(f"n <= {exact_limit}"), keys, _link_samples, "lab_id string, leaf int"))
-        blocks = SampleBlocks(sized.where(f"n > {exact_limit}").drop("n"), keys)
-        if not blocks.groups:
-            break
-        drawn = blocks.draw(str(min(_PIVOTS, exact_limit)), seed + depth)
-        pivots = apply_kernel(drawn, keys, _link_samples, "leaf int, vector array<double>")
-        joined = blocks.map(partial(_join_pivots, seed), "lab_id string, vector array<double>, leaf int", pivots)
-        deeper = "concat(branch, lpad(leaf, 4, '0')) AS branch"
-        waiting = stage_as_table(joined.selectExpr("drug", deeper, "lab_id", "vector"))
-    return numbered(union_all(placed), ["drug"], ["branch", "leaf"]).select("drug", "lab_id", "position")
+    with scratch_tables(samples.sparkSession) as stored:
+        while True:
+            drawn = waiting.withColumn("ticket", lottery(seed, "pivot", *keys, "lab_id")).select(*keys, *sample)
+            first = top_per_group(drawn, keys, ["ticket", "lab_id"], pivots, "place")
+            linked = stored(apply_kernel(first, keys, _link_samples, fields))
+            placed.append(linked.selectExpr("drug", deeper, "lab_id"))
+            followers = SampleBlocks(stored(drawn.join(linked, ["drug", "lab_id"], "left_anti")), keys)
+            if not followers.groups:
+                return stage(numbered(union_all(placed), ["drug"], ["branch"]).select("drug", "lab_id", "position"))
+            waiting = stored(followers.map(_follow_pivots, fields, linked).selectExpr("drug", deeper, *sample))
 
 
 def two_means(samples: DataFrame, tolerance: float = 0.005, seed: int = SEED) -> DataFrame:
@@ -73,25 +73,19 @@ def two_means(samples: DataFrame, tolerance: float = 0.005, seed: int = SEED) ->
     fields = "centres array<array<double>>"
     centres = stage(apply_kernel(drawn.unionByName(extremes), ["drug"], partial(_starting_centres, seed), fields))
 
-    for _ in range(_MAX_STEPS):
-        assigned = _with_distances(samples, centres).selectExpr(*samples.columns, "int(to[1] < to[0]) AS side")
-        means = stage(_side_means(assigned))
-        measured = _with_distances(assigned, means)
-        verdicts = stage(
-            aggregate(
-                measured,
-                ["drug"],
-                f"count_if(to[1 - side] < to[side]) > {tolerance} * count(*) AS moving",
-                "min_by(side, lab_id) AS first_side",
-            )
-        )
-        moving = verdicts.where("moving")
-        if moving.isEmpty():
-            return measured.join(broadcast_if_small(verdicts), "drug").selectExpr(
-                *samples.columns, "int(side != first_side) AS cluster_no", "to[side] AS distance"
-            )
-        moved, kept = means.join(moving, "drug", "left_semi"), centres.join(moving, "drug", "left_anti")
-        centres = stage_as_table(moved.unionByName(kept))
+    with scratch_tables(samples.sparkSession) as stored:
+        for _ in range(_MAX_STEPS):
+            assigned = _with_distances(samples, centres).selectExpr(*samples.columns, "int(to[1] < to[0]) AS side")
+            means = stage(_side_means(assigned))
+            measured = _with_distances(assigned, means)
+            is_moving = f"count_if(to[1 - side] < to[side]) > {tolerance} * count(*) AS moving"
+            verdicts = stage(aggregate(measured, ["drug"], is_moving, "min_by(side, lab_id) AS first_side"))
+            moving = verdicts.where("moving")
+            if moving.isEmpty():
+                results = ("int(side != first_side) AS cluster_no", "to[side] AS distance")
+                return stage(measured.join(broadcast_if_small(verdicts), "drug").selectExpr(*samples.columns, *results))
+            moved, kept = means.join(moving, "drug", "left_semi"), centres.join(moving, "drug", "left_anti")
+            centres = stored(moved.unionByName(kept))
     raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} passes")
 
 
@@ -146,12 +140,19 @@ def _link_samples(rows: pa.Table) -> dict:
     points = to_matrix(rows["vector"])
     distances = np.sqrt(np.vstack(list(distance_slices(points, points))))
     ordered = rows.take(leaf_order(average_linkage(np.maximum(distances, distances.T))))
-    return {"leaf": np.arange(len(rows)), "lab_id": ordered["lab_id"], "vector": ordered["vector"]}
+    return {**_sample_columns(ordered), "leaf": np.arange(len(rows))}
 
 
-def _join_pivots(seed: int, block: pa.Table, pivots: pa.Table) -> dict:
-    """Equally near pivots share their samples at random, so even a set of identical samples divides."""
-    block, random = block.sort_by("lab_id"), np.random.default_rng(seed)
+def _follow_pivots(block: pa.Table, pivots: pa.Table) -> dict:
+    """A sample's ticket chooses among equally near pivots, so even a set of identical samples divides."""
     slices = distance_slices(to_matrix(block["vector"]), to_matrix(pivots.sort_by("leaf")["vector"]))
-    leaf = [((part == part.min(axis=1, keepdims=True)) * random.random(part.shape)).argmax(axis=1) for part in slices]
-    return {"lab_id": block["lab_id"], "vector": block["vector"], "leaf": np.concatenate(leaf)}
+    tickets, leaves = block["ticket"].to_numpy(), []
+    for part in slices:
+        ties = (part == part.min(axis=1, keepdims=True)).cumsum(axis=1)
+        leaves.append((ties > tickets[: len(part), None] % ties[:, -1:]).argmax(axis=1))
+        tickets = tickets[len(part) :]
+    return {**_sample_columns(block), "leaf": np.concatenate(leaves)}
+
+
+def _sample_columns(rows: pa.Table) -> dict:
+    return {name: rows[name] for name in ("lab_id", "ticket", "vector")}

@@ -3,6 +3,7 @@
 Samples are filed under the nearest of about sqrt(n) centres, and each looks only into its nearest
 cells. How many cells that takes is measured rather than guessed: a few hundred probes find their
 true neighbours in one pass, and every sample then looks as far as the wanted share of those lay.
+So the share of all pairs that is compared falls as a cohort grows.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from doselens.functions.arrays import distance_slices, to_lists, to_matrix
 from doselens.functions.linkage import k_means
-from doselens.operators.blocks import SampleBlocks, apply_kernel
+from doselens.operators.blocks import SampleBlocks, apply_kernel, rows_per_block
 from doselens.operators.frames import aggregate, join_summary, stage
 from doselens.operators.ordering import top_per_group
 from doselens.operators.sampling import SEED
@@ -23,7 +24,7 @@ from doselens.operators.sampling import SEED
 NEIGHBOURS = 5
 RECALL = 0.97
 
-_MIN_CELL_SIZE = 128
+_MIN_CELL_SIZE = 16
 _DRAWS_PER_CELL = 32
 _CENTRE_STEPS = 10
 _PROBES = 400
@@ -34,22 +35,27 @@ def nearest_neighbours(
     samples: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL, seed: int = SEED
 ) -> DataFrame:
     """For staged (drug, lab_id, label, vector) rows: neighbour_rank, neighbour_id, true distance and same_label."""
-    blocks = SampleBlocks(samples, ["drug"])
-    drawn = blocks.draw(f"least({_DRAWS_PER_CELL} * sqrt(_n), {blocks.capacity})", seed)
-    centres = stage(apply_kernel(drawn, ["drug"], _place_centres, "cell int, vector array<double>, known int"))
-    reach = _measure_reach(blocks, centres, count, recall, seed)
-    fields = "lab_id string, label int, vector array<double>, cells array<int>"
-    routed = stage(blocks.map(partial(_route, count), fields, centres.join(reach, "drug")).drop("block"))
-
+    routed = with_cells(samples, count, recall, seed)
+    capacity = rows_per_block(samples, samples.selectExpr("max(size(vector))").first()[0] or 1)
     sample = ("drug", "lab_id", "label", "vector")
     seekers = routed.selectExpr(*sample, "explode(cells) AS cell")
     # Of identical samples only the first few can be anyone's neighbour, as ties go to the smaller id.
     residents = top_per_group(routed, ["drug", "vector"], ["lab_id"], count + 1, "copy_no")
-    found = _search_cells(seekers, stage(residents.selectExpr(*sample, "cells[0] AS cell")), count, blocks.capacity)
+    found = _search_cells(seekers, stage(residents.selectExpr(*sample, "cells[0] AS cell")), count, capacity)
     ranked = top_per_group(found, ["drug", "lab_id"], ["distance", "neighbour_id"], count, "neighbour_rank")
     return ranked.select("drug", "lab_id", "neighbour_rank", "neighbour_id", "distance", "same_label")
 
 
+def with_cells(samples: DataFrame, count: int = NEIGHBOURS, recall: float = RECALL, seed: int = SEED) -> DataFrame:
+    """The samples, staged, with the ``cells`` that each looks into; it is filed under the first."""
+    blocks = SampleBlocks(samples, ["drug"])
+    drawn = blocks.draw(f"least({_DRAWS_PER_CELL} * sqrt(_n), {blocks.capacity})", seed)
+    centres = stage(apply_kernel(drawn, ["drug"], _place_centres, "cell int, vector array<double>, known int"))
+    reach = _measure_reach(blocks, centres, count, recall, seed)
+    fields = "lab_id string, label int, vector array<double>, cells array<int>"
+    return stage(blocks.map(partial(_route, count), fields, centres.join(reach, "drug")).drop("block"))
+
+
 def _measure_reach(blocks: SampleBlocks, centres: DataFrame, count: int, recall: float, seed: int) -> DataFrame:
     """Per drug, how many of its nearest cells a sample must visit to find the wanted share of true neighbours."""
     probes = blocks.draw(str(_PROBES), seed + 1).select("drug", "lab_id", "vector")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doselens.operators import clustering, neighbours
 from doselens.operators.expression import Panel
-from doselens.operators.frames import concurrently
+from doselens.operators.frames import concurrently, stage
 from doselens.operators.sampling import SEED
 from doselens.operators.scaling import ScaledGenes
 from doselens.plans.inputs import screen_cohorts, screen_readings
@@ -15,11 +15,12 @@ from doselens.sources.tables import read_table
 def heatmap_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each drug's curated genes across its cohort, every gene scaled from 0 to 1."""
     scaled, panel = _scaled(spark, data_dir)
+    cells = stage(scaled.cells())
     with job_output(spark, output, "heatmap_matrix") as out:
         missing = panel.join(_curated(spark, data_dir), "gene", "left_anti")
         out.tsv("missing_genes", missing.select("drug", "gene").distinct())
-        out.parquet("matrix", scaled.cells(), by=["drug"], order=["lab_id", "gene"])
-    return scaled.cells()
+        out.parquet("matrix", cells, by=["drug"], order=["lab_id", "gene"])
+    return cells
 
 
 def gene_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,12 @@ def gene_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.selectExpr("drug", "position + 1 AS step", "merge.*")
 
 
-def clustered_heatmap_order(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def clustered_heatmap_order(
+    spark: SparkSession, data_dir: str, pivots: int = clustering.PIVOTS, seed: int = SEED
+) -> DataFrame:
     """The position, from 0, of every sample and gene along its axis of the clustered heat map."""
     samples, genes = _scaled_vectors(spark, data_dir)
-    rows = clustering.order_samples(samples, seed=seed).join(samples, ["drug", "lab_id"])
+    rows = clustering.order_samples(samples, pivots, seed).join(samples, ["drug", "lab_id"])
     columns = clustering.gene_trees(samples, genes).selectExpr("drug", "posexplode(leaves) AS (position, gene)")
     return rows.selectExpr("drug", "'sample' AS axis", "position", "lab_id AS item", "label").unionByName(
         columns.selectExpr("drug", "'gene' AS axis", "position", "gene AS item", "int(NULL) AS label")

@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 
 from doselens.functions.linkage import average_linkage
 from doselens.operators import clustering
-from doselens.operators.neighbours import nearest_neighbours
+from doselens.operators.neighbours import nearest_neighbours, with_cells
 from doselens.plans import heatmaps
 from doselens.plans.heatmaps_sql import SCALED_MATRIX
 from doselens.session import TASK_ROWS
-from tests.helpers import duck, session_settings
+from tests.helpers import assert_same_rows, duck, session_settings
 
 
 def distances_of(points):
@@ -103,7 +103,10 @@ def test_a_divided_cohort_keeps_each_blob_together_even_if_one_is_all_copies(spa
     random = np.random.default_rng(8)
     blob = random.integers(3, size=300)
     samples, points = as_samples(spark, 10 * np.eye(3)[blob] + random.normal(0, 0.3, (300, 3)) * (blob > 0)[:, None])
-    order = clustering.order_samples(samples, exact_limit=25).toPandas().sort_values("position")
+    positions = clustering.order_samples(samples, pivots=25)
+    with session_settings(spark, {TASK_ROWS: "40"}):
+        assert_same_rows(clustering.order_samples(samples.repartition(5), pivots=25), positions)
+    order = positions.toPandas().sort_values("position")
     assert list(order.position) == list(range(300))
     assert np.count_nonzero(np.diff(blob[points.index.get_indexer(order.lab_id)])) == 2
 
@@ -129,6 +132,15 @@ def test_sample_neighbours_against_all_distances(spark, data_dir):
         assert_good_neighbours(found[found.drug == drug], points)
 
 
+def test_the_compared_share_of_pairs_falls_as_the_cohort_grows(spark):
+    shares = []
+    for size in (400, 3000, 20_000):
+        cells = with_cells(as_samples(spark, np.random.default_rng(size).random((size, 6)))[0]).toPandas().cells
+        residents = np.bincount(cells.str[0], minlength=size)
+        shares.append(residents[np.concatenate(cells)].sum() / size**2)
+    assert shares[0] > 1.5 * shares[1] > 1.5**2 * shares[2]
+
+
 def test_neighbours_among_many_cells_with_a_third_of_the_samples_identical(spark):
     values = np.random.default_rng(10).random((4500, 12))
     values[::3] = 0.5
