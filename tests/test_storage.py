@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
+from doselens.operators import deliveries
+from doselens.operators.frames import scratch_tables
 from doselens.plans import cohorts, gene_lists, genes, heatmaps, ingest, reports, screen
 from doselens.session import CHECKPOINT_DIR, shared_dir
 from doselens.sources.output import job_output, latest_output, read_tsv
 from doselens.sources.versions import UpsertTable, VersionedFolder
-from tests.helpers import assert_same_rows, text_lines, tsv_table
+from tests.helpers import assert_same_rows, physical_plan, text_lines, tsv_table
 from tests.made_up import LATER, MONDAY, matrix_file, write_tables
 
 SCHEMA = "key string, value int"
@@ -46,6 +48,13 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one(sp
         shared_dir(cluster)
 
 
+def test_a_loops_tables_are_removed_when_it_ends(spark):
+    with scratch_tables(spark) as stored:
+        files = [Path(name.removeprefix("file:")) for name in stored(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_loading_a_file_again_replaces_its_cells_only(spark, tmp_path):
     header = "Gene|Symbol|20X1"
     first = [row for file_id in (1, 2, 3) for row in matrix_file(file_id, "counts", [header, "g1|A|1", "g2|B|2"])]
@@ -70,6 +79,36 @@ def test_deliveries_may_be_merged_in_any_order_and_twice(spark, tmp_path):
         assert sorted(merged.drop("lab_id").collect()) == expected
 
 
+def test_a_merge_applies_only_what_is_new_and_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    stored = [(f"20-{sample}", gene, 5.0, sample // 10, MONDAY) for sample in range(50) for gene in ("g1", "g2")]
+    old, new = (matrix_file(n, "counts", [f"Gene|Symbol|20X{n}", f"g1|A|{n}"], LATER) for n in (1, 2))
+    contested_cells, contested = deliveries.contested_cells, []
+    monkeypatch.setattr(deliveries, "contested_cells", lambda *given: contested.append(contested_cells(*given)) or contested[-1])
+
+    def merge(name, lines):
+        merged = ingest.merge_count_deliveries(spark, write_tables(tmp_path / name, gene_counts=stored, matrix_lines=lines), tmp_path)
+        return merged.where("origin = 'delivered'").count(), len(list(tmp_path.glob("merge_count_deliveries/matrix/v*")))
+
+    assert merge("first", old) == merge("unchanged", old) == (1, 1)
+    assert not contested
+    assert merge("grown", old + new) == (2, 2)
+    (held,) = contested
+    assert [row.lab_id for row in held.collect()] == ["20-2"] * 2
+    assert f"EqualTo(bucket,{held.first().bucket})" in physical_plan(held)
+
+
+def test_unusable_cells_of_both_origins_are_quarantined(spark, tmp_path):
+    stored = [("20-1", gene, cpm, 4, MONDAY) for gene, cpm in (("g1", -1.0), ("g2", float("nan")), ("g3", 2.0))]
+    lines = matrix_file(9, "counts", ["Gene|Symbol|20X1", "g3|A|NA"])
+    ingest.merge_count_deliveries(spark, write_tables(tmp_path, gene_counts=stored, matrix_lines=lines), tmp_path)
+    cells = pd.read_parquet(f"{latest_output(spark, tmp_path, 'merge_count_deliveries/quarantine')}/cells")
+    assert cells.sort_values("gene")[["origin", "delivery", "reason"]].to_numpy().tolist() == [
+        ["stored", 4, "negative"],
+        ["stored", 4, "not_finite"],
+        ["delivered", 9, "no_number"],
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "folder", "table", "column", "expected"),
     [
