@@ -31,9 +31,9 @@ _CONFUSION_COUNTS = (
 _POINTS_PER_STRETCH = 8192
 
 
-def confusion(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The four confusion counts. Works on streams too."""
-    return aggregate(predictions, keys, *_CONFUSION_COUNTS)
+def confusion(predictions: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
+    """The four confusion counts, and any further aggregates. Works on streams too."""
+    return aggregate(predictions, keys, *_CONFUSION_COUNTS, *further)
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -103,9 +103,7 @@ def threshold_grid(predictions: DataFrame, keys: Sequence[str], steps: int = GRI
     Each score is counted once, at the first step that it does not exceed, so the window sees at
     most one row per step.
     """
-    nearest = f"int(rint(pred_prob * {steps}))"
-    placed = predictions.selectExpr(*keys, "true_label", f"{nearest} + int(pred_prob > {nearest} / {steps}) AS step")
-    counts = aggregate(placed, [*keys, "step"], "sum(true_label) AS positives", "sum(1 - true_label) AS negatives")
+    counts = _counts_by_step(predictions, keys, steps)
     zeros = (
         counts.select(*keys)
         .distinct()
@@ -129,6 +127,40 @@ def threshold_grid(predictions: DataFrame, keys: Sequence[str], steps: int = GRI
     )
 
 
+def best_thresholds(predictions: Groups, steps: int = GRID_STEPS) -> DataFrame:
+    """Per group with both classes: the grid's ``threshold`` with the highest ``sensitivity`` plus ``specificity``.
+
+    The sums are compared as exact fractions, and ties go to the threshold nearest a half, then to the
+    lower. Rates change only at the steps of scores, so each stretch between those has one candidate.
+    """
+    keys, middle = predictions.keys, steps // 2
+    counts = predictions.map(lambda rows: _counts_by_step(rows, keys, steps)).rows()
+    rising = Window.partitionBy(*keys).orderBy("step")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretches = counts.withColumns(
+        {
+            "is_first": F.row_number().over(rising) == 1,
+            "next_step": F.lead("step", default=steps + 1).over(rising),
+            "fn": F.sum("positives").over(rising),
+            "tn": F.sum("negatives").over(rising),
+            "n_positive": F.sum("positives").over(whole),
+            "n_negative": F.sum("negatives").over(whole),
+        }
+    ).where("n_positive > 0 AND n_negative > 0")
+    own = "named_struct('low', step, 'high', next_step - 1, 'tp', n_positive - fn, 'tn', tn)"
+    below_all = "named_struct('low', 0, 'high', if(is_first, step - 1, -1), 'tp', n_positive, 'tn', 0L)"
+    candidates = stretches.selectExpr(*keys, "n_positive", "n_negative", f"inline(array({below_all}, {own}))")
+    rated = candidates.where("low <= high").selectExpr(
+        *keys,
+        "n_positive + n_negative AS n",
+        f"least(greatest(low, {middle}), high) AS step",
+        f"struct(step / {steps} AS threshold, tp / n_positive AS sensitivity, tn / n_negative AS specificity) AS rates",
+        "tp::decimal(19, 0) * n_negative + tn::decimal(19, 0) * n_positive AS merit",
+    )
+    best = f"max_by(rates, struct(merit, -abs(step - {middle}), -step)) AS best"
+    return aggregate(rated, [*keys, "n"], best).select(*keys, "n", "best.*")
+
+
 def sketched_auc(predictions: DataFrame, keys: Sequence[str], max_error: float) -> DataFrame:
     """Exact class counts and a ROC AUC within ``max_error``, from one mergeable sketch per class.
 
@@ -207,6 +239,13 @@ def pick_best(scored: DataFrame, keys: Sequence[str], score: str, number: str) -
     return best.select(*keys, "n_scored", "best.*")
 
 
+def _counts_by_step(predictions: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """Each score counted at the first step that it does not exceed, which is one past the grid if there is none."""
+    nearest = f"int(rint(least(greatest(pred_prob, 0), 1) * {steps}))"
+    placed = predictions.selectExpr(*keys, "true_label", f"{nearest} + int(pred_prob > {nearest} / {steps}) AS step")
+    return aggregate(placed, [*keys, "step"], "sum(true_label) AS positives", "sum(1 - true_label) AS negatives")
+
+
 def _area_between(positives: pd.Series, negatives: pd.Series) -> pd.Series:
     def area(high: np.ndarray | None, low: np.ndarray | None) -> float | None:
         if high is None or low is None:

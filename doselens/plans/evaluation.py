@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doselens.functions.labels import THRESHOLD
 from doselens.operators import metrics
-from doselens.operators.frames import aggregate, concurrently, stage
+from doselens.operators.frames import aggregate, concurrently, join_summary, stage
 from doselens.operators.groups import Groups
 from doselens.sources.output import job_output
 from doselens.sources.results import cv_predictions, cv_runs, failed_folds, holdout_predictions, holdout_runs
@@ -66,6 +67,28 @@ def roc_threshold_grid(spark: SparkSession, data_dir: str, steps: int = metrics.
     return metrics.threshold_grid(_holdout(spark, data_dir), ["selector", "classifier"], steps)
 
 
+def class_threshold_choice(
+    spark: SparkSession, data_dir: str, output: str | None = None, steps: int = metrics.GRID_STEPS
+) -> DataFrame:
+    """Choose each run's class threshold on its folds, class its hold-out samples by it, and compare with a half."""
+    chosen = metrics.best_thresholds(_cv_runs(spark, data_dir), steps)
+    classed = join_summary(_holdout(spark, data_dir, "lab_id"), chosen, RUN).selectExpr(
+        *RUN,
+        *("line_no", "lab_id", "true_label", "pred_prob", "threshold"),
+        "int(pred_prob > threshold) AS pred",
+        "sensitivity AS cv_sens",
+        "specificity AS cv_spec",
+    )
+    with job_output(spark, output, "class_threshold_choice") as out:
+        classed = out.stored("predictions", classed)
+    return metrics.confusion(
+        classed,
+        [*RUN, "threshold", "cv_sens", "cv_spec"],
+        "avg(int(pred = true_label)) AS accuracy",
+        f"avg(int(int(pred_prob > {THRESHOLD}) = true_label)) AS default_accuracy",
+    )
+
+
 def approx_pooled_auc(spark: SparkSession, data_dir: str, max_error: float = 0.005) -> DataFrame:
     """Each method's ROC AUC over all hold-out predictions for a drug, from sketches instead of a sort."""
     return metrics.sketched_auc(_holdout(spark, data_dir), _METHOD, max_error)

@@ -1,6 +1,6 @@
 """What the jobs that measure stored predictions return, in DuckDB SQL."""
 
-from doselens.plans.shared_sql import CV, HOLDOUT, RUN, measures
+from doselens.plans.shared_sql import CONFUSION, CV, HOLDOUT, RUN, measures
 
 _WINDOWS = f"WINDOW whole AS (PARTITION BY {RUN}), as_high AS (PARTITION BY {RUN} ORDER BY pred_prob DESC)"
 
@@ -21,6 +21,30 @@ FROM predictions {_WINDOWS} QUALIFY baseline > 0"""
 
 HOLDOUT_METRICS = f"WITH {HOLDOUT} SELECT * FROM {measures('holdout')}"
 
+CHOSEN_THRESHOLDS = f"""WITH {CV}, {HOLDOUT},
+steps AS (
+    SELECT DISTINCT {RUN}, least(greatest(floor(pred_prob * 10000) + nudge, 0), 10000)::INT AS step
+    FROM cv, unnest([-1, 0, 1, 2]) AS nudges(nudge)
+    UNION SELECT {RUN}, 5000 FROM cv
+),
+tried AS (
+    SELECT {RUN}, step, sum(true_label) AS positives, sum(1 - true_label) AS negatives,
+        count(*) FILTER (true_label = 1 AND pred_prob > step / 10000) AS hits,
+        count(*) FILTER (true_label = 0 AND pred_prob <= step / 10000) AS rejections
+    FROM steps JOIN cv USING ({RUN}) GROUP BY ALL
+),
+chosen AS (
+    SELECT {RUN}, step / 10000 AS threshold, hits / positives AS cv_sens, rejections / negatives AS cv_spec
+    FROM tried WHERE positives > 0 AND negatives > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY {RUN} ORDER BY hits * negatives + rejections * positives DESC, abs(step - 5000), step
+    ) = 1
+)
+SELECT {RUN}, threshold, cv_sens, cv_spec, {CONFUSION}, avg((pred = true_label)::INT) AS accuracy,
+    avg(((pred_prob > 0.5)::INT = true_label)::INT) AS default_accuracy
+FROM (SELECT * REPLACE ((pred_prob > threshold)::INT AS pred) FROM holdout JOIN chosen USING ({RUN}))
+GROUP BY ALL"""
+
 RUN_AUCS = f"""WITH {CV}
 SELECT {RUN}, n_folds, n, sensitivity, specificity, roc_auc
 FROM {measures("cv")}

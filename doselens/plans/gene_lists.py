@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doselens.operators.families import Exclusions, per_family
+from doselens.operators.families import FAMILY_EXCLUSIONS, Exclusions, per_family
 from doselens.operators.frames import aggregate, stage
 from doselens.operators.gene_lists import (
     count_by_group,
@@ -19,9 +19,6 @@ from doselens.operators.sampling import HOLD_OUT
 from doselens.sources.output import job_output
 from doselens.sources.tables import RUN, read_table
 
-# Inhibitors that family counters leave out although the family sheet lists them.
-FAMILY_EXCLUSIONS: Exclusions = {"KINASE_CLASS_C": ("Jorvexatib (JV-77)", "ZR80213")}
-
 
 def fold_gene_counter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count how many cross-validation folds of each run selected each gene."""

@@ -21,6 +21,62 @@ FROM {measures("holdout")} JOIN ordered USING ({RUN})
 WHERE validation = 'cv_and_test' AND study_id NOT IN (SELECT study_id FROM missing WHERE stage = 'hold_out')
 GROUP BY ALL"""
 
+FAMILY_METHOD_RANKS = f"""WITH {CV}, {HOLDOUT}, {ORDERED},
+owed AS (
+    SELECT * FROM (
+        SELECT {RUN}, 'cv' AS stage FROM ordered WHERE validation != 'cv_and_test' OR selector != 'random'
+        UNION ALL SELECT {RUN}, 'hold_out' FROM ordered WHERE validation = 'cv_and_test'
+    )
+    WHERE drug IN (
+        SELECT split_part(inhibitor, ' ', 1) FROM drug_families
+        WHERE drug_family = 'KINASE_CLASS_C' AND inhibitor NOT IN ('Jorvexatib (JV-77)', 'ZR80213')
+    )
+),
+runs AS (
+    SELECT *, count(lacking) OVER (PARTITION BY study_id, stage) = 0 AS complete
+    FROM owed
+    LEFT JOIN (SELECT *, true AS lacking FROM missing) USING ({RUN}, stage)
+    LEFT JOIN (
+        SELECT *, 'cv' AS stage FROM {measures("cv")} UNION ALL SELECT *, 'hold_out' FROM {measures("holdout")}
+    ) USING ({RUN}, stage)
+),
+methods AS (
+    SELECT study_id, stage, drug, selector, classifier, count(*) AS n_owed, count(lacking) AS n_missing, complete,
+        {", ".join(f"(sum(coalesce({n}, 0)) FILTER (complete))::BIGINT AS {n}" for n in ("tp", "fp", "tn", "fn"))},
+        avg(sensitivity) FILTER (complete) AS mean_sens, avg(specificity) FILTER (complete) AS mean_spec,
+        avg(roc_auc) FILTER (complete) AS mean_auc
+    FROM runs GROUP BY study_id, stage, drug, selector, classifier, complete
+)
+SELECT *, CASE WHEN mean_auc IS NOT NULL THEN row_number() OVER best_first END::INT AS method_rank FROM methods
+WINDOW best_first AS (
+    PARTITION BY study_id, stage, drug ORDER BY round(mean_auc, 9) DESC NULLS LAST, selector, classifier
+)"""
+
+RUN_FAULTS = f"""WITH {CV}, {HOLDOUT},
+predictions AS (
+    SELECT {RUN}, fold::VARCHAR AS split_name, lab_id, pred, pred_prob FROM cv
+    UNION ALL SELECT {RUN}, 'hold_out', lab_id, pred, pred_prob FROM holdout
+),
+splits AS (
+    SELECT {RUN}, fold::VARCHAR AS split_name FROM cv_results UNION SELECT {RUN}, 'hold_out' FROM holdout_results
+),
+findings AS (
+    SELECT {RUN}, 'split' AS kind FROM splits
+    UNION ALL SELECT {RUN}, 'prediction' FROM predictions
+    UNION ALL SELECT {RUN}, 'fold' FROM (SELECT DISTINCT {RUN}, fold FROM cv_results) ANTI JOIN cv USING ({RUN}, fold)
+    UNION ALL SELECT {RUN}, 'line' FROM (SELECT DISTINCT * FROM holdout_results) ANTI JOIN holdout USING ({RUN}, line_no)
+    UNION ALL SELECT {RUN}, 'contradiction' FROM predictions WHERE (pred = 1) != (pred_prob > 0.5)
+    UNION ALL SELECT {RUN}, 'sample' FROM predictions WHERE lab_id IS NOT NULL
+        GROUP BY {RUN}, lab_id HAVING count(DISTINCT split_name) > 1
+    UNION ALL SELECT {RUN}, 'list' FROM splits
+        ANTI JOIN (FROM selected_genes WHERE gene IS NOT NULL) USING ({RUN}, split_name) WHERE selector != 'pca'
+)
+SELECT {RUN}, count(*) FILTER (kind = 'prediction') AS n_predictions, count(*) FILTER (kind = 'fold') AS n_failed_folds,
+    count(*) FILTER (kind = 'line') AS n_bad_lines, count(*) FILTER (kind = 'contradiction') AS n_contradictions,
+    count(*) FILTER (kind = 'sample') AS n_reused_samples, count(*) FILTER (kind = 'list') AS n_missing_lists,
+    bool_and(kind IN ('split', 'prediction')) AS sound
+FROM findings GROUP BY {RUN}"""
+
 FAMILY_CONFUSION = f"""WITH {CV}, {HOLDOUT}, {FAMILY_DRUGS}
 SELECT drug_family, stage, {RUN}, {CONFUSION}
 FROM (SELECT *, 'cv' AS stage FROM cv UNION ALL BY NAME SELECT *, 'hold_out' AS stage FROM holdout)

@@ -9,6 +9,8 @@ from doselens.sources.tables import RUN
 
 PREDICTION = ("true_label", "pred", "pred_prob")
 ROC_PATH_PARTS = ("run_name", "iteration", "drug", "run_date", "validation", "selector", "classifier", "hold_out")
+PATH_PIECES = "array_remove(split(file_path, '/'), '')"
+USABLE_LINE = "true_label IN (0, 1) AND pred IN (0, 1) AND pred_prob BETWEEN 0 AND 1"
 
 _FOLD = (*RUN, "fold", *PREDICTION)
 _FOLD_FAULT = """
@@ -44,8 +46,7 @@ def failed_folds(cv_results: DataFrame) -> DataFrame:
 
 def holdout_predictions(holdout_results: DataFrame, *extra: str) -> DataFrame:
     """The distinct usable hold-out lines, with any extra columns. Works on streams too."""
-    usable = holdout_results.where("true_label IN (0, 1) AND pred IN (0, 1) AND pred_prob BETWEEN 0 AND 1")
-    return usable.select(*RUN, "line_no", *extra, *PREDICTION).distinct()
+    return holdout_results.where(USABLE_LINE).select(*RUN, "line_no", *extra, *PREDICTION).distinct()
 
 
 def cv_runs(cv_results: DataFrame) -> Groups:
@@ -58,6 +59,9 @@ def holdout_runs(holdout_results: DataFrame) -> Groups:
     return Groups.of(holdout_results, RUN).map(holdout_predictions)
 
 
+RUNS_OF_STAGE = {"cv": cv_runs, "hold_out": holdout_runs}
+
+
 def predictions_by_stage(cv_results: DataFrame, holdout_results: DataFrame) -> DataFrame:
     """All usable predictions with their ``stage``, 'cv' or 'hold_out'."""
     folds = cv_predictions(cv_results).selectExpr("'cv' AS stage", *RUN, *PREDICTION)
@@ -77,7 +81,7 @@ def archived_points(roc_archive: DataFrame) -> DataFrame:
 
 def with_path_parts(files: DataFrame) -> DataFrame:
     """Add the run's names that ``file_path`` holds, and ``valid_path``."""
-    pieces = files.withColumn("pieces", F.expr("array_remove(split(file_path, '/'), '')"))
+    pieces = files.withColumn("pieces", F.expr(PATH_PIECES))
     date = "get(pieces, 4)"
     return pieces.selectExpr(
         *files.columns,
