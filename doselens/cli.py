@@ -23,6 +23,7 @@ from doselens.plans import (
     reports,
     runs,
     screen,
+    studies,
 )
 from doselens.plans.experiments import run_experiment
 from doselens.plans.importing import READERS, import_table
@@ -32,7 +33,7 @@ from doselens.streaming import responses, results
 from doselens.streaming.tables import Pace
 
 _JOB_MODULES = (
-    *(ingest, screen, families, cohorts, genes, heatmaps, models, runs, all_drugs),
+    *(ingest, screen, families, cohorts, genes, heatmaps, models, runs, all_drugs, studies),
     *(evaluation, gene_lists, reports, responses, results),
 )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doselens.functions.text import short_name
 from doselens.operators.expression import Matrix, Panel, count_readings
 from doselens.operators.frames import concurrently
-from doselens.operators.responses import MIN_CLASS_SIZE, build_cohorts, with_classes_of
+from doselens.operators.responses import MIN_CLASS_SIZE, MIN_DECLARED_SAMPLES, build_cohorts, with_classes_of
 from doselens.sources.tables import read_table
 
 # The drug that single-drug jobs study unless told otherwise, and the one whose genes the swap experiment borrows.
@@ -18,10 +18,12 @@ DEFAULT_SWAP_DRUG = "Halmuxinib"
 _log = logging.getLogger(__name__)
 
 
-def screen_cohorts(spark: SparkSession, data_dir: str, drugs: Sequence[str] | None = None) -> DataFrame:
+def screen_cohorts(
+    spark: SparkSession, data_dir: str, drugs: Sequence[str] | None = None, min_declared: int = MIN_DECLARED_SAMPLES
+) -> DataFrame:
     """The staged cohorts (drug, lab_id, label) of the named drugs, or of all."""
     responses, counts = (read_table(spark, data_dir, name) for name in ("drug_responses", "gene_counts"))
-    return build_cohorts(responses, counts, drugs)
+    return build_cohorts(responses, counts, drugs, min_declared)
 
 
 def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def one_drug(spark: SparkSession, data_dir: str, drug: str) -> tuple[DataFrame,
     return cohort, Matrix.of(readings, cohort, panel)
 
 
-def require_drug(spark: SparkSession, data_dir: str, drug: str) -> None:
+def require_drug(responses: DataFrame, drug: str) -> None:
     """Stop unless the sheet names exactly this drug."""
-    if read_table(spark, data_dir, "drug_responses").where(short_name("inhibitor") == drug).isEmpty():
+    if responses.where(short_name("inhibitor") == drug).isEmpty():
         raise ValueError(f"unknown drug {drug!r}")
