@@ -48,15 +48,3 @@ def map_texts(rows: DataFrame, column: str, kept: Sequence[str], kernel: TextKer
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
     return F.col("`" + name.replace("`", "``") + "`")
-
-
-def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    """The stretches of an array between consecutive bounds, each as one binary value."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
-    """The items of several binary values, as one array."""
-    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)

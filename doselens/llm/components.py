@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from doselens.operators.frames import aggregate, stage_as_table
+from doselens.operators.frames import aggregate, scratch_tables, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     lets adaptive execution split the partition of a hub.
     """
     links = links.toDF("one", "other")
-    while True:
-        ordered = links.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS lower")
-        edges = stage_as_table(ordered.distinct())
-        parents = stage_as_table(aggregate(edges, ["node"], "min(lower) AS root", "count(*) > 1 AS forks"))
-        above = parents.selectExpr("node AS lower", "root AS above")
-        if parents.where("forks").isEmpty() and edges.join(above, "lower", "left_semi").isEmpty():
-            return parents.drop("forks")
-        links = (
-            edges.join(parents, "node")
-            .join(above, "lower", "left")
-            .selectExpr("if(lower = root, node, root) AS one", "coalesce(above, lower) AS other")
-        )
+    with scratch_tables(links.sparkSession) as stored:
+        while True:
+            ends = links.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS lower")
+            edges = stored(ends.distinct())
+            parents = stored(aggregate(edges, ["node"], "min(lower) AS root", "count(*) > 1 AS forks"))
+            above = parents.selectExpr("node AS lower", "root AS above")
+            if parents.where("forks").isEmpty() and edges.join(above, "lower", "left_semi").isEmpty():
+                return stage(parents.drop("forks"))
+            links = (
+                edges.join(parents, "node")
+                .join(above, "lower", "left")
+                .selectExpr("if(lower = root, node, root) AS one", "coalesce(above, lower) AS other")
+            )

@@ -60,7 +60,7 @@ class InvertedIndex:
         needed = -(-(self._sizes + self._sizes[query]) * self._share.numerator // self._share.denominator)
         possible = (needed <= np.minimum(self._shared, self._shared[query])) & (groups != groups[query])
         partners = np.flatnonzero(possible[query + 1 :]) + query + 1
-        if not len(partners):
+        if not len(partners) or not self._lists_of[query]:
             return
         least = int(needed[partners].min())
         short, long, long_weight = self._divided(query, least)

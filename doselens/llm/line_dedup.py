@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doselens.llm.batches import bounded, from_blobs, to_blobs, utf8
+from doselens.functions.arrays import from_blobs, to_blobs
+from doselens.llm.batches import bounded, utf8
 from doselens.llm.keys import row_key, with_summaries
 from doselens.operators.frames import stage
 from doselens.session import parallelism

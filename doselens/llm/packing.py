@@ -15,8 +15,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from doselens.functions.arrays import concatenated_ranges
-from doselens.llm.batches import bounded, from_blobs, to_blobs, utf8
+from doselens.functions.arrays import concatenated_ranges, from_blobs, to_blobs
+from doselens.llm.batches import bounded, utf8
 from doselens.llm.vocabulary import SPLIT_PATTERN, Chunks, Vocabulary
 
 END_OF_TEXT = "<|endoftext|>"

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doselens.functions.arrays import run_starts, scrambled
-from doselens.llm.batches import from_blobs, to_blobs, utf8
+from doselens.functions.arrays import from_blobs, run_starts, scrambled, to_blobs
+from doselens.llm.batches import utf8
 from doselens.llm.words import BETWEEN_SPACES, Words
 from doselens.session import parallelism
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
-from doselens.llm.batches import to_blobs
+from doselens.functions.arrays import to_blobs
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -65,7 +65,7 @@ class Chunks:
     def __init__(self, texts: Sequence[bytes]):
         joined = np.frombuffer(b"".join(texts), np.uint8)
         origins = np.cumsum([0, *map(len, texts)])
-        spaces = np.flatnonzero((joined[2:] == ord(" ")) | (joined[2:] == ord("\n"))) + 2
+        spaces = np.flatnonzero((joined[1:] == ord(" ")) | (joined[1:] == ord("\n"))) + 1
         before = joined[spaces - 1]
         is_cut = np.zeros(len(joined) + 1, bool)
         is_cut[spaces] = (before > ord(" ")) & ~((before >= 0x80) & _MAY_END_A_SPACE[joined[spaces - 2]])
