@@ -1,10 +1,12 @@
 """Count byte-pair tokens without producing them: a word has as many tokens as bytes, less its merges."""
 
+import re
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from doselens.llm.batches import map_texts
 from doselens.llm.vocabulary import SPLIT_PATTERN, Chunks, Vocabulary
@@ -30,9 +32,10 @@ class TokenCounter:
         self._byte_ids = [vocabulary.ids[bytes([byte])] for byte in range(256)]
         self._merges = vocabulary.merges
         self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
-        self._pieces = regex.compile(SPLIT_PATTERN)
+        # The library's own splitter, since regular expression engines disagree on which new characters are letters.
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._known: dict[bytes, int] = {}
 
     def __call__(self, texts: list[bytes]) -> dict:
@@ -48,8 +51,8 @@ class TokenCounter:
         stretches = self._special.split(chunk.decode(errors="replace"))
         count = len(stretches) - 1
         for stretch in stretches:
-            for piece in map(str.encode, self._pieces.findall(stretch)):
-                count += self._known.get(piece) or self._count_piece(piece)
+            for text, _ in self._splitter.pre_tokenize_str(stretch):
+                count += self._known.get(piece := text.encode()) or self._count_piece(piece)
         return self._remembered(chunk, count)
 
     def _count_piece(self, piece: bytes) -> int:

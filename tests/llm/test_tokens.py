@@ -21,7 +21,7 @@ PIECES = [*" \n\t\r\x1c\x85\xa0    　|'.é1", "  ", "the", " the", "'s"
 
 
 def texts_of(pieces):
-    piece = st.one_of(st.sampled_from(pieces), st.sampled_from(pieces), st.characters(codec="utf-8", max_codepoint=0x7FF))
+    piece = st.one_of(st.sampled_from(pieces), st.sampled_from(pieces), st.characters(codec="utf-8"))
     return st.lists(st.lists(piece, max_size=12).map("".join), min_size=1, max_size=4)
 
 
