@@ -55,6 +55,7 @@ _HINT_OF = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Node(NamedTuple):
@@ -76,7 +77,7 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Character references are decoded and white space is collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return Page(" ".join(builder.title.split()), builder.nodes)
 
