@@ -18,7 +18,7 @@ from doselens.llm.divide_skip import InvertedIndex
 from doselens.llm.keys import with_summaries
 from doselens.llm.prefix_blocks import blocked_sets, shingle_sets
 from doselens.operators.blocks import Kernel, apply_kernel
-from doselens.operators.frames import stage
+from doselens.operators.frames import broadcast_if_small, stage
 
 TASK_BYTES = 6 << 20
 
@@ -110,10 +110,13 @@ class JaccardJoin:
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep, with all its columns, one row of each component of ``JaccardJoin``: that of the smallest id."""
-    kept = JaccardJoin(documents, width, threshold).components().where("doc_id = component_id")
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    greatest_text_first = Window.partitionBy("doc_id").orderBy(utf8("row.text").desc())
-    return rows.withColumn("place", F.row_number().over(greatest_text_first)).where("place = 1").select("row.*")
+    surplus = JaccardJoin(documents, width, threshold).components().where("doc_id != component_id").select("doc_id")
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(stage(surplus)), "doc_id", "left_anti")
+    if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        greatest_text_first = Window.partitionBy("doc_id").orderBy(utf8("row.text").desc())
+        kept = kept.withColumn("place", F.row_number().over(greatest_text_first)).where("place = 1")
+    return kept.select("row.*")
 
 
 def _with_stragglers_asking(members: DataFrame, roots: DataFrame) -> DataFrame:
