@@ -4,7 +4,9 @@ import argparse
 import inspect
 import tomllib
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,23 +39,26 @@ _JOB_MODULES = (
     *(evaluation, gene_lists, reports, responses, results),
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that needs only a session and a data folder."""
+
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> Jobs:
+    """Every public function of the modules that makes a DataFrame from just a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if not name.startswith("_")
         and inspect.isfunction(function)
         and function.__module__ == module.__name__
         and _required(function) == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run the command line, which offers the jobs of the given modules."""
+    parser = _parser(jobs(modules))
     given = parser.parse_args(arguments)
     try:
         given.command(given)
@@ -61,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="the folder of the input tables")
     shared.add_argument("--master", help="the Spark master, such as local[8]; leave it out under spark-submit")
@@ -73,11 +78,11 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="doselens", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=partial(_list_jobs, offered))
 
     job = commands.add_parser("run", parents=[writing], help="run one job")
-    job.add_argument("job", choices=jobs(), metavar="JOB")
-    job.set_defaults(command=_run_job)
+    job.add_argument("job", choices=offered, metavar="JOB")
+    job.set_defaults(command=partial(_run_job, offered))
 
     experiment = commands.add_parser("experiment", parents=[writing], help="run the experiment in a TOML file")
     experiment.add_argument("config", type=Path)
@@ -90,13 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
+def _list_jobs(offered: Jobs, _: argparse.Namespace) -> None:
+    for name, job in offered.items():
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(given: argparse.Namespace) -> None:
-    job, settings = jobs()[given.job], typed_settings(dict(given.set))
+def _run_job(offered: Jobs, given: argparse.Namespace) -> None:
+    job, settings = offered[given.job], typed_settings(dict(given.set))
     if "pace" in settings:
         settings["pace"] = Pace(**settings["pace"])
     if "output" in inspect.signature(job).parameters:

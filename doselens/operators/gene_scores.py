@@ -48,10 +48,8 @@ def cohort_totals(cohorts: DataFrame, readings: DataFrame, with_squares: bool =
     """
     totals = _reading_totals(cohorts, readings, ["drug"], _SPREADS if with_squares else {}).where(_BOTH_CLASSES)
     # The cells that were read deviate from their own mean, and that mean from the absent cells' zeros.
-    squares = " + ".join(
-        f"read_{side} * var_{side} + pow(sum_{side}, 2) * (n_{side} - read_{side}) / n_{side} / greatest(read_{side}, 1)"
-        for side in ("low", "high")
-    )
+    one_class = "read_{0} * var_{0} + pow(sum_{0}, 2) * (n_{0} - read_{0}) / n_{0} / greatest(read_{0}, 1)"
+    squares = " + ".join(map(one_class.format, ("low", "high")))
     return totals.withColumn("squares", F.expr(squares)) if with_squares else totals
 
 

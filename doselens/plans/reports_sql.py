@@ -64,7 +64,8 @@ findings AS (
     SELECT {RUN}, 'split' AS kind FROM splits
     UNION ALL SELECT {RUN}, 'prediction' FROM predictions
     UNION ALL SELECT {RUN}, 'fold' FROM (SELECT DISTINCT {RUN}, fold FROM cv_results) ANTI JOIN cv USING ({RUN}, fold)
-    UNION ALL SELECT {RUN}, 'line' FROM (SELECT DISTINCT * FROM holdout_results) ANTI JOIN holdout USING ({RUN}, line_no)
+    UNION ALL SELECT {RUN}, 'line' FROM (SELECT DISTINCT * FROM holdout_results)
+        ANTI JOIN holdout USING ({RUN}, line_no)
     UNION ALL SELECT {RUN}, 'contradiction' FROM predictions WHERE (pred = 1) != (pred_prob > 0.5)
     UNION ALL SELECT {RUN}, 'sample' FROM predictions WHERE lab_id IS NOT NULL
         GROUP BY {RUN}, lab_id HAVING count(DISTINCT split_name) > 1

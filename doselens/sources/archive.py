@@ -78,10 +78,11 @@ def publish(study: Study, predictions: DataFrame, genes: DataFrame, root: str) -
     lists = map(list, (study.drugs, study.selectors, study.classifiers))
     order = (study.study_id, study.name, study.validation, study.iterations, *lists, now)
     held_out = numbered(predictions.where(F.col("split_name") == HOLD_OUT), RUN, ["lab_id"])
+    lines = held_out.withColumn("line_no", F.expr("int(position + 1)"))
     tables = {
         "studies": local_frame(spark, [order], SCHEMAS["studies"]),
         "cv_results": _printed_folds(predictions.where(F.col("split_name") != HOLD_OUT)),
-        "holdout_results": held_out.selectExpr(*RUN, "int(position + 1) AS line_no", "lab_id", *PREDICTION, "written_at"),
+        "holdout_results": lines.select(*RUN, "line_no", "lab_id", *PREDICTION, "written_at"),
         "selected_genes": genes.select(*RUN, "split_name", "gene", "written_at"),
     }
     with job_output(spark, root, f"study-{study.study_id}") as out:

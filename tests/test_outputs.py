@@ -77,7 +77,8 @@ def test_the_runs_to_submit_again(spark, odd_dir, tmp_path):
 
 def test_every_usable_point_of_the_archived_curves(spark, odd_dir, tmp_path):
     report, folder = run(spark, reports.combined_roc_report, odd_dir, tmp_path)
-    counted = spark.read.parquet(str(folder / "curves")).groupBy("file_path", "drug").agg(F.count("*").alias("n_points"))
+    curves = spark.read.parquet(str(folder / "curves"))
+    counted = curves.groupBy("file_path", "drug").agg(F.count("*").alias("n_points"))
     assert_same_rows(counted, report.where("n_points > 0").select(*counted.columns))
 
 

@@ -27,9 +27,9 @@ def readings():
 
 @pytest.mark.parametrize(("task_cells", "batch_rows"), [("16000000", "10000"), ("25000", "7")])
 def test_vectors_equal_a_pandas_pivot(spark, readings, task_cells, batch_rows):
-    settings = {TASK_CELLS: task_cells, TASK_ROWS: batch_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    settings = {TASK_CELLS: task_cells, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
     rows = spark.createDataFrame(readings, READINGS).repartition(3)
-    with session_settings(spark, settings):
+    with session_settings(spark, {**settings, TASK_ROWS: batch_rows}):
         matrix = Matrix.of(rows)
     found = matrix.vectors.toPandas().sort_values("lab_id")
     expected = readings.groupby(["lab_id", "gene"]).value.mean().unstack().sort_index(axis=1)

@@ -83,12 +83,17 @@ def test_a_merge_applies_only_what_is_new_and_reads_only_its_buckets(spark, tmp_
     stored = [(f"20-{sample}", gene, 5.0, sample // 10, MONDAY) for sample in range(50) for gene in ("g1", "g2")]
     old, new = (matrix_file(n, "counts", [f"Gene|Symbol|20X{n}", f"g1|A|{n}"], LATER) for n in (1, 2))
     contested_cells, contested = deliveries.contested_cells, []
-    monkeypatch.setattr(deliveries, "contested_cells", lambda *given: contested.append(contested_cells(*given)) or contested[-1])
+
+    def recorded(store, latest):
+        contested.append(contested_cells(store, latest))
+        return contested[-1]
 
     def merge(name, lines):
-        merged = ingest.merge_count_deliveries(spark, write_tables(tmp_path / name, gene_counts=stored, matrix_lines=lines), tmp_path)
-        return merged.where("origin = 'delivered'").count(), len(list(tmp_path.glob("merge_count_deliveries/matrix/v*")))
+        data_dir = write_tables(tmp_path / name, gene_counts=stored, matrix_lines=lines)
+        delivered = ingest.merge_count_deliveries(spark, data_dir, tmp_path).where("origin = 'delivered'")
+        return delivered.count(), len(list(tmp_path.glob("merge_count_deliveries/matrix/v*")))
 
+    monkeypatch.setattr(deliveries, "contested_cells", recorded)
     assert merge("first", old) == merge("unchanged", old) == (1, 1)
     assert not contested
     assert merge("grown", old + new) == (2, 2)

@@ -80,7 +80,7 @@ def test_every_tree_of_a_large_problem_sees_every_sample(spark, examples):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_bin_edges_from_sorted_slices_equal_those_from_one_sort(spark):
     random = np.random.default_rng(4)
-    problems = {size: random.normal(size=(size, 2)).round(size % 3).astype(np.float32) for size in (1, 2, 8, 9, 64, 301)}
+    problems = {n: random.normal(size=(n, 2)).round(n % 3).astype(np.float32) for n in (1, 2, 8, 9, 64, 301)}
     rows = [(size, vector.tolist()) for size, values in problems.items() for vector in values]
     edges = edge_table(spark.createDataFrame(rows, "size int, vector array<float>"), ["size"], 8).toPandas()
     for size, values in problems.items():
