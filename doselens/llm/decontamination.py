@@ -118,7 +118,8 @@ def _words() -> Column:
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     firsts = f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS first"
-    return items.selectExpr("*", firsts).selectExpr("item_id", f"slice(words, first, {window_words}) AS window").distinct()
+    windows = items.selectExpr("*", firsts).selectExpr("item_id", f"slice(words, first, {window_words}) AS window")
+    return windows.distinct()
 
 
 def _corpus_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:

@@ -31,7 +31,9 @@ _LINES_PER_SLICE = 4_000_000
 _HASHING_BATCH_BYTES = 16 << 20
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_chars: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
     """Per row: doc_id, the remaining ``text``, ``n_lines`` before dropping and ``n_dropped``.
 
     A line's key is the line without ASCII white space at its ends and with A-Z lowered. A key of at

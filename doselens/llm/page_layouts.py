@@ -59,7 +59,8 @@ class _Layout:
             ending += self._some(0.15, self._notice, self._comments)
         if self._semantic:
             ending += self._some(0.1, self._footer)
-        return self._box(self._chance.choice(["article"] * 4 + ["main", "div"]), CONTENT_WORDS, headline + body + ending)
+        outer = self._chance.choice(["article"] * 4 + ["main", "div"])
+        return self._box(outer, CONTENT_WORDS, headline + body + ending)
 
     def _paragraph(self, tag: str, longest: int = 90) -> str:
         words = self._words(1, self._chance.choice([4, 25, longest, longest])).split()
@@ -116,7 +117,8 @@ class _Layout:
         return f"<form>{self._remark()}<input><button>{self._words(1, 1)}</button></form>"
 
     def _remark(self) -> str:
-        text = self._words(2, self._chance.choice([10, 50])) + f" {self._link(self._words(1, 2))}" * self._sometimes(0.3)
+        text = self._words(2, self._chance.choice([10, 50]))
+        text += f" {self._link(self._words(1, 2))}" * self._sometimes(0.3)
         return self._tagged(self._chance.choice(["p", "span"]), text)
 
     def _box(self, tag: str, names: list[str], inner: str) -> str:

@@ -27,15 +27,19 @@ _NOISE = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``keys`` of the known features, the ``tagger``, and the logistic weights of a text's evidence."""
+    """The ``keys`` of the known features, the ``tagger``, and the logistic weights that make a text's score."""
 
     keys: np.ndarray
     tagger: ChainCrf
-    verdict: np.ndarray
+    evidence_weights: np.ndarray
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_documents: int = SAMPLE_DOCUMENTS,
+        max_bytes: int = SAMPLE_BYTES,
     ) -> "ToxicityModel":
         """Learn from (doc_id, toxic) labels, using at most so many whole documents and bytes of each class.
 
@@ -76,7 +80,7 @@ class ToxicityModel:
             margins = evidence @ weights
             return (np.logaddexp(0, margins) - flagged * margins).sum(), (_logistic(margins) - flagged) @ evidence
 
-        return replace(model, verdict=minimise(loss, np.zeros(evidence.shape[1]), _L2))
+        return replace(model, evidence_weights=minimise(loss, np.zeros(evidence.shape[1]), _L2))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id, a ``score`` from 0 to 1, and the offending ``spans`` as code point ranges (start, end).
@@ -95,7 +99,7 @@ class ToxicityModel:
     def _judge(self, texts: list[bytes]) -> dict:
         words = TaggableWords(texts)
         marginals = self._marginals(words)
-        scores = _logistic(_evidence(words, marginals, len(texts)) @ self.verdict)
+        scores = _logistic(_evidence(words, marginals, len(texts)) @ self.evidence_weights)
         return {"score": scores, "spans": words.spans_of(marginals >= 0.5)}
 
     def _marginals(self, words: TaggableWords) -> np.ndarray:

@@ -66,7 +66,7 @@ def water_filled(supplies, weights, budget):
     full = {}
     while open_weight := sum(weight for source, weight in weights.items() if source not in full):
         level = (budget - sum(full.values())) / open_weight
-        over = {source: supplies[source] for source in weights.keys() - full if weights[source] * level > supplies[source]}
+        over = {name: supplies[name] for name in weights.keys() - full if weights[name] * level > supplies[name]}
         if not over:
             return {source: full.get(source, weight * level) for source, weight in weights.items()}
         full |= over

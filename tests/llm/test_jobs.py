@@ -49,7 +49,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tokenizer
     assert kept[0] > 0.99
     assert kept[1] < 0.15
     sets = dict(zip(polite.doc_id, map(brute_force.shingle_set, polite.text), strict=True))
-    assert sorted(distinct.doc_id) == sorted(set(brute_force.components(sets, brute_force.jaccard_links(sets)).values()))
+    roots = brute_force.components(sets, brute_force.jaccard_links(sets))
+    assert sorted(distinct.doc_id) == sorted(set(roots.values()))
     hits = brute_force.contamination(distinct[["doc_id", "text"]].to_numpy(), items.to_numpy())
     assert sorted(clean.doc_id) == sorted(doc_id for doc_id, _, hit, _ in hits if not hit)
     words = [rows.text.map(brute_force.words_of).map(len).sum() for rows in (clean, mixed)]

@@ -43,7 +43,8 @@ def test_notices_in_other_words(spark, classifier):
 def test_a_wrapped_licence_text_is_confirmed_line_by_line(spark, classifier):
     text = "Read me\n\n" + textwrap.fill(CLAUSES["MIT"][0], 70)
     found = classifier.scan(documents(spark, [(1, text)])).first()
-    assert [(each.paragraph, each.family) for each in found.findings if each.confirmed] == [(n, "MIT") for n in (2, 3, 4)]
+    confirmed = {each.paragraph: each.family for each in found.findings if each.confirmed}
+    assert confirmed == {2: "MIT", 3: "MIT", 4: "MIT"}
 
 
 def test_confidence_matches_accuracy_beside_unheard_of_licences(classifier):
