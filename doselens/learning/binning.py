@@ -10,15 +10,16 @@ from doselens.operators.ordering import sliced_totals
 
 
 def edge_table(training: DataFrame, keys: Sequence[str], n_bins: int) -> DataFrame:
-    """Per problem, ``feature`` and ``cut``, the upper ``edge`` of that bin. No task holds all values of a feature."""
+    """Per problem and ``feature``, the ascending ``edges`` between its bins. No task holds all values of a feature."""
     columns = [*keys, "feature"]
     cells = training.selectExpr(*keys, "posexplode(vector) AS (feature, value)")
     ranked = sliced_totals(aggregate(cells, [*columns, "value"], "count(*) AS n"), columns, ["value"], {"n": "n"})
     near = ranked.where(f"cum_n = n OR (cum_n - n - 1) * {n_bins} div total_n < (cum_n + 1) * {n_bins} div total_n")
     sides = near.selectExpr("*", f"explode(sequence(2, {2 * n_bins - 1})) AS side")
     rank = f"greatest((side div 2) * total_n div {n_bins} - side % 2, 0)"
-    beside = sides.where(f"{rank} BETWEEN cum_n - n AND cum_n - 1").selectExpr("*", "int(side div 2 - 1) AS cut")
-    return aggregate(beside, [*columns, "cut"], "sum(value) / 2 AS edge")
+    beside = sides.where(f"{rank} BETWEEN cum_n - n AND cum_n - 1").selectExpr("*", "side div 2 AS cut")
+    edges = aggregate(beside, [*columns, "cut"], "sum(value) / 2 AS edge")
+    return aggregate(edges, columns, "sort_array(collect_list(edge)) AS edges")
 
 
 def edges_of(values: np.ndarray, n_bins: int) -> np.ndarray:

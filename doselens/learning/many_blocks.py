@@ -96,7 +96,7 @@ def grow_across_blocks(training: DataFrame, keys: Sequence[str], fits: Mapping[i
     rows = stage(numbered.select("_problem", "lab_id", "sample_key", "true_label", "vector"))
     edges = stage(edge_table(rows, ["_problem"], n_bins))
     layout = SampleBlocks(rows, ["_problem"])
-    blocks = stage(layout.map(partial(_bin_block, n_bins), _BLOCK_FIELDS, edges).drop("block"))
+    blocks = stage(layout.map(_bin_block, _BLOCK_FIELDS, edges).drop("block"))
 
     works = [
         _Work(number, problems[fit.problem.name], growth)
@@ -109,9 +109,9 @@ def grow_across_blocks(training: DataFrame, keys: Sequence[str], fits: Mapping[i
         handed = blocks.mapInArrow(partial(_hand_over, forests, layout.capacity), _HANDED_FIELDS)
         subtrees = apply_kernel(handed, ["fit", "unit"], partial(_finish_subtrees, fits), NODE_FIELDS)
         nodes = nodes.unionByName(subtrees.drop("unit"))
-    with_cuts = nodes.join(F.broadcast(named), "fit").withColumn("cut", F.col("threshold").cast("int"))
-    with_edges = with_cuts.join(broadcast_if_small(edges), ["_problem", "feature", "cut"], "left")
-    return with_edges.withColumn("threshold", F.zeroifnull("edge")).select(*keys, *nodes.columns)
+    placed = nodes.join(F.broadcast(named), "fit").join(broadcast_if_small(edges), ["_problem", "feature"], "left")
+    threshold = F.expr("zeroifnull(get(edges, int(threshold)))")
+    return placed.withColumn("threshold", threshold).select(*keys, *nodes.columns)
 
 
 def _first_growths(fit: Fit, capacity: int) -> list[Growth]:
@@ -125,10 +125,11 @@ def _first_growths(fit: Fit, capacity: int) -> list[Growth]:
 
 def _grow_in_passes(blocks: DataFrame, works: list[_Work], fits: Mapping[int, Fit], capacity: int) -> Batches:
     """Advance all works level by level, and give the nodes of each as it ends, less those that were handed over."""
-    losses = defaultdict(list)
+    blocks, losses = blocks.persist(), defaultdict(list)
     while works := [work for work in works if len(work.growth.open)]:
         if max(len(work.recent) for work in works) >= _TREES_PER_SETTLEMENT:
-            blocks = stage(blocks.mapInArrow(partial(_settle, works), blocks.schema))
+            blocks, outdated = stage(blocks.mapInArrow(partial(_settle, works), blocks.schema)).persist(), blocks
+            outdated.unpersist()
             for work in works:
                 work.recent = []
         for work, (cuts, loss) in zip(works, _find_cuts(blocks, works), strict=True):
@@ -142,6 +143,7 @@ def _grow_in_passes(blocks: DataFrame, works: list[_Work], fits: Mapping[int, Fi
                 growth.open = growth.open[:0]
             else:
                 yield from _advance_booster(work, cuts, fit, next_tree=len(losses[work.fit]))
+    blocks.unpersist()
 
 
 def _advance_booster(work: _Work, cuts: Cuts, fit: Fit, next_tree: int) -> Batches:
@@ -278,8 +280,8 @@ def _finish_subtrees(fits: Mapping[int, Fit], unit: pa.Table) -> dict:
     return finish_forest(growth, entries, bins).columns()
 
 
-def _bin_block(n_bins: int, block: pa.Table, edges: pa.Table) -> dict:
-    by_cut = edges.sort_by([("cut", "ascending"), ("feature", "ascending")])["edge"].to_numpy().reshape(n_bins - 1, -1)
+def _bin_block(block: pa.Table, edges: pa.Table) -> dict:
+    by_cut = to_matrix(edges.sort_by("feature")["edges"]).T
     return {
         "bins": [binned(to_matrix(block["vector"]), by_cut).tobytes()],
         "labels": [block["true_label"].to_numpy().astype(np.int8).tobytes()],

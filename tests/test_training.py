@@ -84,8 +84,8 @@ def test_bin_edges_from_sorted_slices_equal_those_from_one_sort(spark):
     rows = [(size, vector.tolist()) for size, values in problems.items() for vector in values]
     edges = edge_table(spark.createDataFrame(rows, "size int, vector array<float>"), ["size"], 8).toPandas()
     for size, values in problems.items():
-        found = edges[edges["size"] == size].pivot(index="cut", columns="feature", values="edge")
-        np.testing.assert_array_equal(found, edges_of(values, 8))
+        found = edges[edges["size"] == size].sort_values("feature").edges
+        np.testing.assert_array_equal(np.column_stack(found), edges_of(values, 8))
 
 
 def test_the_number_of_bins_has_to_fit_a_byte():
