@@ -59,17 +59,20 @@ _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Node(NamedTuple):
-    """An element, or a block of ``text`` of which ``linked`` characters lie in links. A parent precedes its nodes."""
+    """An element with its class ``names``, or a block of ``text`` of which ``linked`` characters lie in links."""
 
     parent: int
     depth: int
     tag: str
+    names: str = ""
     hint: int = 0
     text: str = ""
     linked: int = 0
 
 
 class Page(NamedTuple):
+    """The nodes are in page order, so a parent precedes its children."""
+
     title: str
     nodes: list[Node]
 
@@ -106,7 +109,7 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self._end_text()
             return
-        hint, hidden = _read_attributes(attrs) if attrs else (0, False)
+        names, hint, hidden = _read_attributes(dict(attrs)) if attrs else ("", 0, False)
         is_block = tag in _BLOCKS or (hint >= Hint.CLUTTER and not any(map(str.strip, self._pending)))
         if tag in _BLOCKS:
             while (block := self._open[self._open[-1].block_at]).tag == "p" or block.tag in _ENDS.get(tag, ()):
@@ -114,7 +117,7 @@ class _TreeBuilder(HTMLParser):
         _, node, block_at, in_link, unseen = self._open[-1]
         if is_block:
             self._end_text()
-            self.nodes.append(Node(node, self.nodes[node].depth + 1, tag if tag in _BLOCKS else "div", hint))
+            self.nodes.append(Node(node, self.nodes[node].depth + 1, tag if tag in _BLOCKS else "div", names, hint))
             node, block_at = len(self.nodes) - 1, len(self._open)
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, node, block_at, in_link or tag == "a", unseen or hidden or tag in _UNSEEN))
@@ -151,17 +154,14 @@ class _TreeBuilder(HTMLParser):
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 parent = self._open[-1].node
-                self.nodes.append(Node(parent, self.nodes[parent].depth + 1, TEXT, 0, text, self._linked))
+                self.nodes.append(Node(parent, self.nodes[parent].depth + 1, TEXT, "", 0, text, self._linked))
             self._pending, self._linked = [], 0
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """An element's hint, and whether it is hidden."""
-    hint, hidden = 0, False
-    for name, value in attrs:
-        if name in ("class", "id", "role") and value:
-            for word in _NAME_WORD.findall(value):
-                hint |= _HINT_OF.get(word.lower(), 0)
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
-            hidden = True
-    return min(hint, int(Hint.COMMENTS)), hidden
+def _read_attributes(attrs: dict[str, str | None]) -> tuple[str, int, bool]:
+    """An element's class names, its hint, and whether it is hidden."""
+    hint = 0
+    for word in _NAME_WORD.findall(" ".join(filter(None, map(attrs.get, ("class", "id", "role"))))):
+        hint |= _HINT_OF.get(word.lower(), 0)
+    hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
+    return attrs.get("class") or "", min(hint, int(Hint.COMMENTS)), hidden

@@ -17,6 +17,8 @@ SAMPLE_PAGES = 150
 SAMPLE_BYTES = 4 << 20
 LAYOUTS = 600
 
+_NEGLIGIBLE = 0.01
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -45,9 +47,10 @@ class ContentModel:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: page_id, url, the main ``text`` with one block to a line, and the model's ``confidence``.
 
-        A block is kept if its marginal of being content is at least a half. The confidence is the mean
-        probability that a block was judged rightly. A null or empty page gives an empty text. Every row
-        is read on its own and whole, whatever its id. Other columns are ignored.
+        A block is kept if its marginal of being content is at least half that of the page's likeliest
+        block, unless even that is negligible. The confidence is the mean probability that a block was
+        judged rightly. A null or empty page gives an empty text. Every row is read on its own and whole,
+        whatever its id. Other columns are ignored.
         """
         return map_texts(pages, "html", ["page_id", "url"], self.read, "text string, confidence double")
 
@@ -57,17 +60,19 @@ class ContentModel:
         scores = sum(self.weights[slot] for slot in forest.features()[0].T)
         joint, _ = sum_product(potentials_of(scores, forest.is_text), forest.parent, forest.levels)
         content = joint[:, :, CONTENT].sum(axis=1)
-        doubt = np.bincount(forest.page, np.minimum(content, 1 - content).clip(0) * forest.is_text)
+        likeliest = np.maximum.reduceat(content * forest.is_text, forest.roots)
+        kept = content >= np.maximum(likeliest / 2, _NEGLIGIBLE)[forest.page]
+        doubt = np.bincount(forest.page, np.abs(kept - content) * forest.is_text)
         blocks = np.bincount(forest.page, forest.is_text)
-        return {"text": forest.joined_texts(content >= 0.5), "confidence": 1 - doubt / np.maximum(blocks, 1)}
+        return {"text": forest.joined_texts(kept), "confidence": 1 - doubt / np.maximum(blocks, 1)}
 
 
 def _self_labelled(pages: Sequence[str]) -> list[tuple[str, str]]:
-    """The pages with a single article element outside clutter, each with that element's headline and unmarked text."""
+    """The pages whose prose lies mostly in one article element, each with its headline and unmarked text."""
     if not pages:
         return []
     forest = PageForest(list(map(parse_page, pages)))
-    is_article = forest.has_tag("article") & (forest.marks == 0)
+    is_article = forest.has_tag("article") & (forest.marks == 0) & (forest.share > 0.5)
     is_main = (forest.from_above(is_article) > 0) & ((forest.marks == 0) | forest.has_tag("h1")[forest.parent])
     labelled = zip(pages, forest.joined_texts(is_main), np.bincount(forest.page, is_article), strict=True)
     return [(html, text) for html, text, articles in labelled if articles == 1 and text]

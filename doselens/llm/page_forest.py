@@ -10,8 +10,11 @@ _TAG_NUMBERS = {tag: number for number, tag in enumerate([TEXT, *BLOCK_TAGS])}
 _CLUTTER_TAGS = "nav aside header footer form dialog menu"
 _PROSE_TAGS = "p h1 h2 h3 h4 h5 h6 pre blockquote"
 
-# Text counts this much less for every element around it that is marked as clutter.
-_MARKED_DISCOUNT = 0.02
+# As prose, text counts this much less in a link, and for every element around it that is marked as clutter.
+_DISCOUNT = 0.02
+
+# A top heading that is no longer than this, and does not match the title, is taken for the site's name.
+_SITE_NAME_CHARS = 20
 
 
 class PageForest:
@@ -20,21 +23,26 @@ class PageForest:
     Attributes:
         levels: The nodes at each depth.
         marks: How many elements at or above a node are marked as clutter, by tag or by name.
+        share: A node's share of its page's prose, which is the text outside links and marked clutter.
     """
 
     def __init__(self, pages: Sequence[Page]):
-        parents, depths, tags, hints, self.texts, linked = zip(*(n for page in pages for n in page.nodes), strict=True)
+        nodes = (node for page in pages for node in page.nodes)
+        parents, depths, tags, names, hints, self.texts, linked = zip(*nodes, strict=True)
         self._titles, sizes = [page.title for page in pages], [len(page.nodes) for page in pages]
         self.roots, self.page = np.cumsum([0, *sizes[:-1]]), np.repeat(np.arange(len(pages)), sizes)
         self.parent = np.array(parents) + self.roots[self.page]
         self.parent[self.roots] = -1
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self._tag, self._hint = np.array([_TAG_NUMBERS[tag] for tag in tags]), np.array(hints)
-        self._chars = np.array(list(map(len, self.texts)))
+        self._names, self._chars = np.array(names, object), np.array(list(map(len, self.texts)))
         self._linked = np.minimum(linked, self._chars)
         self.is_text = self._chars > 0
         self._marked = self.has_tag(_CLUTTER_TAGS) | (self._hint >= Hint.CLUTTER)
         self.marks = self.from_above(self._marked)
+        self._prose = (self._chars - (1 - _DISCOUNT) * self._linked) * _DISCOUNT ** np.minimum(self.marks, 8)
+        mass = self.from_below(self._prose)
+        self.share = mass / np.maximum(mass[self.roots][self.page], 1e-30)
 
     def has_tag(self, tags: str) -> np.ndarray:
         """Whether each node has one of these space-separated tags."""
@@ -64,16 +72,17 @@ class PageForest:
     def features(self) -> tuple[np.ndarray, int]:
         """Feature numbers by node and slot, and how many different ones there can be."""
         chars, blocks = self.from_below(self._chars), self.from_below(self.is_text)
-        prose = (self._chars - 0.99 * self._linked) * _MARKED_DISCOUNT ** np.minimum(self.marks, 8)
-        mass = self.from_below(prose)
-        share = np.digitize(mass / np.maximum(mass[self.roots][self.page], 1e-30), [0.02, 0.15, 0.5, 0.9])
+        share = np.digitize(self.share, [0.02, 0.15, 0.5, 0.9])
         links = np.digitize(self.from_below(self._linked) / np.maximum(chars, 1), [0.01, 0.4, 0.8])
+        in_paragraphs = self.from_below(self._chars * self.has_tag("p")[self.parent]) / np.maximum(chars, 1)
         kind = np.where(self.is_text, 0, np.where(self.has_tag(_PROSE_TAGS), 1, 2))
 
-        core, story = self._core(mass, blocks), self._story(mass, prose)
-        in_article = self.from_above(self.has_tag("article") & (self.marks <= self.marks[story][self.page])) > 0
+        core = self._core(blocks)
+        to_core, to_story = self._relation(core), self._relation(self._story())
+        in_article = self.from_above(self.has_tag("article") & (self.share >= 0.15)) > 0
         has_article = self.from_below(in_article)[self.roots][self.page] > 0
-        is_aside = self.from_above(self._marked & (self._relation(story) > 1)) > 0
+        is_aside = self.from_above(self._marked & (to_story > 1)) > 0
+        is_twin = (self._names == self._names[core][self.page]) & (self._names != "")
         slots = (
             (self._tag, len(_TAG_NUMBERS)),
             (np.where(self.parent < 0, 0, self._tag[self.parent]), len(_TAG_NUMBERS)),
@@ -82,27 +91,31 @@ class PageForest:
             (kind * 4 + links, 12),
             (kind * 5 + share, 15),
             (np.digitize(blocks, [1, 2, 4, 10]), 5),
-            ((kind * 5 + self._relation(core)) * 5 + self._relation(story), 75),
+            ((kind * 5 + to_core) * 5 + to_story, 75),
             (((kind * 2 + is_aside) * 2 + in_article) * 2 + has_article, 24),
-            ((self.from_below(self.has_tag("h1")) > 0) * 5 + self._relation(story), 10),
+            ((self.from_below(self.has_tag("h1")) > 0) * 5 + to_story, 10),
+            (is_twin * 5 + to_core, 10),
+            ((to_core * 4 + links) * 3 + np.digitize(in_paragraphs, [0.01, 0.99]), 60),
+            (to_core * 5 + np.where(self.parent < 0, 0, to_core[self.parent]), 25),
         )
         offsets = np.cumsum([0, *(size for _, size in slots)])
         return np.column_stack([values for values, _ in slots]) + offsets[:-1], offsets[-1]
 
-    def _core(self, mass: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    def _core(self, blocks: np.ndarray) -> np.ndarray:
         """Each page's element with the most prose in single blocks right below it."""
         single = np.flatnonzero((blocks == 1) & (self.parent >= 0) & (blocks[self.parent] > 1))
-        return self._best_of_page(np.bincount(self.parent[single], mass[single], len(mass)))
-
-    def _story(self, mass: np.ndarray, prose: np.ndarray) -> np.ndarray:
-        """Each page's smallest element that holds the likeliest headline and further prose."""
-        merit = np.zeros(len(mass))
-        for node in np.flatnonzero(self.is_text & self.has_tag("h1 h2")[self.parent]).tolist():
-            merit[node] = 1 + 2 * (self.texts[node] in self._titles[self.page[node]])
-        merit += (merit > 0) * self.has_tag("h1")[self.parent] + prose / (1 + prose)
-        headline = self._best_of_page(merit)
-        holds_more = (self._relation(headline) == 1) & (mass > 1.01 * mass[headline][self.page])
-        return self._best_of_page(holds_more * np.arange(len(mass)))
+        return self._best_of_page(np.bincount(self.parent[single], self.share[single], len(blocks)))
+
+    def _story(self) -> np.ndarray:
+        """Each page's smallest element that holds its likeliest headline, or else its longest block, and more prose."""
+        merit = self._prose / (1 + self._prose)
+        for node in np.flatnonzero(self.is_text & self.has_tag("h1 h2")[self.parent] & (self._linked == 0)).tolist():
+            title = self._titles[self.page[node]]
+            merit[node] += 2 * (self.texts[node] in title and 3 * len(self.texts[node]) > len(title))
+        merit += self.is_text & self.has_tag("h1")[self.parent] & (self._prose > _SITE_NAME_CHARS)
+        anchor = self._best_of_page(merit)
+        holds_more = (self._relation(anchor) == 1) & (self.share > 1.05 * self.share[anchor][self.page])
+        return self._best_of_page(holds_more * np.arange(len(merit)))
 
     def _best_of_page(self, merit: np.ndarray) -> np.ndarray:
         return np.lexsort((-merit, self.page))[self.roots]

@@ -5,6 +5,7 @@ the page gives away through semantic tags and telling class names.
 """
 
 import random
+from collections.abc import Callable
 
 from doselens.llm.dom import CLUTTER_WORDS, COMMENT_WORDS, CONTENT_WORDS
 
@@ -22,45 +23,70 @@ class _Layout:
 
     def page(self) -> tuple[str, str]:
         title, site = self._words(2, 10), self._words(1, 2)
-        column = self._some(0.2, self._link_row, self._notice) + self._article(title)
-        column += self._some(0.35, self._link_row, self._notice, self._sidebar, self._comments)
-        columns = [self._box("main", CONTENT_WORDS, column) if self._sometimes(0.6) else column]
-        columns += [self._sidebar() for _ in range(self._chance.choice([0, 1, 1, 2]))]
-        self._chance.shuffle(columns)
-        middle = "".join(columns)
-        if self._sometimes(0.15):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
-        elif self._sometimes(0.5):
-            middle = self._box("div", ["with-sidebar", "content-side", *["row"] * 8], middle)
-        top = self._some(0.3, self._notice) + self._header(site) + self._some(0.3, self._menu, self._notice)
-        body = top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        body = self._in_a_table(title, site) if self._sometimes(0.1) else self._in_columns(title, site)
         if self._sometimes(0.3):
             wrapper = self._chance.choice(["div", "div", "div", "center", "form"])
             body = f"<{wrapper}>{body}</{wrapper}>"
         head = self._chance.choice([title, f"{title} | {site}", f"{title} | {site}", self._words(2, 6)])
         return f"<html><head><title>{head}</title></head><body>{body}</body></html>", "\n".join(self._lines)
 
+    def _in_columns(self, title: str, site: str) -> str:
+        article = self._article(title)
+        if not (self._semantic or self._named) or self._sometimes(0.88):
+            article = self._box(self._chance.choice(["article"] * 4 + ["main", "div"]), CONTENT_WORDS, article)
+        column = self._some(0.2, self._link_row, self._notice) + article
+        column += self._some(0.35, self._link_row, self._notice, self._sidebar, self._comments)
+        columns = [self._box("main", CONTENT_WORDS, column) if self._sometimes(0.5) else column]
+        columns += [self._sidebar() for _ in range(self._chance.choice([0, 0, 1, 1, 2]))]
+        self._chance.shuffle(columns)
+        middle = "".join(columns)
+        if self._sometimes(0.45):
+            middle = self._box("div", ["with-sidebar", "content-side", *["row"] * 8], middle)
+        top = self._some(0.3, self._notice) + self._header(site) + self._some(0.3, self._menu, self._notice)
+        return top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
+
+    def _in_a_table(self, title: str, site: str) -> str:
+        sides = [self._chance.choice([self._menu, self._remark, self._sidebar])() for _ in range(2)]
+        rows = [[self._header(site)], [sides[0], self._article(title), sides[1]], [self._remark()]]
+        return self._tagged("table", "".join(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" for cells in rows))
+
     def _article(self, title: str) -> str:
         headline = ""
-        if self._sometimes(0.9):
+        if self._sometimes(0.75):
             self._lines.append(title)
             headline = self._tagged(self._chance.choice(["h1", "h1", "h1", "h2"]), title)
             if self._sometimes(0.2):
                 headline = self._box("header", ["entry-header", "headline"], headline)
-        tag = self._chance.choice(["p"] * 6 + ["div", ""])
-        parts = [self._paragraph(tag)]
-        for _ in range(self._chance.choice([0, 1, 2, 3, 5, 8, 14])):
-            if (self._semantic or self._named) and self._sometimes(0.1):
-                parts.append(self._box("aside", CLUTTER_WORDS, self._remark()))
-            parts.append(self._insert() if self._sometimes(0.25) else self._paragraph(tag))
-        body = self._box("section", CONTENT_WORDS, "".join(parts)) if self._sometimes(0.35) else "".join(parts)
+        tag, wrapping = self._chance.choice(["p"] * 5 + ["div", ""]), self._chance.choice([0] * 10 + [1, 2])
+        sections = [self._section(tag, wrapping) for _ in range(self._chance.choice([1, 1, 1, 2, 2, 3]))]
+        if self._sometimes(0.3):
+            headline, sections[0] = "", headline + sections[0]
+        if sections[1:] or self._sometimes(0.3):
+            name = self._chance.choice([*CONTENT_WORDS, *["part"] * 8])
+            sections = [self._box("section", [name], section) for section in sections]
+        body = (self._interruption(0.4) or self._some(0.3, self._link_row)).join(sections)
         ending = self._some(0.15, self._link_row, self._menu, self._form)
         if self._named:
             ending += self._some(0.15, self._notice, self._comments)
         if self._semantic:
             ending += self._some(0.1, self._footer)
-        outer = self._chance.choice(["article"] * 4 + ["main", "div"])
-        return self._box(outer, CONTENT_WORDS, headline + body + ending)
+        return headline + body + ending
+
+    def _section(self, tag: str, wrapping: int) -> str:
+        """Paragraphs with this tag, each inside so many plain elements, and whatever stands between them."""
+
+        def paragraph() -> str:
+            return "<div>" * wrapping + self._paragraph(tag) + "</div>" * wrapping
+
+        parts = [paragraph()]
+        for _ in range(self._chance.choice([0, 1, 2, 3, 5, 10])):
+            parts += [self._interruption(0.1), self._insert() if self._sometimes(0.25) else paragraph()]
+        return "".join(parts)
+
+    def _interruption(self, share: float) -> str:
+        """Clutter amid an article, which only a page that marks its parts can set apart."""
+        is_there = (self._semantic or self._named) and self._sometimes(share)
+        return self._box("aside", CLUTTER_WORDS, self._remark()) if is_there else ""
 
     def _paragraph(self, tag: str, longest: int = 90) -> str:
         words = self._words(1, self._chance.choice([4, 25, longest, longest])).split()
@@ -92,7 +118,8 @@ class _Layout:
         return self._box("aside", CLUTTER_WORDS, heading * self._sometimes(0.6) + self._some(1, *parts))
 
     def _teaser(self) -> str:
-        return self._box("article", ["card"], self._tagged("h3", self._link(self._words(3, 8))) + self._remark())
+        heading = self._tagged(self._chance.choice(["h2", "h3"]), self._link(self._words(3, 8)))
+        return self._tagged(self._chance.choice(["article", "div"]), heading + self._remark())
 
     def _comments(self) -> str:
         posts = [self._tagged("h3", self._words(1, 2)) * self._sometimes(0.6)]
@@ -129,7 +156,7 @@ class _Layout:
             name = f"{self._chance.choice(CONTENT_WORDS)}-{name}"
         return f"<{tag} class='{name}'>{inner}</{tag}>"
 
-    def _some(self, share: float, *parts) -> str:
+    def _some(self, share: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._sometimes(share))
 
     def _sometimes(self, share: float) -> bool:
