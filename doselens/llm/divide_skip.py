@@ -14,6 +14,8 @@ from doselens.functions.arrays import concatenated_ranges, run_starts, scrambled
 # The paper's coefficient for the share of the overlap that the long lists may account for.
 _LONG_LIST_COST = 0.0085
 
+_PARITY_BITS_PER_SHINGLE = 8
+
 
 class InvertedIndex:
     """The ascending lists of the sets that hold each shared shingle.
@@ -39,6 +41,7 @@ class InvertedIndex:
         self._sizes = np.bincount(owners, minlength=n_sets)
         self._shared = np.bincount(members, weights[numbers], n_sets)
         self._share = threshold / (1 + threshold)
+        self._parities = _parities(owners, shingles, n_sets)
 
     def links(self) -> Iterator[tuple[int, int, float]]:
         """Every two sets that are similar enough, with their Jaccard similarity."""
@@ -60,6 +63,8 @@ class InvertedIndex:
         needed = -(-(self._sizes + self._sizes[query]) * self._share.numerator // self._share.denominator)
         possible = (needed <= np.minimum(self._shared, self._shared[query])) & (groups != groups[query])
         partners = np.flatnonzero(possible[query + 1 :]) + query + 1
+        differing = np.bitwise_count(self._parities[partners] ^ self._parities[query]).sum(axis=1, dtype=int)
+        partners = partners[2 * needed[partners] <= self._sizes[partners] + self._sizes[query] - differing]
         if not len(partners) or not self._lists_of[query]:
             return
         least = int(needed[partners].min())
@@ -117,6 +122,19 @@ def merge_skip(
                 heapq.heappush(heap, (members[at], number))
 
 
+def _parities(owners: np.ndarray, shingles: np.ndarray, n_sets: int) -> np.ndarray:
+    """Bitmaps in which every shingle of a set flips one bit (Sandes, Teodoro and Melo's bitmap filter, 2020).
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits. That spares the search a
+    crowd of variants that all just miss one another.
+    """
+    words = len(shingles) * _PARITY_BITS_PER_SHINGLE // 64 // n_sets + 1
+    word, bit = np.divmod((shingles >> np.uint64(32)).astype(int) % (64 * words), 64)
+    parities = np.zeros(n_sets * words, np.uint64)
+    np.bitwise_xor.at(parities, owners.astype(int) * words + word, np.uint64(1) << bit.astype(np.uint64))
+    return parities.reshape(n_sets, words)
+
+
 def _grouped(values: np.ndarray, keys: np.ndarray, n_keys: int) -> list[list[int]]:
     """For each key from 0, its values in ascending order."""
     ordered = (np.sort(keys.astype(np.int64) << 32 | values) & 0xFFFFFFFF).tolist()
