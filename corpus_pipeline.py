@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, what its predecessor kept and the data folder. All but the last return
-rows with the columns of the documents. What becomes of odd rows is stated by each stage's operator.
+rows with all columns of the documents, whatever their names. Every stage reads whole texts, and makes
+an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,42 @@ from doselens.sources.output import job_output
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the tagger, trained on the folder's labelled documents, rejects."""
+    """Drop the documents that the tagger, trained on the folder's labelled documents, rejects.
+
+    Each row is judged by its text alone, and null or empty texts stay.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Texts without words are nobody's copy. Of rows that share an id one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a window of the folder's benchmark."""
+    """Drop the documents that repeat a window of the folder's benchmark.
+
+    Each row is judged by its text alone, and null or empty texts stay.
+    """
     return BenchmarkOverlap(docs, read_corpus_table(spark, sf_dir, "benchmark")).clean()
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents in the sources' target proportions; one that is drawn twice appears twice."""
+    """Draw the documents in the sources' target proportions; one that is drawn twice appears twice.
+
+    Texts without words are never drawn, repeated rows count once, and a null source is a source of its own.
+    """
     return standard_mix(docs).documents()
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences of one length."""
+    """Tokenise the mix and pack it into sequences of one length.
+
+    Every row is packed, repeats included, and a long text runs over several sequences.
+    """
     return pack_sequences(docs, Vocabulary.load())
 
 
