@@ -19,6 +19,7 @@ SAMPLE_BYTES = 6 << 20
 
 _FIELDS = "score double, spans array<struct<start: int, end: int>>"
 _CONTEXT_WORDS = 8
+_TEXTS_AT_ONCE = 200
 _L2 = 0.05
 
 # Marginals below this are background, which would otherwise add up over a long clean text.
@@ -74,7 +75,9 @@ class ToxicityModel:
         nearby = np.convolve(is_known, np.ones(2 * _CONTEXT_WORDS + 1))[_CONTEXT_WORDS:-_CONTEXT_WORDS] > 0
         joined = (words.joined & np.roll(nearby, 1))[nearby]
         model = replace(model, tagger=ChainCrf.fit(features[words.kinds[nearby]], tags[nearby], joined, len(keys), _L2))
-        evidence = _evidence(words, model._marginals(words), len(flagged))
+        starts = range(0, len(flagged), _TEXTS_AT_ONCE)
+        parts = (TaggableWords(words.texts[start : start + _TEXTS_AT_ONCE]) for start in starts)
+        evidence = np.vstack([_evidence(part, model._marginals(part)) for part in parts])
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             margins = evidence @ weights
@@ -99,7 +102,7 @@ class ToxicityModel:
     def _judge(self, texts: list[bytes]) -> dict:
         words = TaggableWords(texts)
         marginals = self._marginals(words)
-        scores = _logistic(_evidence(words, marginals, len(texts)) @ self.evidence_weights)
+        scores = _logistic(_evidence(words, marginals) @ self.evidence_weights)
         return {"score": scores, "spans": words.spans_of(marginals >= 0.5)}
 
     def _marginals(self, words: TaggableWords) -> np.ndarray:
@@ -110,11 +113,11 @@ class ToxicityModel:
         return pd.Index(self.keys).get_indexer(words.features.ravel()).reshape(words.features.shape)
 
 
-def _evidence(words: TaggableWords, marginals: np.ndarray, n_texts: int) -> np.ndarray:
+def _evidence(words: TaggableWords, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, and measures of the expected number of toxic words and of their share."""
-    expected = np.bincount(words.owners, marginals * (marginals >= _NOISE), n_texts)
-    share = expected / np.maximum(np.bincount(words.owners, minlength=n_texts), 1)
-    return np.column_stack([np.ones(n_texts), np.log1p(expected), np.sqrt(share)])
+    expected = np.bincount(words.owners, marginals * (marginals >= _NOISE), len(words.texts))
+    share = expected / np.maximum(np.bincount(words.owners, minlength=len(words.texts)), 1)
+    return np.column_stack([np.ones(len(words.texts)), np.log1p(expected), np.sqrt(share)])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ class TaggableWords:
     """
 
     def __init__(self, texts: Sequence[bytes]):
-        self._texts = texts
+        self.texts = texts
         self._words = words = Words(list(map(_folded, texts)), ALPHANUMERIC)
         self.kinds, spellings = pd.factorize(words.hashes())
         example = np.empty(len(spellings), np.int64)
@@ -53,7 +53,7 @@ class TaggableWords:
         """Tag the words that overlap their text's spans, which are half-open ranges of code points."""
         tags, words = np.zeros(len(self.kinds), bool), self._words
         ends = words.starts + words.lengths
-        for text, origin, marked in zip(self._texts, words.origins, spans, strict=False):
+        for text, origin, marked in zip(self.texts, words.origins, spans, strict=False):
             for span in marked:
                 start, end = (origin + len(text.decode(errors="replace")[:at].encode()) for at in span)
                 tags[np.searchsorted(ends, start, "right") : np.searchsorted(words.starts, end)] = True
@@ -65,9 +65,9 @@ class TaggableWords:
         firsts, lasts = np.flatnonzero(tags & ~continues), np.flatnonzero(tags & ~np.roll(continues, -1))
         owners = self.owners[firsts]
         in_bytes = np.column_stack([words.starts[firsts], words.starts[lasts] + words.lengths[lasts]])
-        spans = [[] for _ in self._texts]
+        spans = [[] for _ in self.texts]
         for owner in np.unique(owners):
-            characters = np.flatnonzero(np.frombuffer(self._texts[owner], np.uint8) & 0xC0 != 0x80)
+            characters = np.flatnonzero(np.frombuffer(self.texts[owner], np.uint8) & 0xC0 != 0x80)
             own = in_bytes[slice(*np.searchsorted(owners, [owner, owner + 1]))] - words.origins[owner]
             spans[owner] = list(map(tuple, np.searchsorted(characters, own).tolist()))
         return spans
