@@ -6,14 +6,15 @@ so nothing is shuffled and a mixed corpus keeps its order from shard to shard.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import count
+from functools import cached_property, partial
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from doselens.functions.arrays import concatenated_ranges, from_blobs, to_blobs
 from doselens.llm.batches import bounded, utf8
@@ -31,6 +32,9 @@ _TOKENS_PER_OUTPUT_BATCH = 500_000
 # No chunk holds a space after another character, so this marks their borders in one call of the encoder.
 _BORDER = "| |"
 
+# The faster library takes quadratic time on a long word, so chunks beyond this size go to the other.
+_LONG_CHUNK_BYTES = 2000
+
 
 def pack_sequences(
     documents: DataFrame,
@@ -118,21 +122,38 @@ class _Encoder:
         if merged != sorted(merged):
             raise ValueError("the vocabulary's ids must follow the order of its merges")
         self._border_id, self._end_id, self._type = max(vocabulary.ids.values()) + 1, end_id, vocabulary.id_type
-        self._merger = tiktoken.Encoding(
+        self._source = vocabulary.source
+        self._fast = tiktoken.Encoding(
             "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={_BORDER: self._border_id}
         )
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end token, and how many each text has."""
         chunks = Chunks(texts)
-        joined = _BORDER.encode().join([*chunks.distinct, b""]).decode(errors="replace")
-        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        runs = groupby(chunks.distinct, lambda chunk: len(chunk) > _LONG_CHUNK_BYTES)
+        ids = np.concatenate([np.empty(0, np.uint32), *(self._bordered_ids(run, is_long) for is_long, run in runs)])
         ends = np.flatnonzero(ids == self._border_id)
         sizes = np.diff(ends, prepend=-1) - 1
         spelled = ids.astype(self._type)[concatenated_ranges((ends - sizes)[chunks.order], sizes[chunks.order])]
         totals = chunks.totals(sizes)
         return np.insert(spelled, np.cumsum(totals), self._end_id), totals + 1
 
+    def _bordered_ids(self, chunks: Iterable[bytes], is_long: bool) -> np.ndarray:
+        """The ids of some chunks, each followed by the border's."""
+        if is_long:
+            each = (self._steady.encode(chunk.decode(errors="replace"), add_special_tokens=False) for chunk in chunks)
+            return np.array([number for encoded in each for number in (*encoded.ids, self._border_id)], np.uint32)
+        joined = _BORDER.encode().join([*chunks, b""]).decode(errors="replace")
+        return self._fast.encode_to_numpy(joined, allowed_special="all")
+
+    @cached_property
+    def _steady(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._source)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
 
 def _pack(
     vocabulary: Vocabulary, length: int, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]

@@ -19,13 +19,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAY_END_A_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class Vocabulary:
-    """``ids`` of the ordinary tokens, the ``merges`` by rank as ids (left, right, merged), and ``special`` ids."""
+    """A tokenizer file's content.
+
+    Attributes:
+        ids: The ids of the ordinary tokens.
+        merges: By rank, the ids of the left part, the right part and their merger.
+        special: The ids of the special tokens.
+        source: The file's own text.
+    """
 
     ids: dict[bytes, int]
     merges: list[tuple[int, int, int]]
     special: dict[str, int]
+    source: str
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -33,7 +41,8 @@ class Vocabulary:
 
         Only the session's own machine needs the file.
         """
-        spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8"))
+        source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+        spec = json.loads(source)
         model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
         special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not spec.get("normalizer")
@@ -45,6 +54,7 @@ class Vocabulary:
             {bytes(map(byte_of.get, token)): number for token, number in spelled.items() if token not in special},
             [(spelled[left], spelled[right], spelled[left + right]) for left, right in pairs],
             special,
+            source,
         )
 
     @property

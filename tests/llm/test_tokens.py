@@ -49,6 +49,13 @@ def test_ids_of_awkward_texts_equal_the_librarys(encoder, tokenizer, texts):
     assert list(encoder.encode([text.encode() for text in texts])[0]) == expected
 
 
+def test_an_enormous_word_and_run_of_spaces_take_no_quadratic_time(counter, encoder, tokenizer):
+    text = "a " + "x" * 200_000 + " " * 300_000 + "b c"
+    ids = tokenizer.encode(text).ids
+    assert counter([text.encode()])["n_tokens"][0] == len(ids)
+    assert encoder.encode([text.encode()])[0][:-1].tolist() == ids
+
+
 def test_every_odd_row_is_counted_whole(spark, vocabulary, tokenizer):
     rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
     expected = [(doc_id, len(text.encode()), len(tokenizer.encode(text))) for doc_id, text in rows]
