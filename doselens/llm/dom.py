@@ -55,6 +55,7 @@ _HINT_OF = {
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -80,11 +81,17 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Character references are decoded and white space is collapsed."""
     builder = _TreeBuilder()
-    builder.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    builder.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _finished(html)))
     builder.close()
     return Page(" ".join(builder.title.split()), builder.nodes)
 
 
+def _finished(html: str) -> str:
+    """As in a browser, a tag or comment that never ends swallows the rest. The parser would take quadratic time."""
+    unfinished_tag = _MARKUP_START.search(html, html.rfind(">") + 1)
+    return html[: unfinished_tag.start() if unfinished_tag else None] + "<!-- -->"
+
+
 class _Open(NamedTuple):
     """An open element, the node that takes its text, and that node's place among the open elements."""
 
