@@ -1,5 +1,6 @@
 """The nodes of many pages as arrays, and the features by which the content model knows them."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,23 @@ _DISCOUNT = 0.02
 # A top heading that is no longer than this, and does not match the title, is taken for the site's name.
 _SITE_NAME_CHARS = 20
 
+# A node has one feature per entry: the combination of its values of these traits.
+_FEATURES = (
+    ("tag",),
+    ("parent_tag",),
+    ("hint",),
+    ("kind", "length"),
+    ("kind", "links"),
+    ("kind", "share"),
+    ("blocks",),
+    ("kind", "to_core", "to_story"),
+    ("kind", "is_aside", "in_article", "has_article"),
+    ("has_h1", "to_story"),
+    ("is_twin", "to_core"),
+    ("to_core", "links", "in_paragraphs"),
+    ("to_core", "parent_to_core"),
+)
+
 
 class PageForest:
     """One array entry per node; the pages' roots have parent -1.
@@ -71,35 +89,39 @@ class PageForest:
 
     def features(self) -> tuple[np.ndarray, int]:
         """Feature numbers by node and slot, and how many different ones there can be."""
+        traits, slots, count = self._traits(), [], 0
+        for names in _FEATURES:
+            values, sizes = zip(*map(traits.get, names), strict=True)
+            slots.append(count + np.ravel_multi_index(values, sizes))
+            count += math.prod(sizes)
+        return np.column_stack(slots), count
+
+    def _traits(self) -> dict[str, tuple[np.ndarray, int]]:
+        """Each trait's value for every node, and its number of values. A twin has the class names of the core."""
         chars, blocks = self.from_below(self._chars), self.from_below(self.is_text)
-        share = np.digitize(self.share, [0.02, 0.15, 0.5, 0.9])
-        links = np.digitize(self.from_below(self._linked) / np.maximum(chars, 1), [0.01, 0.4, 0.8])
-        in_paragraphs = self.from_below(self._chars * self.has_tag("p")[self.parent]) / np.maximum(chars, 1)
-        kind = np.where(self.is_text, 0, np.where(self.has_tag(_PROSE_TAGS), 1, 2))
-
-        core = self._core(blocks)
+        core, is_root = self._core(blocks), self.parent < 0
         to_core, to_story = self._relation(core), self._relation(self._story())
         in_article = self.from_above(self.has_tag("article") & (self.share >= 0.15)) > 0
-        has_article = self.from_below(in_article)[self.roots][self.page] > 0
-        is_aside = self.from_above(self._marked & (to_story > 1)) > 0
-        is_twin = (self._names == self._names[core][self.page]) & (self._names != "")
-        slots = (
-            (self._tag, len(_TAG_NUMBERS)),
-            (np.where(self.parent < 0, 0, self._tag[self.parent]), len(_TAG_NUMBERS)),
-            (self._hint, len(Hint)),
-            (kind * 5 + np.digitize(chars, [1, 25, 80, 300]), 15),
-            (kind * 4 + links, 12),
-            (kind * 5 + share, 15),
-            (np.digitize(blocks, [1, 2, 4, 10]), 5),
-            ((kind * 5 + to_core) * 5 + to_story, 75),
-            (((kind * 2 + is_aside) * 2 + in_article) * 2 + has_article, 24),
-            ((self.from_below(self.has_tag("h1")) > 0) * 5 + to_story, 10),
-            (is_twin * 5 + to_core, 10),
-            ((to_core * 4 + links) * 3 + np.digitize(in_paragraphs, [0.01, 0.99]), 60),
-            (to_core * 5 + np.where(self.parent < 0, 0, to_core[self.parent]), 25),
-        )
-        offsets = np.cumsum([0, *(size for _, size in slots)])
-        return np.column_stack([values for values, _ in slots]) + offsets[:-1], offsets[-1]
+        linked, in_paragraphs = map(self.from_below, (self._linked, self._chars * self.has_tag("p")[self.parent]))
+        return {
+            "tag": (self._tag, len(_TAG_NUMBERS)),
+            "parent_tag": (np.where(is_root, 0, self._tag[self.parent]), len(_TAG_NUMBERS)),
+            "hint": (self._hint, len(Hint)),
+            "kind": (np.where(self.is_text, 0, np.where(self.has_tag(_PROSE_TAGS), 1, 2)), 3),
+            "length": _graded(chars, 1, 25, 80, 300),
+            "blocks": _graded(blocks, 1, 2, 4, 10),
+            "share": _graded(self.share, 0.02, 0.15, 0.5, 0.9),
+            "links": _graded(linked / np.maximum(chars, 1), 0.01, 0.4, 0.8),
+            "in_paragraphs": _graded(in_paragraphs / np.maximum(chars, 1), 0.01, 0.99),
+            "to_core": (to_core, 5),
+            "parent_to_core": (np.where(is_root, 0, to_core[self.parent]), 5),
+            "to_story": (to_story, 5),
+            "is_aside": (self.from_above(self._marked & (to_story > 1)) > 0, 2),
+            "is_twin": ((self._names == self._names[core][self.page]) & (self._names != ""), 2),
+            "in_article": (in_article, 2),
+            "has_article": (self.from_below(in_article)[self.roots][self.page] > 0, 2),
+            "has_h1": (self.from_below(self.has_tag("h1")) > 0, 2),
+        }
 
     def _core(self, blocks: np.ndarray) -> np.ndarray:
         """Each page's element with the most prose in single blocks right below it."""
@@ -126,3 +148,7 @@ class PageForest:
         before = np.arange(len(self.page)) < chosen[self.page]
         cases = [is_chosen, self.from_below(is_chosen) > 0, self.from_above(is_chosen) > 0, before]
         return np.select(cases, list(range(len(cases))), len(cases))
+
+
+def _graded(amounts: np.ndarray, *steps: float) -> tuple[np.ndarray, int]:
+    return np.digitize(amounts, steps), len(steps) + 1
