@@ -18,13 +18,17 @@ from doselens.llm.divide_skip import InvertedIndex
 from doselens.llm.keys import with_summaries
 from doselens.llm.prefix_blocks import blocked_sets, shingle_sets
 from doselens.operators.blocks import Kernel, apply_kernel
-from doselens.operators.frames import broadcast_if_small, stage
+from doselens.operators.frames import aggregate, broadcast_if_small, stage
+from doselens.session import parallelism
 
 TASK_BYTES = 6 << 20
 
 # What a document weighs in a tile besides its text. It bounds a tile's pairs however short the texts are.
 _MEMBER_BYTES = 2048
 
+# A block with more members than this is crowded, and is spread over many tasks even if it would fit in one.
+_CROWD = 64
+
 
 class JaccardJoin:
     """The documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
@@ -42,12 +46,10 @@ class JaccardJoin:
         self._index, self._tile_bytes = partial(_index, width, ratio), task_bytes
         self._sets = stage(blocked_sets(documents, width, ratio, task_bytes))
 
-        blocked = self._sets.where("size(blocks) > 0")
-        weighed = blocked.selectExpr("doc_id", "fingerprint", "blocks", f"length(text) + {_MEMBER_BYTES}L AS weight")
-        self._classes = stage(with_summaries(weighed, "fingerprint", "doc_id", class_id=(F.min, "doc_id")))
-        members = self._classes.where("doc_id = class_id").selectExpr("doc_id", "weight", "explode(blocks) AS block")
-        measured = with_summaries(members, "block", "doc_id", block_weight=(F.sum, "weight"))
-        self._members = stage(measured.where("block_weight > weight").withColumn("group", F.col("doc_id")))
+        weighed = self._sets.withColumn("weight", F.expr(f"length(text) + {_MEMBER_BYTES}L")).drop("text")
+        blocked = weighed.where("size(blocks) > 0")
+        self._classes = stage(with_summaries(blocked, "fingerprint", "doc_id", class_id=(F.min, "doc_id")))
+        self._members = stage(_block_members(self._classes.where("doc_id = class_id"), ratio, task_bytes))
 
     def classes(self) -> DataFrame:
         """Per document: doc_id, ``n_shingles`` and ``class_id``, the smallest id with the same non-empty set."""
@@ -55,22 +57,22 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two classes: ``class_id``, the larger ``other_id`` and their ``jaccard``."""
-        tiles = self._paired_tiles(self._members.withColumn("asks", F.lit(True)))
+        tiles = self._paired_tiles(self._members.selectExpr("*", "true AS asks", "block_weight AS asked"))
         fields = "class_id bigint, other_id bigint, jaccard double"
         return self._search(tiles, partial(_all_links, self._index), fields).distinct()
 
     def components(self) -> DataFrame:
         """Per document: doc_id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        An oversized block is first dealt into tiles twice, which connects most of a group of near
+        A crowded block is first dealt into tiles twice, which connects most of a group of near
         copies. Only members outside its prevailing component are then compared with all others, so
         such a group costs time in proportion to its size and no link is missed.
         """
         copies = self._classes.select("doc_id", "class_id")
         roots = connected_components(copies.union(self._merges(self._dealt_tiles())))
-        oversized = self._members.where(f"block_weight > {self._tile_bytes}")
-        if not oversized.isEmpty():
-            merges = stage(self._merges(self._paired_tiles(_with_stragglers_asking(oversized, roots))))
+        crowded = self._members.where("tiles > 1")
+        if not crowded.isEmpty():
+            merges = stage(self._merges(self._paired_tiles(_with_stragglers_asking(crowded, roots))))
             if not merges.isEmpty():
                 roots = connected_components(roots.union(merges))
         return self._labelled(roots.toDF("doc_id", "component_id"), "component_id")
@@ -80,19 +82,22 @@ class JaccardJoin:
         return joined.withColumn(label, F.coalesce(label, "doc_id"))
 
     def _dealt_tiles(self) -> DataFrame:
-        """A block that fits is one tile. A larger one is dealt into tiles by two independent hashes."""
-        counted = self._members.withColumn("tiles", F.expr(f"ceil(block_weight / {self._tile_bytes})"))
-        dealt = counted.withColumn("deal", F.expr("explode(sequence(1, least(tiles, 2)))"))
-        return dealt.withColumn("tile", F.expr("deal * tiles + pmod(xxhash64(deal, doc_id), tiles)"))
+        """An ordinary block is one tile. A crowded one is dealt into tiles twice over, and each gets its hub."""
+        dealt = self._members.withColumn("deal", F.expr("explode(sequence(1, least(tiles, 2)))"))
+        places = "if(is_hub, sequence(0, tiles - 1), array(pmod(xxhash64(deal, doc_id), tiles)))"
+        return dealt.selectExpr("*", f"explode({places}) AS place").withColumn("tile", F.expr("deal * tiles + place"))
 
     def _paired_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles of two chunks each, in which every member that ``asks`` meets every other member of its block."""
-        asking = members.withColumn("asking", F.expr("if(asks, weight, 0)"))
+        """Tiles of two chunks each, in which every member that ``asks`` meets every other member of its block.
+
+        ``asked`` is the weight of a block's askers. Chunks are sized to give every task about one tile,
+        but are neither tiny nor too large for a task.
+        """
+        one_tile_each = f"sqrt(double(asked) * block_weight / {parallelism(members.sparkSession)})"
+        chunk_weight = f"least(greatest({one_tile_each}, block_weight / tiles), {self._tile_bytes / 2}D)"
         chunked = (
-            with_summaries(asking, "block", "doc_id", asked=(F.sum, "asking"))
-            .where("asked > 0")
-            .withColumn("askers", F.expr(f"ceil(2 * asked / {self._tile_bytes})"))
-            .withColumn("chunks", F.expr(f"askers + ceil(2 * (block_weight - asked) / {self._tile_bytes})"))
+            members.withColumn("askers", F.expr(f"ceil(asked / {chunk_weight})"))
+            .withColumn("chunks", F.expr(f"askers + ceil((block_weight - asked) / {chunk_weight})"))
             .withColumn("draw", F.xxhash64("doc_id"))
             .withColumn("chunk", F.expr("if(asks, pmod(draw, askers), askers + pmod(draw, chunks - askers))"))
             .withColumn("partner", F.expr("explode(sequence(0, if(asks, chunks, askers) - 1))"))
@@ -103,9 +108,12 @@ class JaccardJoin:
         return self._search(tiles, partial(_merged_groups, self._index), "group bigint, merged bigint")
 
     def _search(self, tiles: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
-        texts = self._sets.where("text IS NOT NULL").select("doc_id", "text")
-        filled = tiles.select("block", "tile", "doc_id", "group").join(texts, "doc_id")
-        return apply_kernel(filled, ["block", "tile"], kernel, fields).drop("block", "tile")
+        """Run a kernel on every tile with its texts. A block's tiles go to consecutive tasks."""
+        texts, tasks = self._sets.where("text IS NOT NULL").select("doc_id", "text"), parallelism(tiles.sparkSession)
+        task = f"int(pmod(hash(block) + tile, {tasks})) AS task"
+        filled = tiles.selectExpr(task, "block", "tile", "doc_id", "group").join(texts, "doc_id")
+        keys = ["task", "block", "tile"]
+        return apply_kernel(filled.repartitionById(tasks, "task"), keys, kernel, fields, partitioned=True).drop(*keys)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -119,13 +127,44 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return kept.select("row.*")
 
 
+def _block_members(classes: DataFrame, threshold: Fraction, tile_bytes: int) -> DataFrame:
+    """The classes in their blocks, less those that share too little for even the block's smallest set.
+
+    A block's hub is its most ordinary member, such as the original of many variants.
+    """
+    members = classes.selectExpr(
+        *("doc_id", "n_shingles", "n_shared", "weight", "1 AS one"),
+        "struct(rarity, doc_id) AS oddity",
+        "explode(blocks) AS block",
+    )
+    measured = with_summaries(
+        members,
+        "block",
+        "doc_id",
+        block_weight=(F.sum, "weight"),
+        block_size=(F.sum, "one"),
+        smallest=(F.min, "n_shingles"),
+        hub=(F.min, "oddity"),
+    )
+    share = threshold / (1 + threshold)
+    shares_enough = f"n_shared * {share.denominator} >= (n_shingles + smallest) * {share.numerator}"
+    return measured.where(f"block_size > 1 AND {shares_enough}").selectExpr(
+        *("block", "block_weight", "doc_id", "weight"),
+        "doc_id AS group",
+        "doc_id = hub.doc_id AS is_hub",
+        f"ceil(greatest(block_weight / {tile_bytes}, block_size / {_CROWD})) AS tiles",
+    )
+
+
 def _with_stragglers_asking(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Put members into their components, and mark those outside the heaviest component of their block."""
+    """The blocks that span several components. Members outside the heaviest one ask, and the join is salted."""
     placed = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    grouped = stage(placed.withColumn("group", F.coalesce("root", "doc_id")))
-    weights = grouped.groupBy("block", "group").agg(F.sum("weight").alias("weight"))
-    heaviest = weights.groupBy("block").agg(F.expr("max_by(group, struct(weight, group)) AS heaviest"))
-    return grouped.join(stage(heaviest), "block").withColumn("asks", F.expr("group != heaviest"))
+    grouped = placed.withColumns({"group": F.coalesce("root", "doc_id"), "salt": F.pmod(F.xxhash64("doc_id"), "tiles")})
+    groups = aggregate(grouped, ["block", "tiles", "group"], "sum(weight) AS weight")
+    measures = ("max_by(group, struct(weight, group)) AS heaviest", "sum(weight) - max(weight) AS asked")
+    divided = aggregate(groups, ["block", "tiles"], *measures).where("asked > 0")
+    salted = divided.selectExpr("block", "heaviest", "asked", "explode(sequence(0, tiles - 1)) AS salt")
+    return grouped.join(salted, ["block", "salt"]).withColumn("asks", F.expr("group != heaviest"))
 
 
 def _index(width: int, threshold: Fraction, tile: pa.Table) -> InvertedIndex:

@@ -21,7 +21,11 @@ from doselens.llm.batches import utf8
 from doselens.llm.words import BETWEEN_SPACES, Words
 from doselens.session import parallelism
 
-SET_FIELDS = "doc_id bigint, n_shingles bigint, fingerprint binary, blocks array<bigint>, text binary"
+# ``n_shared`` shingles occur in other documents too. ``rarity`` is the mean of one over the shingles' document counts.
+SET_FIELDS = (
+    "doc_id bigint, n_shingles bigint, n_shared bigint, rarity double, fingerprint binary, blocks array<bigint>, "
+    "text binary"
+)
 
 # One row packs what a shard and a bucket tell each other: tokens, their document counts and smallest holders.
 _MESSAGE_FIELDS = "shard int, bucket int, tokens binary, counts binary, holders binary"
@@ -98,12 +102,15 @@ def _describe(width: int, buckets: int, threshold: Fraction, shard: pa.Table, an
     np.add.at(fingerprints[:, 0], owners, scrambled(shingles))
     np.add.at(fingerprints[:, 1], owners, scrambled(~shingles))
 
-    members, blocks = _prefix_blocks(owners, _keys(shingles, buckets), sizes, answers, threshold)
+    owners, counts, holders = _shared_shingles(owners, _keys(shingles, buckets), answers)
+    members, blocks = _prefix_blocks(owners, holders, sizes, threshold)
     n_blocks = np.bincount(members, minlength=len(shard))
     return pa.table(
         {
             "doc_id": shard["doc_id"],
             "n_shingles": sizes,
+            "n_shared": np.bincount(owners, minlength=len(shard)),
+            "rarity": 1 - np.bincount(owners, 1 - 1 / counts, len(shard)) / np.maximum(sizes, 1),
             "fingerprint": to_blobs(fingerprints.ravel(), 2 * np.arange(len(shard) + 1)),
             "blocks": pa.ListArray.from_arrays(np.cumsum([0, *n_blocks], dtype=np.int32), blocks),
             "text": pc.if_else(n_blocks > 0, shard["text"], None),
@@ -111,16 +118,19 @@ def _describe(width: int, buckets: int, threshold: Fraction, shard: pa.Table, an
     )
 
 
-def _prefix_blocks(
-    owners: np.ndarray, keys: np.ndarray, sizes: np.ndarray, answers: pa.Table, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of document and block, by document. Shingles without an answer are the rarest."""
+def _shared_shingles(owners: np.ndarray, keys: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, ...]:
+    """The owner, document count and smallest holder of the answered shingles, by owner and the rarest first."""
     _, buckets, tokens, counts, holders = _unpacked(answers)
     found = pc.index_in(keys, pa.array(buckets.astype(np.int64) << 32 | tokens))
     answer, owners = found.drop_null().to_numpy(), owners[found.is_valid().to_numpy(zero_copy_only=False)]
     order = np.lexsort((holders[answer], counts[answer], owners))
-    owners, holders = owners[order], holders[answer[order]]
+    return owners[order], counts[answer[order]], holders[answer[order]]
+
 
+def _prefix_blocks(
+    owners: np.ndarray, holders: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of document and block, by document. A document's shared shingles are its last."""
     remaining = np.cumsum(np.bincount(owners, minlength=len(sizes)))[owners] - np.arange(len(owners))
     in_prefix = remaining * threshold.denominator >= sizes[owners] * threshold.numerator
     pairs = pa.table({"member": owners[in_prefix], "block": holders[in_prefix]})

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import create_autospec
 
 import numpy as np
 import pytest
@@ -73,6 +74,22 @@ def test_components_classes_and_links_equal_brute_force(spark, task_bytes):
     assert bag(join.links()) == bag((*pair, jaccard) for pair, jaccard in links.items())
 
 
+def test_variants_that_resemble_only_their_original_are_never_paired_up(spark, monkeypatch):
+    chance = random.Random(18)
+    original = prose(chance, 100).split()
+    changes = [chance.sample(range(100), chance.randint(2, 4)) for _ in range(1500)] + [[]]
+    variants = ([f"v{n}" if at in own else word for at, word in enumerate(original)] for n, own in enumerate(changes))
+    rows = list(enumerate(map(" ".join, variants)))
+    searches = create_autospec(JaccardJoin._search, side_effect=JaccardJoin._search)
+    monkeypatch.setattr(JaccardJoin, "_search", searches)
+    found = JaccardJoin(documents(spark, rows)).components().toPandas().set_index("doc_id").component_id
+
+    sets = [shingle_set(text) for _, text in rows]
+    similar = [n for n, own in enumerate(sets) if len(own & sets[-1]) >= 0.75 * len(own | sets[-1])]
+    assert sorted(found.index[found == similar[0]]) == similar
+    assert sum(call.args[1].count() for call in searches.call_args_list) < 6 * len(rows)
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_their_defined_results(spark):
     exact = [(20, "a b c d e f g"), (21, "A b\tc d\ne f g h"), (22, "a b c d e f"), (23, "one two"), (24, " ONE  two")]
     table = documents(spark, exact + odd_rows())
