@@ -188,6 +188,7 @@ def _odd_matrix_lines():
         *matrix_file(6, "variants", ["#CHROM", "1"]),
         *matrix_file(7, "generic", ["|s 1|Ś2|", "probe|-1.5|2E3|7"]),
         *matrix_file(7, "generic", ["far|1|2|3"], first_line=5000),
+        *matrix_file(7, "generic", ["farther|4|5|6"], first_line=2**30),
         *matrix_file(8, "unheard_of", ["a|b|c", "1|2|x"]),
     ]
 

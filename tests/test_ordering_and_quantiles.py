@@ -114,7 +114,8 @@ def test_an_overlong_catalogue_is_refused_rather_than_cut(spark, monkeypatch):
 
 def test_a_loop_of_joins_keeps_a_true_size_estimate(spark):
     rows = spark.range(5)
-    for _ in range(6):
-        rows = frames.stage_as_table(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
-    assert rows.count() == 5
-    assert "BroadcastHashJoin" in physical_plan(spark.range(10**9).join(rows, "id"))
+    with frames.scratch_tables(spark) as stored:
+        for _ in range(6):
+            rows = stored(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
+        assert rows.count() == 5
+        assert "BroadcastHashJoin" in physical_plan(spark.range(10**9).join(rows, "id"))
