@@ -19,10 +19,10 @@ from doselens.functions.arrays import to_matrix
 from doselens.operators.blocks import apply_kernel
 from doselens.operators.ordering import top_per_group
 
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 4_000_000
 
 # A window reaches this many times the radius to either side, in units of a standard normal projection.
-_HALF_WIDTH = 0.8
+_HALF_WIDTH = 1.2
 _FIRST_RADIUS = 0.25
 _GROWTH = 2.0
 
@@ -31,7 +31,7 @@ _GROWTH = 2.0
 class Hashing:
     """With more ``projections`` fewer vectors are verified. A true neighbour is missed at ``miss_rate`` at most."""
 
-    projections: int = 64
+    projections: int = 128
     miss_rate: float = 0.03
     seed: int = 0
 
