@@ -22,8 +22,8 @@ _CONTEXT_WORDS = 8
 _TEXTS_AT_ONCE = 200
 _L2 = 0.05
 
-# Marginals below this are background, which would otherwise add up over a long clean text.
-_NOISE = 0.05
+# Words with a lower marginal are no offence, and must not add up to one over a long or repetitive text.
+_TAGGED_FROM = 0.5
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class ToxicityModel:
         words = TaggableWords(texts)
         marginals = self._marginals(words)
         scores = _logistic(_evidence(words, marginals) @ self.evidence_weights)
-        return {"score": scores, "spans": words.spans_of(marginals >= 0.5)}
+        return {"score": scores, "spans": words.spans_of(marginals >= _TAGGED_FROM)}
 
     def _marginals(self, words: TaggableWords) -> np.ndarray:
         scores = self.tagger.scores(self._numbered(words))[words.kinds]
@@ -114,8 +114,8 @@ class ToxicityModel:
 
 
 def _evidence(words: TaggableWords, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and measures of the expected number of toxic words and of their share."""
-    expected = np.bincount(words.owners, marginals * (marginals >= _NOISE), len(words.texts))
+    """Per text: a constant, and measures of its tagged words' summed marginals and of their share of all words."""
+    expected = np.bincount(words.owners, marginals * (marginals >= _TAGGED_FROM), len(words.texts))
     share = expected / np.maximum(np.bincount(words.owners, minlength=len(words.texts)), 1)
     return np.column_stack([np.ones(len(words.texts)), np.log1p(expected), np.sqrt(share)])
 
