@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from doselens.learning.growing import bootstrap_counts
-from doselens.learning.histograms import on_grid
+from doselens.learning.growing import ForestGrowth, bootstrap_counts
+from doselens.learning.histograms import Entries, best_cuts, on_grid
 from doselens.learning.settings import Boosting, Forest
-from doselens.learning.single_block import grow_boosted, grow_forest
+from doselens.learning.single_block import finish_forest, grow_boosted, grow_forest
 from doselens.learning.trees import Trees
 
 
@@ -144,3 +144,27 @@ def test_trees_and_levels_draw_their_share_of_the_features(data):
         assert len({feature for _, feature in used}) <= 3
         assert len({depth for depth, _ in used}) == len(used)
     assert set(trees.feature) == {-1, 0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("forest", [Forest(), Forest(min_leaf=2, min_split=5, bootstrap=False)])
+def test_occupied_bins_alone_give_the_forest_of_full_histograms(forest, monkeypatch):
+    random = np.random.default_rng(5)
+    bins, labels = random.integers(32, size=(100, 900), dtype=np.uint8), random.integers(2, size=900)
+    full, growth = (ForestGrowth(forest, 1, len(bins), np.arange(8)) for _ in range(2))
+    entries = first = full.entries(labels, np.arange(900))
+    while len(full.open):
+        level, tried, size = full.levels[-1], full.candidates(), len(full.open)
+        sums = entries.at(full.open, len(level.tree)).sums(bins, tried, size, forest.bins)
+        full.split(best_cuts(sums, np.ones(size), full.rule), tried)
+        entries = entries.below(level.feature, level.cut, bins)
+    monkeypatch.delattr(Entries, "sums")
+    np.testing.assert_array_equal(finish_forest(growth, first, bins), full.trees())
+
+
+@pytest.mark.parametrize(("n_bins", "size"), [(4, 500), (256, 270_000)])
+def test_features_summed_in_pairs_have_their_own_sums(n_bins, size):
+    random = np.random.default_rng(6)
+    bins, features = random.integers(n_bins, size=(4, size), dtype=np.uint8), np.array([0, 2, 3])
+    entries = Entries(random.permutation(size), random.integers(2, size=size), *on_grid(random.random((2, size))))
+    one_by_one = entries.sums(bins, np.tile(features, (2, 1)), 2, n_bins)
+    np.testing.assert_array_equal(entries.sums(bins, features, 2, n_bins), one_by_one)
