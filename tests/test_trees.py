@@ -8,7 +8,8 @@ import pytest
 
 from doselens.learning.growing import ForestGrowth, bootstrap_counts
 from doselens.learning.histograms import Entries, best_cuts, on_grid
-from doselens.learning.settings import Boosting, Forest
+from doselens.learning.scoring import Readout, tree_votes
+from doselens.learning.settings import Boosting, Forest, depth_of
 from doselens.learning.single_block import finish_forest, grow_boosted, grow_forest
 from doselens.learning.trees import Trees
 
@@ -168,3 +169,17 @@ def test_features_summed_in_pairs_have_their_own_sums(n_bins, size):
     entries = Entries(random.permutation(size), random.integers(2, size=size), *on_grid(random.random((2, size))))
     one_by_one = entries.sums(bins, np.tile(features, (2, 1)), 2, n_bins)
     np.testing.assert_array_equal(entries.sums(bins, features, 2, n_bins), one_by_one)
+
+
+def test_all_candidates_are_read_from_one_walk_down_each_tree(data, monkeypatch):
+    values, labels, keys = data
+    trees = grow_forest(values, labels, keys, Forest(), np.arange(12), seed=2)
+    forests = [Forest(12, max_depth=2), Forest(5, min_split=30), Forest(9, max_depth=5, min_split=8), Forest(3)]
+    alone = [trees.predict(trees.roots()[: each.n_trees], values, depth_of(each), each.min_split) for each in forests]
+    walked, walk = [], Trees.reached
+    monkeypatch.setattr(Trees, "reached", lambda self, roots, *rest: walked.extend(roots) or walk(self, roots, *rest))
+    samples = pa.table({"lab_id": keys.astype(str), "true_label": labels, "sample_key": keys, "vector": list(values)})
+    votes = tree_votes(trees, samples, Readout(dict(enumerate(forests))))
+    expected = np.concatenate([each.mean(axis=0) for each in alone])
+    np.testing.assert_allclose(votes["total"] / votes["voters"] / 2**36, expected, atol=1e-10)
+    assert walked == list(trees.roots())
