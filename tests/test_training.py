@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from doselens.learning.attribution import shapley_values
 from doselens.learning.binning import edge_table, edges_of
+from doselens.learning.fits import Problem, bundles_of, fits_of
+from doselens.learning.search import Search
 from doselens.learning.settings import CLASSIFIERS, Boosting, Forest
 from doselens.learning.training import Training
 from doselens.learning.trees import Trees
@@ -157,3 +159,14 @@ def test_attributions_are_the_shapley_values_over_all_feature_subsets(spark, exa
         for order in itertools.permutations(range(4)):
             shapley[list(order)] += np.diff([margin(sample.vector, order[:size]) for size in range(5)])
         np.testing.assert_allclose(sample.attributions, shapley / math.factorial(4), atol=1e-10)
+
+
+def test_a_search_grows_every_tree_once_from_no_more_copies_when_the_rows_grow():
+    def copies(n_train):
+        fits = fits_of(Problem(("a",), n_train, 100, True), Search().candidates(Forest()), 1, False)
+        bundles = bundles_of(dict(enumerate(fits)), cores=2)
+        for number, fit in enumerate(fits):
+            assert [tree for bundle in bundles for tree in bundle.get(number, ())] == list(range(fit.grown.n_trees))
+        return len(bundles)
+
+    assert copies(2**11) == copies(2**17) == 16
