@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from doselens.learning.attribution import shapley_values
-from doselens.learning.binning import edge_table, edges_of
+from doselens.learning.binning import edge_table, edges_of, problem_edges
 from doselens.learning.fits import Problem, bundles_of, fits_of
 from doselens.learning.search import Search
 from doselens.learning.settings import CLASSIFIERS, Boosting, Forest
 from doselens.learning.training import Training
 from doselens.learning.trees import Trees
 from doselens.session import TASK_CELLS, TASK_ROWS
-from tests.helpers import assert_same_rows, pairwise_auc, session_settings
+from tests.helpers import assert_same_rows, pairwise_auc, physical_plan, session_settings
 
 KEYS = ["problem"]
 SMALL_BOOSTER = Boosting(max_rounds=4, max_depth=3)
@@ -170,3 +170,13 @@ def test_a_search_grows_every_tree_once_from_no_more_copies_when_the_rows_grow()
         return len(bundles)
 
     assert copies(2**11) == copies(2**17) == 16
+
+
+def test_bin_edges_take_a_row_per_value_only_if_a_feature_outgrows_a_task(spark, examples):
+    rows, shapes = examples.selectExpr("int(problem = 'rising') AS _problem", "vector"), [(300, 4), (600, 4)]
+    from_arrays = problem_edges(rows, 8, shapes)
+    assert "Generate" not in physical_plan(from_arrays)
+    with session_settings(spark, {TASK_CELLS: "599"}):
+        from_slices = problem_edges(rows, 8, shapes)
+    assert "Arrow" not in physical_plan(from_slices)
+    assert sorted(from_arrays.collect()) == sorted(from_slices.collect())
