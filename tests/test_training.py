@@ -180,3 +180,11 @@ def test_bin_edges_take_a_row_per_value_only_if_a_feature_outgrows_a_task(spark,
         from_slices = problem_edges(rows, 8, shapes)
     assert "Arrow" not in physical_plan(from_slices)
     assert sorted(from_arrays.collect()) == sorted(from_slices.collect())
+
+
+def test_a_problem_whose_bins_fit_a_task_grows_the_same_trees_without_a_pass_per_level(spark, examples, monkeypatch):
+    candidates = [Forest(8), SMALL_BOOSTER, Boosting(max_rounds=2, bins=256)]
+    at_once = Training(examples, KEYS, candidates, seed=1).trees()
+    monkeypatch.delattr("doselens.learning.training.grow_across_blocks")
+    with session_settings(spark, {TASK_CELLS: "800"}):
+        assert_same_rows(Training(examples, KEYS, candidates, seed=1).trees(), at_once, tolerance=0)
