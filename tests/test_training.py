@@ -188,3 +188,11 @@ def test_a_problem_whose_bins_fit_a_task_grows_the_same_trees_without_a_pass_per
     monkeypatch.delattr("doselens.learning.training.grow_across_blocks")
     with session_settings(spark, {TASK_CELLS: "800"}):
         assert_same_rows(Training(examples, KEYS, candidates, seed=1).trees(), at_once, tolerance=0)
+
+
+def test_a_problem_whose_bins_fit_a_task_is_scored_out_of_bag_without_storing_trees(spark, examples, monkeypatch):
+    rows = examples.withColumn("is_test", F.explode(F.lit([True, False])))
+    at_once = Training(rows, KEYS, [Forest(30)], seed=1, out_of_bag=True).predictions().toArrow()
+    monkeypatch.delattr("doselens.learning.training.stage")
+    with session_settings(spark, {TASK_CELLS: "1600"}):
+        assert_same_rows(Training(rows, KEYS, [Forest(30)], seed=1, out_of_bag=True).predictions(), at_once, 0)
