@@ -1,11 +1,13 @@
 import itertools
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from doselens.learning import many_blocks
 from doselens.learning.attribution import shapley_values
 from doselens.learning.binning import edge_table, edges_of, problem_edges
 from doselens.learning.fits import Problem, bundles_of, fits_of
@@ -196,3 +198,11 @@ def test_a_problem_whose_bins_fit_a_task_is_scored_out_of_bag_without_storing_tr
     monkeypatch.delattr("doselens.learning.training.stage")
     with session_settings(spark, {TASK_CELLS: "1600"}):
         assert_same_rows(Training(rows, KEYS, [Forest(30)], seed=1, out_of_bag=True).predictions(), at_once, 0)
+
+
+def test_histograms_are_sent_by_one_task_per_core_with_few_problems_each(spark, examples, monkeypatch):
+    monkeypatch.setattr(many_blocks, "_find_cuts", passes := Mock(side_effect=many_blocks._find_cuts))
+    with session_settings(spark, {TASK_ROWS: "20"}):
+        Training(examples, KEYS, [Boosting(max_rounds=1, max_depth=1)], seed=1).trees()
+    senders = passes.call_args.args[0].select("_problem", F.spark_partition_id()).distinct()
+    assert senders.count() <= spark.sparkContext.defaultParallelism + 1
