@@ -1,8 +1,10 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from doselens.learning.training import as_examples
+from doselens.operators import pivoting
 from doselens.operators.expression import Matrix, Panel, keep_genes, vector_width, with_listed_genes
 from doselens.operators.pivoting import mean_vectors
 from doselens.session import TASK_CELLS, TASK_ROWS
@@ -72,3 +74,13 @@ def test_the_known_width_survives_a_cast_but_not_a_selection(spark):
 def test_no_readings_give_an_empty_matrix(spark):
     matrix = Matrix.of(spark.createDataFrame([], READINGS))
     assert (matrix.vectors.count(), len(matrix.panel)) == (0, 0)
+
+
+def test_a_task_packs_a_long_stream_of_readings_in_little_memory(spark):
+    def batches():
+        for cells in np.arange(2_000_000).reshape(-1, 10_000):
+            yield pa.record_batch({"key": cells // 400, "position": cells % 400, "value": cells / 2})
+
+    before, limit = pa.total_allocated_bytes(), pivoting._readings_at_once(spark.range(1))
+    held = [pa.total_allocated_bytes() - before for _ in pivoting._pack(["key"], limit, batches())]
+    assert max(held) < 32 * 2**20
