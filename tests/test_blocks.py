@@ -17,3 +17,10 @@ def test_more_samples_make_more_blocks_and_tasks_rather_than_larger_ones(spark):
     assert found.n.sum() == 400_000
     assert found.n.max() < 2000
     assert found.groupby("task").n.sum().max() < 27_000
+
+
+def test_merging_leaves_room_for_working_copies(spark):
+    blocks = blocks_of(spark, 6000)
+    sizes = blocks.map(lambda block: {"n": [len(block)]}, "n int")
+    merged = blocks.merge(sizes, lambda parts: {"n": [parts["n"].to_numpy().sum()]}, "n int", 1_000_000).toPandas()
+    assert (blocks.most_blocks, len(merged), merged.n.sum()) == (4, 2, 6000)
