@@ -8,6 +8,7 @@ import pytest
 from doselens.operators import gene_scores
 from doselens.operators.expression import Panel, dense_vectors
 from doselens.operators.frames import broadcast_if_small, stage
+from doselens.operators.groups import Groups
 from doselens.plans import evaluation, families, gene_lists, genes, screen
 from doselens.plans.inputs import screen_readings
 from doselens.session import TASK_ROWS
@@ -79,3 +80,10 @@ def test_a_short_gene_list_reaches_the_scan(spark, planted_dir):
 )
 def test_grids_are_filled_without_a_product_of_tables(spark, small_dir, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(job(spark, small_dir)))
+
+
+def test_ordinary_groups_get_more_tasks_as_their_rows_grow(spark):
+    groups = Groups.of(spark.range(3_000_000).selectExpr("id div 100 AS run"), ["run"])
+    tasks = groups.ordinary.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert tasks["count"].sum() == 3_000_000
+    assert tasks["count"].max() < 300_000
