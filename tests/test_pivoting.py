@@ -8,7 +8,7 @@ from doselens.operators import pivoting
 from doselens.operators.expression import Matrix, Panel, keep_genes, vector_width, with_listed_genes
 from doselens.operators.pivoting import mean_vectors
 from doselens.session import TASK_CELLS, TASK_ROWS
-from tests.helpers import session_settings
+from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 READINGS = "lab_id string, gene string, value double"
 
@@ -84,3 +84,12 @@ def test_a_task_packs_a_long_stream_of_readings_in_little_memory(spark):
     before, limit = pa.total_allocated_bytes(), pivoting._readings_at_once(spark.range(1))
     held = [pa.total_allocated_bytes() - before for _ in pivoting._pack(["key"], limit, batches())]
     assert max(held) < 32 * 2**20
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_readings_meet_a_long_table_as_arrays(spark, readings):
+    rows = spark.createDataFrame(readings, READINGS)
+    table = spark.range(20).selectExpr("string(id) AS lab_id", "id AS place")
+    joined = pivoting.join_readings(rows, table, ["lab_id"])
+    assert "MapInArrow" in physical_plan(joined)
+    assert_same_rows(joined, table.join(rows, "lab_id"), tolerance=0)
