@@ -87,3 +87,11 @@ def test_ordinary_groups_get_more_tasks_as_their_rows_grow(spark):
     tasks = groups.ordinary.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
     assert tasks["count"].sum() == 3_000_000
     assert tasks["count"].max() < 300_000
+
+
+def test_fold_matrices_shuffle_no_row_per_cell(spark, planted_dir, monkeypatch):
+    plans = []
+    for module in (genes, gene_scores):
+        monkeypatch.setattr(module, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
+    assert not genes.fold_training_matrices(spark, planted_dir).isEmpty()
+    assert plans and not re.search(r"hashpartitioning\(lab_id#\d+, gene#", "".join(plans))
