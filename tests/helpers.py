@@ -1,6 +1,7 @@
 """Comparisons and brute-force calculations that several test modules use."""
 
 import io
+import tracemalloc
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -36,6 +37,15 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def with_peak_bytes(step):
+    """A step's result, and the most memory that its Python objects and numpy arrays took at once."""
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def duck(data_dir, sql) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
