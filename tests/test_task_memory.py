@@ -3,10 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
-from doselens.functions.arrays import to_lists
-from doselens.learning import scoring
-from doselens.learning.settings import Forest
-from doselens.learning.single_block import grow_forest
+from doselens.functions.arrays import to_blobs, to_lists
+from doselens.learning import scoring, training
+from doselens.learning.settings import Boosting, Forest
+from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import NODE_FIELDS
 from doselens.operators.blocks import SampleBlocks
 from tests.helpers import with_peak_bytes
@@ -38,3 +38,24 @@ def test_a_scoring_task_gets_its_trees_in_a_few_rows_and_opens_them_in_turn(spar
     received = side.toArrow()
     assert with_peak_bytes(lambda: vote(block, received))[1] < nodes.nbytes / 3
     assert len(received) <= 16
+
+
+def test_a_boosting_task_holds_the_bins_of_its_training_set_once():
+    (values, labels, keys), settings, in_arrow = noise(60_000, 400), Boosting(max_rounds=2, max_depth=1), []
+    bins = (values * 32).astype(np.uint8)
+    vectors = to_blobs(bins.ravel(), np.arange(len(bins) + 1) * bins.shape[1])
+    rows = pa.table({"sample_key": keys, "true_label": labels, "is_test": keys < 1500, "vector": vectors})
+
+    def batches():
+        for batch in rows.to_batches(1000):
+            in_arrow.append(pa.total_allocated_bytes())
+            yield batch
+
+    def task():
+        samples, tested = training._training_and_test(batches(), len(bins) - 1500)
+        assert tested == rows[:1500]
+        return grow_boosted(*samples, settings, seed=1)
+
+    trees, peak = with_peak_bytes(task)
+    assert peak + max(in_arrow) - in_arrow[0] < 1.5 * bins.nbytes
+    np.testing.assert_array_equal(trees, grow_boosted(bins[1500:], labels[1500:], keys[1500:], settings, seed=1))
