@@ -5,6 +5,8 @@ import pyarrow as pa
 
 from doselens.functions.arrays import to_blobs, to_lists
 from doselens.learning import scoring, training
+from doselens.learning.binned_problems import block_bins
+from doselens.learning.binning import binned, edges_of
 from doselens.learning.settings import Boosting, Forest
 from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import NODE_FIELDS
@@ -59,3 +61,12 @@ def test_a_boosting_task_holds_the_bins_of_its_training_set_once():
     trees, peak = with_peak_bytes(task)
     assert peak + max(in_arrow) - in_arrow[0] < 1.5 * bins.nbytes
     np.testing.assert_array_equal(trees, grow_boosted(bins[1500:], labels[1500:], keys[1500:], settings, seed=1))
+
+
+def test_binning_a_block_takes_little_more_memory_than_its_bins():
+    values = noise(10_001, 400)[0]
+    edges, block = edges_of(values, 8), pa.table({"vector": to_lists(values)})
+    listed = pa.table({"feature": np.arange(400)[::-1], "edges": to_lists(edges.T[::-1])})
+    bins, peak = with_peak_bytes(lambda: block_bins(pa.Table.from_batches(block.to_batches(999)), listed))
+    assert peak < 1.5 * bins.nbytes
+    np.testing.assert_array_equal(bins, binned(values, edges))
