@@ -70,3 +70,11 @@ def test_binning_a_block_takes_little_more_memory_than_its_bins():
     bins, peak = with_peak_bytes(lambda: block_bins(pa.Table.from_batches(block.to_batches(999)), listed))
     assert peak < 1.5 * bins.nbytes
     np.testing.assert_array_equal(bins, binned(values, edges))
+
+
+def test_bin_edges_need_no_sorted_copy_of_the_whole_training_set():
+    values = noise(100_000, 31)[0]
+    edges, peak = with_peak_bytes(lambda: edges_of(values, 4))
+    assert peak < values.nbytes / 4
+    expected = np.quantile(values.astype(float), [0.25, 0.5, 0.75], axis=0, method="averaged_inverted_cdf")
+    np.testing.assert_array_equal(edges, expected)
