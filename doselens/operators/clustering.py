@@ -21,6 +21,9 @@ _STARTING_SAMPLES = 20_000
 _RESTARTS = 4
 _MAX_STEPS = 200
 
+# Settling ties takes several working copies of the distances to the pivots.
+_PIVOT_DISTANCES_AT_ONCE = 100_000
+
 
 def gene_trees(samples: DataFrame, genes: DataFrame) -> DataFrame:
     """Per drug: the exact average-linkage ``merges`` of its genes over all its samples, and their ``leaves`` in order.
@@ -145,9 +148,9 @@ def _link_samples(rows: pa.Table) -> dict:
 
 def _follow_pivots(block: pa.Table, pivots: pa.Table) -> dict:
     """A sample's ticket chooses among equally near pivots, so even a set of identical samples divides."""
-    slices = distance_slices(to_matrix(block["vector"]), to_matrix(pivots.sort_by("leaf")["vector"]))
+    points, others = to_matrix(block["vector"]), to_matrix(pivots.sort_by("leaf")["vector"])
     tickets, leaves = block["ticket"].to_numpy(), []
-    for part in slices:
+    for part in distance_slices(points, others, _PIVOT_DISTANCES_AT_ONCE):
         ties = (part == part.min(axis=1, keepdims=True)).cumsum(axis=1)
         leaves.append((ties > tickets[: len(part), None] % ties[:, -1:]).argmax(axis=1))
         tickets = tickets[len(part) :]

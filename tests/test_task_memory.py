@@ -10,6 +10,7 @@ from doselens.learning.binning import binned, edges_of
 from doselens.learning.settings import Boosting, Forest
 from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import NODE_FIELDS
+from doselens.operators import clustering
 from doselens.operators.blocks import SampleBlocks
 from tests.helpers import with_peak_bytes
 
@@ -78,3 +79,13 @@ def test_bin_edges_need_no_sorted_copy_of_the_whole_training_set():
     assert peak < values.nbytes / 4
     expected = np.quantile(values.astype(float), [0.25, 0.5, 0.75], axis=0, method="averaged_inverted_cdf")
     np.testing.assert_array_equal(edges, expected)
+
+
+def test_a_large_block_follows_its_pivots_in_little_memory():
+    values, labels, keys = noise(15_000, 10)
+    points, own = values[: clustering.PIVOTS].astype(float), keys % clustering.PIVOTS
+    block = sample_table(points[own] + values / 1000, labels, keys).append_column("ticket", pa.array(keys))
+    pivots = pa.table({"leaf": np.arange(len(points)), "vector": to_lists(points)})
+    found, peak = with_peak_bytes(lambda: clustering._follow_pivots(block, pivots))
+    assert peak < 8 * 2**20
+    np.testing.assert_array_equal(found["leaf"], own)
