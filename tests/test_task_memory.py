@@ -7,6 +7,7 @@ from doselens.functions.arrays import to_blobs, to_lists
 from doselens.learning import scoring, training
 from doselens.learning.binned_problems import block_bins
 from doselens.learning.binning import binned, edges_of
+from doselens.learning.fits import Problem, fits_of
 from doselens.learning.settings import Boosting, Forest
 from doselens.learning.single_block import grow_boosted, grow_forest
 from doselens.learning.trees import NODE_FIELDS
@@ -89,3 +90,13 @@ def test_a_large_block_follows_its_pivots_in_little_memory():
     found, peak = with_peak_bytes(lambda: clustering._follow_pivots(block, pivots))
     assert peak < 8 * 2**20
     np.testing.assert_array_equal(found["leaf"], own)
+
+
+def test_a_long_booster_votes_in_parts_of_bounded_size():
+    samples, candidates = noise(3000, 2), [Boosting(rounds, 0.01, 20, min_weight=0.1) for rounds in (15, 30)]
+    [fit] = fits_of(Problem(("a",), 3000, 2, True), candidates, 1, False)
+    parts, whole = list(training._grown(fit, range(30), samples)), grow_boosted(*samples, fit.grown, fit.readout.seed)
+    assert max(len(part.tree) for part in parts) < 23_000 < len(whole.tree)
+    tested = sample_table(*samples)
+    [votes] = training._votes(fit, range(30), samples, tested)
+    assert pa.table(votes) == pa.table(scoring.tree_votes(whole, tested, fit.readout))
