@@ -17,3 +17,9 @@ def shuffle_widths(rows):
 def test_a_scan_is_shuffled_into_no_more_partitions_than_it_can_stream_to(spark):
     assert shuffle_widths(heavy_groups(spark, 50)) == [40]
     assert shuffle_widths(heavy_groups(spark, 400)) == [200]
+
+
+def test_very_many_rows_reach_small_tasks_in_two_steps(spark):
+    rows = heavy_groups(spark, 1010)
+    assert shuffle_widths(rows) == [200, 808]
+    assert sorted(rows.collect()) == sorted((number % 1010, number) for number in range(2020))
