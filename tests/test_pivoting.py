@@ -1,3 +1,6 @@
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +11,7 @@ from doselens.operators import pivoting
 from doselens.operators.expression import Matrix, Panel, keep_genes, vector_width, with_listed_genes
 from doselens.operators.pivoting import mean_vectors
 from doselens.session import TASK_CELLS, TASK_ROWS
-from tests.helpers import assert_same_rows, physical_plan, session_settings
+from tests.helpers import assert_same_rows, physical_plan, session_settings, with_peak_bytes
 
 READINGS = "lab_id string, gene string, value double"
 
@@ -86,6 +89,22 @@ def test_a_task_packs_a_long_stream_of_readings_in_little_memory(spark):
     assert max(held) < 32 * 2**20
 
 
+def packed_with_peak_bytes(readings):
+    """Arrow's peak cannot be reset, so this needs a process of its own."""
+    [pieces], peak = with_peak_bytes(lambda: list(pivoting._pack(["key"], len(readings), readings.to_batches(10_000))))
+    return pieces, peak + pa.default_memory_pool().max_memory()
+
+
+def test_packing_holds_few_copies_of_the_readings_at_its_peak():
+    cells = np.random.default_rng(22).permutation(200_000)
+    readings = pa.table({"key": (cells // 400).astype(str), "position": np.int32(cells % 400), "value": cells / 2})
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        pieces, peak = fresh.submit(packed_with_peak_bytes, readings).result()
+    assert peak < 5 * readings.nbytes
+    assert len(pieces) == 500 * 7
+    assert [pieces[part].flatten().sum().as_py() for part in ("sums", "counts")] == [cells.sum() / 2, len(cells)]
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_readings_meet_a_long_table_as_arrays(spark, readings):
     rows = spark.createDataFrame(readings, READINGS)
