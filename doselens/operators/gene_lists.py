@@ -1,9 +1,8 @@
 """Counting and comparing lists of selected genes. A list is a set, so it is bounded by the gene panel."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselens.operators.frames import aggregate, broadcast_if_small, catalogue_array
@@ -28,8 +27,10 @@ def count_selections(selections: DataFrame, keys: Sequence[str], occasions: Sequ
 
 def count_by_group(selections: Groups, occasions: Sequence[str]) -> DataFrame:
     """``count_selections``, with all of a group's counts in one partition."""
-    count = partial(count_selections, keys=selections.keys, occasions=occasions)
-    return selections.combine(count, lambda hot: count(hot).repartition(*selections.keys))
+    return selections.combine(
+        lambda ordinary: _count_in_order(ordinary, selections.keys, occasions),
+        lambda hot: count_selections(hot, selections.keys, occasions).repartition(*selections.keys),
+    )
 
 
 def rank_all_genes(counts: DataFrame, keys: Sequence[str], genes: DataFrame) -> DataFrame:
@@ -72,3 +73,16 @@ def overlap(a_only: str, b_only: str) -> list[Column]:
         F.expr(f"bigint(size({shared})) AS n_shared"),
         F.expr(f"array_join(sort_array({shared}), ',') AS shared_genes"),
     ]
+
+
+def _count_in_order(selections: DataFrame, keys: Sequence[str], occasions: Sequence[str]) -> DataFrame:
+    """``count_selections`` of rows that are partitioned by the keys already.
+
+    One sort holds a task's rows once, where a distinct count would fill a chain of hash tables with them.
+    """
+    is_named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in occasions))
+    in_order = Window.partitionBy(*keys, "gene").orderBy(*(F.when(is_named, F.col(name)).desc() for name in occasions))
+    frequency = F.dense_rank().over(in_order) - (~is_named).cast("bigint")
+    is_last = F.lead(F.lit(False), default=True).over(in_order)
+    numbered = selections.select(*keys, "gene", frequency.alias("frequency"), is_last.alias("is_last"))
+    return numbered.where("is_last").drop("is_last")

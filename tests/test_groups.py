@@ -1,5 +1,8 @@
 import re
 
+import pytest
+
+from doselens.operators.gene_lists import count_by_group
 from doselens.operators.groups import Groups
 from tests.helpers import physical_plan
 
@@ -23,3 +26,21 @@ def test_very_many_rows_reach_small_tasks_in_two_steps(spark):
     rows = heavy_groups(spark, 1010)
     assert shuffle_widths(rows) == [200, 808]
     assert sorted(rows.collect()) == sorted((number % 1010, number) for number in range(2020))
+
+
+def test_a_counting_task_holds_its_rows_in_one_place(spark):
+    rows = spark.range(600).selectExpr("id % 2 AS run", "id % 3 AS gene", "id % 5 AS selector", "id % 7 AS split")
+    counts = count_by_group(Groups.of(rows, ["run"]), ["selector", "split"])
+    assert re.findall(r"\(\d+\) (Exchange|\w*Aggregate|Sort)", physical_plan(counts)) == ["Exchange", "Sort"]
+    assert sorted(counts.collect()) == [(run, gene, 35) for run in range(2) for gene in range(3)]
+
+
+@pytest.mark.usefixtures("any_task_size")
+def test_occasions_count_once_and_only_if_fully_named(spark):
+    occasions = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "1"), ("a", None), (None, "1"), (None, None)]
+    chosen = [(1, "g", *occasion) for occasion in occasions]
+    chosen += [(2, "g", "a", None), (2, "g", None, "1"), (2, None, "a", "1")]
+    rows = spark.createDataFrame(chosen, "run int, gene string, selector string, split string")
+    counts = count_by_group(Groups.of(rows, ["run"]), ["selector", "split"])
+    assert counts.dtypes == [("run", "int"), ("gene", "string"), ("frequency", "bigint")]
+    assert counts.orderBy("run", "gene").collect() == [(1, "g", 3), (2, None, 1), (2, "g", 0)]
